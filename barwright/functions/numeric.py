@@ -1,51 +1,60 @@
-"""Arithmetic on prices that behaves the same with and without ANSI mode."""
+"""Arithmetic on prices that behaves the same with and without ANSI mode.
 
-import math
+Every operand is a column name or a SQL expression.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_INFINITY = "double('inf')"
+
 # Multiplying by this splits a double into two halves whose products are exact (Dekker, 1971).
-_SPLITTER = 2.0**27 + 1
+_SPLITTER = 2**27 + 1
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def doubles(values: Iterable[float]) -> Column:
+    """An array literal of finite doubles, made in one call however many there are."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}d' for value in values)})")
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for NaN and infinities, null for null."""
-    return F.abs(value) < math.inf
+def finite(value: str) -> Column:
+    """The value as a double, or null if it is NaN or infinite."""
+    return F.expr(f"if(abs(double({value})) < {_INFINITY}, double({value}), null)")
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """Division in which x/0 is infinity with the sign of x and 0/0 is null.
 
     A rebound from a zero price is the largest jump there is, so it must not vanish as a null.
     """
-    top, bottom = _column(numerator), _column(denominator)
-    unbounded = F.nanvl(top * math.inf, F.lit(None))
-    return F.when(bottom == 0, unbounded).otherwise(F.try_divide(top, bottom))
+    return F.expr(_ratio(numerator, denominator))
 
 
-def change(new: Column | str, old: Column | str) -> Column:
+def change(new: str, old: str) -> Column:
     """The simple return from ``old`` to ``new``."""
-    return ratio(new, old) - 1
+    return F.expr(f"{_ratio(new, old)} - 1")
+
 
+def relative_gap(one: str, other: str) -> Column:
+    """The difference of two amounts over their mean size: from 0 to 2, whatever the amounts."""
+    return F.expr(f"try_divide(2 * abs(({one}) - ({other})), abs({one}) + abs({other}))")
 
-def to_ticks(value: Column | str, decimals: int) -> Column:
+
+def to_ticks(value: str, decimals: int) -> Column:
     """The nearest whole number of ``10 ** -decimals`` steps, halves going to the even one."""
-    return F.rint(_column(value) * 10.0**decimals)
+    return F.expr(f"rint(({value}) * 1e{decimals})")
 
 
-def from_ticks(ticks: Column | str, decimals: int) -> Column:
-    """The inverse of :func:`to_ticks`. Adding zero turns a negative zero into a plain one."""
-    return _column(ticks) / 10.0**decimals + 0.0
+def from_ticks(ticks: str, decimals: int) -> Column:
+    """The amount that the nearest whole number of ticks stands for; never a negative zero."""
+    return F.expr(f"rint({ticks}) / 1e{decimals} + 0d")
 
 
-def round_scaled(value: Column | str, decimals: int) -> Column:
+def round_scaled(value: str, decimals: int) -> Column:
     """Scale, round half to even and scale back, as NumPy does: 2.675 becomes 2.68."""
-    return from_ticks(to_ticks(value, decimals), decimals)
+    return from_ticks(f"({value}) * 1e{decimals}", decimals)
 
 
 def rounded(decimals: int, *names: str) -> list[Column]:
@@ -53,17 +62,19 @@ def rounded(decimals: int, *names: str) -> list[Column]:
     return [round_scaled(name, decimals).alias(name) for name in names]
 
 
-def round_exact(value: Column | str, decimals: int) -> Column:
+def round_exact(value: str, decimals: int) -> Column:
     """Round by the double's exact value, as Python does: 2.675 is just short of a half, so 2.67.
 
     The two kinds of rounding differ only where scaling lands on a half. The error that scaling
     made then tells on which side the exact value lies.
     """
-    number, scale = _column(value), 10.0**decimals
-    scaled = number * scale
-    spread = number * _SPLITTER
-    head = spread - (spread - number)
-    error = (head * scale - scaled) + (number - head) * scale
-    on_half = F.abs(scaled - F.rint(scaled)) == 0.5
-    ticks = F.rint(F.when(on_half, scaled + F.signum(error) / 2).otherwise(scaled))
-    return F.when(F.abs(scaled) < 2.0**53, from_ticks(ticks, decimals)).otherwise(number)
+    number, scale = f"({value})", f"1e{decimals}"
+    scaled, spread = f"({number} * {scale})", f"({number} * {_SPLITTER})"
+    head = f"({spread} - ({spread} - {number}))"
+    error = f"({head} * {scale} - {scaled}) + ({number} - {head}) * {scale}"
+    nudge = f"if(abs({scaled} - rint({scaled})) = 0.5d, signum({error}) / 2, 0d)"
+    return F.expr(f"if(abs({scaled}) < {2**53}, rint({scaled} + {nudge}) / {scale} + 0d, {number})")
+
+
+def _ratio(top: str, bottom: str) -> str:
+    return f"if(({bottom}) = 0, nanvl(({top}) * {_INFINITY}, null), try_divide({top}, {bottom}))"

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwright.functions.numeric import finite
+
 # Spellings of a true flag, after trimming and lower-casing.
 TRUE_WORDS = ("true", "1", "yes")
 
@@ -48,7 +50,7 @@ def as_number(table: DataFrame, name: str) -> Column:
     """A finite double from a text, numeric or boolean column."""
     if isinstance(table.schema[name].dataType, T.StringType):
         return parse_number(name)
-    return F.expr(f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), null)")
+    return finite(f"`{name}`")
 
 
 def as_count(table: DataFrame, name: str) -> Column:

@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.momentum import momentum_features, rank_features, trading_dates
+from barwright.operators.momentum import eligible, momentum_features, rank_features, trading_dates
 from barwright.operators.revisions import BAR_KEY, current_prices, merge_bars
 from barwright.operators.trend import moving_average, moving_average_changes
 from barwright.plans.scratch import caching, materialize
+from barwright.plans.sizing import reusable
 from barwright.rules import SMA_WINDOW, MomentumRules
 from barwright.sources.schemas import PRICE_COLUMNS
 from barwright.sources.storage import Path
@@ -64,6 +65,6 @@ def append_ranking(
     if months := table.months():
         published = table.read(months[-1:]).agg(F.max("date")).first()[0]
         start = max(start, published + timedelta(days=1))
-    is_new = F.col("date") >= start
-    features = momentum_features(prices, rules).where(is_new)
-    table.append(rank_features(features, trading_dates(prices.where(is_new)), rules).drop("line_id"))
+    features = momentum_features(prices, rules).where(F.col("date") >= start)
+    rivals = reusable(eligible(features).drop("base_date", "is_newest"))
+    table.append(rank_features(rivals, trading_dates(rivals), rules).drop("line_id"))

@@ -9,7 +9,7 @@ from barwright.jobs.outputs import publish_tables
 from barwright.operators.ingest import clean_bars, rejected_bars
 from barwright.plans.scratch import caching
 from barwright.rules import INGEST_START
-from barwright.sources.provider_files import flat_bars, wide_bars
+from barwright.sources.provider_files import flat_bars, scan_landed_files, wide_bars
 from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Path
 from barwright.sources.tables import Output, Source, check_targets, publish, read_table
@@ -41,6 +41,7 @@ def ingest_files(
     universe: Source,
     target: Path,
     *,
+    landed_folder: Path | None = None,
     flat_files: Source | None = None,
     wide_files: Source | None = None,
     start: date = INGEST_START,
@@ -48,16 +49,19 @@ def ingest_files(
 ) -> dict[str, int]:
     """Load landed backfill files of either layout into one price table with adjusted closes.
 
-    A file that is empty, holds an error text or lacks a column adds nothing and stops nothing.
+    The files come as a folder of ``<ticker>.csv``, or as tables with one file's text per row. A
+    file that is empty, holds an error text or lacks a column adds nothing and stops nothing.
     """
-    check_targets(spark, [target], [flat_files, wide_files, universe], replace=True)
+    check_targets(spark, [target], [landed_folder, flat_files, wide_files, universe], replace=True)
     layouts = []
+    if landed_folder is not None:
+        layouts.append(flat_bars(scan_landed_files(spark, landed_folder)))
     if flat_files is not None:
         layouts.append(flat_bars(read_table(spark, flat_files, ["file_id", "ticker", "body"])))
     if wide_files is not None:
         layouts.append(wide_bars(read_table(spark, wide_files, ["file_id", "tickers", "body"])))
     if not layouts:
-        raise ValueError("give flat_files, wide_files or both")
+        raise ValueError("give at least one of landed_folder, flat_files and wide_files")
     bars, tickers = reduce(DataFrame.unionByName, layouts), read_table(spark, universe, ["ticker"])
     return _publish_prices(clean_bars(bars, tickers, start, end, keep_adjusted_close=True), target)
 
@@ -80,7 +84,7 @@ def quarantine(
 def require_bars(prices: DataFrame) -> DataFrame:
     """Fail rather than publish an empty price table, which would mean that the feed is down."""
     if prices.isEmpty():
-        raise RuntimeError("no configured ticker has a usable bar")
+        raise ValueError("no configured ticker has a usable bar")
     return prices
 
 

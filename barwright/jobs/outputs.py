@@ -89,7 +89,8 @@ def regime_tables(
     prices: DataFrame, averages: DataFrame, keep: Keep, rules: RegimeRules = RegimeRules()
 ) -> Tables:
     index, breadth = keep(market_index(prices, rules)), keep(market_breadth(averages))
-    return {"market_index": index, "breadth": breadth, "regime": label_regime(index, breadth, rules)}
+    regime = label_regime(index, breadth, rules)
+    return {"market_index": index, "breadth": breadth, "regime": regime}
 
 
 def diagnostics_tables(regime: DataFrame, keep: Keep) -> Tables:

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.numeric import doubles, relative_gap
 from barwright.operators.prices import coerce_prices, row_key, sessions, ticker_series
 from barwright.operators.violations import RANGE_VIOLATIONS, SIGN_VIOLATIONS
 from barwright.plans.scratch import materialize
@@ -26,10 +27,10 @@ def bar_anomaly_scores(prices: DataFrame, rules: JumpRules = JumpRules()) -> Dat
     """One row per stored row with its ``anomaly_score`` and the ``main_cause`` of that score."""
     measures = _measures()
     bins = {
-        name: F.expr(f"int(least(8 * log2(1 + 8 * coalesce({formula}, 0)), {_BINS - 1}))")
-        for name, formula in measures.items()
+        name: F.expr(f"int(least(8 * log2(1 + 8 * coalesce({name}, 0)), {_BINS - 1}))")
+        for name in measures
     }
-    context = _with_context(prices, rules).withColumns(bins)
+    context = _with_context(prices, rules).withColumns(measures).withColumns(bins)
     binned = materialize(context.select(*row_key(prices), *measures))
 
     counts = np.zeros((len(measures), _BINS))
@@ -39,7 +40,7 @@ def bar_anomaly_scores(prices: DataFrame, rules: JumpRules = JumpRules()) -> Dat
     at_least = np.maximum(counts[:, ::-1].cumsum(axis=1)[:, ::-1], 1)
     tables = np.log(at_least[:, :1] / at_least)
 
-    surprises = {name: F.get(_literal(table), F.col(name)) for name, table in zip(measures, tables)}
+    surprises = {name: F.get(doubles(table), F.col(name)) for name, table in zip(measures, tables)}
     causes = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in measures)
     return binned.withColumns(surprises).select(
         *row_key(prices),
@@ -48,30 +49,22 @@ def bar_anomaly_scores(prices: DataFrame, rules: JumpRules = JumpRules()) -> Dat
     )
 
 
-def _literal(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}d' for value in values.tolist())})")
-
-
-def _apart(one: str, other: str) -> str:
-    """SQL for the difference of two amounts over their mean size: at most 2."""
-    return f"try_divide(2 * abs({one} - {other}), abs({one}) + abs({other}))"
-
-
-def _measures() -> dict[str, str]:
-    """SQL for each measure. All are at least zero, and larger is odder."""
+def _measures() -> dict[str, Column]:
+    """Every measure is at least zero, and larger is odder."""
     faults = [f"{name} is null" for name in PRICE_COLUMNS]
     faults += [*SIGN_VIOLATIONS.values(), *RANGE_VIOLATIONS.values()]
-    there, back = _apart("close", "previous.close"), _apart("close", "next_close")
-    turns = "(close - previous.close) * (close - next_close) > 0"
+    turns = F.expr("(close - previous.close) * (close - next_close) > 0")
+    spike = F.least(relative_gap("close", "previous.close"), relative_gap("close", "next_close"))
+    usual_move = F.col("usual_move")
     return {
-        "price_spike": f"if({turns}, least({there}, {back}), 0) / usual_move",
-        "opening_gap": f"{_apart('open', 'previous.close')} / usual_move",
-        "intraday_move": f"{_apart('close', 'open')} / usual_move",
-        "wide_range": f"{_apart('high', 'low')} / usual_move",
-        "odd_volume": "abs(log_volume - usual_log_volume)",
-        "traded_value_mismatch": f"100 * {_apart('traded_value', '(close * volume)')}",
-        "repeated_bar": "int(bar = previous)",
-        "broken_cells": " + ".join(f"if({fault}, 1, 0)" for fault in faults),
+        "price_spike": F.when(turns, spike) / usual_move,
+        "opening_gap": relative_gap("open", "previous.close") / usual_move,
+        "intraday_move": relative_gap("close", "open") / usual_move,
+        "wide_range": relative_gap("high", "low") / usual_move,
+        "odd_volume": F.expr("abs(log_volume - usual_log_volume)"),
+        "traded_value_mismatch": relative_gap("traded_value", "close * volume") * 100,
+        "repeated_bar": F.expr("int(bar = previous)"),
+        "broken_cells": F.expr(" + ".join(f"if({fault}, 1, 0)" for fault in faults)),
     }
 
 
@@ -87,7 +80,7 @@ def _with_context(prices: DataFrame, rules: JumpRules) -> DataFrame:
         next_close=series.lead("close"),
         usual_log_volume=F.avg("log_volume").over(recent),
     )
-    move = F.expr(_apart("close", "previous.close"))
+    move = relative_gap("close", "previous.close")
     usual = F.avg(F.when((move > 0) & (move <= rules.threshold), move)).over(recent)
     usual = F.greatest(F.coalesce(usual, F.lit(_DEFAULT_USUAL_MOVE)), F.lit(_MIN_USUAL_MOVE))
     strays = coerce_prices(prices).where("date is null or ticker is null or close is null")

@@ -1,111 +1,79 @@
 """The strongest common movement of the tickers, as a check on the equal-weight index.
 
 The return matrix has any number of tickers, but the calendar bounds its dates. Its leading singular
-vector is therefore found on the date side: tasks add up their tickers' shares of the date-by-date
-Gram matrix, and only that small matrix is decomposed.
+vector is therefore found on the date side, where Spark adds up the tickers' shares of a small Gram
+matrix, and each ticker is then projected onto it.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
-
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.numeric import doubles
 from barwright.operators.prices import daily_returns, is_ordinary
 from barwright.plans.scratch import materialize
 
-_BLOCK_VECTORS = 16
-_DENSE_CELLS = 2**22
-_TOLERANCE = 1e-11
-_MAX_PASSES = 200
+# Asking the iterative solver for a few more vectors than needed widens its search space.
+_SOLVED_VECTORS = 3
 
 
-def principal_market_factor(prices: DataFrame, max_gram_dates: int = 2048) -> DataFrame:
+def principal_market_factor(prices: DataFrame, max_gram_dates: int = 4096) -> DataFrame:
     """Each ticker's entry in the leading right singular vector of the ordinary daily returns.
 
-    Up to ``max_gram_dates`` dates take one pass. Longer histories iterate on a thin block of
-    vectors instead of forming the Gram matrix.
+    Up to ``max_gram_dates`` dates take one pass; longer histories are solved by iteration.
     """
-    tickers = materialize(
-        daily_returns(prices)
-        .where(is_ordinary("daily_return"))
-        .groupBy("ticker", F.unix_date("date").alias("day"))
-        .agg(F.sum("daily_return").alias("value"), F.count("*").alias("returns"))
-        .groupBy("ticker")
+    tickers = materialize(_return_vectors(prices))
+    vectors = tickers.select(array_to_vector(F.col("returns")).alias("returns"))
+    count, moving = tickers.selectExpr("count(*)", "bool_or(moves)").first()
+    if not moving:
+        # Without any movement, every unit vector is a leading one.
+        even = F.lit(max(count, 1) ** -0.5)
+        return tickers.select("ticker", "return_count", even.alias("loading"))
+
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
+    direction = doubles(_leading_direction(matrix, max_gram_dates))
+    products = F.zip_with("returns", direction, lambda value, weight: value * weight)
+    projected = tickers.withColumn("loading", F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
+    total, squares = projected.selectExpr("sum(loading)", "sum(loading * loading)").first()
+    loading = F.col("loading") / float(np.copysign(np.sqrt(squares), total))
+    return projected.select("ticker", "return_count", loading.alias("loading"))
+
+
+def _return_vectors(prices: DataFrame) -> DataFrame:
+    """Per ticker, an array with the sum of its ordinary returns on each of the table's dates."""
+    returns = daily_returns(prices)
+    by_date = Window.orderBy("date")
+    everything = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    calendar = returns.select("date").distinct().withColumns(
+        {"day": F.row_number().over(by_date), "days": F.count("*").over(everything).cast("int")}
+    )
+    gap = "cell.day - coalesce(get(cells, place - 1).day, 0) - 1"
+    runs = f"transform(cells, (cell, place) -> array_repeat(0d, {gap}) || array(cell.value))"
+    return (
+        returns.where(is_ordinary("daily_return"))
+        .groupBy("ticker", "date")
+        .agg(F.sum("daily_return").alias("value"), F.count("*").alias("used"))
+        .join(F.broadcast(calendar), "date")
+        .groupBy("ticker", "days")
         .agg(
-            F.sum("returns").alias("return_count"),
-            F.collect_list(F.struct("day", "value")).alias("cells"),
+            F.sum("used").alias("return_count"),
+            F.expr("bool_or(value != 0) as moves"),
+            F.sort_array(F.collect_list(F.struct("day", "value"))).alias("cells"),
+        )
+        .selectExpr(
+            "ticker",
+            "return_count",
+            "moves",
+            f"flatten({runs}) || array_repeat(0d, days - element_at(cells, -1).day) as returns",
         )
-        .selectExpr("ticker", "return_count", "cells.day as days", "cells.value as values")
-    )
-    cells = tickers.selectExpr("inline(arrays_zip(days, values))")
-    totals = sorted(cells.groupBy("days").agg(F.sum("values")).collect())
-    if not totals:
-        return tickers.select("ticker", "return_count", F.lit(0.0).alias("loading"))
-    days, day_totals = (np.array(column) for column in zip(*totals))
-
-    multiply = partial(_gram_times, tickers, days)
-    energy, direction = _leading_eigenpair(multiply, len(days), max_gram_dates)
-    if energy <= 0:
-        # Nothing ever moves, so every unit vector is a leading one.
-        loading = F.lit(tickers.count() ** -0.5)
-        return tickers.select("ticker", "return_count", loading.alias("loading"))
-    weights = direction / np.copysign(np.sqrt(energy), direction @ day_totals)
-
-    @F.pandas_udf("double")
-    def project(ticker_days: pd.Series, values: pd.Series) -> pd.Series:
-        pairs = zip(ticker_days, values)
-        return pd.Series([weights[days.searchsorted(on)] @ moves for on, moves in pairs])
-
-    return tickers.select("ticker", "return_count", project("days", "values").alias("loading"))
-
-
-def _gram_times(tickers: DataFrame, days: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
-    """The Gram matrix times ``basis``, or the matrix itself without one, summed by Spark."""
-    step = max(1, _DENSE_CELLS // len(days))
-
-    def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for batch in batches:
-            for first in range(0, len(batch), step):
-                block = batch.iloc[first : first + step]
-                dense = np.zeros((len(block), len(days)))
-                for row, on, moves in zip(dense, block["days"], block["values"]):
-                    row[days.searchsorted(on)] = moves
-                share = dense.T @ (dense if basis is None else dense @ basis)
-                total = share if total is None else total + share
-        if total is not None:
-            yield pd.DataFrame({"row": range(len(days)), "share": list(total)})
-
-    rows = (
-        tickers.select("days", "values")
-        .mapInPandas(shares, "row int, share array<double>")
-        .groupBy("row")
-        .agg(Summarizer.sum(array_to_vector(F.col("share"))))
-        .collect()
     )
-    return np.array([total.toArray() for _, total in sorted(rows, key=lambda row: row[0])])
 
 
-def _leading_eigenpair(
-    multiply: Callable[[np.ndarray | None], np.ndarray], size: int, max_dense: int
-) -> tuple[float, np.ndarray]:
-    """The largest eigenvalue and its vector, of a symmetric matrix known through ``multiply``."""
-    if size <= max_dense:
-        values, vectors = np.linalg.eigh(multiply(None))
-        return values[-1], vectors[:, -1]
-    candidates = np.random.default_rng(0).standard_normal((size, _BLOCK_VECTORS))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(candidates)[0]
-        image = multiply(basis)
-        values, mixes = np.linalg.eigh(basis.T @ image)
-        vectors = basis @ mixes
-        residuals = image @ mixes - vectors * values
-        if np.linalg.norm(residuals[:, -1]) <= _TOLERANCE * abs(values[-1]):
-            return values[-1], vectors[:, -1]
-        candidates = np.hstack([vectors[:, -3 * _BLOCK_VECTORS :], residuals[:, -_BLOCK_VECTORS:]])
-    raise ArithmeticError(f"the leading vector did not settle in {_MAX_PASSES} passes")
+def _leading_direction(matrix: RowMatrix, max_gram_dates: int) -> np.ndarray:
+    dates = matrix.numCols()
+    if dates <= max_gram_dates:
+        return np.linalg.eigh(matrix.computeGramianMatrix().toArray())[1][:, -1]
+    return matrix.computeSVD(min(_SOLVED_VECTORS, dates)).V.toArray()[:, 0]

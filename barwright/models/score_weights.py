@@ -29,11 +29,12 @@ def learned_score_weights(
     the variables by the quarter in which the outcome became known; every fit is then a five-by-five
     system over the sums of the earlier quarters.
     """
+    limit = F.lit(outcome_limit)
     # Centring the percentiles keeps the systems well conditioned.
     variables = {
         "unit": F.lit(1.0),
         **{factor: F.col(f"{factor}_pct") - 0.5 for factor in ScoreWeights._fields},
-        "outcome": F.greatest(F.least("forward_return", F.lit(outcome_limit)), F.lit(-outcome_limit)),
+        "outcome": F.greatest(F.least("forward_return", limit), -limit),
     }
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(variables, 2))
     contest = Contest.daily(prices, rules, "forward_return", "outcome_date", horizon=horizon)

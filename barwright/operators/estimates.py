@@ -5,21 +5,27 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.numeric import doubles
 from barwright.functions.parsing import as_date, as_ticker
 from barwright.operators.liquidity import liquidity
-from barwright.operators.momentum import FACTORS, eligible, momentum_features, weighted_score
+from barwright.operators.momentum import (
+    FACTORS,
+    Contest,
+    eligible,
+    momentum_features,
+    trading_dates,
+    weighted_score,
+)
 from barwright.operators.prices import daily_returns, row_key
 from barwright.plans.joins import lookup
 from barwright.plans.ranks import bisect
-from barwright.plans.scratch import with_columns_once
+from barwright.plans.rows import blank_row, with_columns_once
+from barwright.plans.scratch import materialize
 from barwright.rules import MomentumRules
 
 RETURN_LEVELS = {"p001": 0.001, "p01": 0.01, "p50": 0.5, "p99": 0.99, "p999": 0.999}
 LIQUIDITY_LEVELS = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p90": 0.9}
 
-# The most quantiles that are broadcast for scoring: 128 MiB of doubles.
-_MAX_BROADCAST_QUANTILES = 2**24
-
 
 def return_quantiles(prices: DataFrame, accuracy: int = 20_000) -> DataFrame:
     """Per year, the tails and middle of the daily returns, each within 1/accuracy in rank."""
@@ -54,7 +60,7 @@ def feed_coverage(bars: DataFrame, sketch_bits: int = 14) -> DataFrame:
         )
         .withColumn("period", F.expr("explode(array(month, left(month, 4), 'all'))"))
     )
-    overall = bars.sparkSession.range(1, numPartitions=1).selectExpr("'all' as period", "0L as rows")
+    overall = blank_row(bars.sparkSession).selectExpr("'all' as period", "0L as rows")
 
     def distinct(sketch: str) -> Column:
         return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(sketch, True)), F.lit(0))
@@ -73,43 +79,33 @@ def feed_coverage(bars: DataFrame, sketch_bits: int = 14) -> DataFrame:
 def approximate_scores(
     prices: DataFrame, rules: MomentumRules = MomentumRules(), grid_size: int = 127
 ) -> DataFrame:
-    """Momentum scores within about 1/grid_size of the exact ones, without sorting any date.
+    """Momentum scores within 1/grid_size of the exact ones, with no shuffle of a large date.
 
     Each date's factors are condensed into evenly spaced quantiles. The share of those below a value
     and the share at or below it then give its percentile, with ties averaged as in the ranking.
+    While every date fits in a task, sorting is cheaper than sketching, and the scores are exact.
     """
-    rows = eligible(momentum_features(prices, rules)).select(*row_key(prices), *FACTORS)
-    levels = ", ".join(f"{(step + 0.5) / grid_size}d" for step in range(grid_size))
-    grids = rows.groupBy("date").agg(
-        F.count("*").alias("rivals"),
-        *(
-            F.expr(f"percentile_approx({name}, array({levels}), {8 * grid_size}) as {name}_grid")
-            for name in FACTORS
-        ),
-    )
-    if _span_in_days(prices) * len(FACTORS) * grid_size <= _MAX_BROADCAST_QUANTILES:
-        gridded = rows.join(F.broadcast(grids), "date")
+    features, dates = momentum_features(prices, rules), trading_dates(prices)
+    if dates.fit:
+        rows = Contest.among(features, dates, rules.weights).rows
     else:
-        gridded = lookup(rows, grids, "date", "inner", prices.select(as_date(prices).alias("date")))
-
-    searches = {
-        f"{name}_{side}": (f"{name}_grid", f"{comparison} {name}")
-        for name in FACTORS
-        for side, comparison in (("below", "<"), ("reached", "<="))
-    }
-    percentiles = {
-        f"{name}_pct": F.expr(
-            f"least(({name}_below + {name}_reached) / {2 * grid_size} + 0.5d / rivals, 1d)"
-        )
-        for name in FACTORS
-    }
-    scored = bisect(gridded, searches, grid_size).withColumns(percentiles)
-    return scored.select(*row_key(prices), weighted_score(rules.weights).alias("approx_score"))
+        rivals = materialize(eligible(features).select(*row_key(prices), *FACTORS))
+        rows = _with_sketched_percentiles(rivals, grid_size)
+    return rows.select(*row_key(prices), weighted_score(rules.weights).alias("approx_score"))
 
 
-def _span_in_days(prices: DataFrame) -> int:
-    day = as_date(prices)
-    return prices.agg(F.datediff(F.max(day), F.min(day)) + 1).first()[0] or 0
+def _with_sketched_percentiles(rivals: DataFrame, grid_size: int) -> DataFrame:
+    levels = doubles((step + 0.5) / grid_size for step in range(grid_size))
+    sketches = (
+        F.percentile_approx(name, levels, 4 * grid_size).alias(f"{name}_grid") for name in FACTORS
+    )
+    grids = materialize(rivals.groupBy("date").agg(F.count("*").alias("rivals"), *sketches))
+    rows = lookup(rivals, grids, "date", "inner")
+    for name in FACTORS:
+        searches = {"below": (f"{name}_grid", f"< {name}"), "upto": (f"{name}_grid", f"<= {name}")}
+        share = F.expr(f"least((below + upto) / {2 * grid_size} + 0.5d / rivals, 1d)")
+        rows = with_columns_once(bisect(rows, searches, grid_size), {f"{name}_pct": share})
+    return rows
 
 
 def _quantiles(

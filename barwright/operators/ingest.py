@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import round_scaled, rounded
 from barwright.functions.parsing import as_date, as_number, as_ticker
 from barwright.plans.joins import lookup
-from barwright.plans.scratch import with_columns_once
+from barwright.plans.rows import with_columns_once
 from barwright.rules import INGEST_START, MONEY_DECIMALS, PRICE_DECIMALS
 from barwright.sources.schemas import BAR_FIELDS, PRICE_FIELDS
 
@@ -45,7 +45,7 @@ def clean_bars(
     prices stay, because finding them is the audits' job.
     """
     tickers = bars.withColumn("ticker", as_ticker())
-    wanted = lookup(tickers, configured_tickers(universe).select("ticker"), "ticker", "left_semi")
+    wanted = lookup(tickers, universe.select(as_ticker().alias("ticker")), "ticker", "left_semi")
     dated = with_columns_once(wanted, {"date": as_date(bars)}).where(_in_range(start, end))
     numbers = _numbers(bars, keep_adjusted_close)
     complete = with_columns_once(dated, numbers).dropna(subset=list(BAR_FIELDS))
@@ -61,7 +61,7 @@ def clean_bars(
 
 def traded_value() -> Column:
     """Close times volume, to the cent."""
-    return round_scaled(F.col("close") * F.col("volume"), MONEY_DECIMALS)
+    return round_scaled("close * volume", MONEY_DECIMALS)
 
 
 def rejected_bars(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import rounded
 from barwright.operators.prices import row_key, sessions, ticker_series, with_returns
 from barwright.operators.violations import RANGE_VIOLATIONS
+from barwright.plans.rows import blank_row
 from barwright.plans.series import POSITION, Series
 from barwright.rules import (
     CLEAN,
@@ -196,7 +197,7 @@ def threshold_sweep(
         .agg(*_count_flags("jumps", "reversals", "outside", *within))
         .withColumn("unreliable", (_grade(rules) == UNRELIABLE).cast("long"))
     )
-    every_threshold = prices.sparkSession.range(1, numPartitions=1).select(percent)
+    every_threshold = blank_row(prices.sparkSession).select(percent)
     totals = (
         tickers.unionByName(every_threshold, allowMissingColumns=True)
         .groupBy("threshold_pct")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barwright.functions.parsing import as_date, as_number, as_ticker
 from barwright.operators.ingest import configured_tickers
 from barwright.operators.jumps import is_likely_error
-from barwright.plans.scratch import with_columns_once
+from barwright.plans.rows import with_columns_once
 
 # The places that count as leading, and the length of the watch list.
 PODIUM = 3
@@ -96,7 +96,7 @@ def leader_streaks(ranking: DataFrame, top: int = PODIUM) -> DataFrame:
 
 
 def leader_concentration(ranking: DataFrame, top: int = PODIUM) -> DataFrame:
-    """Per month, how unevenly the leading places are shared: the top ticker and the sum of squares."""
+    """Per month, the largest share of the leading places, and the sum of all squared shares."""
     slots = (
         _leaders(ranking, top)
         .groupBy(F.trunc("date", "month").alias("month"), "ticker")
@@ -112,7 +112,7 @@ def leader_concentration(ranking: DataFrame, top: int = PODIUM) -> DataFrame:
 
 
 def leader_turnover(ranking: DataFrame, top: int = WATCH_LIST) -> DataFrame:
-    """How many tickers enter, leave and stay among the leaders from one ranking date to the next."""
+    """How many leaders enter, leave and stay from one ranking date to the next."""
     by_date = Window.orderBy("date")
     return (
         _leaders(ranking, top)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import from_ticks, round_scaled, to_ticks
 from barwright.operators.prices import row_key, sessions, ticker_series
-from barwright.plans.series import Series
+from barwright.plans.series import RollingMax, RollingSum, Series
 from barwright.rules import MONEY_DECIMALS, PRICE_DECIMALS, MomentumRules
 
 
@@ -17,24 +17,22 @@ def traded_sessions(prices: DataFrame) -> DataFrame:
 
     The stored traded value is not trusted. ``cents`` holds the new one as a whole number.
     """
-    rows = sessions(prices, required=["volume"])
-    return rows.withColumn("cents", to_ticks(F.expr("close * volume"), MONEY_DECIMALS)).withColumns(
-        {
-            "close": round_scaled("close", PRICE_DECIMALS),
-            "traded_value": from_ticks("cents", MONEY_DECIMALS),
-        }
-    )
+    amounts = {
+        "cents": to_ticks("close * volume", MONEY_DECIMALS),
+        "traded_value": round_scaled("close * volume", MONEY_DECIMALS),
+        "close": round_scaled("close", PRICE_DECIMALS),
+    }
+    return sessions(prices, required=["volume"]).withColumns(amounts)
 
 
-def with_liquidity(series: Series, rules: MomentumRules, **columns: Column) -> Series:
+def with_liquidity(series: Series, rules: MomentumRules, **more: RollingSum | RollingMax) -> Series:
     """Add the average traded value and ``liquid``, which is false until the window is full.
 
-    Further window ``columns`` are computed in the same pass.
+    Any ``more`` rolling statistics are computed in the same passes.
     """
     window = rules.liquidity_window
-    series = series.with_columns(window_cents=series.rolling_sum("cents", window), **columns)
-    return series.with_columns(
-        avg_traded_value_20d=from_ticks(F.rint(F.col("window_cents") / window), MONEY_DECIMALS),
+    return series.with_rolling(window_cents=RollingSum("cents", window), **more).with_columns(
+        avg_traded_value_20d=from_ticks(f"window_cents / {window}", MONEY_DECIMALS),
         liquid=F.coalesce(_reaches(rules.liquidity_threshold, window), F.lit(False)),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import round_scaled, rounded
 from barwright.functions.parsing import as_date, as_number, as_ticker, market_of
 from barwright.operators.prices import bounded_return, daily_returns, sessions, ticker_series
-from barwright.operators.trend import with_sma
+from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.series import POSITION
 from barwright.rules import (
     PRICE_DECIMALS,
@@ -34,7 +34,8 @@ def market_contributions(
     ``measured`` is true once per date for a ticker that has a moving average, so counting it gives
     distinct tickers without another shuffle.
     """
-    series = ticker_series(sessions(prices, *within), before=rules.sma_window, within=within)
+    rows = with_ticks(sessions(prices, *within))
+    series = ticker_series(rows, before=rules.sma_window, within=within)
     warm_up = rules.sma_window - 1
     series = series.with_columns(daily_return=bounded_return(series), seen=series.lag("date"))
     measured = f"{POSITION} = {warm_up} or ({POSITION} > {warm_up} and seen < date) as measured"
@@ -148,8 +149,7 @@ def _mean_return() -> Column:
 
 
 def _breadth() -> Column:
-    share = F.try_divide("tickers_above_sma200", "tickers_with_sma200")
-    return round_scaled(share, RATIO_DECIMALS)
+    return round_scaled("try_divide(tickers_above_sma200, tickers_with_sma200)", RATIO_DECIMALS)
 
 
 def _with_label(days: DataFrame, rules: RegimeRules) -> DataFrame:
@@ -162,6 +162,6 @@ def _with_label(days: DataFrame, rules: RegimeRules) -> DataFrame:
 
 
 def _once_per_date(table: DataFrame, name: str) -> DataFrame:
-    repeated = F.raise_error(F.format_string(f"the {name} repeats %s", F.col("date").cast("string")))
+    repeated = F.raise_error(F.concat(F.lit(f"the {name} repeats "), F.col("date").cast("string")))
     counted = table.withColumn("uses", F.count("*").over(Window.partitionBy("date")))
     return counted.where(F.when(F.col("uses") > 1, repeated).otherwise(True)).drop("uses")

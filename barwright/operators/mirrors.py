@@ -8,8 +8,6 @@ series to very many symbols. Two exact steps avoid the pairs:
    meet; a task compares them as matrices and reports one row per profile.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,7 +18,7 @@ from barwright.plans.components import component_roots
 from barwright.plans.joins import lookup
 from barwright.plans.ranks import with_row_numbers
 from barwright.plans.scratch import materialize
-from barwright.plans.sizing import measure_groups
+from barwright.plans.sizing import measure_groups, reusable
 from barwright.rules import require_positive
 from barwright.sources.schemas import PRICE_FIELDS
 
@@ -63,11 +61,13 @@ def _shared_bars(prices: DataFrame) -> DataFrame:
         .dropna(subset=["date", "ticker", *PRICE_FIELDS])
         .where("volume > 0")
         .select("ticker", F.struct("date", *values).alias("bar"))
+        .withColumn("digest", F.xxhash64("bar"))
     )
-    holders = held.groupBy("bar").agg(F.count("*").alias("holders")).where("holders > 1")
-    repeated = lookup(held, holders.select("bar"), "bar", "left_semi").distinct()
+    # Most bars occur once, and are ruled out by shuffling nothing but their digests.
+    digests = reusable(held.groupBy("digest").count().where("count > 1").select("digest"))
+    repeated = reusable(lookup(held, digests, "digest", "left_semi").drop("digest").distinct())
     shared = repeated.groupBy("bar").agg(F.count("*").alias("holders")).where("holders > 1")
-    return lookup(repeated, shared, "bar", "inner", sized_like=held)
+    return lookup(repeated, shared, "bar", "inner")
 
 
 def _signed_tickers(holdings: DataFrame, min_dates: int) -> DataFrame:
@@ -116,13 +116,15 @@ def _contacts(holdings: DataFrame, profiles: DataFrame, min_dates: int, size: in
         .drop("bar")
         .distinct()
     )
-    return meetings.groupBy("left_tile", "right_tile").applyInPandas(
-        partial(_compare_tiles, min_dates=min_dates, size=size),
-        "node bigint, partner bigint, links bigint",
+    # Meetings are few bytes but much work, so their partitions must not be merged by size.
+    tasks, pair = profiles.sparkSession.sparkContext.defaultParallelism, ("left_tile", "right_tile")
+    pairs = meetings.repartition(tasks, *pair).groupBy(*pair)
+    return pairs.applyInPandas(
+        lambda rows: _compare_tiles(rows, min_dates, size), "node long, partner long, links long"
     )
 
 
-def _compare_tiles(meetings: pd.DataFrame, *, min_dates: int, size: int) -> pd.DataFrame:
+def _compare_tiles(meetings: pd.DataFrame, min_dates: int, size: int) -> pd.DataFrame:
     """Count the dates on which each profile of one tile shares a bar with each of another."""
     meetings = meetings.sort_values("day")
     left, left_weights, left_places = _profiles_of(meetings, "left", size)

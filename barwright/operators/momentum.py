@@ -4,20 +4,19 @@ The factors take one shuffle by ticker and the ranks one by date. Dates that out
 do once the universe is large, are ranked in value ranges instead.
 """
 
-import operator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import change, is_finite, ratio, rounded
+from barwright.functions.numeric import change, finite, ratio, rounded
 from barwright.functions.parsing import as_ticker, market_of
 from barwright.operators.jumps import ticker_quality
 from barwright.operators.liquidity import traded_sessions, with_liquidity
 from barwright.operators.prices import row_key, ticker_series
 from barwright.plans.joins import lookup
 from barwright.plans.ranks import GROUP_ROWS, first_rows, with_average_ranks, with_row_numbers
+from barwright.plans.series import POSITION, RollingMax, RollingSum
 from barwright.plans.sizing import Groups, measure_groups
 from barwright.rules import RATIO_DECIMALS, UNRELIABLE, JumpRules, MomentumRules, ScoreWeights
 
@@ -34,28 +33,33 @@ def momentum_features(
     is known on ``outcome_date``.
     """
     series = ticker_series(traded_sessions(prices), rules.lookback, after=max(horizon, 1))
-    around = {
-        "short_base": series.lag("close", rules.short_lookback),
-        "long_base": series.lag("close", rules.long_lookback),
-        "base_date": series.lag("date", rules.long_lookback),
-        "mean_volume": series.rolling_sum("volume", rules.volume_window) / rules.volume_window,
-        "highest": series.rolling_max("close", rules.high_window),
-        "is_newest": series.is_last(),
-    }
-    derived = {
-        "rs_63d": change("close", "short_base"),
-        "rs_126d": change("close", "long_base"),
-        "volume_expansion": ratio("volume", "mean_volume"),
-        "distance_52w_high": change("close", "highest"),
-    }
+    series = series.with_columns(
+        short_base=series.lag("close", rules.short_lookback),
+        long_base=series.lag("close", rules.long_lookback),
+        base_date=series.lag("date", rules.long_lookback),
+        is_newest=series.is_last(),
+    )
     if horizon:
-        around["later_close"] = series.lead("close", horizon)
-        around["outcome_date"] = series.lead("date", horizon)
-        outcome = change("later_close", "close")
-        derived["forward_return"] = F.when(is_finite(outcome), outcome)
-    features = with_liquidity(series, rules, **around).with_columns(**derived).result()
-    working = ("cents", "window_cents", "short_base", "long_base", "mean_volume", "highest")
-    return features.drop(*working, "later_close", "session_index")
+        series = (
+            series.with_columns(
+                later_close=series.lead("close", horizon), outcome_date=series.lead("date", horizon)
+            )
+            .with_columns(forward_return=change("later_close", "close"))
+            .with_columns(forward_return=finite("forward_return"))
+        )
+    series = with_liquidity(
+        series,
+        rules,
+        window_volume=RollingSum("volume", rules.volume_window),
+        highest=RollingMax("close", rules.high_window),
+    ).with_columns(
+        rs_63d=change("close", "short_base"),
+        rs_126d=change("close", "long_base"),
+        volume_expansion=ratio("volume", f"window_volume / {rules.volume_window}"),
+        distance_52w_high=change("close", "highest"),
+    )
+    working = ("cents", "window_cents", "short_base", "long_base", "window_volume", "highest")
+    return series.result().drop(*working, "later_close", POSITION)
 
 
 def eligible(features: DataFrame) -> DataFrame:
@@ -65,8 +69,8 @@ def eligible(features: DataFrame) -> DataFrame:
 
 def weighted_score(weights: ScoreWeights) -> Column:
     """The weighted sum of the factor percentiles. Its last bit depends on the order of terms."""
-    terms = (F.col(f"{factor}_pct") * weight for factor, weight in weights._asdict().items())
-    return reduce(operator.add, terms)
+    terms = (f"{factor}_pct * {weight}d" for factor, weight in weights._asdict().items())
+    return F.expr(" + ".join(terms))
 
 
 @dataclass(frozen=True)

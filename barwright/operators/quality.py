@@ -11,7 +11,8 @@ from barwright.operators.ingest import coerce_bars
 from barwright.operators.jumps import suspicious_moves
 from barwright.operators.prices import coerce_prices
 from barwright.operators.violations import RANGE_VIOLATIONS, SIGN_VIOLATIONS
-from barwright.plans.scratch import with_columns_once
+from barwright.plans.rows import blank_row, with_columns_once
+from barwright.plans.sizing import reusable
 from barwright.rules import RATIO_DECIMALS, JumpRules
 from barwright.sources.schemas import PRICE_COLUMNS, PRICE_FIELDS
 
@@ -53,7 +54,7 @@ def feed_quality_report(bars: DataFrame, rules: JumpRules = JumpRules()) -> Data
     parsed = with_columns_once(typed, {name: F.col(name) for name in ("date", "close")})
     # A copy follows its original at the same close, so dropping it neither adds nor hides a jump.
     deliveries = parsed.selectExpr("bar_id as line_id", "date", "ticker", "close").distinct()
-    return _report(typed, FEED_COLUMNS, suspicious_moves(deliveries, rules), rules)
+    return _report(typed, FEED_COLUMNS, suspicious_moves(reusable(deliveries), rules), rules)
 
 
 def report_order() -> list[Column]:
@@ -65,13 +66,7 @@ def report_order() -> list[Column]:
 def _report(
     typed: DataFrame, columns: Sequence[str], moves: DataFrame, rules: JumpRules
 ) -> DataFrame:
-    keys = typed.groupBy("ticker", "date").agg(F.count("*").alias("copies"))
-    parts = [
-        _key_findings(keys),
-        _coverage(keys),
-        _cell_findings(typed, columns),
-        _move_findings(moves, rules),
-    ]
+    parts = [_key_findings(typed), _cell_findings(typed, columns), _move_findings(moves, rules)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -93,12 +88,8 @@ def _offenders(condition: str) -> dict[str, str]:
     return {"issue_count": f"count_if({condition})"} | _span(condition)
 
 
-def _aggregate(rows: DataFrame, findings: Sequence[Column]) -> DataFrame:
-    """Work out all findings in one pass. A global aggregate has a result even without rows."""
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-
-
 def _cell_findings(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The missing values and impossible prices, from one global aggregate."""
     missing = [
         _finding("missing_values", column=f"'{name}'", issue_count=f"count(*) - count({name})")
         for name in columns
@@ -115,37 +106,57 @@ def _cell_findings(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     ranges = [_finding(check, **_offenders(rule)) for check, rule in RANGE_VIOLATIONS.items()]
     extremes = {name: round_exact(name, RATIO_DECIMALS) for name in ("min_value", "max_value")}
-    return _aggregate(typed, missing + signs + ranges).withColumns(extremes)
-
-
-def _key_findings(keys: DataFrame) -> DataFrame:
+    findings = typed.agg(F.array(*missing, *signs, *ranges).alias("findings"))
+    return findings.select(F.inline("findings")).withColumns(extremes)
+
+
+def _key_findings(typed: DataFrame) -> DataFrame:
+    """The summary, each ticker's coverage and the duplicates, from one shuffle of the keys."""
+    tickers = (
+        typed.groupBy("ticker", "date")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("ticker")
+        .agg(
+            F.expr("sum(copies) as row_count"),
+            F.expr("count(date) as own_days"),
+            F.expr("min(date) as first_date"),
+            F.expr("max(date) as last_date"),
+            F.expr("sum(if(copies > 1, copies, 0)) as repeats"),
+            F.expr("min(if(copies > 1, date, null)) as first_repeat"),
+            F.expr("max(if(copies > 1, date, null)) as last_repeat"),
+        )
+    )
+    span = {"first_date": "min(first_date)", "last_date": "max(last_date)"}
+    coverage = _finding(
+        "trading_day_count",
+        ticker="scope",
+        issue_count="0",
+        trading_day_count="max(own_days)",
+        **span,
+    )
     summary = _finding(
         "dataset_rows",
-        issue_count="coalesce(sum(copies), 0)",
-        trading_day_count="count(distinct date)",
-        notes="concat('unique_tickers=', count(distinct ticker))",
-        **_span(),
+        issue_count="coalesce(sum(row_count), 0)",
+        trading_day_count="max(all_days)",
+        notes="concat('unique_tickers=', count(ticker))",
+        **span,
     )
-    repeats = _finding(
+    duplicates = _finding(
         "duplicate_date_ticker",
-        issue_count="coalesce(sum(if(copies > 1, copies, 0)), 0)",
-        **_span("copies > 1"),
+        issue_count="coalesce(sum(repeats), 0)",
+        first_date="min(first_repeat)",
+        last_date="max(last_repeat)",
     )
-    return _aggregate(keys, [summary, repeats])
-
-
-def _coverage(keys: DataFrame) -> DataFrame:
-    finding = _finding(
-        "trading_day_count",
-        ticker="ticker",
-        issue_count="0",
-        trading_day_count="count(date)",
-        **_span(),
+    # Each ticker counts in a scope of its own and in the null scope, which is the whole table.
+    scopes = F.expr("explode(array_distinct(array(ticker, null)))")
+    findings = F.when(F.isnull("scope"), F.array(summary, duplicates)).otherwise(F.array(coverage))
+    return (
+        tickers.withColumn("scope", scopes)
+        .unionByName(typed.selectExpr("count(distinct date) as all_days"), allowMissingColumns=True)
+        .groupBy("scope")
+        .agg(findings.alias("findings"))
+        .select(F.inline("findings"))
     )
-    # A plain filter would be pushed into ``keys``, whose shuffle could then not be shared.
-    named = F.expr("sum(if(ticker is null, 0, copies)) > 0")
-    tickers = keys.groupBy("ticker").agg(finding.alias("finding"), named.alias("named"))
-    return tickers.where("named").select("finding.*")
 
 
 def _move_findings(moves: DataFrame, rules: JumpRules) -> DataFrame:
@@ -158,10 +169,8 @@ def _move_findings(moves: DataFrame, rules: JumpRules) -> DataFrame:
     overall = _finding("suspicious_daily_return", **cells)
     by_ticker = _finding("suspicious_daily_return_by_ticker", ticker="ticker", **cells)
     finding = F.when(F.grouping("ticker") == 1, overall).when(F.isnotnull("ticker"), by_ticker)
-    # A rollup of nothing has no total row, so one blank row is added that counts as no move.
-    blank = moves.sparkSession.range(1, numPartitions=1)
     return (
-        moves.unionByName(blank, allowMissingColumns=True)
+        moves.unionByName(blank_row(moves.sparkSession), allowMissingColumns=True)
         .rollup("ticker")
         .agg(finding.alias("finding"))
         .where("finding is not null")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import round_exact
 from barwright.functions.parsing import as_count, as_date, as_flag, as_number
 from barwright.operators.market import is_risk_on
+from barwright.plans.rows import blank_row
 from barwright.plans.series import POSITION, Series
 from barwright.plans.sizing import Groups, measure_groups
 from barwright.rules import RATIO_DECIMALS, RISK_OFF, RISK_ON
@@ -146,7 +147,7 @@ def breadth_threshold_sweep(
         .groupBy("threshold_pct", "period", "risk_on")
         .agg(F.count("*").alias("days"))
     )
-    every_threshold = regime.sparkSession.range(1, numPartitions=1).select(percent)
+    every_threshold = blank_row(regime.sparkSession).select(percent)
     return (
         periods.unionByName(every_threshold, allowMissingColumns=True)
         .groupBy("threshold_pct")

@@ -13,10 +13,11 @@ from barwright.functions.numeric import round_scaled
 from barwright.functions.parsing import as_date, as_ticker
 from barwright.operators.ingest import clean_bars
 from barwright.operators.prices import coerce_prices, sessions, ticker_series
+from barwright.plans.scratch import materialize
 from barwright.plans.series import Series
 from barwright.plans.sizing import measure_groups
 from barwright.rules import INGEST_START, PRICE_DECIMALS, JumpRules
-from barwright.sources.schemas import BAR_FIELDS, PRICE_COLUMNS
+from barwright.sources.schemas import BAR_FIELDS
 
 BAR_KEY = ["date", "ticker"]
 DELIVERY_ORDER = ["fetched_at", "bar_id"]
@@ -27,15 +28,16 @@ def utc_day(instant: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
-def newest_delivery(deliveries: DataFrame, **aggregates: Column) -> DataFrame:
-    """Per date and ticker, the delivery fetched last, with any further ``aggregates``."""
-    skipped = {*BAR_KEY, *DELIVERY_ORDER, *aggregates}
+def newest_delivery(deliveries: DataFrame, *within: str, **aggregates: Column) -> DataFrame:
+    """Per ticker, date and any ``within`` columns, the delivery fetched last and ``aggregates``."""
+    skipped = {*within, *BAR_KEY, *DELIVERY_ORDER, *aggregates}
     values = [name for name in deliveries.columns if name not in skipped]
     newest = F.max(F.struct(*DELIVERY_ORDER, *values)).alias("newest")
+    unpacked = (f"newest.{name}" for name in (*values, "bar_id", "fetched_at"))
     return (
-        deliveries.groupBy(BAR_KEY)
+        deliveries.groupBy(*within, "ticker", "date")
         .agg(newest, *(value.alias(name) for name, value in aggregates.items()))
-        .select(*BAR_KEY, *(f"newest.{name}" for name in (*values, "bar_id", "fetched_at")), *aggregates)
+        .select(*within, *BAR_KEY, *unpacked, *aggregates)
     )
 
 
@@ -57,22 +59,24 @@ def bar_versions(
     keys = bars.select(as_date(bars).alias("date"), as_ticker().alias("ticker")).dropna()
     groups = measure_groups(keys, *BAR_KEY)
     deliveries = clean_bars(bars, universe, start, end).drop("traded_value")
-    if groups.fit:
-        # Copies can then be dropped within the shuffle that the window needs anyway.
-        deliveries = deliveries.repartition(*BAR_KEY)
-    series = Series.of(deliveries.distinct(), groups, DELIVERY_ORDER, before=1, after=1)
-    values = F.struct(*BAR_FIELDS)
+    if not groups.fit:
+        # Splitting needs an order without ties. Otherwise the window below spots the copies.
+        deliveries = materialize(deliveries.distinct())
+    series = Series.of(deliveries, groups, DELIVERY_ORDER, before=1, after=1)
     series = series.with_columns(
-        revised=~values.eqNullSafe(series.lag(values)), next_fetch=series.lead("fetched_at")
+        next_fetch=series.lead("fetched_at"),
+        **{f"last_{name}": series.lag(name) for name in ("bar_id", *BAR_FIELDS)},
     )
-    superseded = F.count("next_fetch") == F.count("*")
+    revised = F.expr(" or ".join(f"not {name} <=> last_{name}" for name in BAR_FIELDS))
     return (
-        series.number_runs("version", starts="revised")
-        .groupBy(*BAR_KEY, "version", *BAR_FIELDS)
+        series.with_columns(revised=revised)
+        .number_runs("version", starts="revised")
+        .groupBy(*BAR_KEY, "version")
         .agg(
-            F.count("*").alias("delivery_count"),
+            *(F.max(name).alias(name) for name in BAR_FIELDS),
+            F.expr("count_if(not bar_id <=> last_bar_id) as delivery_count"),
             F.min("fetched_at").alias("valid_from"),
-            F.when(superseded, F.max("next_fetch")).alias("valid_to"),
+            F.expr("if(count(next_fetch) = count(*), max(next_fetch), null) as valid_to"),
         )
     )
 
@@ -150,7 +154,7 @@ def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     A stored row that no bar replaces is ``kept``, or retains the action of an earlier merge.
     """
-    values = [name for name in PRICE_COLUMNS if name not in BAR_KEY]
+    values = [name for name in stored.columns if name not in (*BAR_KEY, "action")]
     earlier = F.col("action") if "action" in stored.columns else F.lit("kept")
     old = stored.select(*BAR_KEY, F.struct(*values).alias("old"), earlier.alias("earlier"))
     new = incoming.select(*BAR_KEY, F.struct(*values).alias("new"))

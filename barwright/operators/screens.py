@@ -6,10 +6,11 @@ Regime and index tables have one row per date, so the calendar bounds what is br
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import is_finite, rounded
+from barwright.functions.numeric import finite, rounded
 from barwright.operators.ingest import configured_tickers
 from barwright.operators.jumps import ticker_quality
 from barwright.operators.leaders import PODIUM
+from barwright.operators.liquidity import traded_sessions
 from barwright.operators.market import daily_totals, index_levels, market_regime, regime_of_totals
 from barwright.operators.momentum import Contest, momentum_features, momentum_ranking, trading_dates
 from barwright.operators.prices import row_key
@@ -67,7 +68,7 @@ def strength_against_index(
     index = F.broadcast(index_levels(prices, market).select("date", "tasi_proxy_close"))
     return (
         momentum_features(prices, momentum)
-        .where(is_finite("rs_126d"))
+        .where(finite("rs_126d").isNotNull())
         .join(index.toDF("date", "level"), "date")
         .join(index.toDF("base_date", "base_level"), "base_date")
         .withColumn("index_return", F.try_divide("level", "base_level") - 1)
@@ -93,7 +94,7 @@ def latest_screen(
     contest = Contest.among(features, trading_dates(prices), momentum.weights, "is_newest")
     ranks = contest.keeping("is_newest").ranked().where("is_newest")
     newest = features.where("is_newest").select("ticker", "date", "close", "liquid")
-    last_date = newest.agg(F.max("date").alias("date"), F.lit(True).alias("is_current"))
+    last_date = traded_sessions(prices).selectExpr("max(date) as date", "true as is_current")
     regime = market_regime(prices, market).select("date", "regime")
     standing = (
         newest.join(F.broadcast(regime), "date", "left")

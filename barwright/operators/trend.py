@@ -7,12 +7,12 @@ therefore rounds the same way on every cluster and every run.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import from_ticks, to_ticks
 from barwright.operators.prices import row_key, sessions, ticker_series
-from barwright.plans.series import POSITION, Series
+from barwright.plans.series import POSITION, RollingSum, Series
 from barwright.rules import PRICE_DECIMALS, SMA_WINDOW, require_positive
 
 # A weight of e ** -746 is zero as a double; one of e ** 200 leaves ample room for any price.
@@ -20,17 +20,21 @@ _VANISHING_EXPONENT = 746
 _SAFE_EXPONENT = 200
 
 
+def with_ticks(rows: DataFrame) -> DataFrame:
+    """Add the close as a whole number of ``ticks``, which :func:`with_sma` needs."""
+    return rows.withColumn("ticks", to_ticks("close", PRICE_DECIMALS))
+
+
 def with_sma(series: Series, window: int = SMA_WINDOW) -> Series:
     """Round the close and add ``sma200`` and ``above_sma200``, both null during the warm-up."""
-    series = _with_ticks(series)
-    series = series.with_columns(sma200=_mean_of_ticks(series, window))
+    series = _with_means(series, {"sma200": window})
     return series.with_columns(above_sma200=F.expr("int(close > sma200)"))
 
 
 def moving_average(prices: DataFrame, window: int = SMA_WINDOW) -> DataFrame:
     """Each session that has a full window, with its mean and whether the close is above it."""
     require_positive(window=window)
-    series = with_sma(ticker_series(sessions(prices), before=window - 1), window)
+    series = with_sma(ticker_series(with_ticks(sessions(prices)), before=window - 1), window)
     warm = series.result().where(F.col(POSITION) >= window - 1)
     return warm.select(*row_key(prices), "close", "sma200", "above_sma200")
 
@@ -38,15 +42,15 @@ def moving_average(prices: DataFrame, window: int = SMA_WINDOW) -> DataFrame:
 def moving_averages(prices: DataFrame, windows: Sequence[int] = (20, 50, 100, 200)) -> DataFrame:
     """Every session with one ``sma<window>`` column per window, from a single sort."""
     require_positive(windows=min(windows))
-    series = _with_ticks(ticker_series(sessions(prices), before=max(windows) - 1))
-    means = {f"sma{window}": _mean_of_ticks(series, window) for window in windows}
-    return series.with_columns(**means).result().select(*row_key(prices), "close", *means)
+    series = ticker_series(with_ticks(sessions(prices)), before=max(windows) - 1)
+    means = {f"sma{window}": window for window in windows}
+    return _with_means(series, means).result().select(*row_key(prices), "close", *means)
 
 
 def crossovers(prices: DataFrame, window: int = SMA_WINDOW) -> DataFrame:
     """The sessions on which the close crosses its mean, and how long each crossing holds."""
     require_positive(window=window)
-    series = with_sma(ticker_series(sessions(prices), before=window, after=1), window)
+    series = with_sma(ticker_series(with_ticks(sessions(prices)), before=window, after=1), window)
     series = series.with_columns(
         crosses=F.col("above_sma200") != series.lag("above_sma200"), ends=series.is_last()
     )
@@ -122,10 +126,8 @@ def moving_average_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _with_ticks(series: Series) -> Series:
-    series = series.with_columns(ticks=to_ticks("close", PRICE_DECIMALS))
-    return series.with_columns(close=from_ticks("ticks", PRICE_DECIMALS))
-
-
-def _mean_of_ticks(series: Series, window: int) -> Column:
-    return from_ticks(F.rint(series.rolling_sum("ticks", window) / window), PRICE_DECIMALS)
+def _with_means(series: Series, windows: dict[str, int]) -> Series:
+    sums = {name: RollingSum("ticks", size) for name, size in windows.items()}
+    means = {name: from_ticks(f"{name} / {size}", PRICE_DECIMALS) for name, size in windows.items()}
+    close = from_ticks("ticks", PRICE_DECIMALS)
+    return series.with_rolling(**sums).with_columns(close=close, **means)

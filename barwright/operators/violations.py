@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import round_scaled
 from barwright.operators.ingest import traded_value
 from barwright.operators.prices import coerce_prices, row_key, sessions, ticker_series
+from barwright.plans.joins import lookup
+from barwright.plans.sizing import reusable
 from barwright.rules import MONEY_DECIMALS
 from barwright.sources.schemas import BAR_FIELDS, PRICE_FIELDS
 
@@ -31,20 +33,24 @@ def price_violations(prices: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(prices: DataFrame) -> DataFrame:
-    """Repeated (date, ticker) keys. A ``version_count`` of 1 means that the rows are copies."""
-    versions = coerce_prices(prices).groupBy("date", "ticker", *BAR_FIELDS)
-    lines = versions.agg(
-        F.count("*").alias("copies"),
-        F.min("line_id").alias("first"),
-        F.max("line_id").alias("last"),
-    )
-    keys = lines.groupBy("date", "ticker").agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("version_count"),
-        F.min("first").alias("first_line_id"),
-        F.max("last").alias("last_line_id"),
+    """Repeated (date, ticker) keys. A ``version_count`` of 1 means that the rows are copies.
+
+    The keys are found first, so that only the repeated rows are shuffled with their prices.
+    """
+    # Inside a struct, missing dates and tickers join with each other.
+    key = F.struct("date", "ticker").alias("key")
+    typed = coerce_prices(prices)
+    repeated = reusable(typed.groupBy("date", "ticker").count().where("count > 1").select(key))
+    return (
+        lookup(typed.select("*", key), repeated, "key", "left_semi")
+        .groupBy("date", "ticker")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*BAR_FIELDS)).alias("version_count"),
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+        )
     )
-    return keys.where("row_count > 1")
 
 
 def traded_value_mismatches(prices: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from barwright.plans.scratch import materialize
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node of its component. Roots are left out.
 
-    ``edges`` has the columns ``left`` and ``right``. The number of passes grows with the logarithm
-    of a component's size, and no task ever holds a node's whole neighbourhood.
+    ``edges`` is a stored table with the columns ``left`` and ``right``. The number of passes grows
+    with the logarithm of a component's size, and no task ever holds a node's whole neighbourhood.
     """
-    edges = materialize(
+    edges = (
         edges.selectExpr("greatest(left, right) as node", "least(left, right) as root")
         .where("node != root")
         .distinct()

@@ -13,7 +13,7 @@ def lookup(
     how: str = "left",
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to ``table``, which has one row per ``key``; ``how`` is inner or a left join.
+    """Join ``facts`` to ``table``, which must have one row per ``key`` unless this is a semi join.
 
     A table of checked small size is broadcast. Otherwise both sides are shuffled, and the facts of
     a frequent key are spread over several copies of its row. ``sized_like`` is a cheaper table with
@@ -21,6 +21,8 @@ def lookup(
     """
     if is_small(table):
         return facts.join(F.broadcast(table), key, how)
+    if how == "left_semi":
+        table = table.select(key).distinct()
     groups = measure_groups(facts if sized_like is None else sized_like, key)
     if groups.fit:
         return facts.join(table, key, how)

@@ -1,4 +1,4 @@
-"""Intermediate results: tables in the cluster's shared folder, and scoped caching."""
+"""Intermediate results in the cluster's shared folder or its cache, and concurrent actions."""
 
 import tempfile
 import uuid
@@ -8,8 +8,7 @@ from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from barwright.sources.storage import Location
 
@@ -62,14 +61,3 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
-
-
-def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
-
-    Spark copies a projected expression into every predicate that mentions it, so text would be
-    parsed once per condition. It does not do that with the output of a generator.
-    """
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(record)))

@@ -7,6 +7,7 @@ before and after it, so lags, leads and rolling frames see what they would in th
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,35 +70,20 @@ class Series:
         """Whether a row ends its series. Needs one later row."""
         return self.lead(self.order[0]).isNull()
 
-    def rolling_sum(self, name: str, size: int) -> Column:
-        """The sum of the last ``size`` whole numbers in a double column; null until there are.
+    def with_rolling(self, **windows: "RollingSum | RollingMax") -> "Series":
+        """Add statistics of the last rows, each null until its window is full.
 
-        Spark recomputes a sliding frame for every row. This adds the entering value and subtracts
-        the leaving one instead, which is exact for whole numbers. Values too large for that are
-        summed apart, so that an absurd price leaves no trace once it is out of the window.
+        Spark recomputes a sliding frame for every row. These take two cheap passes instead, which
+        all of them share.
         """
-        value, position, zero = F.col(name), F.col(POSITION), F.lit(0.0)
-        is_huge = F.abs(value) >= 2.0**52 / size
-        so_far = self.window.rowsBetween(*_SO_FAR)
-
-        def moving(part: Column) -> Column:
-            return F.sum(part - F.lag(part, size, 0.0).over(self.window)).over(so_far)
-
-        ordinary = moving(F.when(is_huge, zero).otherwise(value))
-        huge = moving(F.when(is_huge, value).otherwise(zero))
-        holds_huge = F.max(F.when(is_huge, position)).over(so_far) > position - size
-        return F.when(position >= size - 1, ordinary + F.when(holds_huge, huge).otherwise(zero))
-
-    def rolling_max(self, name: str, size: int) -> Column:
-        """The highest of the last ``size`` values; null until there are that many.
-
-        The window is tiled with lagged copies of a short frame, for about ``sqrt(size)`` steps.
-        """
-        tile = min(size, math.ceil(2.25 * math.sqrt(size)))
-        newest = F.max(name).over(self.window.rowsBetween(1 - tile, 0))
-        earlier = [self.lag(newest, min(step, size - tile)) for step in range(tile, size, tile)]
-        highest = F.greatest(newest, *earlier) if earlier else newest
-        return F.when(F.col(POSITION) >= size - 1, highest)
+        partials = {f"_{name}": rolling.partial(self) for name, rolling in windows.items()}
+        totals = {name: rolling.total(self, f"_{name}") for name, rolling in windows.items()}
+        full = {
+            name: F.expr(f"if({POSITION} >= {rolling.size - 1}, {name}, null)")
+            for name, rolling in windows.items()
+        }
+        rows = self.rows.withColumns(partials).withColumns(totals).withColumns(full)
+        return replace(self, rows=rows.drop(*partials))
 
     def result(self) -> DataFrame:
         """The rows without the copies that were made for neighbouring chunks."""
@@ -130,6 +116,54 @@ class Series:
         )
 
 
+class RollingSum(NamedTuple):
+    """The sum of the last ``size`` values of a ``column`` of whole numbers, as a double.
+
+    A running sum adds the entering value and subtracts the leaving one, which is exact for whole
+    numbers. Values too large for that are summed apart, so that an absurd price leaves no trace
+    once it is out of the window.
+    """
+
+    column: str
+    size: int
+
+    def partial(self, series: Series) -> Column:
+        return F.lag(self.column, self.size, 0).over(series.window)
+
+    def total(self, series: Series, leaving: str) -> Column:
+        so_far, limit = series.window.rowsBetween(*_SO_FAR), 2**52 // self.size
+
+        def moving(if_ordinary: str, if_huge: str) -> Column:
+            part = f"if(abs({{value}}) < {limit}, {if_ordinary}, {if_huge})"
+            enters, leaves = (part.format(value=f"double({x})") for x in (self.column, leaving))
+            return F.expr(f"sum({enters} - {leaves})").over(so_far)
+
+        huge = F.when(moving("0", "1") > 0, moving("0d", "{value}")).otherwise(0.0)
+        return moving("{value}", "0d") + huge
+
+
+class RollingMax(NamedTuple):
+    """The highest of the last ``size`` values of a ``column``.
+
+    The window is tiled with lagged copies of a short frame, which takes ``2 * sqrt(size)`` steps.
+    """
+
+    column: str
+    size: int
+
+    @property
+    def tile(self) -> int:
+        return math.ceil(math.sqrt(self.size))
+
+    def partial(self, series: Series) -> Column:
+        return F.max(self.column).over(series.window.rowsBetween(1 - self.tile, 0))
+
+    def total(self, series: Series, newest: str) -> Column:
+        oldest = self.size - self.tile
+        steps = (min(step, oldest) for step in range(self.tile, self.size, self.tile))
+        return F.greatest(newest, self.column, *(series.lag(newest, step) for step in steps))
+
+
 def _in_chunks(
     rows: DataFrame, groups: Groups, order: Sequence[str], before: int, after: int
 ) -> DataFrame:

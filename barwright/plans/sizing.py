@@ -11,8 +11,8 @@ from barwright.plans.scratch import materialize
 # Session setting that fixes the most rows of one group that a task may take.
 MAX_GROUP_ROWS_SETTING = "spark.barwright.maxGroupRows"
 
-# Inputs up to this stored size hold no group worth splitting, and may be broadcast.
-SMALL_INPUT_BYTES = 16 * 2**20
+# Inputs up to this stored size, Spark's default for a broadcast, hold no group worth splitting.
+SMALL_INPUT_BYTES = 10 * 2**20
 
 # Without the setting, a group may hold one core's share of the rows, within these limits.
 MIN_GROUP_ROWS = 100_000
@@ -54,6 +54,11 @@ def is_small(rows: DataFrame) -> bool:
     return sum(sizes) <= SMALL_INPUT_BYTES
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Store costly ``rows`` if :func:`measure_groups` would otherwise compute them once more."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def measure_groups(rows: DataFrame, *keys: str) -> Groups:
     """Estimate group sizes from a sample of the key columns.
 

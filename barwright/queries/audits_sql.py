@@ -20,7 +20,8 @@ _RANGE_CHECKS = {
 
 
 def _undone(forward: str, threshold: str = "15e-2") -> str:
-    return f"coalesce(sign({forward}) = -sign(daily_return) AND abs({forward}) > {threshold}, false)"
+    opposite = f"sign({forward}) = -sign(daily_return)"
+    return f"coalesce({opposite} AND abs({forward}) > {threshold}, false)"
 
 
 def _flags(threshold: str = "15e-2") -> str:
@@ -75,7 +76,8 @@ def report_of(source: str, eighth_column: str = "traded_value") -> str:
             row(
                 "missing_values",
                 "missing_values",
-                f"""'{label}' AS "column", count(*) AS issue_count FROM typed WHERE {name} IS NULL""",
+                f"""'{label}' AS "column", count(*) AS issue_count
+                FROM typed WHERE {name} IS NULL""",
             )
             for name, label in (labels | {"traded_value": eighth_column}).items()
         ),
@@ -194,7 +196,8 @@ TRADED_VALUE_MISMATCHES = f"""
     SELECT line_id, date, ticker, {rounded("traded_value", 2)} AS stored_value,
         {rounded("close * volume", 2)} AS expected_value
     FROM {typed_prices()}
-    WHERE close IS NOT NULL AND volume IS NOT NULL AND stored_value IS DISTINCT FROM expected_value"""
+    WHERE close IS NOT NULL AND volume IS NOT NULL
+        AND stored_value IS DISTINCT FROM expected_value"""
 
 MISSING_SESSIONS = f"""
     SELECT ticker, prev_date AS last_seen, date AS resumed, count(*) AS missing_count

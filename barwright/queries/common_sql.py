@@ -16,7 +16,8 @@ def last(sessions: int) -> str:
 def number(text: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND abs({value}) < 1e18 THEN {value} END"
+    shaped = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {shaped} AND abs({value}) < 1e18 THEN {value} END"
 
 
 def day(text: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.prices import cut_history
+from barwright.plans.rows import blank_row
 from barwright.plans.scratch import scratch_folder
 from barwright.sources.schemas import SCHEMAS
 
@@ -49,4 +50,4 @@ def row_counts(spark: SparkSession, written: dict[str, int]) -> DataFrame:
         )
         for target, rows in written.items()
     )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*counts)))
+    return blank_row(spark).select(F.inline(F.array(*counts)))

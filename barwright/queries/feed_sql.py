@@ -46,7 +46,8 @@ REJECTED_BARS = f"""
 MISSING_TICKERS = f"""
     SELECT *, if(delivered_rows = 0, 'no_rows_returned', 'no_usable_rows') AS reason FROM (
         SELECT ticker, name,
-            (SELECT count(*) FROM provider_bars b WHERE upper(b.ticker) = n.ticker) AS delivered_rows
+            (SELECT count(*) FROM provider_bars b WHERE upper(b.ticker) = n.ticker)
+                AS delivered_rows
         FROM {NAMES} n WHERE ticker NOT IN (SELECT ticker FROM {DELIVERIES}))"""
 
 _LINES = r"list_filter(regexp_split_to_array(coalesce(body, ''), '\r?\n'), lambda x: x <> '')"
@@ -100,7 +101,9 @@ WIDE_FILE_BARS = f"""
     headers AS (
         SELECT file_id, tickers, unnest(range(1, greatest(len(a), len(b)) + 1)) AS place,
             unnest(a) AS one, unnest(b) AS two
-        FROM (SELECT *, string_split(lines[1], ',') AS a, string_split(lines[2], ',') AS b FROM files)),
+        FROM (
+            SELECT *, string_split(lines[1], ',') AS a, string_split(lines[2], ',') AS b
+            FROM files)),
     owned AS (
         SELECT * FROM (
             SELECT file_id, tickers, place, 1 AS way, one AS ticker, {_field_name("two")} AS field
@@ -130,7 +133,8 @@ LATEST_BARS = f"""
     SELECT date, ticker, open, high, low, close, volume, adjusted_close, traded_value, bar_id,
         fetched_at
     FROM {DELIVERIES}
-    QUALIFY row_number() OVER (PARTITION BY date, ticker ORDER BY fetched_at DESC, bar_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY date, ticker ORDER BY fetched_at DESC, bar_id DESC) = 1"""
 
 BAR_VERSIONS = f"""
     WITH marked AS (

@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from barwright.jobs import audits, incremental
 from barwright.jobs.full_run import full_run
 from barwright.operators import prices as price_table
+from barwright.operators.ingest import clean_bars
 from barwright.operators.momentum import momentum_ranking
-from barwright.operators.revisions import current_prices, latest_bars, merge_bars
+from barwright.operators.revisions import (
+    BAR_KEY,
+    DELIVERY_ORDER,
+    current_prices,
+    latest_bars,
+    merge_bars,
+    newest_delivery,
+)
 from barwright.operators.trend import moving_average
+from barwright.plans.scratch import caching
 from barwright.queries.dataset import (
     RUN_DATE,
     all_prices,
@@ -57,16 +66,18 @@ def prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored prices after the provider's current bars have been merged into them."""
     stored = incremental.monthly_table(spark, *fresh_targets(spark, "prices"))
     incremental.load_prices(stored, all_prices(spark, folder))
-    incremental.upsert_prices(stored, _current_bars(spark, folder))
+    incremental.upsert_prices(stored, latest_bars(*bars_and_universe(spark, folder), end=RUN_DATE))
     return stored.read()
 
 
 def sma_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The rows by which a stored moving-average table changes when the current bars are merged."""
-    stored, incoming = current_prices(all_prices(spark, folder)), _current_bars(spark, folder)
     averages = incremental.monthly_table(spark, *fresh_targets(spark, "sma"))
-    averages.replace(moving_average(stored))
-    return incremental.refresh_moving_average(averages, merge_bars(stored, incoming), incoming)
+    with caching() as keep:
+        stored = keep(_current_prices(all_prices(spark, folder), "close"))
+        incoming = keep(_current_bars(spark, folder, "close"))
+        averages.replace(moving_average(stored))
+        return incremental.refresh_moving_average(averages, merge_bars(stored, incoming), incoming)
 
 
 def ranking_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,10 +85,16 @@ def ranking_append(spark: SparkSession, folder: str) -> DataFrame:
     is_new = F.col("date") >= FIRST_NEW_DATE
     ranking = incremental.monthly_table(spark, *fresh_targets(spark, "ranking"))
     ranking.replace(momentum_ranking(cut_prices(spark, folder).where(~is_new)).drop("line_id"))
-    merged = merge_bars(current_prices(cut_prices(spark, folder)), _current_bars(spark, folder))
+    stored = _current_prices(cut_prices(spark, folder), "close", "volume")
+    merged = merge_bars(stored, _current_bars(spark, folder, "close", "volume"))
     incremental.append_ranking(ranking, price_table.cut_history(merged), start=FIRST_NEW_DATE)
     return ranking.read().where(is_new)
 
 
-def _current_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_bars(*bars_and_universe(spark, folder), end=RUN_DATE)
+def _current_prices(prices: DataFrame, *values: str) -> DataFrame:
+    return current_prices(prices.select("line_id", *BAR_KEY, *values))
+
+
+def _current_bars(spark: SparkSession, folder: str, *values: str) -> DataFrame:
+    deliveries = clean_bars(*bars_and_universe(spark, folder), end=RUN_DATE)
+    return newest_delivery(deliveries.select(*BAR_KEY, *DELIVERY_ORDER, *values))

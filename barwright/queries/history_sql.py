@@ -16,7 +16,8 @@ _NAN_AS_NULL = ", ".join(
 
 EXPORTED_PRICES = f"""
     SELECT * REPLACE (nullif(ticker, '') AS ticker, {_NAN_AS_NULL}) FROM (
-        SELECT row_number() OVER (ORDER BY date NULLS LAST, ticker NULLS LAST, line_id) AS position, *
+        SELECT row_number() OVER (ORDER BY date NULLS LAST, ticker NULLS LAST, line_id)
+            AS position, *
         FROM prices)"""
 
 
@@ -58,7 +59,8 @@ FULL_RUN_ROW_COUNTS = f"""
 _VALUES = "date, ticker, open, high, low, close, volume, traded_value"
 _MERGE = f"""
     held AS MATERIALIZED (
-        SELECT {_VALUES}, line_id FROM {typed_prices()} WHERE date IS NOT NULL AND ticker IS NOT NULL
+        SELECT {_VALUES}, line_id FROM {typed_prices()}
+        WHERE date IS NOT NULL AND ticker IS NOT NULL
         QUALIFY line_id = max(line_id) OVER (PARTITION BY date, ticker)),
     incoming AS MATERIALIZED (SELECT {_VALUES}, bar_id AS line_id FROM ({LATEST_BARS})),
     merged AS (

@@ -23,8 +23,9 @@ def averages_of(source: str, windows: tuple[int, ...] = (200,)) -> str:
     means = ", ".join(f"{exact_mean(f'sum{size}', size, 4)} AS sma{size}" for size in windows)
     return f"""
         SELECT line_id, date, ticker, {rounded("close", 4)} AS close, {means} FROM (
-            SELECT *, {sums}
-            FROM (SELECT *, CAST({ticks("close", 4)} AS HUGEINT) AS units FROM {sessions(source)}))"""
+            SELECT *, {sums} FROM (
+                SELECT *, CAST({ticks("close", 4)} AS HUGEINT) AS units
+                FROM {sessions(source)}))"""
 
 
 def sma_of(source: str) -> str:
@@ -74,7 +75,8 @@ CROSSOVERS = f"""
         coalesce(lead(place) OVER ({SERIES}), total + 1) - place AS sessions_held,
         lead(place) OVER ({SERIES}) IS NULL AS still_open
     FROM (
-        SELECT *, row_number() OVER ({SERIES}) AS place, count(*) OVER (PARTITION BY ticker) AS total
+        SELECT *, row_number() OVER ({SERIES}) AS place,
+            count(*) OVER (PARTITION BY ticker) AS total
         FROM ({MOVING_AVERAGE}) QUALIFY above_sma200 <> lag(above_sma200) OVER ({SERIES}))"""
 
 EXPONENTIAL_AVERAGE = f"""
@@ -86,7 +88,8 @@ EXPONENTIAL_AVERAGE = f"""
         UNION ALL
         SELECT s.ticker, s.session_index, m.ema200 + 2e0 / 201 * (s.close - m.ema200)
         FROM means m JOIN series s ON s.ticker = m.ticker AND s.session_index = m.session_index + 1)
-    SELECT line_id, date, ticker, close, ema200 FROM series JOIN means USING (ticker, session_index)"""
+    SELECT line_id, date, ticker, close, ema200
+    FROM series JOIN means USING (ticker, session_index)"""
 
 LIQUIDITY = f"SELECT * EXCLUDE (total) FROM {screened()}"
 

@@ -18,7 +18,8 @@ def ranked(source: str = CUT_PRICES, group: str = "date") -> str:
     size = f"count(*) OVER (PARTITION BY {group})"
     shares = ", ".join(f"{average_rank(name, group)} / {size} AS {name}_pct" for name in FACTORS)
     return f"""(
-        SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY score DESC, ticker, line_id) AS rank
+        SELECT *, row_number()
+            OVER (PARTITION BY {group} ORDER BY score DESC, ticker, line_id) AS rank
         FROM (
             SELECT *, 4e-1 * rs_126d_pct + 3e-1 * rs_63d_pct + 2e-1 * volume_expansion_pct
                 + 1e-1 * distance_52w_high_pct AS score

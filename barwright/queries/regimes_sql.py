@@ -85,12 +85,12 @@ MARKET_REGIME = regime_of(CUT_PRICES)
 REGIME_BY_MARKET = _regimes(CUT_PRICES, MARKET)
 
 _DURATIONS = ", ".join(
-    formula.format(f"duration_days) FILTER (WHERE regime = '{label}'") + f" AS {name}_{side}_duration"
+    f"{formula.format(label)} AS {name}_{side}_duration"
     for name, formula in (
-        ("avg", printed("avg({0})", 2)),
-        ("median", "CAST(median({0}) AS DOUBLE)"),
-        ("shortest", "min({0})"),
-        ("longest", "max({0})"),
+        ("avg", printed("avg(duration_days) FILTER (WHERE regime = '{0}')", 2)),
+        ("median", "CAST(median(duration_days) FILTER (WHERE regime = '{0}') AS DOUBLE)"),
+        ("shortest", "min(duration_days) FILTER (WHERE regime = '{0}')"),
+        ("longest", "max(duration_days) FILTER (WHERE regime = '{0}')"),
     )
     for side, label in (("risk_on", "Risk-On"), ("risk_off", "Risk-Off"))
 )

@@ -20,7 +20,8 @@ CURRENT_BARS = f"""
     USING (date, ticker)"""
 
 HOURLY_HEALTH = f"""
-    SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start, count(*) AS row_count,
+    SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start,
+        count(*) AS row_count,
         {tally("ticker IS NULL OR date IS NULL OR open + high + low + close + volume IS NULL")}
             AS incomplete_count,
         {tally("least(open, high, low, close) <= 0")} AS nonpositive_count,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.parsing import as_ticker, parse_date, parse_number
-from barwright.plans.scratch import with_columns_once
+from barwright.plans.rows import with_columns_once
 from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Location, Path
 

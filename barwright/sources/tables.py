@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import combinations, product
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,27 +79,25 @@ def read_lines(spark: SparkSession, source: Source, required: Iterable[str]) ->
 def with_file_positions(scan: DataFrame, name: str) -> DataFrame:
     """Put first a column that numbers the rows of a file scan from 1, files taken in name order.
 
-    A split of a file is read in order by one task, so only the splits' counts are added up.
+    A split of a file is read in order by one task, which gives its rows consecutive ids. A first
+    pass finds each split's last id and size, so no row is shuffled. What is broadcast has one row
+    per split, like the list of splits that Spark itself holds to plan the scan.
     """
     split = ["_file", "_start"]
     rows = scan.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
     )
-    earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    last_position = F.sum("_size").over(Window.orderBy(*split))
+    shifts = (
         rows.groupBy(*split)
-        .count()
-        .select(*split, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    return (
-        rows.withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_row", F.row_number().over(Window.partitionBy(*split).orderBy("_row")))
-        .join(offsets, split)
-        .select((F.col("_offset") + F.col("_row")).alias(name), "*")
-        .drop(*split, "_row", "_offset")
+        .agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+        .select(*split, (last_position - F.col("_last_id")).alias("_shift"))
     )
+    numbered = rows.join(F.broadcast(shifts), split).selectExpr(f"_id + _shift as {name}", "*")
+    return numbered.drop(*split, "_id", "_shift")
 
 
 def is_finished(spark: SparkSession, target: Path) -> bool:
@@ -107,7 +106,7 @@ def is_finished(spark: SparkSession, target: Path) -> bool:
 
 
 def check_targets(
-    spark: SparkSession, targets: Iterable[Path], sources: Iterable[Source], replace: bool = False
+    spark: SparkSession, targets: Iterable[Path], sources: Sequence[Source], replace: bool = False
 ) -> None:
     """Refuse, before any work, targets that would damage something.
 
@@ -115,11 +114,14 @@ def check_targets(
     it, an existing target must hold nothing but the part files of an earlier write.
     """
     outputs = [Location(spark, target) for target in targets]
-    inputs = [Location(spark, source) for source in sources if isinstance(source, Path)]
+    taken = [output for output in outputs if output.exists()]
+    paths = [source for source in sources if isinstance(source, Path)]
+    if taken and replace:
+        paths += _one_file_per_folder(rows for rows in sources if isinstance(rows, DataFrame))
+    inputs = [Location(spark, path) for path in paths]
     for one, other in (*combinations(outputs, 2), *product(outputs, inputs)):
         if one.overlaps(other):
             raise ValueError(f"target {one.path} overlaps {other.path}")
-    taken = [output for output in outputs if output.exists()]
     if replace:
         taken = [output for output in taken if not _holds_only_parts(output)]
     if taken:
@@ -153,5 +155,10 @@ def publish(outputs: Sequence[Output], replace: bool = False) -> dict[str, int]:
     return {os.fspath(output.target): count for output, count in zip(outputs, counts)}
 
 
+def _one_file_per_folder(tables: Iterable[DataFrame]) -> Iterable[str]:
+    files = (unquote(file) for table in tables for file in table.inputFiles())
+    return {os.path.dirname(file): file for file in files}.values()
+
+
 def _holds_only_parts(folder: Location) -> bool:
     return all(name.lstrip(".").startswith(("part-", "_")) for name in folder.names())

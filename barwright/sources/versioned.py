@@ -63,7 +63,7 @@ class VersionedTable:
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that ``rows`` fall in. The calendar bounds their number."""
-        return [row[0] for row in rows.select(self._month()).distinct().collect()]
+        return [month for (month,) in rows.select(self._month()).distinct().collect() if month]
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all months or of some."""
@@ -85,7 +85,7 @@ class VersionedTable:
         self._commit(rows, self._manifest.months, batch)
 
     def unused_folders(self) -> list[str]:
-        """Folders outside the current version, such as those of earlier runs, for expiry by hand."""
+        """Folders outside the current version. Those of earlier runs must be expired by hand."""
         used = {folder.split("/")[1] for folder in self._manifest.folders()}
         data = self._root.child("data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]

@@ -6,11 +6,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.parsing import as_date
 from barwright.operators.ingest import clean_bars, rejected_bars
-from barwright.operators.revisions import BAR_KEY, newest_delivery
-from barwright.plans.scratch import caching, side_by_side
+from barwright.operators.revisions import newest_delivery
+from barwright.plans.scratch import side_by_side
 from barwright.rules import INGEST_START
-from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Path
 from barwright.sources.versioned import VersionedTable
 from barwright.streaming.feed import FeedJob
@@ -48,13 +48,12 @@ class DeliveryLog(IngestJob):
         side_by_side(batch.sparkSession, [partial(step, batch, batch_id) for step in due])
 
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
-        with caching() as keep:
-            unseen = keep(clean_bars(batch, *self.scope).distinct())
-            if self.output.exists():
-                # Copies of a delivery have the same date, so only its month can hold one.
-                logged = self.output.read(self.output.months_of(unseen))
-                unseen = unseen.join(logged, "bar_id", "left_anti")
-            self.output.append(unseen, batch_id)
+        unseen = clean_bars(batch, *self.scope).distinct()
+        if self.output.exists():
+            # Copies of a delivery have the same date, so only its month can hold one.
+            logged = self.output.read(_months_in(batch, self.output))
+            unseen = unseen.join(logged, "bar_id", "left_anti")
+        self.output.append(unseen, batch_id)
 
     def _append_rejected(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(rejected_bars(batch, *self.scope), batch_id)
@@ -63,34 +62,20 @@ class DeliveryLog(IngestJob):
 class CurrentBars(IngestJob):
     """Keeps one bar per date and ticker: the one fetched last, in whatever order they arrive."""
 
-    values: tuple[str, ...] = (*BAR_FIELDS, "traded_value")
-
-    @cached_property
-    def bars(self) -> VersionedTable:
-        return self.table("bars", month_column="date")
-
     @cached_property
     def output(self) -> VersionedTable:
-        return self.bars
+        return self.table("bars", month_column="date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with caching() as keep:
-            deliveries = keep(
-                clean_bars(batch, *self.scope)
-                .select(*BAR_KEY, *self.values, "bar_id", "fetched_at")
-                .withColumn("first_fetched_at", F.col("fetched_at"))
-            )
-            if not self.bars.has_batch(batch_id):
-                self._upsert(deliveries, batch_id)
-            self.refresh(deliveries.select("ticker").distinct(), batch_id)
-
-    def refresh(self, tickers: DataFrame, batch_id: int) -> None:
-        """Update whatever is derived from the bars of ``tickers``, which are now up to date."""
-
-    def _upsert(self, deliveries: DataFrame, batch_id: int) -> None:
+        first = "first_fetched_at"
+        deliveries = clean_bars(batch, *self.scope).withColumn(first, F.col("fetched_at"))
         months = None
-        if self.bars.exists():
-            months = self.bars.months_of(deliveries)
-            deliveries = deliveries.unionByName(self.bars.read(months))
-        current = newest_delivery(deliveries, first_fetched_at=F.min("first_fetched_at"))
-        self.bars.replace(current, months, batch_id)
+        if self.output.exists():
+            months = _months_in(batch, self.output)
+            deliveries = deliveries.unionByName(self.output.read(months))
+        # Merging a batch twice changes nothing, so a replayed batch needs no special care.
+        self.output.replace(newest_delivery(deliveries, **{first: F.min(first)}), months)
+
+
+def _months_in(batch: DataFrame, table: VersionedTable) -> list[str]:
+    return table.months_of(batch.select(as_date(batch).alias("date")))

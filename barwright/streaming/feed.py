@@ -36,7 +36,8 @@ def replay_feed(spark: SparkSession, source: Path, batches: int = 3) -> DataFram
     if files < max(batches, 2):
         folder = f"{scratch_folder(spark, 'replay')}/bars"
         file_rows = math.ceil(bars.count() / (batches * spark.sparkContext.defaultParallelism))
-        bars.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+        writer = bars.write.option("parquet.enable.dictionary", False)
+        writer.option("maxRecordsPerFile", file_rows).parquet(folder)
         files = len(spark.read.schema(_FEED_SCHEMA).parquet(folder).inputFiles())
     return read_feed(spark, folder, math.ceil(files / batches))
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import change, rounded
+from barwright.functions.parsing import as_ticker
+from barwright.operators.ingest import clean_bars
 from barwright.operators.jumps import is_jump
 from barwright.operators.leaders import WATCH_LIST
 from barwright.operators.liquidity import traded_sessions, with_liquidity
@@ -21,18 +23,54 @@ from barwright.operators.market import (
     regime_of_totals,
 )
 from barwright.operators.momentum import eligible, momentum_features, rank_features, trading_dates
-from barwright.operators.prices import ticker_series
-from barwright.operators.trend import with_sma
+from barwright.operators.prices import sessions, ticker_series
+from barwright.operators.revisions import BAR_KEY, DELIVERY_ORDER, newest_delivery
+from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ranks import first_rows
 from barwright.rules import RATIO_DECIMALS, SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
 from barwright.sources.versioned import VersionedTable
-from barwright.streaming.bars import CurrentBars
+from barwright.streaming.bars import IngestJob
 
 
-class PerTickerJob(CurrentBars):
-    """Keeps a table in which a ticker's rows follow from that ticker's bars alone."""
+class LiveJob(IngestJob):
+    """Logs the ``values`` of each batch's bars, then refreshes what is derived from them.
+
+    Restated histories touch every month in almost every batch, so the log is appended to rather
+    than merged into. It is compacted every ``compact_every`` batches, which bounds the number of
+    versions that one bar can have in it.
+    """
+
+    values: tuple[str, ...] = ("close", "volume")
+    compact_every = 16
+
+    @cached_property
+    def log(self) -> VersionedTable:
+        return self.table("log")
+
+    @abstractmethod
+    def refresh(self, tickers: DataFrame, batch_id: int) -> None:
+        """Update whatever follows from the logged bars of ``tickers``."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.log.has_batch(batch_id):
+            bars = clean_bars(batch, *self.scope).select(*BAR_KEY, *DELIVERY_ORDER, *self.values)
+            if self.log.exists() and batch_id % self.compact_every == 0:
+                self.log.replace(newest_delivery(bars.unionByName(self.log.read())), batch=batch_id)
+            else:
+                self.log.append(newest_delivery(bars), batch_id)
+        self.refresh(batch.select(as_ticker().alias("ticker")).distinct(), batch_id)
+
 
-    values = ("close", "volume")
+def _current_bars(log: DataFrame, tickers: DataFrame, *within: str) -> DataFrame:
+    """The tickers' bars without their superseded versions."""
+    # Operators window by the upper-cased ticker. Shuffling by that same expression here lets the
+    # aggregation and their windows share one shuffle.
+    touched = log.join(tickers, "ticker", "left_semi").repartition(as_ticker())
+    return newest_delivery(touched.withColumn("key", as_ticker()), *within, "key").drop("key")
+
+
+class PerTickerJob(LiveJob):
+    """Keeps a table in which a ticker's rows follow from that ticker's bars alone."""
 
     @cached_property
     def derived(self) -> VersionedTable:
@@ -47,9 +85,10 @@ class PerTickerJob(CurrentBars):
         """The table's rows for the tickers whose whole history is in ``bars``."""
 
     def refresh(self, tickers: DataFrame, batch_id: int) -> None:
-        rows = self.derive(self.bars.read().join(tickers, "ticker", "left_semi"))
+        rows = self.derive(_current_bars(self.log.read(), tickers))
         if self.derived.exists():
-            rows = rows.unionByName(self.derived.read().join(tickers, "ticker", "left_anti"))
+            untouched = self.derived.read().join(tickers, "ticker", "left_anti")
+            rows = rows.unionByName(untouched)
         self.derived.replace(rows)
 
 
@@ -60,7 +99,7 @@ class JumpAlerts(PerTickerJob):
     rules = JumpRules()
 
     def derive(self, bars: DataFrame) -> DataFrame:
-        series = ticker_series(bars)
+        series = ticker_series(sessions(bars))
         previous = {"previous_date": series.lag("date"), "previous_close": series.lag("close")}
         return (
             series.with_columns(**previous)
@@ -78,8 +117,9 @@ class TickerState(PerTickerJob):
     window = SMA_WINDOW
 
     def derive(self, bars: DataFrame) -> DataFrame:
-        series = with_liquidity(ticker_series(traded_sessions(bars)), self.rules)
-        series = with_sma(series.with_columns(is_newest=series.is_last()), self.window)
+        series = ticker_series(with_ticks(traded_sessions(bars)))
+        series = series.with_columns(is_newest=series.is_last())
+        series = with_sma(with_liquidity(series, self.rules), self.window)
         newest = series.result().where("is_newest").withColumnRenamed("date", "last_date")
         indicators = ("sma200", "above_sma200", "avg_traded_value_20d", "liquid")
         return newest.select("ticker", "last_date", "close", *indicators)
@@ -111,7 +151,7 @@ class LiveLeaders(PerTickerJob):
         self.output.replace(board.select("rank", "date", "ticker", "close", "score"))
 
 
-class LiveRegime(CurrentBars):
+class LiveRegime(LiveJob):
     """Keeps the market index, the breadth and the regime of every date.
 
     Per-date totals are stored. A batch takes the touched tickers' old share out of them and puts
@@ -144,11 +184,11 @@ class LiveRegime(CurrentBars):
         self.output.replace(as_regime(regime_of_totals(days, self.rules)))
 
     def _signed_shares(self, tickers: DataFrame) -> DataFrame:
-        versions = self.bars.read().withColumn("is_new", F.lit(True))
+        versions = self.log.read().withColumn("is_new", F.lit(True))
         if self.totals.exists():
-            superseded = self.bars.read_previous().withColumn("is_new", F.lit(False))
+            superseded = self.log.read_previous().withColumn("is_new", F.lit(False))
             versions = versions.unionByName(superseded)
-        touched = versions.join(tickers, "ticker", "left_semi")
+        touched = _current_bars(versions, tickers, "is_new")
         return (
             market_contributions(touched, self.rules, within=["is_new"])
             .groupBy("is_new", "date")
