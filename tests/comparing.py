@@ -1,12 +1,12 @@
 """Comparing Spark results with DuckDB's and with each other, whatever the order of rows."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barwright.sources.schemas import SCHEMAS
-
 # Columns that hold a floating-point sum, whose last bits depend on the order of its terms, with
 # the absolute error that is allowed. Every other column must match exactly.
 TOLERANCES = {
@@ -21,8 +21,8 @@ TOLERANCES = {
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return pa.table(database.sql(statement))
 
 
