@@ -27,10 +27,14 @@ def parse_number(name: str) -> Column:
     return F.expr(f"if({readable}, {value}, null)")
 
 
+def as_word(text: Column) -> Column:
+    """The text in lower case, without outer white space."""
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+
+
 def as_flag(name: str) -> Column:
     """True for the spellings in ``TRUE_WORDS``; false for anything else, null included."""
-    word = F.lower(F.regexp_replace(F.col(name).cast("string"), r"(?U)^\s+|\s+$", ""))
-    return F.coalesce(word.isin(*TRUE_WORDS), F.lit(False))
+    return F.coalesce(as_word(F.col(name).cast("string")).isin(*TRUE_WORDS), F.lit(False))
 
 
 def as_ticker(name: str = "ticker") -> Column:

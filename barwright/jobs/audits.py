@@ -1,6 +1,6 @@
 """Jobs that audit stored prices and cut snapshots of them. None of them corrects a price."""
 
-import os
+import posixpath
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -75,7 +75,7 @@ def snapshot(
 
     Previous closes and warm-ups restart at the cut. Existing tables are refused.
     """
-    targets = {name: f"{os.fspath(folder)}/{name}" for name in SNAPSHOT_TABLES}
+    targets = {name: posixpath.join(folder, name) for name in SNAPSHOT_TABLES}
     check_targets(spark, targets.values(), [source])
     prices = cut_history(read_lines(spark, source, PRICE_COLUMNS), start)
     with caching() as keep:

@@ -1,6 +1,6 @@
 """All jobs in order, from delivered bars to the fifteen published tables."""
 
-import os
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -58,7 +58,7 @@ def full_run(
     jobs = _jobs(partial(_current_prices, spark, source, universe, start, end))
     if only is not None and only not in jobs:
         raise ValueError(f"unknown job {only!r}; choose from {', '.join(jobs)}")
-    paths = {name: f"{os.fspath(folder)}/{name}" for job in jobs.values() for name in job.writes}
+    paths = {name: posixpath.join(folder, name) for job in jobs.values() for name in job.writes}
     check_targets(spark, paths.values(), [source, universe], replace=True)
 
     def run(name: str) -> dict[str, int]:

@@ -33,7 +33,8 @@ def ingest(
     """
     check_targets(spark, [target], [source, universe], replace=True)
     bars, tickers = read_table(spark, source, BAR_COLUMNS), read_table(spark, universe, ["ticker"])
-    return _publish_prices(clean_bars(bars, tickers, start, end, keep_adjusted_close), target)
+    prices = clean_bars(bars.drop("fetched_at"), tickers, start, end, keep_adjusted_close)
+    return _publish_prices(prices, target)
 
 
 def ingest_files(

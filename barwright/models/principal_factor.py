@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import doubles
+from barwright.functions.parsing import as_date
 from barwright.operators.prices import daily_returns, is_ordinary
 from barwright.plans.scratch import materialize
 
@@ -44,16 +45,17 @@ def principal_market_factor(prices: DataFrame, max_gram_dates: int = 4096) -> Da
 
 def _return_vectors(prices: DataFrame) -> DataFrame:
     """Per ticker, an array with the sum of its ordinary returns on each of the table's dates."""
-    returns = daily_returns(prices)
+    dates = prices.select(as_date(prices).alias("date")).dropna().distinct()
     by_date = Window.orderBy("date")
     everything = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    calendar = returns.select("date").distinct().withColumns(
+    calendar = dates.withColumns(
         {"day": F.row_number().over(by_date), "days": F.count("*").over(everything).cast("int")}
     )
     gap = "cell.day - coalesce(get(cells, place - 1).day, 0) - 1"
     runs = f"transform(cells, (cell, place) -> array_repeat(0d, {gap}) || array(cell.value))"
     return (
-        returns.where(is_ordinary("daily_return"))
+        daily_returns(prices)
+        .where(is_ordinary("daily_return"))
         .groupBy("ticker", "date")
         .agg(F.sum("daily_return").alias("value"), F.count("*").alias("used"))
         .join(F.broadcast(calendar), "date")

@@ -27,14 +27,14 @@ RETURN_LEVELS = {"p001": 0.001, "p01": 0.01, "p50": 0.5, "p99": 0.99, "p999": 0.
 LIQUIDITY_LEVELS = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p90": 0.9}
 
 
-def return_quantiles(prices: DataFrame, accuracy: int = 20_000) -> DataFrame:
+def return_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per year, the tails and middle of the daily returns, each within 1/accuracy in rank."""
     returns = daily_returns(prices).withColumn("year", F.year("date").cast("long"))
     return _quantiles(returns, "year", "daily_return", "return_count", RETURN_LEVELS, accuracy)
 
 
 def liquidity_cutoffs(
-    prices: DataFrame, rules: MomentumRules = MomentumRules(), accuracy: int = 1_000
+    prices: DataFrame, rules: MomentumRules = MomentumRules(), accuracy: int = 250
 ) -> DataFrame:
     """Per date, the spread of the average traded value, each level within 1/accuracy in rank."""
     rows = liquidity(prices, rules)

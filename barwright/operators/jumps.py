@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import rounded
+from barwright.functions.numeric import doubles, rounded
 from barwright.operators.prices import row_key, sessions, ticker_series, with_returns
 from barwright.operators.violations import RANGE_VIOLATIONS
 from barwright.plans.rows import blank_row
@@ -31,6 +31,9 @@ REVERSAL_3D = "likely_adjustment_issue_reversal_3d"
 CLUSTERED = "clustered_within_5_trading_days"
 ISOLATED = "isolated_suspicious_move"
 
+# New shares per old share in common splits and bonus issues. Reverse splits are their inverses.
+SPLIT_RATIOS = (5 / 4, 4 / 3, 3 / 2, 2, 5 / 2, 3, 4, 5, 10)
+
 _OUTSIDE = RANGE_VIOLATIONS["close_outside_high_low"]
 _REVERSAL_HORIZON = 3
 
@@ -104,6 +107,30 @@ def jump_clusters(prices: DataFrame, rules: JumpRules = JumpRules()) -> DataFram
     )
 
 
+def unadjusted_splits(
+    prices: DataFrame, rules: JumpRules = JumpRules(), quiet: int = 10, tolerance: float = 0.02
+) -> DataFrame:
+    """The jumps that look like a split for which the earlier history was never restated.
+
+    Such a jump happens overnight, matches a common ratio within ``tolerance``, and lasts: ``quiet``
+    sessions follow it, and no other jump comes within that many on either side.
+    """
+    require_positive(quiet=quiet, tolerance=tolerance)
+    series = _series_with_neighbours(prices, quiet, "open")
+    series = series.with_columns(held_until=series.lead("date", quiet))
+    jumps = series.where(is_jump(rules.threshold))
+    ratios = doubles((*SPLIT_RATIOS, *(1 / ratio for ratio in SPLIT_RATIOS)))
+    overnight = F.try_divide("prev_close", "open")
+    matching = F.filter(ratios, lambda ratio: F.abs(overnight / ratio - 1) <= tolerance)
+    return (
+        jumps.with_columns(nearest=_sessions_to_nearest(jumps), split_ratio=F.get(matching, 0))
+        .result()
+        .where(f"close > 0 and prev_close > 0 and coalesce(nearest > {quiet}, true)")
+        .dropna(subset=["held_until", "split_ratio"])
+        .select(*row_key(prices), "prev_close", "open", "close", "split_ratio")
+    )
+
+
 def ticker_quality(
     prices: DataFrame, rules: JumpRules = JumpRules(), audit: DataFrame | None = None
 ) -> DataFrame:

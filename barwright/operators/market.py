@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numeric import round_scaled, rounded
 from barwright.functions.parsing import as_date, as_number, as_ticker, market_of
-from barwright.operators.prices import bounded_return, daily_returns, sessions, ticker_series
+from barwright.operators.prices import (
+    bounded_return,
+    daily_returns,
+    is_ordinary,
+    sessions,
+    ticker_series,
+)
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.series import POSITION
 from barwright.rules import (
@@ -20,6 +26,7 @@ from barwright.rules import (
     RISK_OFF,
     RISK_ON,
     UNAVAILABLE,
+    JumpRules,
     RegimeRules,
 )
 
@@ -91,6 +98,56 @@ def market_index(prices: DataFrame, rules: RegimeRules = RegimeRules()) -> DataF
     )
 
 
+def index_without_jumps(
+    prices: DataFrame, rules: RegimeRules = RegimeRules(), audit: JumpRules = JumpRules()
+) -> DataFrame:
+    """The index beside one that leaves jumps out, and whether the two disagree on the trend.
+
+    A bad close adds +100 percent and then -50, which do not cancel in an equal-weight mean.
+    """
+    ordinary = is_ordinary("daily_return", audit)
+    calm_mean = F.coalesce(F.avg(F.when(ordinary, F.col("daily_return"))), F.lit(0.0))
+    days = daily_returns(prices).groupBy("date").agg(
+        _mean_return(), calm_mean.alias("calm_return"), F.count_if(~ordinary).alias("jump_count")
+    )
+    calm_days = with_index(days, rules).selectExpr(
+        "date",
+        "jump_count",
+        "tasi_proxy_close as full_index",
+        "above_tasi_sma200 as full_above",
+        "calm_return as equal_weight_return",
+    )
+    return with_index(calm_days, rules).selectExpr(
+        "date",
+        "jump_count",
+        "full_index",
+        "tasi_proxy_close as calm_index",
+        "full_above != above_tasi_sma200 as trend_differs",
+    )
+
+
+def listing_changes(prices: DataFrame) -> DataFrame:
+    """Per month, the tickers that traded, and how many of them for the first or the last time.
+
+    This churn moves the index and the breadth without any price changing. Delistings are null
+    in the final month, which has no later one to tell them by.
+    """
+    month = F.col("month")
+    own = Window.partitionBy("ticker")
+    traded = sessions(prices).select("ticker", F.trunc("date", "month").alias("month")).distinct()
+    counts = (
+        traded.withColumns({"first": F.min(month).over(own), "last": F.max(month).over(own)})
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("traded_tickers"),
+            F.count_if(month == F.col("first")).alias("listed_tickers"),
+            F.count_if(month == F.col("last")).alias("delisted_tickers"),
+        )
+    )
+    has_later = F.isnotnull(F.lead(month).over(Window.orderBy(month)))
+    return counts.withColumn("delisted_tickers", F.when(has_later, F.col("delisted_tickers")))
+
+
 def market_breadth(averages: DataFrame) -> DataFrame:
     """Per date of a moving-average table, the rows above their mean over the distinct tickers."""
     flags = averages.select(

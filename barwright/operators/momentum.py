@@ -113,7 +113,7 @@ class Contest:
         order = self.order(F.col("score"))
         if top is None:
             return with_row_numbers(self.rows, self.groups, {"rank": order})
-        return first_rows(self.rows, self.groups.keys, order, top, "rank")
+        return first_rows(self.rows, self.groups, order, top, "rank")
 
 
 def trading_dates(prices: DataFrame) -> Groups:

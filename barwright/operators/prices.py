@@ -47,9 +47,9 @@ def cut_history(prices: DataFrame, start: date = CUT_DATE) -> DataFrame:
 
 def sessions(prices: DataFrame, *columns: str, required: Sequence[str] = ()) -> DataFrame:
     """The typed rows that have a date, a ticker, a close and any other ``required`` value."""
-    typed = coerce_prices(prices.select(*row_key(prices), "close", *columns, *required))
-    needed = ("date", "ticker", "close", *required)
-    return typed.where(" and ".join(f"{name} is not null" for name in needed))
+    named = prices.where("ticker is not null")
+    typed = coerce_prices(named.select(*row_key(prices), "close", *columns, *required))
+    return typed.dropna(subset=["date", "close", *required])
 
 
 def ticker_series(
@@ -60,7 +60,8 @@ def ticker_series(
     if "line_id" not in rows.columns:
         # With one row per date, the calendar bounds the length of a series.
         return Series.of(rows, Groups(keys), ["date"])
-    return Series.of(rows, measure_groups(rows, *keys), ["date", "line_id"], before, after)
+    groups = measure_groups(rows, *keys)
+    return Series.of(groups.spread(rows), groups, ["date", "line_id"], before, after)
 
 
 def with_returns(series: Series) -> Series:

@@ -113,6 +113,24 @@ def closes_as_of(deliveries: DataFrame, first_month: date, last_month: date) ->
     )
 
 
+def delivery_latency(deliveries: DataFrame) -> DataFrame:
+    """Per month of trading, how late bars first arrived and how often their close changed later.
+
+    This tells how long to wait before a date's ranking is published.
+    """
+    arrival = F.struct(*DELIVERY_ORDER, "close")
+    bars = deliveries.groupBy(BAR_KEY).agg(
+        F.min(arrival).alias("earliest"), F.max(arrival).alias("newest")
+    )
+    delay = F.datediff(utc_day("earliest.fetched_at"), "date").cast("long")
+    return bars.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("bar_count"),
+        F.count_if(delay > 0).alias("late_bars"),
+        F.max(delay).alias("max_days_late"),
+        F.expr("count_if(earliest.close != newest.close) as corrected_bars"),
+    )
+
+
 def adjustment_factor_changes(
     current: DataFrame, tolerance: float = 0.005, rules: JumpRules = JumpRules()
 ) -> DataFrame:

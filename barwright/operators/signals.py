@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.leaders import WATCH_LIST
 from barwright.operators.market import market_regime
 from barwright.operators.momentum import FACTORS, Contest, weighted_score
 from barwright.plans.ranks import GROUP_ROWS, with_average_ranks, with_row_numbers
-from barwright.plans.scratch import materialize
-from barwright.plans.sizing import is_small, measure_groups
+from barwright.plans.sizing import measure_groups, reusable
 from barwright.rules import OUTCOME_HORIZON, MomentumRules, RegimeRules, ScoreWeights
 
 # Alternatives to the default score weights.
@@ -22,6 +21,7 @@ WEIGHT_VARIANTS = {
 }
 
 _MIN_CORRELATED_ROWS = 3
+_QUINTILE = f"int(5 * (rank - 1) div {GROUP_ROWS}) + 1"
 
 
 def weight_sweep(
@@ -53,6 +53,29 @@ def weight_sweep(
     )
 
 
+def rank_migration(prices: DataFrame, rules: MomentumRules = MomentumRules()) -> DataFrame:
+    """How often tickers move between fifths of the ranking from one calendar month to the next.
+
+    A ticker's fifth in a month is its best one on its last ranked date there. Only tickers that are
+    ranked in both months count.
+    """
+    by_month = Window.partitionBy("ticker").orderBy("month")
+    moves = (
+        Contest.daily(prices, rules)
+        .keeping()
+        .ranked()
+        .groupBy("ticker", F.trunc("date", "month").alias("month"))
+        .agg(F.expr(f"max_by({_QUINTILE}, struct(date, -rank)) as to_quintile"))
+        .withColumn("from_quintile", F.lag("to_quintile").over(by_month))
+        .withColumn("from_month", F.lag("month").over(by_month))
+        .where("add_months(from_month, 1) = month")
+        .groupBy("from_quintile", "to_quintile")
+        .agg(F.count("*").alias("move_count"))
+    )
+    leaving = F.sum("move_count").over(Window.partitionBy("from_quintile"))
+    return moves.withColumn("move_share", F.col("move_count") / leaving)
+
+
 def forward_correlation(
     prices: DataFrame, rules: MomentumRules = MomentumRules(), horizon: int = OUTCOME_HORIZON
 ) -> DataFrame:
@@ -92,17 +115,13 @@ def quintile_returns(
     """
     contest = Contest.daily(prices, rules, "forward_return", horizon=horizon)
     regime = market_regime(prices, market).select("date", "regime")
-    outcomes = (
+    outcomes = reusable(
         contest.keeping("forward_return")
         .ranked()
         .where("forward_return is not null")
         .join(F.broadcast(regime), "date")
-        .selectExpr(
-            "regime", f"int(5 * (rank - 1) div {GROUP_ROWS}) + 1 as quintile", "forward_return"
-        )
+        .selectExpr("regime", f"{_QUINTILE} as quintile", "forward_return")
     )
-    if not is_small(outcomes):
-        outcomes = materialize(outcomes)
     groups = measure_groups(outcomes, "regime", "quintile")
     # Equal returns may take their places in any order, so the partition can break their ties.
     order = ["forward_return", "source_partition"]

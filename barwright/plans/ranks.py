@@ -70,15 +70,18 @@ def with_average_ranks(rows: DataFrame, groups: Groups, values: dict[str, str])
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+    rows: DataFrame, groups: Groups, order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:
     """Keep each group's first ``count`` rows, numbered in column ``name``.
 
-    Spark applies such a limit inside every map task, so a group's task receives few rows.
+    Spark applies a small limit inside every map task, so even a huge group then needs no split.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    kept = rows.withColumn(name, number).where(F.col(name) <= count)
-    return kept.withColumn(name, F.col(name).cast("long"))
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = with_row_numbers(rows, groups, {name: order})
+    else:
+        window = Window.partitionBy(*groups.keys).orderBy(*order)
+        numbered = rows.withColumn(name, F.row_number().over(window))
+    return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("long"))
 
 
 def bisect(rows: DataFrame, searches: dict[str, tuple[str, str]], length: int) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,9 +16,14 @@ from barwright.sources.storage import Location
 Keep = Callable[[DataFrame], DataFrame]
 Result = TypeVar("Result")
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -26,9 +32,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         root = tempfile.gettempdir()
     folder = Location(spark, root).child(f"barwright-{purpose}-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a long run does not amass them."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -59,5 +75,6 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
     All steps have ended by the time this returns or raises the first failure.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        wrapped = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in wrapped]
     return [step.result() for step in running]

@@ -22,8 +22,9 @@ MAX_GROUP_ROWS = 4_000_000
 # split: oversized keys, cut points and block offsets.
 MAX_BLOCKS = 500_000
 
-_BLOCKS_PER_LIMIT = 4
+_BLOCKS_PER_LIMIT = 16
 _SAMPLES_PER_LIMIT = 200
+_MAX_SMALL_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class Groups:
     keys: tuple[str, ...]
     block_rows: int | None = None
     estimates: DataFrame | None = None
+    small: bool = False
 
     @property
     def fit(self) -> bool:
@@ -44,6 +46,16 @@ class Groups:
         """The keys to split with their ``estimated_rows``, stored so that all readers agree."""
         return F.broadcast(materialize(self.estimates))
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Fix the number of tasks for a window over a small input; this adds no shuffle.
+
+        Spark would merge so few bytes into one or two tasks, though windows do much work per byte.
+        """
+        if not self.small:
+            return rows
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(min(cores, _MAX_SMALL_TASKS), *self.keys)
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that ``rows`` reads is known to be small, judging by Spark's own statistics."""
@@ -66,7 +78,7 @@ def measure_groups(rows: DataFrame, *keys: str) -> Groups:
     cheap table whose groups are at least as large as those that will be processed.
     """
     if is_small(rows):
-        return Groups(keys)
+        return Groups(keys, small=True)
     spark = rows.sparkSession
     fixed = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, None) or 0)
     fraction = min(1.0, _SAMPLES_PER_LIMIT / (fixed or MIN_GROUP_ROWS))

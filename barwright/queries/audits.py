@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.jobs import audits as jobs
-from barwright.operators import jumps, mirrors, quality, violations
+from barwright.operators import jumps, mirrors, prices, quality, violations
 from barwright.queries.dataset import all_prices, fresh_targets, table
 
 
@@ -41,6 +41,11 @@ def jump_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return jumps.jump_clusters(all_prices(spark, folder))
 
 
+def unadjusted_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting overnight jumps that match a common split ratio."""
+    return jumps.unadjusted_splits(all_prices(spark, folder))
+
+
 def cut_date_review(spark: SparkSession, folder: str) -> DataFrame:
     """The history and the faults that would remain after a cut at each quarter's start."""
     return jumps.cut_date_review(all_prices(spark, folder))
@@ -51,6 +56,11 @@ def jump_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return jumps.threshold_sweep(all_prices(spark, folder))
 
 
+def coerce_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored row as the audits see it: upper-case ticker, and null for NaN or infinity."""
+    return prices.coerce_prices(all_prices(spark, folder))
+
+
 def price_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows behind the report's price integrity counts."""
     return violations.price_violations(all_prices(spark, folder))

@@ -228,3 +228,19 @@ MIRRORED_TICKER_GROUPS = f"""
     SELECT ticker, min(other) AS group_ticker, count(*) AS group_size,
         (SELECT count(*) FROM links WHERE links.ticker = reach.ticker) AS link_count
     FROM reach GROUP BY ticker"""
+
+UNADJUSTED_SPLITS = f"""
+    WITH ratios AS (
+        SELECT unnest([part, 1 / part]) AS split_ratio
+        FROM (SELECT unnest([5 / 4, 4 / 3, 3 / 2, 2, 5 / 2, 3, 4, 5, 10]) AS part)),
+    lasting AS (
+        SELECT * FROM {returns()}
+        QUALIFY lead(date, 10) OVER ({SERIES}) IS NOT NULL AND {tally("abs(daily_return) > 15e-2")}
+            OVER ({SERIES} ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING) = 1)
+    SELECT line_id, date, ticker, prev_close, open, close, split_ratio
+    FROM lasting JOIN ratios ON abs(prev_close / nullif(open, 0) / split_ratio - 1) <= 2e-2
+    WHERE abs(daily_return) > 15e-2 AND close > 0 AND prev_close > 0"""
+
+COERCED_PRICES = f"""
+    SELECT line_id, date, ticker, open, high, low, close, volume, traded_value
+    FROM {typed_prices()}"""

@@ -21,9 +21,8 @@ def coerce_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The clean price table that the ingest job publishes for the configured tickers."""
-    bars, universe = bars_and_universe(spark, folder)
     (target,) = fresh_targets(spark, "prices")
-    loading.ingest(spark, bars.drop("fetched_at"), universe, target, end=RUN_DATE)
+    loading.ingest(spark, *bars_and_universe(spark, folder), target, end=RUN_DATE)
     return spark.read.parquet(target)
 
 
@@ -85,6 +84,12 @@ def bars_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.closes_as_of(deliveries, *AS_OF_MONTHS)
 
 
+def feed_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how many bars came late and how many had their close corrected afterwards."""
+    deliveries = ingest.clean_bars(*bars_and_universe(spark, folder), end=RUN_DATE)
+    return revisions.delivery_latency(deliveries)
+
+
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker, how the stored closes compare with the provider's where both have the dates."""
     first, last = OVERLAP

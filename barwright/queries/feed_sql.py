@@ -56,7 +56,7 @@ _FIELDS |= {"adjusted_close": "adj_close", "volume": "volume"}
 
 
 def _field_name(text: str) -> str:
-    return f"replace(lower(trim({text}, ' ')), ' ', '_')"
+    return rf"replace(lower(regexp_replace({text}, '^\s+|\s+$', '', 'g')), ' ', '_')"
 
 
 _FLAT_FILES = f"""(
@@ -186,3 +186,13 @@ ADJUSTMENT_FACTOR_CHANGES = f"""
 
 FEED_PRICES = f"(SELECT bar_id AS line_id, * FROM ({LATEST_BARS}))"
 CUT_FEED_PRICES = f"(SELECT * FROM {FEED_PRICES} WHERE date >= DATE '2014-01-01')"
+
+DELIVERY_LATENCY = f"""
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS bar_count,
+        {tally("delay > 0")} AS late_bars, max(delay) AS max_days_late,
+        {tally("closes[1] <> closes[-1]")} AS corrected_bars
+    FROM (
+        SELECT date, list(close ORDER BY fetched_at, bar_id) AS closes,
+            CAST(floor((epoch(min(fetched_at)) - epoch(date)) / 86400) AS BIGINT) AS delay
+        FROM {DELIVERIES} GROUP BY date, ticker)
+    GROUP BY 1"""

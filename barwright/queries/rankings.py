@@ -68,6 +68,11 @@ def leader_jump_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return leaders.jump_exposure(contest.ranked(leaders.WATCH_LIST), audit)
 
 
+def coerce_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable rows of the imported ranking, typed as the reviews read them."""
+    return leaders.coerce_ranking(table(spark, folder, "rank_archive"))
+
+
 def ranking_stability(spark: SparkSession, folder: str) -> DataFrame:
     """How often each ticker of the imported ranking reached the top 3, 5 and 10."""
     return leaders.ranking_stability(table(spark, folder, "rank_archive"))

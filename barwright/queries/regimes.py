@@ -8,7 +8,7 @@ from barwright.operators.leaders import PODIUM
 from barwright.operators.momentum import momentum_ranking
 from barwright.operators.trend import moving_average
 from barwright.plans.scratch import materialize
-from barwright.queries.dataset import cut_prices, fresh_targets, table
+from barwright.queries.dataset import all_prices, cut_prices, fresh_targets, table
 
 
 def market_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +16,16 @@ def market_index(spark: SparkSession, folder: str) -> DataFrame:
     return market.market_index(cut_prices(spark, folder))
 
 
+def index_without_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """How far suspicious jumps move the market index, and on which dates they flip its trend."""
+    return market.index_without_jumps(cut_prices(spark, folder))
+
+
+def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, how many tickers trade, first appear and are last seen."""
+    return market.listing_changes(all_prices(spark, folder))
+
+
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """On each date, the share of tickers that close above their own 200-session mean."""
     return market.market_breadth(moving_average(cut_prices(spark, folder)))
@@ -72,6 +82,11 @@ def latest_screen(spark: SparkSession, folder: str) -> DataFrame:
     return screens.latest_screen(cut_prices(spark, folder), table(spark, folder, "universe"))
 
 
+def valid_regime_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The imported daily labels that count: typed, complete and past the warm-up."""
+    return regimes.valid_regime_rows(table(spark, folder, "regime_archive"))
+
+
 def regime_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The imported daily regime labels, condensed into periods of one label."""
     return regimes.regime_periods(table(spark, folder, "regime_archive"))

@@ -9,6 +9,7 @@ from barwright.queries.common_sql import (
     printed,
     returns,
     rounded,
+    sessions,
     tally,
 )
 from barwright.queries.indicators_sql import LIQUIDITY, factors, sma_of
@@ -184,3 +185,30 @@ TRANSITIONS_BY_YEAR = f"""
     SELECT *, row_number() OVER (ORDER BY transition_count DESC, year) = 1 AS is_busiest FROM (
         SELECT year(start_date) AS year, count(*) AS transition_count
         FROM ({REGIME_PERIODS}) WHERE period_id > 1 GROUP BY 1)"""
+
+VALID_REGIME_ROWS = f"""
+    SELECT * EXCLUDE (regime_valid) FROM ({IMPORTED_LABELS})
+    WHERE regime_valid AND regime IN ('Risk-On', 'Risk-Off')
+        AND date IS NOT NULL AND breadth IS NOT NULL"""
+
+INDEX_WITHOUT_JUMPS = f"""
+    WITH calm AS (
+        SELECT date, {tally("abs(plain_return) > 15e-2")} AS jump_count,
+            100 * product(1 + coalesce(avg(plain_return) FILTER (abs(plain_return) <= 15e-2), 0))
+                OVER (ORDER BY date) AS calm_index
+        FROM {returns(CUT_PRICES)} GROUP BY date)
+    SELECT date, jump_count, level AS full_index, calm_index,
+        above_tasi_sma200 <> (
+            regime_valid AND calm_index > avg(calm_index) OVER (ORDER BY date ROWS 199 PRECEDING)
+        ) AS trend_differs
+    FROM calm JOIN {_index()} USING (date)"""
+
+LISTING_CHANGES = f"""
+    WITH months AS (
+        SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month FROM {sessions()}),
+    lives AS (SELECT min(month) AS listed, max(month) AS delisted FROM months GROUP BY ticker)
+    SELECT month, count(DISTINCT ticker) AS traded_tickers,
+        (SELECT count(*) FROM lives WHERE listed = month) AS listed_tickers,
+        CASE WHEN month < (SELECT max(delisted) FROM lives)
+            THEN (SELECT count(*) FROM lives WHERE delisted = month) END AS delisted_tickers
+    FROM months GROUP BY month"""

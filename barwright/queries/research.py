@@ -26,6 +26,11 @@ def score_weight_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return signals.weight_sweep(cut_prices(spark, folder))
 
 
+def rank_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How tickers move between fifths of the ranking from one month to the next."""
+    return signals.rank_migration(cut_prices(spark, folder))
+
+
 def factor_forward_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """On each date, how well the factors and the score order the next month's returns."""
     return signals.forward_correlation(cut_prices(spark, folder))

@@ -48,3 +48,14 @@ MARKET_BETA = f"""
         CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS beta,
         CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) ** 2 END AS r_squared
     FROM pairs WHERE abs(y) <= 15e-2 GROUP BY ticker HAVING count(*) >= 60"""
+
+RANK_MIGRATION = f"""
+    WITH months AS (
+        SELECT ticker, 12 * year(date) + month(date) AS month_no,
+            first(CAST(5 * (rank - 1) // eligible_count + 1 AS INTEGER) ORDER BY date DESC, rank)
+                AS quintile
+        FROM {ranked()} GROUP BY 1, 2)
+    SELECT a.quintile AS from_quintile, b.quintile AS to_quintile, count(*) AS move_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY a.quintile) AS move_share
+    FROM months a JOIN months b ON a.ticker = b.ticker AND a.month_no + 1 = b.month_no
+    GROUP BY 1, 2"""

@@ -7,7 +7,7 @@ cell positions once, before its lines are exploded, so reading needs no shuffle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.parsing import as_ticker, parse_date, parse_number
+from barwright.functions.parsing import as_ticker, as_word, parse_date, parse_number
 from barwright.plans.rows import with_columns_once
 from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Location, Path
@@ -118,7 +118,7 @@ def _cells(line: Column | str) -> Column:
 
 
 def _normalized(names: Column | str) -> Column:
-    return F.transform(names, lambda name: F.translate(F.lower(F.trim(name)), " ", "_"))
+    return F.transform(names, lambda name: F.translate(as_word(name), " ", "_"))
 
 
 def _place(names: Column, label: str) -> Column:

@@ -77,6 +77,7 @@ class Location:
     def remove(self) -> None:
         """Delete this folder. Callers pass only folders that they wrote in the same run."""
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     @cached_property
     def _uri(self) -> str:

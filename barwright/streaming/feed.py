@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barwright.plans.scratch import scratch_folder
+from barwright.plans.scratch import scratch_folder, scratch_scope
 from barwright.rules import require_positive
 from barwright.sources.schemas import SCHEMAS
 from barwright.sources.storage import Path
@@ -25,7 +25,7 @@ def read_feed(spark: SparkSession, folder: Path, files_per_batch: int | None = N
 
 
 def replay_feed(spark: SparkSession, source: Path, batches: int = 3) -> DataFrame:
-    """Stream a stored table of provider bars in several batches, as for a backfill.
+    """Stream a stored table of provider bars in about so many ``batches``, as for a backfill.
 
     A file cannot span batches, so a table with too few files is first copied into smaller ones.
     """
@@ -33,7 +33,7 @@ def replay_feed(spark: SparkSession, source: Path, batches: int = 3) -> DataFram
     folder = os.fspath(source)
     bars = spark.read.schema(_FEED_SCHEMA).parquet(folder)
     files = len(bars.inputFiles())
-    if files < max(batches, 2):
+    if files < 2 * batches:
         folder = f"{scratch_folder(spark, 'replay')}/bars"
         file_rows = math.ceil(bars.count() / (batches * spark.sparkContext.defaultParallelism))
         writer = bars.write.option("parquet.enable.dictionary", False)
@@ -63,7 +63,7 @@ class FeedJob(ABC):
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.process)
+            .foreachBatch(scratch_scope()(self.process))
             .trigger(**trigger)
             .start()
         )

@@ -27,6 +27,7 @@ from barwright.operators.prices import sessions, ticker_series
 from barwright.operators.revisions import BAR_KEY, DELIVERY_ORDER, newest_delivery
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ranks import first_rows
+from barwright.plans.sizing import Groups
 from barwright.rules import RATIO_DECIMALS, SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
 from barwright.sources.versioned import VersionedTable
 from barwright.streaming.bars import IngestJob
@@ -141,7 +142,7 @@ class LiveLeaders(PerTickerJob):
 
     def derive(self, bars: DataFrame) -> DataFrame:
         candidates = eligible(momentum_features(bars, self.rules)).drop("base_date", "is_newest")
-        return first_rows(candidates, ["ticker"], [F.desc("date")], 1, "age").drop("age")
+        return first_rows(candidates, Groups(("ticker",)), [F.desc("date")], 1, "age").drop("age")
 
     def refresh(self, tickers: DataFrame, batch_id: int) -> None:
         super().refresh(tickers, batch_id)

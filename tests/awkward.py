@@ -30,7 +30,7 @@ FLAT_FILES = [
     "\r\n\n",
     "Too many requests",
     "Date,Open,High,Low,Close,Adj Close,Volume",
-    "\n INDEX , Close ,open,HIGH,low,Volume,Notes\r\n2011-01-03,2,1,3,1,2.5,x\r\n\r\n2011-01-04,2",
+    "\n INDEX , Close\t,open,HIGH,low,Volume,Notes\r\n2011-01-03,2,1,3,1,2.5,x\r\n\r\n2011-01-04,2",
     "index,Date,Close,Close,Open,High,Low,Volume\n0,2011-01-05,4,5,4,4,4,3.5\n1,junk,4,5,4,4,4,1,9",
     "Date,Open,High,Low,Close,Adj Close,Volume\n2009-12-31,1,1,1,1,1,1\n"
     "2010-01-01,1,1,1,1,,1\n \n,",

@@ -15,7 +15,7 @@ TOLERANCES = {
     "tasi_proxy_sma200": 1.01e-4,
     **dict.fromkeys(("alpha", "beta", "r_squared", "rank_correlation", "concentration"), 1e-10),
     **dict.fromkeys(("index_return", "excess_return", "mean_return", "median_return"), 1e-10),
-    **dict.fromkeys(("ema200", "mean_rank_shift", "lower_bound", "upper_bound"), 1e-10),
+    **dict.fromkeys(("ema200", "mean_rank_shift", "full_index", "calm_index"), 1e-10),
 }
 
 

@@ -31,6 +31,7 @@ STATEMENTS = {
     feed.latest_bars: feed_sql.LATEST_BARS,
     feed.bar_versions: feed_sql.BAR_VERSIONS,
     feed.bars_as_of: feed_sql.CLOSES_AS_OF,
+    feed.feed_latency: feed_sql.DELIVERY_LATENCY,
     feed.feed_reconciliation: feed_sql.CLOSE_RECONCILIATION,
     feed.adjustment_factor_changes: feed_sql.ADJUSTMENT_FACTOR_CHANGES,
     audits.job_quality_audit: audits_sql.QUALITY_REPORT,
@@ -39,8 +40,10 @@ STATEMENTS = {
     audits.suspicious_moves: audits_sql.SUSPICIOUS_MOVES,
     audits.ticker_quality: audits_sql.TICKER_QUALITY,
     audits.jump_clusters: audits_sql.JUMP_CLUSTERS,
+    audits.unadjusted_splits: audits_sql.UNADJUSTED_SPLITS,
     audits.cut_date_review: audits_sql.CUT_DATE_REVIEW,
     audits.jump_threshold_sweep: audits_sql.JUMP_THRESHOLD_SWEEP,
+    audits.coerce_prices: audits_sql.COERCED_PRICES,
     audits.price_violations: audits_sql.PRICE_VIOLATIONS,
     audits.duplicate_keys: audits_sql.DUPLICATE_KEYS,
     audits.traded_value_mismatches: audits_sql.TRADED_VALUE_MISMATCHES,
@@ -66,9 +69,12 @@ STATEMENTS = {
     rankings.leader_concentration: rankings_sql.LEADER_CONCENTRATION,
     rankings.leader_turnover: rankings_sql.LEADER_TURNOVER,
     rankings.leader_jump_exposure: rankings_sql.LEADER_JUMP_EXPOSURE,
+    rankings.coerce_ranking: rankings_sql.IMPORTED_RANKS,
     rankings.ranking_stability: rankings_sql.RANKING_STABILITY,
     rankings.rank_conflicts: rankings_sql.RANK_CONFLICTS,
     regimes.market_index: regimes_sql.MARKET_INDEX,
+    regimes.index_without_jumps: regimes_sql.INDEX_WITHOUT_JUMPS,
+    regimes.listing_changes: regimes_sql.LISTING_CHANGES,
     regimes.market_breadth: regimes_sql.MARKET_BREADTH,
     regimes.job_regime: regimes_sql.MARKET_REGIME,
     regimes.job_regime_diagnostics: regimes_sql.REGIME_DIAGNOSTICS,
@@ -79,6 +85,7 @@ STATEMENTS = {
     regimes.regime_period_leaders: regimes_sql.PERIOD_LEADERS,
     regimes.strength_against_index: regimes_sql.STRENGTH_AGAINST_INDEX,
     regimes.latest_screen: regimes_sql.LATEST_SCREEN,
+    regimes.valid_regime_rows: regimes_sql.VALID_REGIME_ROWS,
     regimes.regime_periods: regimes_sql.REGIME_PERIODS,
     regimes.transitions_by_year: regimes_sql.TRANSITIONS_BY_YEAR,
     history.cut_history: history_sql.CUT_HISTORY,
@@ -96,6 +103,7 @@ STATEMENTS = {
     streams.stream_leaders: streams_sql.LEADER_BOARD,
     streams.stream_feed_health: streams_sql.HOURLY_HEALTH,
     research.score_weight_sweep: research_sql.WEIGHT_SWEEP,
+    research.rank_migration: research_sql.RANK_MIGRATION,
     research.factor_forward_correlation: research_sql.FORWARD_CORRELATION,
     research.score_quintile_returns: research_sql.QUINTILE_RETURNS,
     research.market_beta: research_sql.MARKET_BETA,

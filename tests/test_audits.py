@@ -50,6 +50,17 @@ def test_clusters_chain_while_the_gap_is_at_most_five(spark):
     assert values(clusters, "cluster_id", "cluster_size", "session_span") == [(0, 3, 11), (1, 1, 1)]
 
 
+def test_only_a_lasting_jump_by_a_common_ratio_is_taken_for_a_split(spark):
+    table = prices(
+        spark,
+        SPLIT=[90.0] * 5 + [30.2] * 11,
+        TOO_NEW=[90.0] * 5 + [30.0] * 10,
+        SPIKE=[90.0] * 5 + [45.0] * 4 + [90.0] * 12,
+        NEWS=[90.0] * 5 + [52.0] * 12,
+    )
+    assert values(jumps.unadjusted_splits(table), "ticker", "split_ratio") == [("SPLIT", 3)]
+
+
 def test_grades_are_the_same_with_and_without_a_ready_audit(spark):
     table = prices(
         spark,

@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from barwright.plans.components import component_roots
 from barwright.plans.joins import lookup
 from barwright.plans.ranks import with_average_ranks, with_row_numbers
-from barwright.plans.scratch import caching, materialize, side_by_side
+from barwright.plans.scratch import (
+    caching,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    side_by_side,
+)
 from barwright.plans.series import RollingMax, RollingSum, Series
 from barwright.plans.sizing import Groups, is_small, measure_groups
 from barwright.queries import indicators, rankings, regimes
+from barwright.sources.storage import Location
 from tests.building import frame, setting, splitting, values
 
 STEPS = "key string, step bigint, value double"
@@ -120,6 +127,13 @@ def test_stored_intermediates_go_to_the_shared_folder(spark, skewed):
     assert all(f"{shared}/barwright-" in file for file in materialize(skewed).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        (inside,) = side_by_side(spark, [lambda: scratch_folder(spark, "test")])
+    assert Location(spark, outside).exists() and not Location(spark, inside).exists()
+
+
 def test_caches_are_released_after_a_failure(spark, skewed):
     with pytest.raises(ZeroDivisionError), caching() as keep:
         side_by_side(spark, [keep(skewed).count, lambda: 1 / 0])
