@@ -104,7 +104,7 @@ def _with_sketched_percentiles(rivals: DataFrame, grid_size: int) -> DataFrame:
     for name in FACTORS:
         searches = {"below": (f"{name}_grid", f"< {name}"), "upto": (f"{name}_grid", f"<= {name}")}
         share = F.expr(f"least((below + upto) / {2 * grid_size} + 0.5d / rivals, 1d)")
-        rows = with_columns_once(bisect(rows, searches, grid_size), {f"{name}_pct": share})
+        rows = bisect(rows, searches, grid_size).withColumn(f"{name}_pct", share)
     return rows
 
 

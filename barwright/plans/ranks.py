@@ -4,19 +4,22 @@ A large group is cut into value ranges at sampled points. Each range is ranked b
 the exact number of rows in the ranges before it is added.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barwright.plans.scratch import materialize
+from barwright.plans.rows import with_columns_once
+from barwright.plans.scratch import materialize, side_by_side
 from barwright.plans.sizing import Groups
 
 GROUP_ROWS = "group_rows"
 
 _SAMPLES_PER_BLOCK = 16
+_TIED = "_block % 2 = 1"
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
-_BLOCK_COLUMNS = ("_value", "_block", "_tied", "_block_rows", "_rows_before", "_all_rows")
 
 
 def with_row_numbers(
@@ -26,18 +29,14 @@ def with_row_numbers(
 
     An order must tell all rows of a group apart.
     """
-    stored = rows = rows if groups.fit else materialize(rows)
-    for name, order in orders.items():
-        if groups.fit:
-            window = Window.partitionBy(*groups.keys).orderBy(*order)
-            before, size = F.lit(0), F.count("*").over(window.rowsBetween(*_WHOLE))
-        else:
-            rows = _in_blocks(rows, stored, groups, F.struct(*order))
-            window = Window.partitionBy(*groups.keys, "_block").orderBy(*order)
-            before = F.col("_rows_before")
-            size = F.coalesce("_all_rows", F.count("*").over(window.rowsBetween(*_WHOLE)))
-        number = before + F.row_number().over(window).cast("long")
-        rows = rows.withColumns({name: number, GROUP_ROWS: size}).drop(*_BLOCK_COLUMNS)
+    if groups.fit:
+        return _within_whole_groups(rows, groups, orders, _row_number)
+    rows = materialize(rows)
+    layouts = _Blocks.cut(rows, groups, [F.struct(*order) for order in orders.values()])
+    for (name, order), blocks in zip(orders.items(), layouts):
+        window = Window.partitionBy("_block", *groups.keys).orderBy(*order)
+        local = {name: _row_number(window), GROUP_ROWS: _size(window)}
+        rows = blocks.shift(blocks.place(rows).withColumns(local), name, local_rank=name)
     return rows
 
 
@@ -47,25 +46,18 @@ def with_average_ranks(rows: DataFrame, groups: Groups, values: dict[str, str])
     Equal values share the mean of their ranks: 10, 20, 20, 30 give 1, 2.5, 2.5, 4.
     """
     if groups.fit:
-        group = Window.partitionBy(*groups.keys)
-        windows = {name: group.orderBy(value) for name, value in values.items()}
-        size = F.count("*").over(next(iter(windows.values())).rowsBetween(*_WHOLE))
-        ranks = {name: _average_rank(window) for name, window in windows.items()}
-        return rows.withColumns(ranks | {GROUP_ROWS: size})
-
-    stored = rows = materialize(rows)
-    window = Window.partitionBy(*groups.keys, "_block", "_salt").orderBy("_value")
-    for name, value in values.items():
+        orders = {name: [value] for name, value in values.items()}
+        return _within_whole_groups(rows, groups, orders, _average_rank)
+    rows = materialize(rows)
+    layouts = _Blocks.cut(rows, groups, [F.col(value) for value in values.values()])
+    for (name, value), blocks in zip(values.items(), layouts):
         # The rank of a tied block follows from its count, so its rows need not meet in one task.
-        tied = F.col("_tied")
-        rank = F.when(tied, (F.col("_block_rows") + 1) / 2).otherwise(_average_rank(window))
-        size = F.coalesce("_all_rows", F.count("*").over(window.rowsBetween(*_WHOLE)))
-        rows = (
-            _in_blocks(rows, stored, groups, F.col(value))
-            .withColumn("_salt", F.when(tied, F.spark_partition_id()))
-            .withColumns({name: F.col("_rows_before") + rank, GROUP_ROWS: size})
-            .drop("_salt", *_BLOCK_COLUMNS)
-        )
+        salt = F.expr(f"if({_TIED}, spark_partition_id(), 0)")
+        window = Window.partitionBy("_block", *groups.keys, "_salt").orderBy(value)
+        local = {name: _average_rank(window), GROUP_ROWS: _size(window)}
+        rank = f"if({_TIED}, (_block_rows + 1) / 2, {name})"
+        ranked = blocks.place(rows).withColumn("_salt", salt).withColumns(local).drop("_salt")
+        rows = blocks.shift(ranked, name, rank)
     return rows
 
 
@@ -97,48 +89,91 @@ def bisect(rows: DataFrame, searches: dict[str, tuple[str, str]], length: int) -
             for name, (array, test) in searches.items()
         }
         rows = rows.withColumns(advanced)
-    return rows
+    # Each step names the previous one three times. Tracing a join key or a filter back through all
+    # of them, as the optimizer otherwise would, takes exponential time.
+    return with_columns_once(rows, {name: F.col(name) for name in searches})
+
 
+def _row_number(window: WindowSpec) -> Column:
+    return F.row_number().over(window).cast("long")
 
-def _average_rank(window: Window) -> Column:
+
+def _average_rank(window: WindowSpec) -> Column:
     # The default frame ends at the last tied row, so the count is the highest rank of the tie.
     return (F.rank().over(window) + F.count("*").over(window)) / 2
 
 
-def _in_blocks(rows: DataFrame, stored: DataFrame, groups: Groups, value: Column) -> DataFrame:
-    """Give each row its ``_block`` of the group's value range, with the counts that place it.
+def _size(window: WindowSpec) -> Column:
+    return F.count("*").over(window.rowsBetween(*_WHOLE))
+
+
+def _within_whole_groups(
+    rows: DataFrame,
+    groups: Groups,
+    orders: Mapping[str, Sequence[Column | str]],
+    rank: Callable[[WindowSpec], Column],
+) -> DataFrame:
+    """All orders from one shuffle by the keys."""
+    group = Window.partitionBy(*groups.keys)
+    windows = [group.orderBy(*order) for order in orders.values()]
+    return rows.withColumns(dict(zip(orders, map(rank, windows))) | {GROUP_ROWS: _size(windows[0])})
+
 
-    Rows equal to a cut point form a ``_tied`` block of their own; any frequent value becomes one.
-    ``stored`` holds the same rows and is cheap to scan. Groups too small for a cut stay whole.
+@dataclass(frozen=True)
+class _Blocks:
+    """The ranges of ``value`` into which the groups of a ``stored`` table are cut.
+
+    Odd blocks hold the rows equal to a cut point, so any frequent value gets a block of its own.
+    Groups too small for a cut are left whole, in block 0.
     """
-    keys = list(groups.keys)
-    spacing = min(_SAMPLES_PER_BLOCK, groups.block_rows)
-    cuts = materialize(
-        stored.select(*keys, value.alias("_value"))
-        .sample(spacing / groups.block_rows, seed=1)
-        .withColumn("_drawn", F.row_number().over(Window.partitionBy(*keys).orderBy("_value")))
-        .where(F.col("_drawn") % spacing == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_value")).alias("_cuts"))
-    )
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-
-    def placed(table: DataFrame, how: str) -> DataFrame:
-        table = table.withColumn("_value", value).join(F.broadcast(cuts), keys, how)
+
+    stored: DataFrame
+    keys: list[str]
+    value: Column
+    cuts: DataFrame
+    most_cuts: int
+
+    @classmethod
+    def cut(cls, stored: DataFrame, groups: Groups, values: Sequence[Column]) -> list["_Blocks"]:
+        """Draw cut points for each value, and store them so that every later pass agrees."""
+        keys, spacing = list(groups.keys), min(_SAMPLES_PER_BLOCK, groups.block_rows)
+        drawn = F.row_number().over(Window.partitionBy(*keys).orderBy("_value"))
+
+        def draw(value: Column) -> "_Blocks":
+            cuts = materialize(
+                stored.select(*keys, value.alias("_value"))
+                .sample(spacing / groups.block_rows, seed=1)
+                .withColumn("_drawn", drawn)
+                .where(F.col("_drawn") % spacing == 0)
+                .groupBy(*keys)
+                .agg(F.sort_array(F.collect_set("_value")).alias("_cuts"))
+            )
+            return cls(stored, keys, value, cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+
+        return side_by_side(stored.sparkSession, [partial(draw, value) for value in values])
+
+    def place(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add each row's ``_block``. An inner join keeps only the groups that are cut."""
+        rows = rows.withColumn("_value", self.value).join(F.broadcast(self.cuts), self.keys, how)
         return (
-            bisect(table, {"_slot": ("_cuts", "< _value")}, most_cuts)
-            .withColumn("_tied", F.expr("get(_cuts, _slot) <=> _value"))
-            .withColumn("_block", F.expr("2 * _slot + int(_tied)"))
-            .drop("_cuts", "_slot")
+            bisect(rows, {"_slot": ("_cuts", "< _value")}, self.most_cuts)
+            .withColumn("_block", F.expr("2 * _slot + int(get(_cuts, _slot) <=> _value)"))
+            .drop("_value", "_cuts", "_slot")
         )
 
-    ranges = Window.partitionBy(*keys).orderBy("_block")
-    offsets = (
-        placed(stored, "inner")
-        .groupBy(*keys, "_block")
-        .agg(F.count("*").alias("_block_rows"))
-        .withColumn("_rows_before", F.sum("_block_rows").over(ranges) - F.col("_block_rows"))
-        .withColumn("_all_rows", F.sum("_block_rows").over(ranges.rowsBetween(*_WHOLE)))
-    )
-    blocks = placed(rows, "left").join(F.broadcast(offsets), [*keys, "_block"], "left")
-    return blocks.fillna({"_rows_before": 0})
+    def shift(self, rows: DataFrame, name: str, local_rank: str) -> DataFrame:
+        """Turn a rank and a size within the block into those within the group."""
+        ranges = Window.partitionBy(*self.keys).orderBy("_block")
+        offsets = (
+            self.place(self.stored, "inner")
+            .groupBy(*self.keys, "_block")
+            .agg(F.count("*").alias("_block_rows"))
+            .withColumn("_rows_before", F.sum("_block_rows").over(ranges) - F.col("_block_rows"))
+            .withColumn("_all_rows", F.sum("_block_rows").over(ranges.rowsBetween(*_WHOLE)))
+        )
+        return (
+            rows.join(F.broadcast(offsets), [*self.keys, "_block"], "left")
+            .withColumn(name, F.expr(f"coalesce(_rows_before, 0) + {local_rank}"))
+            .withColumn(GROUP_ROWS, F.coalesce("_all_rows", GROUP_ROWS))
+            .drop("_block", "_block_rows", "_rows_before", "_all_rows")
+        )

@@ -14,7 +14,10 @@ MAX_GROUP_ROWS_SETTING = "spark.barwright.maxGroupRows"
 # Inputs up to this stored size, Spark's default for a broadcast, hold no group worth splitting.
 SMALL_INPUT_BYTES = 10 * 2**20
 
-# Without the setting, a group may hold one core's share of the rows, within these limits.
+# Splitting about triples the work. So without the setting, a group may hold three cores' share of
+# the rows, though no more than an eighth of them, and within the limits below.
+CORES_PER_GROUP = 3
+MAX_GROUP_SHARE = 1 / 8
 MIN_GROUP_ROWS = 100_000
 MAX_GROUP_ROWS = 4_000_000
 
@@ -91,8 +94,8 @@ def measure_groups(rows: DataFrame, *keys: str) -> Groups:
     total, largest = sizes.agg(F.sum("estimated_rows"), F.max("estimated_rows")).first()
     if total is None:
         return Groups(keys)
-    share = total / spark.sparkContext.defaultParallelism
-    limit = fixed or min(max(share, MIN_GROUP_ROWS), MAX_GROUP_ROWS)
+    share = min(CORES_PER_GROUP / spark.sparkContext.defaultParallelism, MAX_GROUP_SHARE)
+    limit = fixed or min(max(total * share, MIN_GROUP_ROWS), MAX_GROUP_ROWS)
     block_rows = int(max(limit / _BLOCKS_PER_LIMIT, total / MAX_BLOCKS, 1))
     limit = max(limit, block_rows)
     if largest <= limit:

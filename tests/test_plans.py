@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.plans.components import component_roots
 from barwright.plans.joins import lookup
-from barwright.plans.ranks import with_average_ranks, with_row_numbers
+from barwright.plans.ranks import bisect, with_average_ranks, with_row_numbers
 from barwright.plans.scratch import (
     caching,
     materialize,
@@ -19,7 +19,7 @@ from barwright.plans.scratch import (
     side_by_side,
 )
 from barwright.plans.series import RollingMax, RollingSum, Series
-from barwright.plans.sizing import Groups, is_small, measure_groups
+from barwright.plans.sizing import MAX_BLOCKS, Groups, is_small, measure_groups
 from barwright.queries import indicators, rankings, regimes
 from barwright.sources.storage import Location
 from tests.building import frame, setting, splitting, values
@@ -105,6 +105,14 @@ def test_split_ranks_match_whole_groups_and_spread_ties(spark, skewed):
     assert found["group_rows"].tolist() == whole.transform("size").tolist()
 
 
+def test_a_search_through_the_most_cuts_can_be_planned_and_joined_on(spark, skewed):
+    cuts = materialize(spark.range(1).selectExpr("'hot' as key", f"sequence(1, {MAX_BLOCKS}) cuts"))
+    rows = materialize(skewed).join(F.broadcast(cuts), "key")
+    found = bisect(rows, {"id": ("cuts", "<= 100 * step")}, MAX_BLOCKS).select("id", "step")
+    joined = found.join(spark.range(0, 1000, 300), "id")
+    assert values(joined, "step") == [0, 3, 6, 9]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
     names = frame(spark, "key string, name string", [("hot", "H"), ("cold", "C"), ("unused", "U")])
