@@ -126,16 +126,16 @@ def _contacts(holdings: DataFrame, profiles: DataFrame, min_dates: int, size: in
 
 def _compare_tiles(meetings: pd.DataFrame, min_dates: int, size: int) -> pd.DataFrame:
     """Count the dates on which each profile of one tile shares a bar with each of another."""
-    meetings = meetings.sort_values("day")
     left, left_weights, left_places = _profiles_of(meetings, "left", size)
     right, right_weights, right_places = _profiles_of(meetings, "right", size)
 
     dates = np.zeros((len(left), len(right)), dtype=np.int32)
-    last_met = np.full(dates.shape, np.iinfo(np.int32).min, dtype=np.int32)
-    for day, rows, columns in zip(meetings["day"], left_places, right_places):
-        block = np.ix_(rows, columns)
-        dates[block] += last_met[block] != day
-        last_met[block] = day
+    for same_day in meetings.groupby("day").indices.values():
+        met = np.zeros(dates.shape, dtype=bool)
+        for meeting in same_day:
+            holds_bar = np.bincount(right_places[meeting], minlength=len(right)) > 0
+            met[left_places[meeting]] |= holds_bar
+        dates += met
     linked = (dates >= min_dates) & (left[:, None] != right)
 
     if meetings["left_tile"].iat[0] == meetings["right_tile"].iat[0]:

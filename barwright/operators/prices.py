@@ -58,8 +58,10 @@ def ticker_series(
     """Each ticker's sessions in order, ready for windows that reach ``before`` and ``after``."""
     keys = (*within, "ticker")
     if "line_id" not in rows.columns:
-        # With one row per date, the calendar bounds the length of a series.
-        return Series.of(rows, Groups(keys), ["date"])
+        # With one row per date, the calendar bounds the length of a series. Should a date repeat
+        # after all, its values keep the result the same from run to run.
+        order = [name for name in ("date", "close", "volume") if name in rows.columns]
+        return Series.of(rows, Groups(keys), order)
     groups = measure_groups(rows, *keys)
     return Series.of(groups.spread(rows), groups, ["date", "line_id"], before, after)
 

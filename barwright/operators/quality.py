@@ -12,7 +12,6 @@ from barwright.operators.jumps import suspicious_moves
 from barwright.operators.prices import coerce_prices
 from barwright.operators.violations import RANGE_VIOLATIONS, SIGN_VIOLATIONS
 from barwright.plans.rows import blank_row, with_columns_once
-from barwright.plans.sizing import reusable
 from barwright.rules import RATIO_DECIMALS, JumpRules
 from barwright.sources.schemas import PRICE_COLUMNS, PRICE_FIELDS
 
@@ -52,9 +51,8 @@ def feed_quality_report(bars: DataFrame, rules: JumpRules = JumpRules()) -> Data
     """Audit raw deliveries before anything is cleaned away; each delivery is a session."""
     typed = coerce_bars(bars).withColumnRenamed("adjusted_close", "adj_close")
     parsed = with_columns_once(typed, {name: F.col(name) for name in ("date", "close")})
-    # A copy follows its original at the same close, so dropping it neither adds nor hides a jump.
-    deliveries = parsed.selectExpr("bar_id as line_id", "date", "ticker", "close").distinct()
-    return _report(typed, FEED_COLUMNS, suspicious_moves(reusable(deliveries), rules), rules)
+    moves = suspicious_moves(parsed.withColumnRenamed("bar_id", "line_id"), rules)
+    return _report(typed, FEED_COLUMNS, moves, rules)
 
 
 def report_order() -> list[Column]:

@@ -60,8 +60,8 @@ def bar_versions(
     groups = measure_groups(keys, *BAR_KEY)
     deliveries = clean_bars(bars, universe, start, end).drop("traded_value")
     if not groups.fit:
-        # Splitting needs an order without ties. Otherwise the window below spots the copies.
-        deliveries = materialize(deliveries.distinct())
+        # A split reads its input twice, and parsing is the costly part.
+        deliveries = materialize(deliveries)
     series = Series.of(deliveries, groups, DELIVERY_ORDER, before=1, after=1)
     series = series.with_columns(
         next_fetch=series.lead("fetched_at"),

@@ -123,12 +123,9 @@ def quintile_returns(
         .selectExpr("regime", f"{_QUINTILE} as quintile", "forward_return")
     )
     groups = measure_groups(outcomes, "regime", "quintile")
-    # Equal returns may take their places in any order, so the partition can break their ties.
-    order = ["forward_return", "source_partition"]
-    outcomes = outcomes.withColumn("source_partition", F.spark_partition_id())
     middle = f"if(abs(2 * place - {GROUP_ROWS} - 1) <= 1, forward_return, null)"
     return (
-        with_row_numbers(outcomes, groups, {"place": order})
+        with_row_numbers(outcomes, groups, {"place": ["forward_return"]})
         .groupBy("regime", "quintile")
         .agg(
             F.count("*").alias("row_count"),

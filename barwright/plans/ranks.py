@@ -27,17 +27,18 @@ def with_row_numbers(
 ) -> DataFrame:
     """Number each group's rows from 1 in every given ascending order, and add ``group_rows``.
 
-    An order must tell all rows of a group apart.
+    Only identical rows may tie in an order.
     """
     if groups.fit:
         return _within_whole_groups(rows, groups, orders, _row_number)
-    rows = materialize(rows)
-    layouts = _Blocks.cut(rows, groups, [F.struct(*order) for order in orders.values()])
+    # The partition that a row came from lets a mass of identical rows fall into several blocks.
+    rows = materialize(rows.withColumn("_source", F.spark_partition_id()))
+    layouts = _Blocks.cut(rows, groups, [F.struct(*order, "_source") for order in orders.values()])
     for (name, order), blocks in zip(orders.items(), layouts):
         window = Window.partitionBy("_block", *groups.keys).orderBy(*order)
         local = {name: _row_number(window), GROUP_ROWS: _size(window)}
         rows = blocks.shift(blocks.place(rows).withColumns(local), name, local_rank=name)
-    return rows
+    return rows.drop("_source")
 
 
 def with_average_ranks(rows: DataFrame, groups: Groups, values: dict[str, str]) -> DataFrame:

@@ -5,7 +5,7 @@ before and after it, so lags, leads and rolling frames see what they would in th
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -39,14 +39,17 @@ class Series:
     def of(
         cls, rows: DataFrame, groups: Groups, order: Sequence[str], before: int = 0, after: int = 0
     ) -> "Series":
-        """One series per group, in which a row sees ``before`` earlier and ``after`` later rows."""
-        partition, origin = groups.keys, F.lit(-1).cast("long")
+        """One series per group, in which a row sees ``before`` earlier and ``after`` later rows.
+
+        Only identical rows may tie in the ``order``.
+        """
+        partition, order, known = groups.keys, tuple(order), F.lit(None).cast("long")
         if not groups.fit:
             rows = _in_chunks(rows, groups, order, before, after)
-            partition, origin = (*groups.keys, "_chunk"), F.col("_origin")
+            partition, order, known = (*partition, "_chunk"), (*order, "_at"), F.col("_at")
         window = Window.partitionBy(*partition).orderBy(*order)
-        rows = rows.withColumn(POSITION, origin + F.row_number().over(window))
-        return cls(rows, groups.keys, partition, tuple(order), window)
+        rows = rows.withColumn(POSITION, F.coalesce(known, F.row_number().over(window) - 1))
+        return cls(rows, groups.keys, partition, order, window)
 
     def with_columns(self, **columns: Column) -> "Series":
         return replace(self, rows=self.rows.withColumns(columns))
@@ -89,7 +92,7 @@ class Series:
         """The rows without the copies that were made for neighbouring chunks."""
         if self.partition == self.keys:
             return self.rows
-        return self.rows.where("_own").drop("_chunk", "_origin", "_own")
+        return self.rows.where("_own").drop("_chunk", "_at", "_own")
 
     def number_runs(self, name: str, starts: str) -> DataFrame:
         """Like :meth:`result`, counting in ``name`` the rows so far on which ``starts`` is true."""
@@ -112,7 +115,7 @@ class Series:
             own.withColumn(name, started)
             .join(F.broadcast(carried), list(self.partition), "left")
             .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-            .drop("_chunk", "_origin", "_own", "_carried")
+            .drop("_chunk", "_at", "_own", "_carried")
         )
 
 
@@ -133,13 +136,14 @@ class RollingSum(NamedTuple):
     def total(self, series: Series, leaving: str) -> Column:
         so_far, limit = series.window.rowsBetween(*_SO_FAR), 2**52 // self.size
 
-        def moving(if_ordinary: str, if_huge: str) -> Column:
-            part = f"if(abs({{value}}) < {limit}, {if_ordinary}, {if_huge})"
-            enters, leaves = (part.format(value=f"double({x})") for x in (self.column, leaving))
+        def moving_sum(part: Callable[[str], str]) -> Column:
+            enters, leaves = part(f"double({self.column})"), part(f"double({leaving})")
             return F.expr(f"sum({enters} - {leaves})").over(so_far)
 
-        huge = F.when(moving("0", "1") > 0, moving("0d", "{value}")).otherwise(0.0)
-        return moving("{value}", "0d") + huge
+        ordinary = moving_sum(lambda value: f"if(abs({value}) < {limit}, {value}, 0d)")
+        huge = moving_sum(lambda value: f"if(abs({value}) < {limit}, 0d, {value})")
+        huge_count = moving_sum(lambda value: f"int(abs({value}) >= {limit})")
+        return ordinary + F.when(huge_count > 0, huge).otherwise(0.0)
 
 
 class RollingMax(NamedTuple):
@@ -169,11 +173,11 @@ def _in_chunks(
 ) -> DataFrame:
     """Send each row of an oversized series to its ``_own`` chunk and to those that look at it.
 
-    ``_origin`` is the position just before the first row that a chunk receives.
+    ``_at`` is such a row's position in the whole series. Other series stay in one piece.
     """
     keys, size = list(groups.keys), max(groups.block_rows, before + after)
     short = rows.join(groups.oversized, keys, "left_anti").selectExpr(
-        "*", f"{_UNCUT}L as _chunk", "-1L as _origin", "true as _own"
+        "*", f"{_UNCUT}L as _chunk", "bigint(null) as _at", "true as _own"
     )
     long = rows.join(groups.oversized, keys, "left_semi")
     chunks = f"sequence(greatest(_at - {after}, 0) div {size}, (_at + {before}) div {size})"
@@ -181,8 +185,7 @@ def _in_chunks(
         with_row_numbers(long, groups, {"_at": order})
         .withColumn("_at", F.col("_at") - 1)
         .withColumn("_chunk", F.explode(F.expr(chunks)))
-        .withColumn("_origin", F.expr(f"greatest(_chunk * {size} - {before}, 0) - 1"))
         .withColumn("_own", F.expr(f"_chunk = _at div {size}"))
-        .drop("_at", GROUP_ROWS)
+        .drop(GROUP_ROWS)
     )
     return short.unionByName(copies)

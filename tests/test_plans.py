@@ -83,6 +83,15 @@ def test_chunked_windows_match_whole_series(spark, skewed):
     pd.testing.assert_frame_equal(found[list(expected)], pd.DataFrame(expected), check_exact=True)
 
 
+def test_a_mass_of_identical_rows_is_chunked_too(spark):
+    rows = frame(spark, STEPS, [("a", 0, 5.0), *[("a", 1, 1.0)] * 1000, ("a", 2, 7.0)])
+    with splitting(spark, 200):
+        series = Series.of(rows, measure_groups(rows, "key"), ["step"], before=2, after=1)
+    assert max(values(series.rows.groupBy(*series.partition).count(), "count")) <= 200
+    totals = series.with_rolling(total=RollingSum("value", 3)).result()
+    assert values(totals, "total", by=["session_index"]) == [None, None, 7, *[3] * 998, 9]
+
+
 def test_an_absurd_value_leaves_no_trace_in_later_sums(spark):
     numbers = [1.0, 2.0, 1e30, 3.0, 1e300, 4.0, 5.0, 6.0]
     rows = frame(spark, STEPS, [("a", *n) for n in enumerate(numbers)])

@@ -19,6 +19,7 @@ OPERATORS = [
 SPLIT = [
     feed.bar_versions,
     feed.rejected_bars,
+    audits.feed_quality_audit,
     audits.jump_clusters,
     audits.jump_threshold_sweep,
     audits.stale_price_runs,
