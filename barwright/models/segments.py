@@ -50,8 +50,9 @@ def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel
     """Restart from other seeds while a fit leaves a segment empty or explains under half."""
     fits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=200, tol=5e-3, predictionCol="segment")
-        model = model.fit(points)
+        # More seeding steps find distinct points even when they lie very close together.
+        k_means = KMeans(k=segments, seed=seed, initSteps=2 + 2 * seed, maxIter=200, tol=5e-3)
+        model = k_means.setPredictionCol("segment").fit(points)
         unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
         fits.append((unused, model.summary.trainingCost, seed, model))
         if not unused and model.summary.trainingCost <= total_variance / 2:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators.ingest import coerce_bars
 from barwright.operators.revisions import utc_day
@@ -10,6 +11,9 @@ from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Path
 from barwright.streaming.feed import FeedJob
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 4
+
 
 def hourly_health(bars: DataFrame) -> DataFrame:
     """Count the incomplete, impossible and late bars per UTC hour, in a stream or a table."""
@@ -39,6 +43,17 @@ class FeedHealth(FeedJob):
         super().__init__(spark, folder)
         self.output = self.table("health")
 
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream copies the session's settings as it starts, and opens a state store for every
+        # shuffle partition. Hourly counters need only a few, however large the feed is.
+        settings = feed.sparkSession.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
+        try:
+            return super().start(feed, every)
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         return hourly_health(feed)
 

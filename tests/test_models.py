@@ -35,9 +35,15 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - hits * (hits + 1) / 2) / (hits * (~labels).sum())
 
 
-@pytest.mark.parametrize("max_rows", [10**6, 440])
-def test_clipping_matches_a_plain_loop(spark, awkward, max_rows):
-    series = run_sql(awkward, f"FROM {returns()} WHERE plain_return IS NOT NULL").to_pandas()
+@pytest.mark.parametrize(
+    ("tables", "max_rows"), [("large_dataset", 10**6), ("awkward", 10**6), ("awkward", 440)]
+)
+def test_clipping_matches_a_plain_loop(spark, request, tables, max_rows):
+    folder = request.getfixturevalue(tables)
+    statement = f"""
+        FROM {returns()} WHERE plain_return IS NOT NULL
+        QUALIFY count(*) OVER (PARTITION BY ticker) >= 30"""
+    series = run_sql(folder, statement).to_pandas()
     expected = []
     for ticker, kept in series.groupby("ticker")["plain_return"]:
         total, passes = len(kept), 0
@@ -47,7 +53,7 @@ def test_clipping_matches_a_plain_loop(spark, awkward, max_rows):
         row = (ticker, total, total - len(kept), passes, *bounds)
         expected.append(pytest.approx(row, abs=1e-10))
     with splitting(spark, max_rows):
-        found = research.clipped_return_bounds(spark, awkward)
+        found = research.clipped_return_bounds(spark, folder)
     assert sorted(map(tuple, found.collect())) == expected
 
 
@@ -140,6 +146,12 @@ def test_segments_are_compact_and_describe_the_right_traits(spark, large_dataset
     assert distances[found.index, found["segment"]].sum() <= (points**2).to_numpy().sum() / 2
 
 
+def test_six_distinct_tickers_fill_six_segments_however_close_they_are(spark):
+    levels = [5.0] * 20 + [5.0001, 5.01, 6.0, 500.0, 5e6]
+    table = prices(spark, **{f"T{number}": [level] * 61 for number, level in enumerate(levels)})
+    assert set(values(ticker_segments(table), "segment")) == set(range(6))
+
+
 def test_planted_market_states_are_recovered(spark):
     chance = np.random.default_rng(0)
     calm = np.repeat([True, False, True, False, True], [90, 50, 80, 40, 60])

@@ -82,6 +82,8 @@ def test_health_counts_survive_a_crash(spark, awkward, landing, tmp_path, monkey
     feed = read_feed(spark, landing, 1)
     result = run_with_a_crash(lambda: FeedHealth(spark, tmp_path), feed, monkeypatch, commits=2)
     assert_same(result, run_sql(awkward, streams_sql.HOURLY_HEALTH))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_alerts_are_raised_revised_and_withdrawn(spark, tmp_path):
