@@ -10,7 +10,7 @@ from barwright.operators.prices import cut_history
 from barwright.operators.trend import moving_average
 from barwright.plans.scratch import caching
 from barwright.rules import CUT_DATE, JumpRules
-from barwright.sources.schemas import PRICE_COLUMNS
+from barwright.sources.schemas import PRICE_COLUMNS, parse_price_text
 from barwright.sources.storage import Path
 from barwright.sources.tables import Source, check_targets, read_lines
 
@@ -64,7 +64,7 @@ def cut(
 ) -> dict[str, int]:
     """Publish the prices from a date on, otherwise untouched. An existing target is refused."""
     check_targets(spark, [target], [source])
-    prices = cut_history(read_lines(spark, source, ["date", "ticker"]), start)
+    prices = cut_history(parse_price_text(read_lines(spark, source, ["date", "ticker"])), start)
     return publish_tables({"prices": prices}, {"prices": target})
 
 
@@ -77,7 +77,7 @@ def snapshot(
     """
     targets = {name: posixpath.join(folder, name) for name in SNAPSHOT_TABLES}
     check_targets(spark, targets.values(), [source])
-    prices = cut_history(read_lines(spark, source, PRICE_COLUMNS), start)
+    prices = cut_history(parse_price_text(read_lines(spark, source, PRICE_COLUMNS)), start)
     with caching() as keep:
         tables = adjustment_tables(prices, keep)
         tables |= quality_tables(prices, keep, audit=tables["adjustment_audit"])

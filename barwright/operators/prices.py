@@ -12,18 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import change
-from barwright.functions.parsing import as_count, as_date, as_number, as_ticker
+from barwright.functions.parsing import as_date, as_ticker
 from barwright.plans.series import POSITION, Series
 from barwright.plans.sizing import Groups, measure_groups
 from barwright.rules import CUT_DATE, JumpRules
-from barwright.sources.schemas import PRICE_FIELDS
-
-_READERS = {
-    "line_id": as_count,
-    "date": as_date,
-    "volume": as_count,
-    **dict.fromkeys((*PRICE_FIELDS, "adjusted_close", "traded_value"), as_number),
-}
+from barwright.sources.schemas import typed_price_columns
 
 
 def row_key(table: DataFrame) -> list[str]:
@@ -36,8 +29,7 @@ def coerce_prices(prices: DataFrame) -> DataFrame:
 
     Unreadable text, NaN and infinities become null.
     """
-    typed = {name: _READERS[name](prices, name) for name in prices.columns if name in _READERS}
-    return prices.withColumns(typed | {"ticker": as_ticker()})
+    return prices.withColumns(typed_price_columns(prices) | {"ticker": as_ticker()})
 
 
 def cut_history(prices: DataFrame, start: date = CUT_DATE) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.sources.schemas import PRICE_COLUMNS, SCHEMAS
+from barwright.sources.schemas import PRICE_COLUMNS, SCHEMAS, parse_price_text
 from barwright.sources.storage import Location, Path
 from barwright.sources.tables import (
     Output,
@@ -25,7 +25,8 @@ def export_prices(spark: SparkSession, source: Source, target: Path) -> dict[str
     if not Location(spark, target).path.rstrip("/").endswith(".csv"):
         raise ValueError(f"the name of an export must end in .csv: {target}")
     check_targets(spark, [target], [source], replace=True)
-    prices = read_lines(spark, source, PRICE_COLUMNS).select("line_id", *PRICE_COLUMNS)
+    lines = read_lines(spark, source, PRICE_COLUMNS)
+    prices = parse_price_text(lines.select("line_id", *PRICE_COLUMNS))
     doubles = [name for name, kind in prices.dtypes if kind == "double"]
     rows = prices.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
     order = [F.asc_nulls_last(name) for name in ("date", "ticker", "line_id")]

@@ -1,5 +1,9 @@
 """Declared schemas of the input tables, and the column groups that operators share."""
 
+from pyspark.sql import Column, DataFrame
+
+from barwright.functions.parsing import as_count, as_date, as_number
+
 PRICE_FIELDS = ("open", "high", "low", "close")
 BAR_FIELDS = (*PRICE_FIELDS, "volume")
 PRICE_COLUMNS = ("date", "ticker", *BAR_FIELDS, "traded_value")
@@ -22,3 +26,22 @@ SCHEMAS = {
         " regime_valid string, regime string"
     ),
 }
+
+_PRICE_READERS = {
+    "line_id": as_count,
+    "date": as_date,
+    "volume": as_count,
+    **dict.fromkeys((*PRICE_FIELDS, "adjusted_close", "traded_value"), as_number),
+}
+
+
+def typed_price_columns(prices: DataFrame) -> dict[str, Column]:
+    """A typed expression for each date or number column of the price table that is present."""
+    names = (name for name in prices.columns if name in _PRICE_READERS)
+    return {name: _PRICE_READERS[name](prices, name) for name in names}
+
+
+def parse_price_text(prices: DataFrame) -> DataFrame:
+    """Type the price columns that are text, as after reading CSV. Others stay as they are."""
+    kinds, typed = dict(prices.dtypes), typed_price_columns(prices)
+    return prices.withColumns({name: typed[name] for name in typed if kinds[name] == "string"})

@@ -13,6 +13,7 @@ from barwright.operators.momentum import momentum_ranking
 from barwright.operators.trend import moving_average
 from barwright.queries.dataset import RUN_DATE, path
 from barwright.rules import MomentumRules
+from barwright.sources.exchange import export_prices, import_prices
 from barwright.sources.schemas import SCHEMAS
 from barwright.sources.tables import read_lines
 from barwright.sources.versioned import VersionedTable
@@ -103,6 +104,34 @@ def test_the_cut_passes_extra_columns_and_reports_an_empty_table(spark, tmp_path
     assert list(audits.cut(spark, cut, tmp_path / "none", start=day(2)).values()) == [0]
 
 
+def test_text_prices_are_published_typed_but_otherwise_as_stored(spark, tmp_path):
+    source = tmp_path / "stored.csv"
+    header = "ticker,date,open,high,low,close,volume,traded_value"
+    source.write_text(f"{header}\na ,2015-01-02,1,1,1,N/A,10,10\nb,2015-01-01,1,1,1,1.23456,5,9\n")
+    expected = [(1, day(1), "a ", None, 10), (2, day(0), "b", 1.23456, 5)]
+    columns = ("line_id", "date", "ticker", "close", "volume")
+
+    audits.snapshot(spark, source, tmp_path / "snapshot")
+    assert values(spark.read.parquet(str(tmp_path / "snapshot" / "prices")), *columns) == expected
+    for _ in range(2):
+        export_prices(spark, source, tmp_path / "export.csv")
+    imported = import_prices(spark, tmp_path / "export.csv")
+    assert values(imported, *columns, by=["position"]) == expected[::-1]
+
+
+def test_unusable_landed_files_do_not_stop_a_load(spark, tmp_path):
+    landed, universe = tmp_path / "landed", tmp_path / "universe.csv"
+    landed.mkdir()
+    universe.write_text("ticker\nA.ZQ\nB.ZQ\nC.ZQ\n")
+    (landed / "a.zq.csv").write_text("Date,Open,High,Low,Close,Volume\n2015-01-01,1,2,1,1.5,10\n")
+    (landed / "B.ZQ.csv").write_text("")
+    # A made-up error page in the place of a file.
+    (landed / "C.ZQ.csv").write_text("Too many requests\nTry again later\n")
+    loading.ingest_files(spark, universe, tmp_path / "prices", landed_folder=landed)
+    loaded = spark.read.parquet(str(tmp_path / "prices"))
+    assert values(loaded, "ticker", "adjusted_close", "traded_value") == [("A.ZQ", None, 15)]
+
+
 def test_a_stopped_run_resumes_with_its_unfinished_tables(spark, awkward, tmp_path):
     def run(only=None):
         inputs = path(awkward, "provider_bars"), path(awkward, "universe")
