@@ -2,17 +2,20 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.plans.scratch import materialize
+from barwright.sources.storage import Location
 
 # Session setting that fixes the most rows of one group that a task may take.
 MAX_GROUP_ROWS_SETTING = "spark.barwright.maxGroupRows"
 
-# Inputs up to this stored size, Spark's default for a broadcast, hold no group worth splitting.
-SMALL_INPUT_BYTES = 10 * 2**20
+# Inputs of up to this many rows hold no group worth splitting.
+SMALL_INPUT_ROWS = 1_000_000
 
 # Splitting about triples the work. So without the setting, a group may hold three cores' share of
 # the rows, though no more than an eighth of them, and within the limits below.
@@ -28,6 +31,7 @@ MAX_BLOCKS = 500_000
 _BLOCKS_PER_LIMIT = 16
 _SAMPLES_PER_LIMIT = 200
 _MAX_SMALL_TASKS = 16
+_MAX_FOOTERS = 16
 
 
 @dataclass(frozen=True)
@@ -61,12 +65,30 @@ class Groups:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is known to be small, judging by Spark's own statistics."""
-    if rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None):
+    """Whether all that ``rows`` reads has few rows, and few enough bytes for a broadcast.
+
+    Bytes alone prove nothing, since millions of copies of one row compress to almost none.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(MAX_GROUP_ROWS_SETTING, None):
         return False
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    max_bytes = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return (
+        sum(source.stats().sizeInBytes() for source in sources) <= max_bytes
+        and sum(_row_count(spark, source) for source in sources) <= SMALL_INPUT_ROWS
+    )
+
+
+def _row_count(spark: SparkSession, source: JavaObject) -> int:
+    """The rows of a plan's source. The footers of a few Parquet files tell them without a job."""
+    apache = spark._jvm.org.apache
+    table = apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source)
+    files = table.inputFiles()
+    if not 0 < len(files) <= _MAX_FOOTERS or not all(file.endswith(".parquet") for file in files):
+        return table.count()
+    return sum(Location(spark, unquote(file)).parquet_rows() for file in files)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

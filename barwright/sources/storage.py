@@ -26,7 +26,7 @@ class Location:
 
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same, or one lies inside the other."""
-        return self._uri.startswith(other._uri) or other._uri.startswith(self._uri)
+        return self.uri.startswith(other.uri) or other.uri.startswith(self.uri)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of a folder's entries that match a glob pattern."""
@@ -54,6 +54,16 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_rows(self) -> int:
+        """The number of rows that this Parquet file's footer states."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._system.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def create(self, content: bytes) -> None:
         """Write a new small file."""
         stream = self._system.create(self._path, False)
@@ -67,11 +77,15 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def make_folder(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
@@ -80,5 +94,6 @@ class Location:
         self._system.cancelDeleteOnExit(self._path)
 
     @cached_property
-    def _uri(self) -> str:
-        return self._system.makeQualified(self._path).toString().rstrip("/") + "/"
+    def uri(self) -> str:
+        """The full, escaped address, ending in a slash."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString().rstrip("/") + "/"
