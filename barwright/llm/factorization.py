@@ -17,6 +17,7 @@ class Fitting:
 
     Terms get parameters if they are among the ``telling_terms`` that depend most on the label, or
     the ``common_terms`` in most documents, which may matter only together with another term.
+    Each step hides the share ``dropout`` of the terms, so that none comes to rely on the others.
     """
 
     factors: int = 8
@@ -25,6 +26,7 @@ class Fitting:
     steps: int = 800
     learning_rate: float = 1.0
     sparsity: float = 3e-4
+    dropout: float = 0.2
     seed: int = 0
 
 
@@ -52,7 +54,7 @@ class FactorizationMachine:
 
 
 def fit(documents: Lists, labels: np.ndarray, fitting: Fitting = Fitting()) -> FactorizationMachine:
-    """Minimise the logistic loss by proximal gradient steps on mini-batches.
+    """Minimise the logistic loss by proximal gradient steps on mini-batches, half of each label.
 
     ``documents`` hold distinct terms. The penalty sets the parameters of idle terms to exactly
     zero, so that a long text does not gather score from thousands of harmless words. It is lighter
@@ -64,6 +66,7 @@ def fit(documents: Lists, labels: np.ndarray, fitting: Fitting = Fitting()) -> F
         return FactorizationMachine(documents.values[:0], bias, np.zeros(0), np.zeros((0, 0)))
     terms, leverage = _choose_terms(documents, labels, fitting)
     known = _columns(documents, terms)
+    classes = np.flatnonzero(labels == 0), np.flatnonzero(labels)
 
     random = np.random.default_rng(fitting.seed)
     # Column 0 holds the weights, and the others the factors.
@@ -71,10 +74,10 @@ def fit(documents: Lists, labels: np.ndarray, fitting: Fitting = Fitting()) -> F
     parameters[:, 0] = 0
     velocity = np.zeros_like(parameters)
     for step in range(fitting.steps):
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
+        rows = np.concatenate([random.choice(members, _BATCH_ROWS // 2) for members in classes])
         batch = known.take(rows)
         present = np.zeros((_BATCH_ROWS, len(terms)), np.float32)
-        present[batch.rows, batch.values] = 1
+        present[batch.rows, batch.values] = random.random(len(batch.values)) >= fitting.dropout
 
         factors = parameters[:, 1:]
         sums = present @ factors

@@ -9,14 +9,13 @@ from tokenizers import Tokenizer
 
 from barwright.llm import bpe
 from barwright.llm.exact_dedup import exact_duplicates, without_blanks
-from barwright.llm.factorization import FactorizationMachine
 from barwright.llm.line_dedup import drop_repeated_runs
 from barwright.llm.minhash import Likeness
 from barwright.llm.mixing import Mixture, plan_mix
 from barwright.llm.near_dedup import near_duplicates
 from barwright.llm.quality import judge_quality
 from barwright.llm.secrets import GENERIC_RULES, find_secrets
-from barwright.llm.toxicity import score_toxicity, train_toxicity
+from barwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from barwright.llm.url_filter import ListedRule, judge_urls
 from barwright.llm.warc import archived_pages, write_archives
 from barwright.llm.warc_members import normalise_archives, read_index, read_records
@@ -112,13 +111,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(_documents(spark, folder, "lang", "source"))
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> FactorizationMachine:
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
     """Train on ``docs`` with the folder's labels, leaving a third of the ids for evaluation."""
     return train_toxicity(docs, spark.read.parquet(path(folder, "labels")).where(~_is_held_out()))
 
 
 def word_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
-    """The production tokenizer, from ``folder`` or the local folder that ``TOKENIZER_DIR`` names."""
+    """The production tokenizer, from ``folder`` or else the local folder ``TOKENIZER_DIR``."""
     folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     return bpe.load_tokenizer(spark, f"{folder}/{TOKENIZER_FILE}")
 

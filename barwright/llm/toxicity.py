@@ -4,17 +4,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.factorization import FactorizationMachine, Fitting, fit
-from barwright.llm.text import Lists, TextBlock, byte_set, per_text
+from barwright.llm.text import Lists, TextBlock, bounds_of, byte_set, per_text, ranges
 from barwright.plans.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 
-# The beginning of a word is a term too, so that an unseen inflection of an insult still counts.
-STEM_BYTES = 4
+# Beginnings of a word are terms too, so that an unseen inflection of an insult still counts.
+STEM_BYTES = (3, 5, 7)
+
+# A passage is as long as all but the longest twentieth of the training texts.
+_USUAL_SHARE = 0.95
+_MIN_PASSAGE_BYTES = 1000
 
 _SEPARATORS = byte_set(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
@@ -27,12 +32,31 @@ class SampleBound:
     terms: int = 8_000_000
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A ``machine``, and the length up to which it has seen enough texts to be trusted.
+
+    A longer text is cut into equal passages, and scores as the worst of them. Taken at once, its
+    many harmless terms would add up to more than any in training did.
+    """
+
+    machine: FactorizationMachine
+    passage_bytes: int
+
+    def scores(self, block: TextBlock) -> pa.Array:
+        terms, passages = _terms(block), -(-np.diff(block.bounds) // self.passage_bytes)
+        starts, sizes, counts = np.repeat([terms.bounds[:-1], terms.sizes, passages], passages, 1)
+        cuts = starts + sizes * ranges(np.zeros_like(passages), passages) // counts
+        scores = self.machine.probabilities(Lists(terms.values, np.append(cuts, terms.bounds[-1])))
+        return pa.array(np.maximum.reduceat(scores, bounds_of(passages)[:-1]))
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
     fitting: Fitting = Fitting(),
-) -> FactorizationMachine:
+) -> ToxicityModel:
     """Fit a model to the whole texts of the documents for which ``labels`` has ``toxic`` 0 or 1.
 
     If there are more than ``bound`` allows, those with the smallest hashes of their ids are used.
@@ -55,9 +79,9 @@ def train_toxicity(
         examples = materialize(
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
-            .select("draw", "toxic", distinct_terms.alias("terms"))
+            .withColumns({"terms": distinct_terms, "bytes": F.zeroifnull(F.octet_length("text"))})
             .groupBy("draw", "toxic")
-            .agg(F.max("terms").alias("terms"))
+            .agg(F.max("terms").alias("terms"), F.max("bytes").alias("bytes"))
         )
         terms_so_far = F.sum("size").over(Window.orderBy("draw"))
         (last_draw,) = (
@@ -67,13 +91,15 @@ def train_toxicity(
             .first()
         )
         sample = examples.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
-    return fit(Lists.from_arrow(sample["terms"]), sample["toxic"].to_numpy(), fitting)
+    machine = fit(Lists.from_arrow(sample["terms"]), sample["toxic"].to_numpy(), fitting)
+    usual_bytes = pc.quantile(sample["bytes"], _USUAL_SHARE)[0].as_py() or 0
+    return ToxicityModel(machine, max(int(usual_bytes), _MIN_PASSAGE_BYTES))
 
 
 def score_toxicity(
-    docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic, and ``predicted``, 0 or 1.
+    """Add ``score``, from 0 for a harmless text to 1 for a toxic one, and ``predicted``, 0 or 1.
 
     Only the text is an input. Null and empty texts get the score of a text without known terms.
     Every row and column is returned, but for earlier ones of these two names. Nothing is shuffled.
@@ -82,24 +108,19 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(
-    docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD
-) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that :func:`score_toxicity` does not predict to be toxic, unchanged."""
     return docs.where(_score(model) < threshold)
 
 
-def _score(model: FactorizationMachine) -> Column:
-    def score(block: TextBlock) -> pa.Array:
-        return pa.array(model.probabilities(_terms(block)))
-
-    return per_text(score, "double", F.lower("text"))
+def _score(model: ToxicityModel) -> Column:
+    return per_text(model.scores, "double", F.lower("text"))
 
 
 def _terms(block: TextBlock) -> Lists:
-    """32-bit hashes of each run of letters and digits, and of its stem."""
+    """32-bit hashes of each run of letters and digits, and of its stems."""
     starts, ends = block.between(_SEPARATORS)
     words = block.hashes(starts, ends)
-    stems = block.hashes(starts, np.minimum(ends, starts + STEM_BYTES))
-    both = np.column_stack([words.values, stems.values >> 32]).astype(np.int32)
-    return Lists(both.ravel(), 2 * words.bounds)
+    stems = (block.hashes(starts, np.minimum(ends, starts + size)).values for size in STEM_BYTES)
+    terms = np.column_stack([words.values, *stems]).astype(np.int32)
+    return Lists(terms.ravel(), terms.shape[1] * words.bounds)
