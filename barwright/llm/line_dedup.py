@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.rows import in_shared_groups
@@ -23,6 +23,11 @@ class LongRun:
         if self.lines < 1 or self.chars < 1:
             raise ValueError("a long run has at least one line and one character")
 
+    @property
+    def window(self) -> int:
+        """Long runs of up to this many lines overlap and cover every longer one."""
+        return max(self.lines, 2)
+
 
 def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun()) -> DataFrame:
     """Delete every line that lies in a long run of lines which also occurs earlier in the corpus.
@@ -54,24 +59,26 @@ def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun()) -> DataFr
         .agg(F.expr("sort_array(array_distinct(flatten(collect_set(numbers)))) as removed"))
     )
 
-    split = {"lines": F.split("text", "\n"), "removed": F.expr("coalesce(removed, array())")}
-    marked = with_columns_once(texts.join(materialize(removed), "doc", "left"), split)
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
-    shortened = F.when(F.size("removed") > 0, F.array_join(F.expr(remaining), "\n"))
-    record = F.col("record").withField("text", F.coalesce(shortened, "text"))
-    return marked.select(F.inline(F.array(record.withField("removed_lines", F.col("removed")))))
+    # The outer lambda only names the lines, so that the text is not split again for each of them.
+    shortened = rf"transform(array(split(text, '\n')), lines -> array_join({remaining}, '\n'))[0]"
+    record = (
+        F.col("record")
+        .withField("text", F.expr(f"if(removed is null, text, {shortened})"))
+        .withField("removed_lines", F.expr("coalesce(removed, array())"))
+    )
+    marked = texts.drop("text").join(materialize(removed), "doc", "left")
+    marked = marked.withColumn("text", F.col("record.text").cast("string"))
+    return marked.select(record.alias("record")).select("record.*")
 
 
 def _windows(lines: str, long_run: LongRun) -> str:
-    """SQL for the long runs among ``lines`` that have ``long_run.lines`` lines at most.
-
-    Every longer run is covered by these, so they are all that has to be matched.
-    """
+    """SQL for the long runs among ``lines`` that fit in a window."""
     return f"""flatten(transform({lines}, (line, start) -> filter(
         transform(
-            sequence(1, least({long_run.lines}, size({lines}) - start)),
+            sequence(1, least({long_run.window}, size({lines}) - start)),
             count -> slice({lines}, start + 1, count)),
-        run -> size(run) = {long_run.lines}
+        run -> size(run) >= {long_run.lines}
             or aggregate(run.chars, 0L, (sum, chars) -> sum + chars) >= {long_run.chars})))"""
 
 
@@ -88,7 +95,7 @@ def _fingerprints(texts: DataFrame, long_run: LongRun) -> DataFrame:
         F.filter(described, lambda line: line["chars"] > 0),
         lambda line, position: line.withField("position", position),
     )
-    reach = long_run.lines - 1
+    reach = long_run.window - 1
     minima = f"array_distinct(transform({_windows('lines', long_run)}, w -> array_min(w).position))"
     return with_columns_once(texts, {"lines": lines}).selectExpr(
         "doc",
