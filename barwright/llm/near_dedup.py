@@ -121,7 +121,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 
 
 def _spokes(candidates: DataFrame) -> DataFrame:
-    """Pair each member of a bucket with its ``hub``: the most typical one, which has most company."""
+    """Pair each member of a bucket with its ``hub``, the member that has most company."""
     members = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.expr("max(struct(company, node)).node as hub"))
     return lookup(members, materialize(hubs), "bucket").where("node != hub").drop("company")

@@ -59,8 +59,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
     """Describe each response and revisit among ``records``, as ``read_records`` returns them.
 
     Gives ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1), ``record_type``, ``refers_to``
-    and ``url``. Size and digest are taken from the bytes that were read, for a revisit from those of
-    its response; they and ``refers_to`` are null if that response is not among the records.
+    and ``url``. Size and digest are taken from the bytes that were read, for a revisit from those
+    of its response; they and ``refers_to`` are null if that response is not among the records.
     """
     described = materialize(
         records.where("record_type in ('response', 'revisit')").selectExpr(
