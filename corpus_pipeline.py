@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that are equal but for blanks: the longest, then the smallest id."""
+    """Keep one row of the texts equal but for blanks: the longest, then the smallest id."""
     return drop_exact_duplicates(docs)
 
 
