@@ -15,17 +15,36 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts`` to ``table``, which must have one row per ``key`` unless this is a semi join.
 
-    A table of checked small size is broadcast. Otherwise both sides are shuffled, and the facts of
-    a frequent key are spread over several copies of its row. ``sized_like`` is a cheaper table with
-    the same key frequencies as ``facts``.
+    A table of checked small size is broadcast. Otherwise this is a :func:`salted_join`.
     """
     if is_small(table):
         return facts.join(F.broadcast(table), key, how)
+    return salted_join(facts, table, key, how, sized_like, hint=None)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    sized_like: DataFrame | None = None,
+    hint: str | None = "merge",
+) -> DataFrame:
+    """Like :func:`lookup`, for a ``table`` that grows with the facts and is not to be broadcast.
+
+    Both sides are shuffled, and the facts of a frequent key are spread over several copies of its
+    row. ``sized_like`` is a cheaper table with the same key frequencies as ``facts``. Without a
+    ``hint``, Spark may still broadcast a side that turns out to be small.
+    """
+
+    def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        return left.join(right.hint(hint) if hint else right, list(keys), how)
+
     if how == "left_semi":
         table = table.select(key).distinct()
     groups = measure_groups(facts if sized_like is None else sized_like, key)
     if groups.fit:
-        return facts.join(table, key, how)
+        return join(facts, table, key)
 
     spread = groups.oversized.select(
         F.col(key).alias("_frequent"),
@@ -39,4 +58,4 @@ def lookup(
     # The input partition separates even identical rows, and is the same when a task is retried.
     left = salted(facts, "pmod(spark_partition_id(), coalesce(_copies, 1L))")
     right = salted(table, "explode(sequence(0L, coalesce(_copies, 1L) - 1))")
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    return join(left, right, key, "_salt").drop("_salt")
