@@ -26,7 +26,7 @@ from barwright.llm.rows import (
 )
 from barwright.llm.text import Lists
 from barwright.plans.components import component_roots
-from barwright.plans.joins import lookup
+from barwright.plans.joins import salted_join
 from barwright.plans.scratch import materialize
 
 # A task compares two tiles of about this many shingles. A node counts as at least _NODE_SHINGLES.
@@ -75,7 +75,7 @@ def near_duplicates(
         roots = materialize(component_roots(more.union(roots)))
 
     # Copies of one text share a node, and so a group, even if they have no links.
-    rooted = lookup(sketches.drop("signature", "buckets"), roots, "node").withColumn(
+    rooted = salted_join(sketches.drop("signature", "buckets"), roots, "node").withColumn(
         "root", F.expr("if(n_shingles > 0, coalesce(root, node), null)")
     )
     return with_keepers(materialize(rooted.drop("node")), "root").selectExpr(
@@ -108,7 +108,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     )
     sifted = sift(entries, shared, "bucket").where("sifted")
     per_node = (
-        lookup(sifted, shared, "bucket", "inner", sized_like=entries)
+        salted_join(sifted, shared, "bucket", "inner", sized_like=entries)
         .groupBy("node")
         .agg(
             F.collect_set("bucket").alias("buckets"),
@@ -124,13 +124,14 @@ def _spokes(candidates: DataFrame) -> DataFrame:
     """Pair each member of a bucket with its ``hub``, the member that has most company."""
     members = candidates.select("node", "company", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.expr("max(struct(company, node)).node as hub"))
-    return lookup(members, materialize(hubs), "bucket").where("node != hub").drop("company")
+    return salted_join(members, materialize(hubs), "bucket").where("node != hub").drop("company")
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of each pair's node and hub. A hub may have very many pairs."""
     of_hub = nodes.selectExpr("node as hub", f"{column} as hub_{column}")
-    return lookup(pairs.join(nodes.select("node", column), "node"), of_hub, "hub", sized_like=pairs)
+    with_own = pairs.join(nodes.select("node", column), "node")
+    return salted_join(with_own, of_hub, "hub", sized_like=pairs)
 
 
 def _screened(spokes: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -149,7 +150,7 @@ def _shingle_sets(docs: DataFrame, needed: DataFrame, likeness: Likeness) -> Dat
 def _with_pieces(spokes: DataFrame, roots: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each spoke's ``piece``, its group so far. A ``stray`` is outside the piece of its hub."""
     sized = spokes.join(candidates.where("largest_bucket > 2").select("node", "n_shingles"), "node")
-    return lookup(
+    return salted_join(
         sized.join(roots, "node", "left"), roots.toDF("hub", "hub_root"), "hub", sized_like=spokes
     ).selectExpr(
         *("bucket", "node", "n_shingles"),
@@ -187,7 +188,7 @@ def _able_to_link(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Da
     uses = materialize(nodes).withColumn("shingle", F.explode("shingles")).drop("shingles")
     crossing = uses.groupBy("shingle").agg(_varies("piece").alias("crosses")).where("crosses")
     able = (
-        lookup(uses, materialize(crossing), "shingle", "inner")
+        salted_join(uses, materialize(crossing), "shingle", "inner")
         .groupBy("node", "n_shingles")
         .count()
         .where(f"100 * count >= {likeness.min_percent} * n_shingles")
@@ -205,7 +206,7 @@ def _links_between_pieces(
     """Compare each tile of a bucket's strays with itself and with the bucket's later tiles."""
     counts = _tile_counts(members, tile_shingles)
     if not counts.where("stray_tiles > 1").isEmpty():
-        counted = materialize(lookup(members, counts, "bucket", "inner"))
+        counted = materialize(salted_join(members, counts, "bucket", "inner"))
         able = _able_to_link(counted.where("stray_tiles > 1"), sets, likeness)
         remaining = counted.where("stray_tiles = 1").unionByName(able)
         members = materialize(remaining.select(members.columns))
@@ -224,7 +225,7 @@ def _links_between_pieces(
     tile = "if(stray, pmod(hash(node), stray_tiles), stray_tiles + pmod(hash(node), hub_tiles))"
     partners = "explode(sequence(0, stray_tiles + if(stray, hub_tiles, 0) - 1))"
     cells = (
-        lookup(members, counts, "bucket", "inner")
+        salted_join(members, counts, "bucket", "inner")
         .join(candidates.select("node", "signature"), "node")
         .join(sets, "node")
         .withColumn("tile", F.expr(tile))

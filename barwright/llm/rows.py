@@ -7,7 +7,7 @@ all columns. Rows that agree in both are identical, and any of them can stand fo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.plans.joins import lookup
+from barwright.plans.joins import salted_join
 from barwright.plans.scratch import materialize
 
 # A sieve has at most this many rows of two integers, whatever the number of keys in it.
@@ -38,7 +38,7 @@ def with_keepers(rows: DataFrame, group: str, *preference: Column) -> DataFrame:
     order = F.struct(*preference, F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash", "row")
     grouped = rows.where(F.col(group).isNotNull())
     keepers = grouped.groupBy(group).agg(F.min(order).alias("keeper"), F.count("*").alias("size"))
-    together = lookup(grouped, materialize(keepers), group).selectExpr(
+    together = salted_join(grouped, materialize(keepers), group).selectExpr(
         *rows.columns, "keeper.doc_id as keep_id", "size as group_size", "keeper.row = row as kept"
     )
     alone = rows.where(F.isnull(group)).selectExpr(
@@ -50,7 +50,7 @@ def with_keepers(rows: DataFrame, group: str, *preference: Column) -> DataFrame:
 def take_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """Return each row of ``docs`` as often as its row in ``decisions`` says, zero times included.
 
-    Only decisions other than "once" are joined, so few changes mean no shuffle of the texts.
+    Only decisions other than "once" are joined, so few changes mean few texts to shuffle.
     """
     key = F.struct("doc_id", "row_hash").alias("key")
     changes = materialize(
@@ -60,7 +60,7 @@ def take_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFr
         .selectExpr("key", "int(copies div rows) as each", "copies % rows as extra")
     )
     records = identified(docs, F.struct("*").alias("record")).select(key, "record")
-    taken = records.join(changes, "key", "left").selectExpr(
+    taken = join_few(records, changes, "key").selectExpr(
         "record", "explode(array_repeat(0, coalesce(each, 1)))"
     )
     # Identical rows cannot be told apart, so what they do not share evenly goes to one of them.
@@ -95,7 +95,23 @@ def sift(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     )
 
 
+def join_few(wide: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """A left join to a stored table, shuffling only the ``wide`` rows that may have a partner.
+
+    The others come from a second scan, which is not worth it once the keys would fill the sieve.
+    """
+    count = few.count()
+    if not count:
+        return wide.join(few.limit(0), key, "left")
+    if count > 64 * SIEVE_WORDS:
+        return wide.join(few.hint("shuffle_hash"), key, "left")
+    marked = sift(wide, few, key)
+    joined = marked.where("sifted").join(few.hint("shuffle_hash"), key, "left")
+    return joined.unionByName(marked.where("not sifted"), allowMissingColumns=True).drop("sifted")
+
+
 def in_shared_groups(rows: DataFrame, key: str) -> DataFrame:
     """The stored ``rows`` whose ``key`` occurs more than once."""
     shared = materialize(rows.groupBy(key).count().where("count > 1").select(key))
-    return lookup(rows, shared, key, "inner")
+    likely = sift(rows, shared, key).where("sifted").drop("sifted")
+    return salted_join(likely, shared, key, "inner", sized_like=rows)

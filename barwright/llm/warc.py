@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.plans.joins import lookup
+from barwright.llm.rows import join_few
+from barwright.plans.joins import salted_join
 from barwright.plans.scratch import materialize, scratch_scope
 
 MIN_REVISIT_BYTES = 1000
@@ -28,29 +29,26 @@ def write_archives(
     and payload give the same record once each. A null id or URL leaves its header out, and control
     characters and spaces in a URL become ``%20``. Other columns are ignored.
     """
-    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    identity = "md5(to_json(struct(page_id, url, digest)))"
-    as_uuid = r"'(.{8})(.{4}).(.{3}).(.{3})(.{12})', '<urn:uuid:$1-$2-3$3-8$4-$5>'"
-    content = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))
-    captures = pages.select(
-        "page_id",
-        F.col("url").cast("string"),
-        payload.alias("payload"),
-        F.sha1(payload).alias("digest"),
-        # Payloads are told apart by SHA-256, because pages can be made to collide in SHA-1.
-        content.alias("content"),
-    ).withColumn("record_id", F.expr(f"regexp_replace({identity}, {as_uuid})"))
+    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
+    captures = pages.select("page_id", F.col("url").cast("string"), payload).withColumn(
+        "capture", F.expr("struct(page_id, xxhash64(url is null, url, payload) as hash)")
+    )
     with scratch_scope():
-        keys = materialize(captures.select("content", "page_id", "record_id"))
+        # Payloads are told apart by SHA-256, because pages can be made to collide in SHA-1.
+        keys = materialize(
+            _with_ids(captures.where(F.length("payload") >= min_revisit_bytes)).selectExpr(
+                "capture", "page_id", "record_id", "unhex(sha2(payload, 256)) as content"
+            )
+        )
         originals = materialize(
-            keys.where("content is not null")
-            .groupBy("content")
+            keys.groupBy("content")
             .agg(F.expr("max(struct(page_id, record_id)) as last"), F.count("*").alias("uses"))
             .where("uses > 1")
             .selectExpr("content", "last.record_id as original")
         )
-        linked = lookup(captures, originals, "content", sized_like=keys)
-        records = linked.withColumn("original", F.nullif("original", "record_id"))
+        revisits = salted_join(keys, originals, "content", "inner").where("record_id != original")
+        links = materialize(revisits.select("capture", "original").distinct())
+        records = _with_ids(join_few(captures, links, "capture"))
         writer = records.select(_record(fetched_at)).write
         writer.text(folder, compression="gzip", lineSep="\r\n\r\n")
 
@@ -77,12 +75,21 @@ def archived_pages(records: DataFrame) -> DataFrame:
     holders = responses.dropDuplicates(["holder"]).selectExpr(
         "holder", "page_id as refers_to", "payload_bytes", "payload_digest"
     )
-    both = responses.unionByName(lookup(revisits, holders, "holder"), allowMissingColumns=True)
+    resolved = salted_join(revisits, holders, "holder")
+    both = responses.unionByName(resolved, allowMissingColumns=True)
     return both.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
 
 
+def _with_ids(captures: DataFrame) -> DataFrame:
+    """Add the payload's ``digest``, and a ``record_id`` that is the same on every run."""
+    identity = "md5(to_json(struct(page_id, url, digest)))"
+    as_uuid = r"'(.{8})(.{4}).(.{3}).(.{3})(.{12})', '<urn:uuid:$1-$2-3$3-8$4-$5>'"
+    digested = captures.withColumn("digest", F.sha1("payload"))
+    return digested.withColumn("record_id", F.expr(f"regexp_replace({identity}, {as_uuid})"))
+
+
 def _record(fetched_at: datetime) -> Column:
     """A whole record, but for the two line ends that close it."""
     is_revisit = F.col("original").isNotNull()

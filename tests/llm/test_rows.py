@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from barwright.llm import rows
@@ -11,6 +12,14 @@ def test_a_sieve_passes_every_key_even_when_it_is_nearly_full(spark, monkeypatch
     assert set(range(0, 1000, 10)) < set(values(passed, "id")) < set(range(1000))
 
 
+@pytest.mark.parametrize("keys", [0, 20, 100])
+def test_joining_few_rows_is_a_left_join_however_many_they_are(spark, monkeypatch, keys):
+    monkeypatch.setattr(rows, "SIEVE_WORDS", 1)
+    wide, few = spark.range(200), spark.range(keys).withColumn("twice", F.col("id") * 2)
+    found = values(rows.join_few(wide, few, "id"), "id", "twice")
+    assert found == [(n, 2 * n if n < keys else None) for n in range(200)]
+
+
 def test_identical_rows_share_their_copies_exactly(spark):
     docs = documents(spark, [*[(1, "x")] * 3, (1, "x", "en"), (None, None), (None, "")])
     decisions = rows.stored_with_row_numbers(rows.identified(docs, "lang"))
