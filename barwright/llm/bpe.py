@@ -8,6 +8,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ BLOCK_WORDS = 4_000_000
 
 _BATCH_WORDS = 2**18
 _MAX_BUCKETS = 100_000
+_WORD_END = -1
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
@@ -65,16 +67,16 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own_tokenizer, table = Tokenizer.from_str(definition.value), {}
         for request in (batch[row : row + 1] for batch in requests for row in range(len(batch))):
-            words = request["words"][0].as_py().split(" ")
+            words = zstandard.decompress(request["words"][0].as_py()).decode().split(" ")
             unseen = [word for word in words if word not in table]
             table.update(zip(unseen, _encode(own_tokenizer, unseen)))
-            ids = Lists.from_arrow(pa.array([table[word] for word in words], pa.list_(pa.int32())))
-            yield _answer(request, ids)
+            ids = pa.array([_packed(map(table.get, words))])
+            yield request.drop_columns("words").append_column("ids", ids)
 
     words = F.array_remove(F.split(F.col("text").cast("string"), f"[{BLANKS}]+"), "")
     stored = _bucketed_by_block(
         docs.select("doc_id", words.alias("words")).mapInArrow(
-            number_words, f"block long, shard int, words string, {doc_id}, positions array<int>"
+            number_words, f"block long, shard int, words binary, {doc_id}, positions array<int>"
         ),
         min(shards, _MAX_BUCKETS),
     )
@@ -83,7 +85,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS
         .select("block", "shard", "words")
         .repartition(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(encode_shard, "block long, shard int, counts array<int>, ids array<int>")
+        .applyInArrow(encode_shard, "block long, shard int, ids binary")
     )
     documents = stored.where("shard is null").select("block", "doc_id", "positions")
     return (
@@ -158,11 +160,12 @@ def _numbered(block: pa.Table, number: int, shards: int) -> Iterator[pa.RecordBa
     order = np.argsort(shard, kind="stable")
     used, counts = np.unique(shard, return_counts=True)
     lists = pa.LargeListArray.from_arrays(bounds_of(counts), coded.dictionary.take(order))
+    packed = [zstandard.compress(words.as_buffer()) for words in pc.binary_join(lists, " ")]
     sizes = np.asarray(pc.list_value_length(block["words"]).fill_null(0))
     positions = Lists(np.argsort(order).astype(np.int32)[coded.indices], bounds_of(sizes))
     rows = pa.concat_tables(
         [
-            pa.table({"shard": used.astype(np.int32), "words": pc.binary_join(lists, " ")}),
+            pa.table({"shard": used.astype(np.int32), "words": pa.array(packed, pa.binary())}),
             pa.table({"doc_id": block["doc_id"], "positions": positions.to_arrow()}),
         ],
         promote_options="default",
@@ -170,9 +173,16 @@ def _numbered(block: pa.Table, number: int, shards: int) -> Iterator[pa.RecordBa
     return rows.add_column(0, "block", pa.repeat(number, len(rows))).to_batches()
 
 
-def _answer(request: pa.RecordBatch, ids: Lists) -> pa.RecordBatch:
-    columns = {"counts": [ids.sizes.astype(np.int32)], "ids": [ids.values]}
-    return pa.record_batch({"block": request["block"], "shard": request["shard"], **columns})
+def _packed(words: Iterable[list[int]]) -> bytes:
+    """The ids of some words, compressed: as plain integers they would be most of the shuffle."""
+    ended = chain.from_iterable((*ids, _WORD_END) for ids in words)
+    return zstandard.compress(np.fromiter(ended, "<i4").tobytes())
+
+
+def _unpacked(answers: Iterable[bytes]) -> Lists:
+    ended = np.frombuffer(b"".join(map(zstandard.decompress, answers)), "<i4")
+    bounds = np.append(0, np.flatnonzero(ended == _WORD_END) + 1)
+    return Lists(ended, bounds).where(ended != _WORD_END)
 
 
 def _bucketed_by_block(rows: DataFrame, buckets: int) -> DataFrame:
@@ -188,9 +198,7 @@ def _bucketed_by_block(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def _join_by_position(documents: pa.Table, answers: pa.Table) -> pa.Table:
-    answers = answers.sort_by("shard")
-    counts = np.asarray(pc.list_flatten(answers["counts"]))
-    table = Lists(np.asarray(pc.list_flatten(answers["ids"])), bounds_of(counts))
+    table = _unpacked(answers.sort_by("shard")["ids"].to_pylist())
     token_ids = []
     for part in slices(np.asarray(pc.list_value_length(documents["positions"])), _BATCH_WORDS):
         positions = Lists.from_arrow(documents["positions"][part])
