@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from barwright.llm.text import BLANKS, Lists, TextBlock, bounds_of, slices
-from barwright.plans.scratch import scratch_folder
+from barwright.plans.scratch import materialize, scratch_folder
 from barwright.sources.storage import Location
 
 # A task numbers the distinct words of about this many words of text at a time.
@@ -26,6 +26,9 @@ _BATCH_WORDS = 2**18
 _MAX_BUCKETS = 100_000
 _WORD_END = -1
 
+# Handing a row to Python costs far more than joining an id, so ids are joined several to a row.
+_IDS_PER_ROW = 12
+
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     """Read a file of the ``tokenizers`` library, with truncation and padding switched off.
@@ -105,17 +108,17 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     vocabulary, so a document's tokens stay together and in order, and nothing is shuffled.
     """
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    )
+    entries = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    pieces = materialize(encoded.sparkSession.createDataFrame(entries).coalesce(1))
     others = encoded.drop("token_ids", "decoded")
     decoder = tokenizer.decoder
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _whole_documents(batches):
             starts = np.append(np.flatnonzero(tokens["record"].is_valid()), len(tokens))
-            known = bounds_of(np.asarray(tokens["piece"].is_valid()))[starts]
-            lists = pa.LargeListArray.from_arrays(known, tokens["piece"].drop_null())
+            found = tokens["pieces"].flatten()
+            known = bounds_of(np.asarray(found.is_valid()))[starts * _IDS_PER_ROW]
+            lists = pa.LargeListArray.from_arrays(known, found.drop_null())
             if decoder is None:
                 texts = pc.binary_join(lists, " ")
             else:
@@ -123,11 +126,17 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield pa.record_batch({"record": tokens["record"].drop_null(), "decoded": texts})
 
     record = F.struct(F.lit(0), *(encoded[f"`{name}`"] for name in others.columns))
-    # Only the first token of a document carries its other columns.
-    tokens = (
-        encoded.select(record.alias("record"), F.posexplode_outer("token_ids").alias("place", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(F.when(F.zeroifnull("place") == 0, F.col("record")).alias("record"), "piece")
+    runs = f"""transform(
+        sequence(1, greatest(size(token_ids), 1), {_IDS_PER_ROW}),
+        start -> slice(token_ids, start, {_IDS_PER_ROW}))"""
+    tokens = encoded.select(record.alias("record"), F.expr(f"posexplode({runs}) as (place, ids)"))
+    for slot in range(_IDS_PER_ROW):
+        table = F.broadcast(pieces).toDF(f"id_{slot}", f"piece_{slot}")
+        tokens = tokens.join(table, F.get("ids", slot) == F.col(f"id_{slot}"), "left")
+    # Only the first row of a document carries its other columns.
+    tokens = tokens.select(
+        F.when(F.col("place") == 0, F.col("record")).alias("record"),
+        F.array(*(f"piece_{slot}" for slot in range(_IDS_PER_ROW))).alias("pieces"),
     )
     schema = StructType([tokens.schema["record"]]).add("decoded", "string")
     kept = (F.col("record")[name].alias(name) for name in others.columns)
@@ -212,7 +221,7 @@ def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     pending = []
     for batch in batches:
         starts = np.flatnonzero(batch["record"].is_valid())
-        if len(starts) and sum(map(len, pending)) >= _BATCH_WORDS:
+        if len(starts) and sum(map(len, pending)) * _IDS_PER_ROW >= _BATCH_WORDS:
             yield pa.concat_batches([*pending, batch[: starts[-1]]])
             pending, batch = [], batch[starts[-1] :]
         pending.append(batch)
