@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.rows import in_shared_groups
+from barwright.llm.rows import in_shared_groups, join_few
 from barwright.llm.text import BLANKS
-from barwright.plans.joins import lookup
+from barwright.plans.joins import salted_join
 from barwright.plans.rows import with_columns_once
 from barwright.plans.scratch import materialize
 
@@ -53,7 +53,7 @@ def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun()) -> DataFr
     runs = materialize(_extended(matches, long_run))
     firsts = runs.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
     removed = (
-        lookup(runs, materialize(firsts.where("uses > 1")), "run", "inner")
+        salted_join(runs, materialize(firsts.where("uses > 1")), "run", "inner")
         .where("place > first")
         .groupBy("place.doc")
         .agg(F.expr("sort_array(array_distinct(flatten(collect_set(numbers)))) as removed"))
@@ -67,7 +67,7 @@ def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun()) -> DataFr
         .withField("text", F.expr(f"if(removed is null, text, {shortened})"))
         .withField("removed_lines", F.expr("coalesce(removed, array())"))
     )
-    marked = texts.drop("text").join(materialize(removed), "doc", "left")
+    marked = join_few(texts.drop("text"), materialize(removed), "doc")
     marked = marked.withColumn("text", F.col("record.text").cast("string"))
     return marked.select(record.alias("record")).select("record.*")
 
