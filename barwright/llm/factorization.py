@@ -18,6 +18,7 @@ class Fitting:
     Terms get parameters if they are among the ``telling_terms`` that depend most on the label, or
     the ``common_terms`` in most documents, which may matter only together with another term.
     Each step hides the share ``dropout`` of the terms, so that none comes to rely on the others.
+    The penalty is ``sparsity`` over the root of the number of documents, as is chance correlation.
     """
 
     factors: int = 8
@@ -25,7 +26,7 @@ class Fitting:
     common_terms: int = 512
     steps: int = 800
     learning_rate: float = 1.0
-    sparsity: float = 3e-4
+    sparsity: float = 0.05
     dropout: float = 0.2
     seed: int = 0
 
@@ -43,14 +44,14 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, documents: Lists) -> np.ndarray:
+    def log_odds(self, documents: Lists) -> np.ndarray:
         known = _columns(documents, self.terms).as_sets()
         rows, count = known.rows, len(known.sizes)
         alone = self.weights - (self.factors**2).sum(axis=1) / 2
         odds = self.bias + np.bincount(rows, alone[known.values], count)
         for factor in self.factors.T:
             odds += np.bincount(rows, factor[known.values], count) ** 2 / 2
-        return _logistic(odds)
+        return odds
 
 
 def fit(documents: Lists, labels: np.ndarray, fitting: Fitting = Fitting()) -> FactorizationMachine:
@@ -66,6 +67,7 @@ def fit(documents: Lists, labels: np.ndarray, fitting: Fitting = Fitting()) -> F
         return FactorizationMachine(documents.values[:0], bias, np.zeros(0), np.zeros((0, 0)))
     terms, leverage = _choose_terms(documents, labels, fitting)
     known = _columns(documents, terms)
+    penalty = fitting.sparsity / len(labels) ** 0.5
     classes = np.flatnonzero(labels == 0), np.flatnonzero(labels)
 
     random = np.random.default_rng(fitting.seed)
@@ -83,7 +85,7 @@ def fit(documents: Lists, labels: np.ndarray, fitting: Fitting = Fitting()) -> F
         sums = present @ factors
         alone = parameters[:, 0] - (factors**2).sum(axis=1) / 2
         odds = bias + present @ alone + (sums**2).sum(axis=1) / 2
-        errors = ((_logistic(odds) - labels[rows]) / _BATCH_ROWS).astype(np.float32)
+        errors = ((logistic(odds) - labels[rows]) / _BATCH_ROWS).astype(np.float32)
         gradient = present.T @ np.column_stack([errors, errors[:, None] * sums])
         gradient[:, 1:] -= gradient[:, :1] * factors
         gradient /= max(1, np.linalg.norm(gradient))
@@ -94,7 +96,7 @@ def fit(documents: Lists, labels: np.ndarray, fitting: Fitting = Fitting()) -> F
         parameters -= rate * leverage**2 * velocity
         for part in (parameters[:, :1], parameters[:, 1:]):
             length = np.linalg.norm(part, axis=1, keepdims=True) + 1e-12
-            part *= np.maximum(1 - rate * leverage * fitting.sparsity / length, 0)
+            part *= np.maximum(1 - rate * leverage * penalty / length, 0)
 
     used = parameters.any(axis=1)
     parameters = parameters[used].astype(float)
@@ -130,5 +132,5 @@ def _columns(documents: Lists, terms: np.ndarray) -> Lists:
     return Lists(places, likely.bounds).where(terms[places] == likely.values)
 
 
-def _logistic(odds: np.ndarray) -> np.ndarray:
+def logistic(odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(odds / 2)) / 2

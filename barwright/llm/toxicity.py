@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.factorization import FactorizationMachine, Fitting, fit
+from barwright.llm.factorization import FactorizationMachine, Fitting, fit, logistic
 from barwright.llm.text import Lists, TextBlock, bounds_of, byte_set, per_text, ranges
 from barwright.plans.scratch import materialize, scratch_scope
 
@@ -19,7 +19,7 @@ STEM_BYTES = (3, 5, 7)
 
 # A passage is as long as all but the longest twentieth of the training texts.
 _USUAL_SHARE = 0.95
-_MIN_PASSAGE_BYTES = 1000
+_MIN_PASSAGE_BYTES = 200
 
 _SEPARATORS = byte_set(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
@@ -36,8 +36,8 @@ class SampleBound:
 class ToxicityModel:
     """A ``machine``, and the length up to which it has seen enough texts to be trusted.
 
-    A longer text is cut into equal passages, and scores as the worst of them. Taken at once, its
-    many harmless terms would add up to more than any in training did.
+    A longer text is cut into equal passages and gets the mean of their odds, which the worst one
+    dominates. Taken at once, its many harmless terms would add up to more than any in training did.
     """
 
     machine: FactorizationMachine
@@ -47,8 +47,11 @@ class ToxicityModel:
         terms, passages = _terms(block), -(-np.diff(block.bounds) // self.passage_bytes)
         starts, sizes, counts = np.repeat([terms.bounds[:-1], terms.sizes, passages], passages, 1)
         cuts = starts + sizes * ranges(np.zeros_like(passages), passages) // counts
-        scores = self.machine.probabilities(Lists(terms.values, np.append(cuts, terms.bounds[-1])))
-        return pa.array(np.maximum.reduceat(scores, bounds_of(passages)[:-1]))
+        odds = self.machine.log_odds(Lists(terms.values, np.append(cuts, terms.bounds[-1])))
+        firsts = bounds_of(passages)[:-1]
+        worst = np.maximum.reduceat(odds, firsts)
+        beside_worst = np.add.reduceat(np.exp(odds - np.repeat(worst, passages)), firsts)
+        return pa.array(logistic(worst + np.log(beside_worst / passages)))
 
 
 def train_toxicity(
