@@ -31,8 +31,9 @@ def with_liquidity(series: Series, rules: MomentumRules, **more: RollingSum | Ro
     Any ``more`` rolling statistics are computed in the same passes.
     """
     window = rules.liquidity_window
-    return series.with_rolling(window_cents=RollingSum("cents", window), **more).with_columns(
-        avg_traded_value_20d=from_ticks(f"window_cents / {window}", MONEY_DECIMALS),
+    cents = RollingSum("cents", window, mean="avg_traded_value_20d")
+    return series.with_rolling(window_cents=cents, **more).with_columns(
+        avg_traded_value_20d=from_ticks("avg_traded_value_20d", MONEY_DECIMALS),
         liquid=F.coalesce(_reaches(rules.liquidity_threshold, window), F.lit(False)),
     )
 

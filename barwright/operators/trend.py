@@ -127,7 +127,7 @@ def moving_average_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _with_means(series: Series, windows: dict[str, int]) -> Series:
-    sums = {name: RollingSum("ticks", size) for name, size in windows.items()}
-    means = {name: from_ticks(f"{name} / {size}", PRICE_DECIMALS) for name, size in windows.items()}
+    sums = {name: RollingSum("ticks", size, mean=name) for name, size in windows.items()}
+    means = {name: from_ticks(name, PRICE_DECIMALS) for name in windows}
     close = from_ticks("ticks", PRICE_DECIMALS)
     return series.with_rolling(**sums).with_columns(close=close, **means)

@@ -5,7 +5,7 @@ before and after it, so lags, leads and rolling frames see what they would in th
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -82,8 +82,9 @@ class Series:
         partials = {f"_{name}": rolling.partial(self) for name, rolling in windows.items()}
         totals = {name: rolling.total(self, f"_{name}") for name, rolling in windows.items()}
         full = {
-            name: F.expr(f"if({POSITION} >= {rolling.size - 1}, {name}, null)")
+            result: F.expr(f"if({POSITION} >= {rolling.size - 1}, {value}, null)")
             for name, rolling in windows.items()
+            for result, value in rolling.results(name).items()
         }
         rows = self.rows.withColumns(partials).withColumns(totals).withColumns(full)
         return replace(self, rows=rows.drop(*partials))
@@ -120,30 +121,55 @@ class Series:
 
 
 class RollingSum(NamedTuple):
-    """The sum of the last ``size`` values of a ``column`` of whole numbers, as a double.
+    """The sum of the last ``size`` values of a ``column`` of whole numbers, as the nearest double.
 
-    A running sum adds the entering value and subtracts the leaving one, which is exact for whole
-    numbers. Values too large for that are summed apart, so that an absurd price leaves no trace
-    once it is out of the window.
+    If ``mean`` names a column, it gets the exact mean, rounded half to even to a whole number.
+
+    A running sum adds the entering value and subtracts the leaving one. To keep that exact, values
+    are cut into two digits of base ``radix``, and each digit is summed apart. Values too large even
+    for that, from about 1e26 on, are added up afresh for each window that holds them.
     """
 
     column: str
     size: int
+    mean: str | None = None
+
+    @property
+    def radix(self) -> int:
+        return 2 ** (52 - self.size.bit_length())
 
     def partial(self, series: Series) -> Column:
         return F.lag(self.column, self.size, 0).over(series.window)
 
     def total(self, series: Series, leaving: str) -> Column:
-        so_far, limit = series.window.rowsBetween(*_SO_FAR), 2**52 // self.size
-
-        def moving_sum(part: Callable[[str], str]) -> Column:
-            enters, leaves = part(f"double({self.column})"), part(f"double({leaving})")
-            return F.expr(f"sum({enters} - {leaves})").over(so_far)
+        so_far, radix = series.window.rowsBetween(*_SO_FAR), self.radix
+        is_small, is_vast = f"abs(double({{0}})) < {radix}", f"abs(double({{0}})) >= {radix**2}d"
+
+        def moving_sum(part: str) -> Column:
+            change = f"double({part.format(self.column)}) - double({part.format(leaving)})"
+            return F.expr(f"sum({change})").over(so_far)
+
+        low = f"case when {is_small} then {{0}} when {is_vast} then 0 else {{0}} % {radix} end"
+        high = f"if({is_small} or {is_vast}, 0, ({{0}} - {{0}} % {radix}) / {radix})"
+        vast = F.collect_list(F.expr(f"if({is_vast}, double({{0}}), null)".format(self.column)))
+        return F.struct(
+            moving_sum(low).alias("low"),
+            moving_sum(high).alias("high"),
+            moving_sum(f"int({is_vast})").cast("int").alias("vast_count"),
+            vast.over(so_far).alias("vast"),
+        )
 
-        ordinary = moving_sum(lambda value: f"if(abs({value}) < {limit}, {value}, 0d)")
-        huge = moving_sum(lambda value: f"if(abs({value}) < {limit}, 0d, {value})")
-        huge_count = moving_sum(lambda value: f"int(abs({value}) >= {limit})")
-        return ordinary + F.when(huge_count > 0, huge).otherwise(0.0)
+    def results(self, name: str) -> dict[str, str]:
+        low, high, count = (f"{name}.{field}" for field in ("low", "high", "vast_count"))
+        in_window = f"slice({name}.vast, -{count}, {count})"
+        vast = f"if({count} > 0, aggregate({in_window}, 0d, (sum, value) -> sum + value), 0d)"
+        carry = f"if({high} = 0, 0d, {high} % {self.size})"
+        mean = (
+            f"({high} - {carry}) / {self.size} * {self.radix}"
+            f" + rint(({carry} * {self.radix} + {low}) / {self.size}) + {vast} / {self.size}"
+        )
+        results = {name: f"{high} * {self.radix} + {low} + {vast}"}
+        return results | {self.mean: mean} if self.mean else results
 
 
 class RollingMax(NamedTuple):
@@ -167,6 +193,9 @@ class RollingMax(NamedTuple):
         steps = (min(step, oldest) for step in range(self.tile, self.size, self.tile))
         return F.greatest(newest, self.column, *(series.lag(newest, step) for step in steps))
 
+    def results(self, name: str) -> dict[str, str]:
+        return {name: name}
+
 
 def _in_chunks(
     rows: DataFrame, groups: Groups, order: Sequence[str], before: int, after: int
