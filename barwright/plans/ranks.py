@@ -5,7 +5,7 @@ the exact number of rows in the ranges before it is added.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -42,24 +42,32 @@ def with_row_numbers(
 
 
 def with_average_ranks(rows: DataFrame, groups: Groups, values: dict[str, str]) -> DataFrame:
-    """Rank each group's rows by every given non-null column, and add ``group_rows``.
+    """Rank each group's rows by every given non-null number, and add ``group_rows``.
 
     Equal values share the mean of their ranks: 10, 20, 20, 30 give 1, 2.5, 2.5, 4.
     """
     if groups.fit:
         orders = {name: [value] for name, value in values.items()}
         return _within_whole_groups(rows, groups, orders, _average_rank)
-    rows = materialize(rows)
-    layouts = _Blocks.cut(rows, groups, [F.col(value) for value in values.values()])
-    for (name, value), blocks in zip(values.items(), layouts):
-        # The rank of a tied block follows from its count, so its rows need not meet in one task.
-        salt = F.expr(f"if({_TIED}, spark_partition_id(), 0)")
-        window = Window.partitionBy("_block", *groups.keys, "_salt").orderBy(value)
-        local = {name: _average_rank(window), GROUP_ROWS: _size(window)}
-        rank = f"if({_TIED}, (_block_rows + 1) / 2, {name})"
-        ranked = blocks.place(rows).withColumn("_salt", salt).withColumns(local).drop("_salt")
-        rows = blocks.shift(ranked, name, rank)
-    return rows
+    # All columns are stacked as narrow rows and ranked in one shuffle; the wide rows move once.
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    stack = F.posexplode(F.array(*values.values())).alias("_column", "_ranked")
+    stacked, keys = rows.select("_row", *groups.keys, stack), (*groups.keys, "_column")
+    (blocks,) = _Blocks.cut(stacked, replace(groups, keys=keys), [F.col("_ranked")])
+    # The rank of a tied block follows from its count, so its rows need not meet in one task.
+    salt = F.expr(f"if({_TIED}, spark_partition_id(), 0)")
+    window = Window.partitionBy("_block", *keys, "_salt").orderBy("_ranked")
+    local = {"_rank": _average_rank(window), GROUP_ROWS: _size(window)}
+    ranked = blocks.place(stacked).withColumn("_salt", salt).withColumns(local)
+    ranked = blocks.shift(ranked, "_rank", f"if({_TIED}, (_block_rows + 1) / 2, _rank)")
+    picks = (f"max(if(_column = {n}, _rank, null)) as {name}" for n, name in enumerate(values))
+    ranks = (
+        ranked.select("_row", "_column", "_rank", GROUP_ROWS)
+        .repartition("_row")
+        .groupBy("_row")
+        .agg(*map(F.expr, picks), F.max(GROUP_ROWS).alias(GROUP_ROWS))
+    )
+    return rows.drop(*values, GROUP_ROWS).join(ranks, "_row").drop("_row")
 
 
 def first_rows(

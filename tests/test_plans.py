@@ -62,6 +62,13 @@ def test_a_hot_key_in_a_large_table_is_found_without_any_setting(spark):
     assert measure_groups(rows.where("key > 0"), "key").fit
 
 
+def test_many_copies_are_not_small_however_well_they_compress(spark):
+    copies = materialize(spark.range(5_000_000).selectExpr("'hot' as key"))
+    assert Location(spark, copies.inputFiles()[0]).size() < 10_000
+    assert not is_small(copies) and not measure_groups(copies, "key").fit
+    assert is_small(materialize(copies.limit(1000)))
+
+
 def test_chunked_windows_match_whole_series(spark, skewed):
     with splitting(spark, 200):
         series = Series.of(skewed, measure_groups(skewed, "key"), ["step"], before=70, after=3)
@@ -100,6 +107,14 @@ def test_an_absurd_value_leaves_no_trace_in_later_sums(spark):
     assert totals == [None, 3, 1e30, 1e30, 1e300, 1e300, 9, 11]
 
 
+def test_absurd_values_in_one_window_leave_no_trace_either(spark):
+    numbers = [1e300, 1e40, 3e40, 2.0**60, 1.0, 1e40, 2e40]
+    rows = frame(spark, STEPS, [("a", *n) for n in enumerate(numbers)])
+    series = Series.of(rows, Groups(("key",)), ["step"]).with_rolling(total=RollingSum("value", 2))
+    expected = [None, *(one + other for one, other in zip(numbers, numbers[1:]))]
+    assert values(series.result(), "total", by=["step"]) == expected
+
+
 def test_split_ranks_match_whole_groups_and_spread_ties(spark, skewed):
     with splitting(spark, 200):
         groups = measure_groups(skewed, "key")
@@ -114,6 +129,13 @@ def test_split_ranks_match_whole_groups_and_spread_ties(spark, skewed):
     assert found["group_rows"].tolist() == whole.transform("size").tolist()
 
 
+def test_split_ranks_of_several_columns_share_one_ranking_shuffle(spark, skewed):
+    with splitting(spark, 200):
+        groups = measure_groups(skewed, "key")
+    plan = plan_of(with_average_ranks(skewed, groups, {"one": "value", "two": "step"}))
+    assert len(re.findall(r"Exchange hashpartitioning\(_block", plan)) == 1
+
+
 def test_a_search_through_the_most_cuts_can_be_planned_and_joined_on(spark, skewed):
     cuts = materialize(spark.range(1).selectExpr("'hot' as key", f"sequence(1, {MAX_BLOCKS}) cuts"))
     rows = materialize(skewed).join(F.broadcast(cuts), "key")
