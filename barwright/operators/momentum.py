@@ -10,18 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import change, finite, ratio, rounded
-from barwright.functions.parsing import as_ticker, market_of
+from barwright.functions.parsing import as_flag, as_number, as_ticker, market_of
 from barwright.operators.jumps import ticker_quality
 from barwright.operators.liquidity import traded_sessions, with_liquidity
-from barwright.operators.prices import row_key, ticker_series
+from barwright.operators.prices import coerce_prices, row_id, row_key, ticker_series
 from barwright.plans.joins import lookup
 from barwright.plans.ranks import GROUP_ROWS, first_rows, with_average_ranks, with_row_numbers
-from barwright.plans.series import POSITION, RollingMax, RollingSum
+from barwright.plans.series import POSITION, RollingMax, RollingSum, Series
 from barwright.plans.sizing import Groups, measure_groups
 from barwright.rules import RATIO_DECIMALS, UNRELIABLE, JumpRules, MomentumRules, ScoreWeights
 
 FACTORS = ("rs_63d", "rs_126d", "volume_expansion", "distance_52w_high")
 
+_BAR = ("close", "volume")
+
 
 def momentum_features(
     prices: DataFrame, rules: MomentumRules = MomentumRules(), horizon: int = 0
@@ -34,8 +36,7 @@ def momentum_features(
     """
     series = ticker_series(traded_sessions(prices), rules.lookback, after=max(horizon, 1))
     series = series.with_columns(
-        short_base=series.lag("close", rules.short_lookback),
-        long_base=series.lag("close", rules.long_lookback),
+        **_bases(series, rules),
         base_date=series.lag("date", rules.long_lookback),
         is_newest=series.is_last(),
     )
@@ -47,19 +48,32 @@ def momentum_features(
             .with_columns(forward_return=change("later_close", "close"))
             .with_columns(forward_return=finite("forward_return"))
         )
-    series = with_liquidity(
-        series,
-        rules,
-        window_volume=RollingSum("volume", rules.volume_window),
-        highest=RollingMax("close", rules.high_window),
-    ).with_columns(
+    series = _with_factors(with_liquidity(series, rules, **_windows(rules)), rules)
+    working = ("cents", "window_cents", "short_base", "long_base", "window_volume", "highest")
+    return series.result().drop(*working, "later_close", POSITION)
+
+
+def _bases(series: Series, rules: MomentumRules) -> dict[str, Column]:
+    return {
+        "short_base": series.lag("close", rules.short_lookback),
+        "long_base": series.lag("close", rules.long_lookback),
+    }
+
+
+def _windows(rules: MomentumRules) -> dict[str, RollingSum | RollingMax]:
+    return {
+        "window_volume": RollingSum("volume", rules.volume_window),
+        "highest": RollingMax("close", rules.high_window),
+    }
+
+
+def _with_factors(series: Series, rules: MomentumRules) -> Series:
+    return series.with_columns(
         rs_63d=change("close", "short_base"),
         rs_126d=change("close", "long_base"),
         volume_expansion=ratio("volume", f"window_volume / {rules.volume_window}"),
         distance_52w_high=change("close", "highest"),
     )
-    working = ("cents", "window_cents", "short_base", "long_base", "window_volume", "highest")
-    return series.result().drop(*working, "later_close", POSITION)
 
 
 def eligible(features: DataFrame) -> DataFrame:
@@ -106,7 +120,7 @@ class Contest:
 
     def order(self, score: Column) -> list[Column | str]:
         """Best score first; ties go to the smaller ticker, then to the earlier line."""
-        return [-score, *(name for name in ("ticker", "line_id") if name in self.rows.columns)]
+        return [-score, "ticker", *row_id(self.rows)]
 
     def ranked(self, top: int | None = None) -> DataFrame:
         """The rows with ``rank`` from 1 in each group; only the first ``top`` if that is given."""
@@ -156,14 +170,25 @@ def momentum_ranking(
     return rank_features(momentum_features(prices, rules), trading_dates(prices), rules, top)
 
 
+def rank_liquidity_table(screen: DataFrame, rules: MomentumRules = MomentumRules()) -> DataFrame:
+    """Rank a stored or edited liquidity table, taking its ``liquid`` and its average as given."""
+    given = {
+        "liquid": as_flag("liquid"),
+        "avg_traded_value_20d": as_number(screen, "avg_traded_value_20d"),
+    }
+    rows = coerce_prices(screen.withColumns(given)).dropna(subset=["date", "ticker", *_BAR])
+    series = ticker_series(rows.select(*row_key(screen), *_BAR, *given), rules.lookback)
+    series = series.with_columns(**_bases(series, rules)).with_rolling(**_windows(rules))
+    return rank_features(_with_factors(series, rules).result(), trading_dates(rows), rules)
+
+
 def ranking_by_market(prices: DataFrame, rules: MomentumRules = MomentumRules()) -> DataFrame:
     """Rank each market as if it were the whole universe."""
     features = momentum_features(prices, rules).withColumn("market", market_of())
     groups = measure_groups(prices.withColumn("market", market_of()), "market", "date")
     ranked = Contest.among(features, groups, rules.weights).keeping().ranked()
-    line = [name for name in row_key(prices) if name == "line_id"]
     score = rounded(RATIO_DECIMALS, "score")
-    return ranked.select(*line, "market", "date", "ticker", *score, "rank")
+    return ranked.select(*row_id(prices), "market", "date", "ticker", *score, "rank")
 
 
 def quality_gated_ranking(

@@ -1,27 +1,35 @@
 """The price table and its sessions.
 
 A session is a usable row of one ticker's series. Windows count sessions, not days, so gaps are
-bridged and never filled. Rows that repeat a date are separate sessions, ordered by ``line_id``; a
-table without that column must hold each date and ticker once.
+bridged and never filled. Rows that repeat a date are separate sessions, ordered by ``line_id``, or
+else by ``bar_id``. A table with neither must hold each date and ticker once, or evaluation fails.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import change
 from barwright.functions.parsing import as_date, as_ticker
+from barwright.plans.joins import lookup
+from barwright.plans.scratch import materialize
 from barwright.plans.series import POSITION, Series
 from barwright.plans.sizing import Groups, measure_groups
 from barwright.rules import CUT_DATE, JumpRules
-from barwright.sources.schemas import typed_price_columns
+from barwright.sources.schemas import ROW_IDS, typed_price_columns
+
+
+def row_id(table: DataFrame) -> list[str]:
+    """The column that orders the rows of one date and ticker, if the table has one."""
+    return [name for name in ROW_IDS if name in table.columns][:1]
 
 
 def row_key(table: DataFrame) -> list[str]:
     """The columns that identify a session."""
-    return [name for name in ("line_id", "date", "ticker") if name in table.columns]
+    return [*row_id(table), *(name for name in ("date", "ticker") if name in table.columns)]
 
 
 def coerce_prices(prices: DataFrame) -> DataFrame:
@@ -49,13 +57,44 @@ def ticker_series(
 ) -> Series:
     """Each ticker's sessions in order, ready for windows that reach ``before`` and ``after``."""
     keys = (*within, "ticker")
-    if "line_id" not in rows.columns:
-        # With one row per date, the calendar bounds the length of a series. Should a date repeat
-        # after all, its values keep the result the same from run to run.
-        order = [name for name in ("date", "close", "volume") if name in rows.columns]
-        return Series.of(rows, Groups(keys), order)
-    groups = measure_groups(rows, *keys)
-    return Series.of(groups.spread(rows), groups, ["date", "line_id"], before, after)
+    if row_id(rows):
+        groups = measure_groups(rows, *keys)
+        return Series.of(groups.spread(rows), groups, ["date", *row_id(rows)], before, after)
+    # With one row per date, the calendar bounds the length of a series.
+    series = Series.of(rows, Groups(keys), ["date"])
+    refusal = "raise_error(concat(ticker, ' repeats ', date, ' in a table without line_id'))"
+    checked = series.with_columns(_repeats=F.col("date") == series.lag("date"))
+    checked = checked.where(f"if(_repeats, {refusal}, true)")
+    return replace(series, rows=checked.rows.drop("_repeats"))
+
+
+def first_changes(touched: DataFrame) -> DataFrame:
+    """Each ticker of ``touched``, with its earliest date there as ``changed_from``."""
+    earliest = F.min(as_date(touched)).alias("changed_from")
+    return touched.groupBy(as_ticker().alias("ticker")).agg(earliest)
+
+
+def with_lookback(rows: DataFrame, changes: DataFrame, lookback: int) -> DataFrame:
+    """The sessions that are needed to recompute each ticker of ``changes`` from ``changed_from``.
+
+    Those are the later ones and the whole months that hold ``lookback`` earlier ones, however many
+    gaps the series has. Of the history before that, only the dates are counted.
+    """
+    days = F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(date))"))).alias("days")
+    later = Window.partitionBy("ticker").orderBy(F.desc("month"))
+    known = F.when(F.last_day("month") < F.col("changed_from"), F.col("days")).otherwise(0)
+    starts = materialize(
+        rows.groupBy("ticker", F.trunc("date", "month").alias("month"))
+        .agg(days)
+        .join(changes, "ticker")
+        .withColumn("covered", F.sum(known).over(later) - known)
+        .where(F.col("covered") < max(lookback, 1))
+        .groupBy("ticker")
+        .agg(F.min("month").alias("needed_from"))
+    )
+    (earliest,) = starts.agg(F.min("needed_from")).first()
+    recent = lookup(rows.where(F.col("date") >= earliest), starts, "ticker", "inner")
+    return recent.where("date >= needed_from").drop("needed_from")
 
 
 def with_returns(series: Series) -> Series:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import round_scaled
 from barwright.functions.parsing import as_date, as_ticker
 from barwright.operators.ingest import clean_bars
-from barwright.operators.prices import coerce_prices, sessions, ticker_series
+from barwright.operators.prices import coerce_prices, row_id, row_key, sessions, ticker_series
 from barwright.plans.scratch import materialize
 from barwright.plans.series import Series
 from barwright.plans.sizing import measure_groups
@@ -22,10 +22,8 @@ from barwright.sources.schemas import BAR_FIELDS
 BAR_KEY = ["date", "ticker"]
 DELIVERY_ORDER = ["fetched_at", "bar_id"]
 
-
-def utc_day(instant: str) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+# SQL for the UTC date on which a bar was fetched, whatever the session's time zone.
+FETCH_DAY = "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400)))"
 
 
 def newest_delivery(deliveries: DataFrame, *within: str, **aggregates: Column) -> DataFrame:
@@ -88,7 +86,7 @@ def closes_as_of(deliveries: DataFrame, first_month: date, last_month: date) ->
     is carried forward over the months, so deliveries are never joined to all of them.
     """
     first, last = F.lit(first_month.replace(day=1)), F.lit(last_month.replace(day=1))
-    known_from = F.greatest(F.add_months(F.trunc(utc_day("fetched_at"), "month"), 1), first)
+    known_from = F.greatest(F.add_months(F.trunc(F.expr(FETCH_DAY), "month"), 1), first)
     offers = (
         deliveries.groupBy("ticker", "date", known_from.alias("known_from"))
         .agg(F.max(F.struct(*DELIVERY_ORDER, "close")).alias("bar"))
@@ -114,20 +112,30 @@ def closes_as_of(deliveries: DataFrame, first_month: date, last_month: date) ->
 
 
 def delivery_latency(deliveries: DataFrame) -> DataFrame:
-    """Per month of trading, how late bars first arrived and how often their close changed later.
+    """Per month of trading, how late bars first arrived and how late their close last changed.
 
-    This tells how long to wait before a date's ranking is published.
+    A correction counts even if it was undone. This tells how long to wait before a date's ranking
+    is published.
     """
     arrival = F.struct(*DELIVERY_ORDER, "close")
-    bars = deliveries.groupBy(BAR_KEY).agg(
-        F.min(arrival).alias("earliest"), F.max(arrival).alias("newest")
+    delay = F.datediff(F.expr(FETCH_DAY), "date").cast("long").alias("delay")
+    days = deliveries.groupBy(*BAR_KEY, delay).agg(
+        F.min(arrival)["close"].alias("first_close"),
+        F.max(arrival)["close"].alias("last_close"),
+        (F.min("close") != F.max("close")).alias("changed"),
+    )
+    close_before = F.lag("last_close").over(Window.partitionBy(BAR_KEY).orderBy("delay"))
+    bars = (
+        days.withColumn("changed", F.col("changed") | (F.col("first_close") != close_before))
+        .groupBy(BAR_KEY)
+        .agg(F.min("delay").alias("arrived"), F.expr("max(if(changed, delay, null)) as corrected"))
     )
-    delay = F.datediff(utc_day("earliest.fetched_at"), "date").cast("long")
     return bars.groupBy(F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("bar_count"),
-        F.count_if(delay > 0).alias("late_bars"),
-        F.max(delay).alias("max_days_late"),
-        F.expr("count_if(earliest.close != newest.close) as corrected_bars"),
+        F.expr("count_if(arrived > 0) as late_bars"),
+        F.max("arrived").alias("max_days_late"),
+        F.count("corrected").alias("corrected_bars"),
+        F.max("corrected").alias("max_days_to_correction"),
     )
 
 
@@ -138,7 +146,7 @@ def adjustment_factor_changes(
 
     A jump is explained if the raw close jumps while the adjusted close does not.
     """
-    usable = current.where("close > 0 and adjusted_close > 0")
+    usable = current.where("close > 0 and adjusted_close > 0").drop("bar_id")
     series = ticker_series(usable.withColumn("factor", F.expr("adjusted_close / close")))
     steps = series.with_columns(
         previous_factor=series.lag("factor"),
@@ -160,24 +168,23 @@ def adjustment_factor_changes(
 def current_prices(prices: DataFrame) -> DataFrame:
     """Reduce stored prices to one typed row per date and ticker; the last line wins."""
     typed = coerce_prices(prices).dropna(subset=BAR_KEY)
-    if "line_id" not in typed.columns:
+    if not row_id(typed):
         return typed
-    values = [name for name in typed.columns if name not in (*BAR_KEY, "line_id")]
-    last = F.max_by(F.struct(*values), "line_id").alias("last")
+    values = [name for name in typed.columns if name not in row_key(typed)]
+    last = F.max_by(F.struct(*values), *row_id(typed)).alias("last")
     return typed.groupBy(BAR_KEY).agg(last).select(*BAR_KEY, "last.*")
 
 
 def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert current bars into current prices; ``action`` says what happened to each key.
 
-    A stored row that no bar replaces is ``kept``, or retains the action of an earlier merge.
+    A stored row that no bar replaces is ``kept``, whatever an earlier merge did to it.
     """
     values = [name for name in stored.columns if name not in (*BAR_KEY, "action")]
-    earlier = F.col("action") if "action" in stored.columns else F.lit("kept")
-    old = stored.select(*BAR_KEY, F.struct(*values).alias("old"), earlier.alias("earlier"))
+    old = stored.select(*BAR_KEY, F.struct(*values).alias("old"))
     new = incoming.select(*BAR_KEY, F.struct(*values).alias("new"))
     action = (
-        F.when(F.isnull("new"), F.col("earlier"))
+        F.when(F.isnull("new"), "kept")
         .when(F.isnull("old"), "inserted")
         .otherwise("replaced")
     )

@@ -189,10 +189,14 @@ CUT_FEED_PRICES = f"(SELECT * FROM {FEED_PRICES} WHERE date >= DATE '2014-01-01'
 
 DELIVERY_LATENCY = f"""
     SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS bar_count,
-        {tally("delay > 0")} AS late_bars, max(delay) AS max_days_late,
-        {tally("closes[1] <> closes[-1]")} AS corrected_bars
+        {tally("arrived > 0")} AS late_bars, max(arrived) AS max_days_late,
+        count(corrected) AS corrected_bars, max(corrected) AS max_days_to_correction
     FROM (
-        SELECT date, list(close ORDER BY fetched_at, bar_id) AS closes,
-            CAST(floor((epoch(min(fetched_at)) - epoch(date)) / 86400) AS BIGINT) AS delay
-        FROM {DELIVERIES} GROUP BY date, ticker)
+        SELECT date, min(delay) AS arrived, max(delay) FILTER (WHERE changes) AS corrected
+        FROM (
+            SELECT *, CAST(floor((epoch(fetched_at) - epoch(date)) / 86400) AS BIGINT) AS delay,
+                close <> lag(close) OVER (
+                    PARTITION BY date, ticker ORDER BY fetched_at, bar_id) AS changes
+            FROM {DELIVERIES})
+        GROUP BY date, ticker)
     GROUP BY 1"""

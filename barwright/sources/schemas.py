@@ -8,6 +8,9 @@ PRICE_FIELDS = ("open", "high", "low", "close")
 BAR_FIELDS = (*PRICE_FIELDS, "volume")
 PRICE_COLUMNS = ("date", "ticker", *BAR_FIELDS, "traded_value")
 
+# The columns that can order the rows of one date and ticker, by preference.
+ROW_IDS = ("line_id", "bar_id")
+
 SCHEMAS = {
     "universe": "ticker string, name string",
     "provider_bars": (
@@ -28,9 +31,8 @@ SCHEMAS = {
 }
 
 _PRICE_READERS = {
-    "line_id": as_count,
     "date": as_date,
-    "volume": as_count,
+    **dict.fromkeys((*ROW_IDS, "volume"), as_count),
     **dict.fromkeys((*PRICE_FIELDS, "adjusted_close", "traded_value"), as_number),
 }
 

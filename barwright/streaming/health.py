@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators.ingest import coerce_bars
-from barwright.operators.revisions import utc_day
+from barwright.operators.revisions import FETCH_DAY
 from barwright.operators.violations import RANGE_VIOLATIONS, SIGN_VIOLATIONS
 from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Path
@@ -29,7 +29,7 @@ def hourly_health(bars: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             *(F.count_if(F.expr(" or ".join(tests))).alias(name) for name, tests in faults.items()),
-            F.count_if(F.col("date") < utc_day("fetched_at")).alias("late_count"),
+            F.count_if(F.col("date") < F.expr(FETCH_DAY)).alias("late_count"),
         )
     )
 

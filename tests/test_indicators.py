@@ -1,11 +1,22 @@
 import random
+from datetime import date
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from barwright.operators.liquidity import liquidity
-from barwright.operators.trend import exponential_average, moving_average
-from tests.building import prices, splitting, values
+from barwright.operators.liquidity import liquidity, liquidity_spells, threshold_sweep
+from barwright.operators.prices import session_returns, sessions, with_lookback
+from barwright.operators.trend import (
+    crossovers,
+    exponential_average,
+    moving_average,
+    moving_averages,
+)
+from barwright.rules import MomentumRules
+from tests.building import day, frame, prices, splitting, values
 
 
 def test_the_warm_up_is_dropped_and_a_tie_is_not_above(spark):
@@ -43,3 +54,75 @@ def test_the_exponential_mean_follows_its_recurrence_over_many_eras(spark, max_r
 
 def test_the_exponential_mean_of_a_constant_is_that_constant(spark):
     assert set(values(exponential_average(prices(spark, A=[0.1] * 300)), "ema200")) == {0.1}
+
+
+@pytest.mark.parametrize("max_rows", [100_000, 50])
+def test_means_of_very_large_prices_are_exact(spark, max_rows):
+    chance = random.Random(0)
+    closes = [chance.uniform(3e9, 7e11) * chance.choice([1, 1, -1]) for _ in range(500)]
+    closes[3], closes[40] = 9e17, -7e17
+
+    def exact_means(amounts, window, scale):
+        ticks = [round(amount * scale) for amount in amounts]
+        sums = (sum(ticks[end - window : end]) for end in range(window, len(ticks) + 1))
+        return [float(round(Fraction(total, window))) / scale for total in sums]
+
+    with splitting(spark, max_rows):
+        table = prices(spark, 10, A=closes)
+        averages, screen = moving_average(table), liquidity(table)
+    assert values(averages, "sma200", by=["date"]) == exact_means(closes, 200, 1e4)
+    traded = exact_means([close * 10 for close in closes], 20, 1e2)
+    assert values(screen, "avg_traded_value_20d", by=["date"])[19:] == traded
+
+
+def test_returns_step_over_missing_closes(spark):
+    found = session_returns(prices(spark, A=[8.0, None, 10.0, 5.0, 20.0]))
+    assert values(found, *found.columns[3:], by=["date"]) == [
+        (0, 8, None, None, 0.25, 1.5),
+        (1, 10, 8, 0.25, -0.5, None),
+        (2, 5, 10, -0.5, 3, None),
+        (3, 20, 5, 3, None, None),
+    ]
+
+
+def test_several_windows_fill_one_by_one(spark):
+    found = moving_averages(prices(spark, A=[1.0, 2.0, 6.0]), (2, 3))
+    assert values(found, "sma2", "sma3", by=["date"]) == [(None, None), (1.5, None), (4, 3)]
+
+
+def test_a_crossing_holds_until_the_next_one(spark):
+    found = crossovers(prices(spark, A=[1.0, 2.0, 3.0, 3.0, 2.0, 4.0]), window=2)
+    assert values(found, "date", "direction", "sma200", "sessions_held", "still_open") == [
+        (day(3), "down", 3, 2, False),
+        (day(5), "up", 3, 1, True),
+    ]
+
+
+def test_spells_and_counts_of_liquid_sessions(spark):
+    # The means of A are 10, 13, 8, 2 and 12, and that of B is 1.
+    table = prices(spark, 1, A=[8.0, 12.0, 14.0, 2.0, 2.0, 22.0], B=[1.0, 1.0])
+    rules = MomentumRules(liquidity_threshold=10, liquidity_window=2)
+    spells = liquidity_spells(table, rules)
+    assert values(spells, *spells.columns) == [
+        ("A", 1, day(1), day(2), 2, 13, False),
+        ("A", 2, day(5), day(5), 1, 12, True),
+    ]
+    swept = threshold_sweep(table, (1, 11), rules)
+    counts = values(swept, "measured_tickers", "liquid_tickers", by=["date", "threshold"])
+    assert counts[:6] == [(0, 0), (0, 0), (2, 2), (2, 0), (1, 1), (1, 1)]
+
+
+def test_repeated_dates_need_an_id_to_order_them(spark):
+    rows = [(9, day(0), "A", 4.0), (2, day(0), "A", 2.0), (5, day(1), "A", 8.0)]
+    table = frame(spark, "bar_id bigint, date date, ticker string, close double", rows)
+    assert values(moving_average(table, 2), "bar_id", "sma200") == [(5, 6), (9, 3)]
+    with pytest.raises(SparkRuntimeException, match="A repeats 2015-01-01"):
+        moving_average(table.drop("bar_id"), 2).collect()
+
+
+def test_the_lookback_counts_sessions_and_leaves_older_months_out(spark):
+    suspended = [1.0] * 100 + [None] * 299 + [1.0]
+    table = sessions(prices(spark, A=[1.0] * 400, B=suspended, UNTOUCHED=[1.0] * 400))
+    changes = frame(spark, "ticker string, changed_from date", [("A", day(399)), ("B", day(399))])
+    needed = with_lookback(table, changes, 40).groupBy("ticker").agg(F.min("date").alias("first"))
+    assert values(needed, "ticker", "first") == [("A", date(2015, 12, 1)), ("B", date(2015, 3, 1))]
