@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import doubles, relative_gap
+from barwright.functions.numeric import change, doubles, relative_gap
 from barwright.operators.prices import coerce_prices, row_key, sessions, ticker_series
 from barwright.operators.violations import RANGE_VIOLATIONS, SIGN_VIOLATIONS
 from barwright.plans.scratch import materialize
@@ -24,14 +24,22 @@ _DEFAULT_USUAL_MOVE = 0.02
 
 
 def bar_anomaly_scores(prices: DataFrame, rules: JumpRules = JumpRules()) -> DataFrame:
-    """One row per stored row with its ``anomaly_score`` and the ``main_cause`` of that score."""
+    """One row per stored row with its ``anomaly_score`` and the ``main_cause`` of that score.
+
+    ``audit_flags_it`` says whether the audits already report the row, for a missing or impossible
+    value, a jump or a repeated session. High scores without it are what the fixed rules miss.
+    """
     measures = _measures()
     bins = {
         name: F.expr(f"int(least(8 * log2(1 + 8 * coalesce({name}, 0)), {_BINS - 1}))")
         for name in measures
     }
     context = _with_context(prices, rules).withColumns(measures).withColumns(bins)
-    binned = materialize(context.select(*row_key(prices), *measures))
+    jumps = F.abs(change("close", "previous.close")) > rules.threshold
+    flagged = F.coalesce(F.expr("broken_cells > 0 or repeats_date") | jumps, F.lit(False))
+    binned = materialize(
+        context.select(*row_key(prices), *measures, flagged.alias("audit_flags_it"))
+    )
 
     counts = np.zeros((len(measures), _BINS))
     cells = binned.select(F.posexplode(F.array(*measures)).alias("measure", "bin"))
@@ -46,6 +54,7 @@ def bar_anomaly_scores(prices: DataFrame, rules: JumpRules = JumpRules()) -> Dat
         *row_key(prices),
         F.expr(" + ".join(measures)).alias("anomaly_score"),
         F.greatest(*causes)["name"].alias("main_cause"),
+        "audit_flags_it",
     )
 
 
@@ -78,6 +87,7 @@ def _with_context(prices: DataFrame, rules: JumpRules) -> DataFrame:
     series = series.with_columns(
         previous=series.lag("bar"),
         next_close=series.lead("close"),
+        repeats_date=F.col("date").isin(series.lag("date"), series.lead("date")),
         usual_log_volume=F.avg("log_volume").over(recent),
     )
     move = relative_gap("close", "previous.close")

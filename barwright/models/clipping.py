@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.prices import daily_returns, sessions
@@ -20,7 +20,8 @@ def clipped_return_bounds(
     """Remove the returns beyond ``deviations`` from their mean until none is left to remove.
 
     A ticker that fits in a task is clipped there. An oversized one is clipped by repeated
-    aggregation, so its returns are never gathered.
+    aggregation, so its returns are never gathered. Both measure the returns from their median, or
+    the rounding error of a mean could exceed the deviation of returns that are nearly equal.
     """
     if deviations < 1 or min_returns < 2:
         raise ValueError("clipping needs at least one deviation and two returns")
@@ -35,14 +36,22 @@ def clipped_return_bounds(
     )
 
 
-def _clip(kept: np.ndarray, deviations: float) -> tuple[int, int, float, float]:
-    total, passes = len(kept), 0
+def _removes[Number: (float, Column)](
+    smallest: Number, largest: Number, lower: Number, upper: Number
+) -> bool | Column:
+    """Whether a round removes anything. Equal returns all stay, wherever their mean rounds to."""
+    return (smallest < largest) & ((smallest < lower) | (largest > upper))
+
+
+def _clip(returns: np.ndarray, deviations: float) -> tuple[int, int, float, float]:
+    origin = np.median(returns)
+    kept, passes = returns - origin, 0
     while True:
         mean, reach = kept.mean(), deviations * kept.std(ddof=1)
-        outside = np.abs(kept - mean) > reach
-        if kept.min() == kept.max() or not outside.any():
-            return total - len(kept), passes, mean - reach, mean + reach
-        kept, passes = kept[~outside], passes + 1
+        lower, upper = mean - reach, mean + reach
+        if not _removes(kept.min(), kept.max(), lower, upper):
+            return len(returns) - len(kept), passes, origin + lower, origin + upper
+        kept, passes = kept[(lower <= kept) & (kept <= upper)], passes + 1
 
 
 def _clip_in_tasks(returns: DataFrame, deviations: float, min_returns: int) -> DataFrame:
@@ -61,15 +70,15 @@ def _clip_in_tasks(returns: DataFrame, deviations: float, min_returns: int) -> D
 
 def _clip_in_passes(returns: DataFrame, deviations: float, min_returns: int) -> DataFrame:
     """Narrow one interval per oversized ticker, of which there is a bounded number."""
-    carried = ("ticker", "return_count", "rounds", "floor", "ceiling")
-    intervals = (
+    carried = ("ticker", "return_count", "origin", "rounds", "floor", "ceiling")
+    intervals = materialize(
         returns.groupBy("ticker")
-        .agg(F.count("*").alias("return_count"))
+        .agg(F.count("*").alias("return_count"), F.percentile_approx("daily_return", 0.5))
         .where(F.col("return_count") >= min_returns)
         .select("*", F.lit(0).cast("long"), F.lit(-math.inf), F.lit(math.inf))
         .toDF(*carried)
     )
-    value = F.col("daily_return")
+    value = F.col("daily_return") - F.col("origin")
     reach = F.stddev(value) * deviations
     lower, upper = F.avg(value) - reach, F.avg(value) + reach
     while True:
@@ -79,19 +88,17 @@ def _clip_in_passes(returns: DataFrame, deviations: float, min_returns: int) ->
             .groupBy(*carried)
             .agg(
                 (F.col("return_count") - F.count("*")).alias("outlier_count"),
-                lower.alias("lower_bound"),
-                upper.alias("upper_bound"),
-                ((F.min(value) < lower) | (F.max(value) > upper)).alias("removes"),
+                lower.alias("lower"),
+                upper.alias("upper"),
+                _removes(F.min(value), F.max(value), lower, upper).alias("removes"),
             )
         )
         if state.where("removes").isEmpty():
-            return state.select(
-                "ticker", "return_count", "outlier_count", "rounds", "lower_bound", "upper_bound"
-            )
+            bounds = ("origin + lower as lower_bound", "origin + upper as upper_bound")
+            return state.selectExpr("ticker", "return_count", "outlier_count", "rounds", *bounds)
         intervals = state.selectExpr(
-            "ticker",
-            "return_count",
+            *carried[:3],
             "rounds + int(removes) as rounds",
-            "greatest(floor, lower_bound) as floor",
-            "least(ceiling, upper_bound) as ceiling",
+            "if(removes, greatest(floor, lower), floor) as floor",
+            "if(removes, least(ceiling, upper), ceiling) as ceiling",
         )

@@ -4,6 +4,8 @@ Spark reduces the sessions to three signals per date. The model is fitted on tha
 the calendar bounds, by Baum-Welch iteration (Rabiner, 1989).
 """
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from barwright.rules import RegimeRules, require_positive
 
 SIGNALS = ("market_return", "breadth", "dispersion")
 
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 500
 _GAIN_PER_DATE = 1e-5
 _MIN_VARIANCE = 0.01
 _PSEUDO_COUNT = 0.01
@@ -35,35 +37,55 @@ def market_signals(prices: DataFrame, rules: RegimeRules = RegimeRules()) -> Dat
 
 
 def learned_regimes(
-    prices: DataFrame, states: int = 3, rules: RegimeRules = RegimeRules()
+    prices: DataFrame, states: int = 3, rules: RegimeRules = RegimeRules(), refit_every: int = 63
 ) -> DataFrame:
     """Each date's signals and likeliest hidden ``state``, from 0 for the weakest mean return.
 
-    ``state`` and its ``probability`` use the whole history. ``live_state`` applies the same model
-    to the signals up to the date alone.
+    ``state`` and its ``probability`` use the whole history. ``live_state`` is what could be known
+    on the date: it comes from a model of earlier dates only, fitted anew after every
+    ``refit_every`` of them, and is null until the first such model exists.
     """
-    require_positive(states=states)
+    require_positive(states=states, refit_every=refit_every)
     days = market_signals(prices, rules).toArrow().sort_by("date")
     signals = np.column_stack([days[name].to_numpy().astype(float) for name in SIGNALS])
-    live, hindsight = state_probabilities(signals, states)
+    _, hindsight = state_probabilities(signals, states)
+    live = [None] * min(refit_every, len(signals))
+    for known in range(refit_every, len(signals), refit_every):
+        filtered, _ = state_probabilities(signals[: known + refit_every], states, known)
+        live += filtered[known:].argmax(axis=1).tolist()
     learned = {
         "state": pa.array(hindsight.argmax(axis=1), pa.int32()),
         "probability": pa.array(hindsight.max(axis=1), pa.float64()),
-        "live_state": pa.array(live.argmax(axis=1), pa.int32()),
+        "live_state": pa.array(live, pa.int32()),
     }
     for name, values in learned.items():
         days = days.append_column(name, values)
     return prices.sparkSession.createDataFrame(days)
 
 
-def state_probabilities(signals: np.ndarray, states: int) -> tuple[np.ndarray, np.ndarray]:
-    """Filtered and smoothed state probabilities of a Gaussian model; NaN signals are left out."""
+def state_probabilities(
+    signals: np.ndarray, states: int, known: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Filtered and smoothed state probabilities of a Gaussian model; NaN signals are left out.
+
+    The scales and the model are fitted to the first ``known`` dates, or to all.
+    """
     if not len(signals):
         return np.empty((0, states)), np.empty((0, states))
-    present = np.isfinite(signals)
-    known = np.ma.masked_invalid(signals)
-    values = ((known - known.mean(axis=0)) / known.std(axis=0)).filled(0.0)
+    masked = np.ma.masked_invalid(signals)
+    scaled = (masked - masked[:known].mean(axis=0)) / masked[:known].std(axis=0)
+    values, present = scaled.filled(0.0), ~np.ma.getmaskarray(scaled)
+    means, variances, transitions = _baum_welch(values[:known], present[:known], states)
+    log_density = _log_density(values, present, means, variances)
+    filtered, smoothed, *_ = _forward_backward(log_density, transitions)
+    order = means[:, 0].argsort(kind="stable")
+    return filtered[:, order], smoothed[:, order]
 
+
+def _baum_welch(
+    values: np.ndarray, present: np.ndarray, states: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Means, variances and transitions. Warns if the likelihood is still rising at the end."""
     # Start from equal slices of the dates, ordered by the market return around them.
     trend = np.convolve(values[:, 0], np.ones(_SMOOTHING_DATES))[_SMOOTHING_DATES // 2 :]
     places = trend[: len(values)].argsort(kind="stable").argsort()
@@ -76,14 +98,21 @@ def state_probabilities(signals: np.ndarray, states: int) -> tuple[np.ndarray, n
         means = smoothed.T @ values / mass
         variances = np.maximum(smoothed.T @ values**2 / mass - means**2, _MIN_VARIANCE)
         transitions = (moves + _PSEUDO_COUNT) / (moves + _PSEUDO_COUNT).sum(axis=1, keepdims=True)
-        misfit = (values[:, None] - means) ** 2 / variances + np.log(variances)
-        log_density = -0.5 * (misfit * present[:, None]).sum(axis=2)
-        filtered, smoothed, moves, likelihood = _forward_backward(log_density, transitions)
+        log_density = _log_density(values, present, means, variances)
+        _, smoothed, moves, likelihood = _forward_backward(log_density, transitions)
         if likelihood - best < _GAIN_PER_DATE * len(values):
             break
         best = likelihood
-    order = means[:, 0].argsort(kind="stable")
-    return filtered[:, order], smoothed[:, order]
+    else:
+        warnings.warn(f"the states still changed after {_MAX_ITERATIONS} steps", stacklevel=4)
+    return means, variances, transitions
+
+
+def _log_density(
+    values: np.ndarray, present: np.ndarray, means: np.ndarray, variances: np.ndarray
+) -> np.ndarray:
+    misfit = (values[:, None] - means) ** 2 / variances + np.log(variances)
+    return -0.5 * (misfit * present[:, None]).sum(axis=2)
 
 
 def _forward_backward(

@@ -17,15 +17,9 @@ from barwright.functions.parsing import as_date
 from barwright.operators.prices import daily_returns, is_ordinary
 from barwright.plans.scratch import materialize
 
-# Asking the iterative solver for a few more vectors than needed widens its search space.
-_SOLVED_VECTORS = 3
 
-
-def principal_market_factor(prices: DataFrame, max_gram_dates: int = 4096) -> DataFrame:
-    """Each ticker's entry in the leading right singular vector of the ordinary daily returns.
-
-    Up to ``max_gram_dates`` dates take one pass; longer histories are solved by iteration.
-    """
+def principal_market_factor(prices: DataFrame) -> DataFrame:
+    """Each ticker's entry in the leading right singular vector of the ordinary daily returns."""
     tickers = materialize(_return_vectors(prices))
     vectors = tickers.select(array_to_vector(F.col("returns")).alias("returns"))
     count, moving = tickers.selectExpr("count(*)", "bool_or(moves)").first()
@@ -34,8 +28,8 @@ def principal_market_factor(prices: DataFrame, max_gram_dates: int = 4096) -> Da
         even = F.lit(max(count, 1) ** -0.5)
         return tickers.select("ticker", "return_count", even.alias("loading"))
 
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
-    direction = doubles(_leading_direction(matrix, max_gram_dates))
+    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
+    direction = doubles(np.linalg.eigh(gram.toArray()).eigenvectors[:, -1])
     products = F.zip_with("returns", direction, lambda value, weight: value * weight)
     projected = tickers.withColumn("loading", F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
     total, squares = projected.selectExpr("sum(loading)", "sum(loading * loading)").first()
@@ -72,10 +66,3 @@ def _return_vectors(prices: DataFrame) -> DataFrame:
             f"flatten({runs}) || array_repeat(0d, days - element_at(cells, -1).day) as returns",
         )
     )
-
-
-def _leading_direction(matrix: RowMatrix, max_gram_dates: int) -> np.ndarray:
-    dates = matrix.numCols()
-    if dates <= max_gram_dates:
-        return np.linalg.eigh(matrix.computeGramianMatrix().toArray())[1][:, -1]
-    return matrix.computeSVD(min(_SOLVED_VECTORS, dates)).V.toArray()[:, 0]

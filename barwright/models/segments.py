@@ -1,8 +1,10 @@
 """Peer groups of tickers with similar drift, risk and turnover."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.liquidity import traded_sessions
@@ -12,6 +14,10 @@ from barwright.plans.scratch import materialize
 TRAITS = ("drift", "volatility", "log_turnover")
 
 _MAX_STARTS = 5
+_MIN_SETTLED_SHARE = 0.98
+
+# Below this squared distance per ticker, each segment is a single point and cannot be divided.
+_NO_COST = 1e-28
 
 
 def ticker_traits(prices: DataFrame, min_returns: int = 60) -> DataFrame:
@@ -34,27 +40,50 @@ def ticker_traits(prices: DataFrame, min_returns: int = 60) -> DataFrame:
 
 
 def ticker_segments(prices: DataFrame, segments: int = 6, min_returns: int = 60) -> DataFrame:
-    """Cluster the standardized :func:`ticker_traits` with k-means into ``segments`` groups."""
+    """Cluster the standardized :func:`ticker_traits` with k-means into ``segments`` groups.
+
+    All segments should be used, 98 percent of the tickers be nearest to their own segment's mean,
+    and half of the variance be explained. A warning says so if no clustering found does all that.
+    """
     traits = materialize(ticker_traits(prices, min_returns))
     moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)
     count, *scales = traits.agg(F.count("*"), *moments).first()
     varying = [(F.col(name) - mean) / sd for name, (mean, sd) in zip(TRAITS, scales) if sd]
     if not varying:
         return traits.withColumn("segment", F.lit(0))
-    points = traits.withColumn("features", array_to_vector(F.array(*varying)))
-    model = _fit(points, segments, total_variance=count * len(varying))
+    points = traits.withColumn("point", F.array(*varying))
+    points = points.withColumn("features", array_to_vector(F.col("point")))
+    model = _fit(points, len(varying), segments, count)
     return model.transform(points).select("ticker", *TRAITS, "segment")
 
 
-def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:
-    """Restart from other seeds while a fit leaves a segment empty or explains under half."""
+def _fit(points: DataFrame, dimensions: int, segments: int, count: int) -> KMeansModel:
+    """Restart from other seeds until a fit has no shortcoming, or warn about the best one."""
     fits = []
     for seed in range(_MAX_STARTS):
         # More seeding steps find distinct points even when they lie very close together.
-        k_means = KMeans(k=segments, seed=seed, initSteps=2 + 2 * seed, maxIter=200, tol=5e-3)
-        model = k_means.setPredictionCol("segment").fit(points)
-        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
-        fits.append((unused, model.summary.trainingCost, seed, model))
-        if not unused and model.summary.trainingCost <= total_variance / 2:
-            break
-    return min(fits)[-1]
+        k_means = KMeans(k=segments, seed=seed, initSteps=2 + 2 * seed, maxIter=200)
+        model = k_means.setTol(5e-3 / 4**seed).setPredictionCol("segment").fit(points)
+        assigned = model.transform(points)
+        means = F.array(*(F.avg(F.col("point")[axis]) for axis in range(dimensions)))
+        centres = dict(assigned.groupBy("segment").agg(means).collect())
+        distances = {number: _squared_distance(centre) for number, centre in centres.items()}
+        own = F.coalesce(*(F.when(F.col("segment") == n, gap) for n, gap in distances.items()))
+        nearest = F.array_min(F.array(*distances.values()))
+        cost, settled = assigned.agg(F.sum(own), F.count_if(own <= nearest)).first()
+        shortcomings = {
+            "leaves a segment empty": len(centres) < segments and cost > _NO_COST * count,
+            "has many tickers nearer to another segment": settled < _MIN_SETTLED_SHARE * count,
+            "explains under half of the variance": cost > count * dimensions / 2,
+        }
+        found = [name for name, applies in shortcomings.items() if applies]
+        if not found:
+            return model
+        fits.append((len(found), cost, seed, found, model))
+    *_, found, model = min(fits)
+    warnings.warn(f"the best of {_MAX_STARTS} clusterings {' and '.join(found)}", stacklevel=3)
+    return model
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))

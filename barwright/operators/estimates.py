@@ -5,17 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.numeric import doubles
 from barwright.functions.parsing import as_date, as_ticker
 from barwright.operators.liquidity import liquidity
-from barwright.operators.momentum import (
-    FACTORS,
-    Contest,
-    eligible,
-    momentum_features,
-    trading_dates,
-    weighted_score,
-)
+from barwright.operators.momentum import FACTORS, eligible, momentum_features, weighted_score
 from barwright.operators.prices import daily_returns, row_key
 from barwright.plans.joins import lookup
 from barwright.plans.ranks import bisect
@@ -77,29 +69,36 @@ def feed_coverage(bars: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
 
 def approximate_scores(
-    prices: DataFrame, rules: MomentumRules = MomentumRules(), grid_size: int = 127
+    prices: DataFrame,
+    rules: MomentumRules = MomentumRules(),
+    grid_size: int = 127,
+    sample_size: int = 65_536,
 ) -> DataFrame:
-    """Momentum scores within 1/grid_size of the exact ones, with no shuffle of a large date.
+    """Momentum scores within 0.02 of the exact ones, with no shuffle of a large date.
 
     Each date's factors are condensed into evenly spaced quantiles. The share of those below a value
     and the share at or below it then give its percentile, with ties averaged as in the ranking.
-    While every date fits in a task, sorting is cheaper than sketching, and the scores are exact.
+    The quantiles are those of about ``sample_size`` rows at most, picked by a hash of their key, so
+    the scores do not depend on the partitioning. With the defaults, the chance that a date breaks
+    the bound is below 1e-13.
     """
-    features, dates = momentum_features(prices, rules), trading_dates(prices)
-    if dates.fit:
-        rows = Contest.among(features, dates, rules.weights).rows
-    else:
-        rivals = materialize(eligible(features).select(*row_key(prices), *FACTORS))
-        rows = _with_sketched_percentiles(rivals, grid_size)
+    rivals = eligible(momentum_features(prices, rules)).select(*row_key(prices), *FACTORS)
+    rows = _with_sketched_percentiles(materialize(rivals), grid_size, sample_size)
     return rows.select(*row_key(prices), weighted_score(rules.weights).alias("approx_score"))
 
 
-def _with_sketched_percentiles(rivals: DataFrame, grid_size: int) -> DataFrame:
-    levels = doubles((step + 0.5) / grid_size for step in range(grid_size))
+def _with_sketched_percentiles(rivals: DataFrame, grid_size: int, sample_size: int) -> DataFrame:
+    middles = f"step -> sorted[int((2 * step + 1) * size(sorted) div {2 * grid_size})]"
+    pick = f"sorted -> transform(sequence(0L, {grid_size - 1}), {middles})"
     sketches = (
-        F.percentile_approx(name, levels, 4 * grid_size).alias(f"{name}_grid") for name in FACTORS
+        F.expr(f"transform(array(sort_array(collect_list({name}))), {pick})[0] as {name}_grid")
+        for name in FACTORS
     )
-    grids = materialize(rivals.groupBy("date").agg(F.count("*").alias("rivals"), *sketches))
+    # The calendar bounds the number of dates.
+    counts = F.broadcast(rivals.groupBy("date").agg(F.count("*").alias("rivals")))
+    is_drawn = F.pmod(F.xxhash64(*row_key(rivals)), "rivals") < sample_size
+    drawn = rivals.join(counts, "date").where(is_drawn)
+    grids = materialize(drawn.groupBy("date", "rivals").agg(*sketches))
     rows = lookup(rivals, grids, "date", "inner")
     for name in FACTORS:
         searches = {"below": (f"{name}_grid", f"< {name}"), "upto": (f"{name}_grid", f"<= {name}")}

@@ -4,14 +4,16 @@ import numpy as np
 import pytest
 
 from barwright.operators import estimates
+from barwright.operators.momentum import momentum_ranking
 from barwright.queries import research
 from barwright.queries.common_sql import returns
 from barwright.queries.feed_sql import COERCED_BARS
 from barwright.queries.indicators_sql import LIQUIDITY
 from barwright.queries.rankings_sql import FACTORS, ranked
+from barwright.rules import MomentumRules
 from barwright.sources.schemas import SCHEMAS
 from tests.building import frame, splitting
-from tests.comparing import run_sql
+from tests.comparing import assert_same, run_sql
 
 
 @pytest.fixture(params=["large_dataset", "awkward"])
@@ -65,14 +67,29 @@ def test_an_empty_feed_still_has_its_overall_row(spark):
     assert [tuple(row) for row in coverage.collect()] == [("all", 0, 0, 0)]
 
 
-@pytest.mark.parametrize("sketched", [False, True])
-def test_momentum_scores(spark, folder, sketched):
+def test_momentum_scores(spark, folder):
     exact = run_sql(folder, f"FROM {ranked()} ORDER BY line_id").to_pandas()
-    with splitting(spark, exact["eligible_count"].max() - 1 if sketched else 10**6):
-        scores = research.approx_momentum_score(spark, folder)
+    scores = research.approx_momentum_score(spark, folder)
+    with splitting(spark, exact["eligible_count"].max() - 1):
+        assert_same(research.approx_momentum_score(spark, folder), scores)
     found = scores.toArrow().sort_by("line_id").to_pandas()
     assert found["line_id"].tolist() == exact["line_id"].tolist()
     np.testing.assert_allclose(found["approx_score"], exact["score"], rtol=0, atol=1 / 127)
     assert found["approx_score"].between(0, 1).all()
     tied = found["approx_score"].groupby([exact[name] for name in ("date", *FACTORS)])
     assert (tied.nunique() == 1).all()
+
+
+def test_scores_of_a_date_larger_than_the_sample_stay_within_their_bound(spark):
+    table = spark.range(300_000).selectExpr(
+        "id as line_id",
+        "date_add(date'2015-01-01', int(id % 2)) as date",
+        "string(id div 2) as ticker",
+        "double(1 + pmod(xxhash64(id), 50)) as close",
+        "1L as volume",
+    )
+    rules = MomentumRules(0, 1, 1, 1, 2, 2)
+    scores = estimates.approximate_scores(table, rules)
+    both = scores.join(momentum_ranking(table, rules), "line_id")
+    count, worst = both.selectExpr("count(*)", "max(abs(approx_score - score))").first()
+    assert count == 150_000 and worst < 0.02

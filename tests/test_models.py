@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.models.anomalies import bar_anomaly_scores
 from barwright.models.beta import market_beta
+from barwright.models.clipping import clipped_return_bounds
 from barwright.models.hidden_states import learned_regimes, state_probabilities
 from barwright.models.principal_factor import principal_market_factor
 from barwright.models.reversals import reversal_probabilities
@@ -22,7 +23,7 @@ from barwright.queries.indicators_sql import LIQUIDITY
 from barwright.queries.rankings_sql import ranked
 from barwright.rules import ScoreWeights
 from barwright.sources.schemas import SCHEMAS
-from tests.building import day, frame, prices, splitting, values
+from tests.building import day, frame, price_rows, prices, splitting, values
 from tests.comparing import run_sql
 
 
@@ -57,13 +58,22 @@ def test_clipping_matches_a_plain_loop(spark, request, tables, max_rows):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-@pytest.mark.parametrize("max_gram_dates", [4096, 10])
-def test_the_principal_factor_matches_a_dense_decomposition(spark, awkward, max_gram_dates):
+def test_tickers_with_constant_returns_are_clipped_alike_in_both_plans(spark):
+    growth = {"A": 1.1, "B": 1.07, "C": 0.9, "D": 2.0, "E": 1.0}
+    closes = {name: np.cumprod([rate] * 150).tolist() for name, rate in growth.items()}
+    table = prices(spark, **closes, F=[10.0, 11.0] * 75)
+    plain = sorted(clipped_return_bounds(table).collect())
+    with splitting(spark, 50):
+        split = sorted(clipped_return_bounds(table).collect())
+    assert len(plain) == 6 and list(map(tuple, split)) == [pytest.approx(tuple(r)) for r in plain]
+
+
+def test_the_principal_factor_matches_a_dense_decomposition(spark, awkward):
     ordinary = f"FROM {returns(CUT_PRICES)} WHERE abs(plain_return) <= 0.15"
     used = run_sql(awkward, ordinary).to_pandas()
     matrix = used.pivot_table("plain_return", "date", "ticker", aggfunc="sum", fill_value=0)
     leading = np.linalg.svd(matrix, full_matrices=False)[2][0]
-    found = as_pandas(principal_market_factor(cut_prices(spark, awkward), max_gram_dates), "ticker")
+    found = as_pandas(principal_market_factor(cut_prices(spark, awkward)), "ticker")
     counts = dict(zip(found["ticker"], found["return_count"]))
     assert counts == used["ticker"].value_counts().to_dict()
     np.testing.assert_allclose(found["loading"], leading * np.sign(leading.sum()), atol=1e-9)
@@ -160,7 +170,31 @@ def test_planted_market_states_are_recovered(spark):
     closes = {f"T{number}": walk.tolist() for number, walk in enumerate(walks)}
     found = as_pandas(learned_regimes(prices(spark, **closes), states=2), "date")
     assert (found["state"] == calm).mean() > 0.95
-    assert (found["live_state"] == calm).mean() > 0.9
+    # A model of the past can tell the states apart only once it has seen both.
+    assert (found["live_state"] == calm)[126:].mean() > 0.9
+
+
+def test_later_dates_change_no_live_state(spark, awkward):
+    table, known = cut_prices(spark, awkward), F.col("date") < date(2015, 7, 1)
+    expected = values(learned_regimes(table.where(known)), "live_state", by=["date"])
+    assert expected[:63] == [None] * 63 and len(set(expected[63:])) > 1
+    assert values(learned_regimes(table).where(known), "live_state", by=["date"]) == expected
+
+
+def test_fits_that_fall_short_say_so(spark, monkeypatch):
+    monkeypatch.setattr("barwright.models.hidden_states._MAX_ITERATIONS", 2)
+    with pytest.warns(UserWarning, match="still changed"):
+        state_probabilities(np.random.default_rng(1).normal(size=(200, 3)), 3)
+    with pytest.warns(UserWarning, match="under half of the variance"):
+        monkeypatch.setattr("barwright.models.segments._MAX_STARTS", 1)
+        ticker_segments(prices(spark, **scattered_closes(60)), segments=2)
+
+
+def scattered_closes(tickers: int) -> dict[str, list[float]]:
+    chance = np.random.default_rng(2)
+    steps = chance.normal(0, chance.uniform(0.005, 0.02, (tickers, 1)), (tickers, 70))
+    walks = chance.lognormal(5, 1, (tickers, 1)) * np.cumprod(1 + steps, axis=1)
+    return {f"T{number}": walk.tolist() for number, walk in enumerate(walks)}
 
 
 def test_state_probabilities_sum_to_one_with_gaps_and_outliers():
@@ -192,3 +226,10 @@ def test_planted_faults_that_break_no_audit_rule_score_highest(spark):
     assert place[100] <= 10 and place[600] <= 10
     assert scores["main_cause"][100] == "price_spike"
     assert scores["main_cause"].iloc[-1] == "broken_cells"
+    assert scores.index[scores["audit_flags_it"]].tolist() == [len(rows) - 1]
+
+
+def test_anomalies_say_whether_an_audit_reports_them(spark):
+    rows = price_rows(A=[1.0, 1.1, 2.0, 2.0], B=[0.0])
+    scores = bar_anomaly_scores(frame(spark, SCHEMAS["prices"], [*rows, (9, *rows[3][1:])]))
+    assert values(scores.where("audit_flags_it"), "line_id") == [2, 3, 4, 9]
