@@ -4,12 +4,15 @@ Listing every pair of tickers that hold a bar would be quadratic when a provider
 series to very many symbols. Two exact steps avoid the pairs:
 
 1. Tickers that hold the same shared bars collapse into one *profile*.
-2. Profiles are packed into tiles, similar ones side by side. Only tiles that hold a common bar
-   meet; a task compares them as matrices and reports one row per profile.
+2. Profiles are packed into tiles, similar ones side by side. Only tiles with common bars on
+   enough dates meet; a task compares their bitmaps and reports one row per profile.
 """
 
+import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ from barwright.plans.sizing import measure_groups, reusable
 from barwright.rules import require_positive
 from barwright.sources.schemas import PRICE_FIELDS
 
+_PAIR = ("left_tile", "right_tile")
+_STRIPE_TILES = 16
+_PRODUCT_BARS = 4096
+
 
 def mirrored_tickers(prices: DataFrame, min_dates: int = 5, tile_size: int = 1024) -> DataFrame:
     """Group the tickers that are linked, directly or in a chain, by equal bars on ``min_dates``."""
@@ -98,66 +105,112 @@ def _numbered_profiles(members: DataFrame) -> DataFrame:
 
 def _contacts(holdings: DataFrame, profiles: DataFrame, min_dates: int, size: int) -> DataFrame:
     """Per profile and pair of tiles: the tickers it ``links`` to, and a ``partner`` it reaches."""
-    member = F.struct((F.col("node") % size).cast("int").alias("slot"), "weight")
-    tiles = (
-        lookup(holdings, profiles.select("ticker", "node", "weight"), "ticker", "inner")
-        .groupBy("bar", F.expr(f"node div {size}").alias("tile"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .select("bar", "tile", "members.slot", "members.weight")
+    slotted = profiles.selectExpr(
+        "ticker", "weight", f"node div {size} as tile", f"int(node % {size}) as slot"
+    )
+    words = (
+        F.expr(f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0))")
+        for word in range(math.ceil(size / 64))
     )
-    left, right = (
-        tiles.toDF("bar", f"{side}_tile", f"{side}_slots", f"{side}_weights")
-        for side in ("left", "right")
+    cells = materialize(
+        lookup(holdings, slotted, "ticker", "inner")
+        .groupBy(F.struct("bar", "tile").alias("cell"))
+        .agg(F.array(*words).alias("bits"), F.count("*").alias("profiles"))
     )
-    meetings = (
-        left.join(right, "bar")
-        .where("left_tile < right_tile or (left_tile = right_tile and size(left_slots) > 1)")
-        .withColumn("day", F.unix_date("bar.date"))
-        .drop("bar")
-        .distinct()
+    meetings = materialize(_meetings(cells.select("cell.*", "profiles"), min_dates))
+    weights = slotted.where("weight > 1").groupBy("tile").agg(
+        F.collect_list(F.struct("slot", "weight")).alias("heavy")
     )
+    rows, pairs = meetings, meetings.select(*_PAIR).distinct()
+    for side in ("left", "right"):
+        cell = F.struct("bar", F.col(f"{side}_tile").alias("tile")).alias("cell")
+        bits = cells.selectExpr("cell", f"bits as {side}_bits")
+        rows = lookup(rows.select("*", cell), bits, "cell", sized_like=meetings.select(cell))
+        rows = rows.drop("cell")
+        pairs = pairs.join(weights.toDF(f"{side}_tile", f"{side}_heavy"), f"{side}_tile", "left")
+
     # Meetings are few bytes but much work, so their partitions must not be merged by size.
-    tasks, pair = profiles.sparkSession.sparkContext.defaultParallelism, ("left_tile", "right_tile")
-    pairs = meetings.repartition(tasks, *pair).groupBy(*pair)
-    return pairs.applyInPandas(
-        lambda rows: _compare_tiles(rows, min_dates, size), "node long, partner long, links long"
+    tasks = profiles.sparkSession.sparkContext.defaultParallelism
+    tables = rows.withColumn("day", F.unix_date("bar.date")).drop("bar"), materialize(pairs)
+    met, weighed = (table.repartition(tasks, *_PAIR).groupBy(*_PAIR) for table in tables)
+    return met.cogroup(weighed).applyInArrow(
+        lambda bars, pair: _compare_tiles(bars, pair.to_pylist()[0], min_dates, size),
+        "node long, partner long, links long",
     )
 
 
-def _compare_tiles(meetings: pd.DataFrame, min_dates: int, size: int) -> pd.DataFrame:
-    """Count the dates on which each profile of one tile shares a bar with each of another."""
-    left, left_weights, left_places = _profiles_of(meetings, "left", size)
-    right, right_weights, right_places = _profiles_of(meetings, "right", size)
+def _meetings(cells: DataFrame, min_dates: int) -> DataFrame:
+    """Each ``bar`` that two tiles both hold, for the pairs that have one on ``min_dates`` dates."""
+    return (
+        tile_pairs(cells)
+        .groupBy(*_PAIR)
+        .agg(F.collect_list("bar").alias("bars"))
+        .where(F.size(F.array_distinct("bars.date")) >= min_dates)
+        .select(*_PAIR, F.explode("bars").alias("bar"))
+    )
 
-    dates = np.zeros((len(left), len(right)), dtype=np.int32)
-    for same_day in meetings.groupby("day").indices.values():
-        met = np.zeros(dates.shape, dtype=bool)
-        for meeting in same_day:
-            holds_bar = np.bincount(right_places[meeting], minlength=len(right)) > 0
-            met[left_places[meeting]] |= holds_bar
-        dates += met
-    linked = (dates >= min_dates) & (left[:, None] != right)
 
-    if meetings["left_tile"].iat[0] == meetings["right_tile"].iat[0]:
-        nodes, weights, adjacent = left, left_weights, linked
+def tile_pairs(cells: DataFrame) -> DataFrame:
+    """Pair the tiles that hold each ``bar``; a tile with several such ``profiles`` meets itself.
+
+    The tiles of a widely held bar are dealt into stripes, and each two stripes are joined under a
+    key of their own. So a key yields a bounded number of pairs, however many tiles hold the bar.
+    """
+    stripes = F.ceil(F.count("*") / _STRIPE_TILES).alias("stripes")
+    dealt = lookup(cells, reusable(cells.groupBy("bar").agg(stripes)), "bar")
+    own, every = "pmod(xxhash64(tile), stripes)", "explode(sequence(0L, stripes - 1))"
+    left = dealt.selectExpr("bar", "tile left_tile", "profiles", f"{own} down", f"{every} across")
+    right = dealt.selectExpr("bar", "tile right_tile", f"{every} down", f"{own} across")
+    return left.join(right, ["bar", "down", "across"]).where(
+        "left_tile < right_tile or (left_tile = right_tile and profiles > 1)"
+    )
+
+
+def _compare_tiles(meetings: pa.Table, pair: dict, min_dates: int, size: int) -> pa.Table:
+    """Link each profile of one tile to those of another that share its bars on enough dates."""
+    left_bits, right_bits = (
+        np.asarray(pc.list_flatten(meetings[name])).reshape(len(meetings), -1)
+        for name in ("left_bits", "right_bits")
+    )
+    linked = _shared_dates(left_bits, right_bits, meetings["day"].to_numpy(), size) >= min_dates
+    if pair["left_tile"] == pair["right_tile"]:
+        sides, adjacent = ["left"], linked & ~np.eye(size, dtype=bool)
     else:
-        nodes, weights = np.append(left, right), np.append(left_weights, right_weights)
-        adjacent = np.zeros((len(nodes), len(nodes)), dtype=bool)
-        adjacent[: len(left), len(left) :] = linked
-        adjacent |= adjacent.T
-    found = {"node": nodes, "partner": nodes[_first_reached(adjacent)], "links": adjacent @ weights}
-    return pd.DataFrame(found).query("links > 0")
-
-
-def _profiles_of(
-    meetings: pd.DataFrame, side: str, size: int
-) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """One side's distinct nodes, their weights, and for each meeting the places of its nodes."""
-    slots = meetings[f"{side}_slots"].tolist()
-    used, first, places = np.unique(np.concatenate(slots), return_index=True, return_inverse=True)
-    weights = np.concatenate(meetings[f"{side}_weights"].tolist())[first]
-    nodes = int(meetings[f"{side}_tile"].iat[0]) * size + used.astype(np.int64)
-    return nodes, weights, np.split(places, np.cumsum([len(row) for row in slots])[:-1])
+        apart = np.zeros_like(linked)
+        sides, adjacent = ["left", "right"], np.block([[apart, linked], [linked.T, apart]])
+
+    nodes = np.concatenate([pair[f"{side}_tile"] * size + np.arange(size) for side in sides])
+    links = adjacent.sum(axis=1)
+    for offset, side in zip((0, size), sides):
+        for heavy in pair[f"{side}_heavy"] or ():
+            links += adjacent[offset + heavy["slot"]] * (heavy["weight"] - 1)
+    found = {"node": nodes, "partner": nodes[_first_reached(adjacent)], "links": links}
+    return pa.table(found).filter(links > 0)
+
+
+def _shared_dates(left: np.ndarray, right: np.ndarray, days: np.ndarray, size: int) -> np.ndarray:
+    """For each two slots, the dates with a bar in whose ``left`` and ``right`` bitmaps they are.
+
+    That is a matrix product over the bars, in which equal bitmaps are taken together. Only a date
+    on which some profile holds several bars needs a product of its own, so as to count once.
+    """
+
+    def product(rows: np.ndarray) -> np.ndarray:
+        kinds, uses = np.unique(np.hstack([left[rows], right[rows]]), axis=0, return_counts=True)
+        total = np.zeros((size, size), np.float32)
+        for part in np.array_split(np.arange(len(uses)), len(uses) // _PRODUCT_BARS + 1):
+            bits = np.unpackbits(kinds[part].view(np.uint8), axis=1, bitorder="little")
+            ours, theirs = (half[:, :size].astype(np.float32) for half in np.hsplit(bits, 2))
+            total += (ours.T * uses[part].astype(np.float32)) @ theirs
+        return total
+
+    _, day = np.unique(days, return_inverse=True)
+    holders = np.zeros((day.max() + 1, left.shape[1]), np.uint64)
+    np.bitwise_or.at(holders, day, left.view(np.uint64))
+    holdings = np.bincount(day, np.bitwise_count(left.view(np.uint64)).sum(axis=1))
+    repeats = holdings > np.bitwise_count(holders).sum(axis=1)
+    counted_once = (product(day == number) > 0 for number in np.flatnonzero(repeats))
+    return sum(counted_once, product(~repeats[day]))
 
 
 def _first_reached(adjacent: np.ndarray) -> np.ndarray:

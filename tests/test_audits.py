@@ -1,16 +1,18 @@
 import math
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barwright.operators import jumps
-from barwright.operators.mirrors import mirrored_tickers
-from barwright.operators.quality import quality_report
+from barwright.operators.mirrors import mirrored_tickers, tile_pairs
+from barwright.operators.quality import feed_quality_report, quality_report
 from barwright.queries.audits_sql import MIRRORED_TICKER_GROUPS
 from barwright.rules import JumpRules
 from barwright.sources.schemas import SCHEMAS
-from tests.building import arrow_table, day, frame, price_rows, prices, values
+from tests.building import arrow_table, day, delivery, frame, price_rows, prices, setting, values
 from tests.comparing import assert_same, run_sql
 
 
@@ -106,3 +108,57 @@ def test_mirrors_match_a_pairwise_search_across_many_tiles(spark, tmp_path):
     pq.write_table(arrow_table(SCHEMAS["prices"], rows), tmp_path / "prices.parquet")
     found = mirrored_tickers(frame(spark, SCHEMAS["prices"], rows), tile_size=8)
     assert_same(found, run_sql(str(tmp_path), MIRRORED_TICKER_GROUPS))
+
+
+def test_no_task_makes_all_pairs_of_a_widely_held_bar(spark):
+    cells = spark.range(200).selectExpr("0 as bar", "id as tile", "2 as profiles")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        per_task = values(tile_pairs(cells).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 200 * 201 / 2 and max(per_task) < sum(per_task) / 4
+
+
+def test_links_are_counted_exactly_when_each_ticker_holds_half_of_the_bars(spark):
+    holds = np.random.default_rng(0).random((1500, 30)) < 0.5
+    closes = {f"T{n:04}": [5.0 if held else None for held in row] for n, row in enumerate(holds)}
+    linked = (holds.astype(int) @ holds.T >= 5) & ~np.eye(len(holds), dtype=bool)
+    found = mirrored_tickers(prices(spark, **closes), tile_size=80)
+    assert values(found, "link_count", by=["ticker"]) == linked.sum(axis=1).tolist()
+
+
+def test_forward_returns_of_worked_jumps(spark):
+    table = prices(
+        spark,
+        A=[27.125, 32.625, 30.75, 30.75, 30.625],
+        B=[43.5333, 65.775, 43.3, 42.7, 42.2, 42.55],
+        C=[143.7126, 173.8523, 156.487, 156.487, 150.499],
+        D=[166.4, 197.6, 191.0, 191.0, 202.0],
+    )
+    columns = ("daily_return", "next_1d_return", "next_3d_return", "suspected_reason")
+    assert values(jumps.adjustment_audit(table), *columns, by=["line_id"]) == [
+        (0.202765, -0.057471, -0.061303, jumps.ISOLATED),
+        (0.510912, -0.341695, -0.358419, f"{jumps.REVERSAL_1D}|{jumps.CLUSTERED}"),
+        (-0.341695, -0.013857, -0.017321, jumps.CLUSTERED),
+        (0.209722, -0.099885, -0.134328, jumps.ISOLATED),
+        (0.1875, -0.033401, 0.022267, jumps.ISOLATED),
+    ]
+
+
+def test_a_jump_on_the_first_session_after_a_cut_is_gone(spark):
+    found = jumps.cut_date_review(prices(spark, A=[1.0] * 90 + [2.0] * 5, B=[1.0, 2.0, 1.0]))
+    assert values(found, *found.columns) == [(day(0), 98, 3, 0, 1, 1), (day(90), 5, 0, 1, 0, 0)]
+
+
+def test_the_feed_audit_takes_junk_as_missing_and_each_delivery_as_a_session(spark):
+    rows = [delivery(2, 0, "a", 0, 20), delivery(1, 1, "A", 0, 10), delivery(3, 0, "A", 1, "N/A")]
+    report = feed_quality_report(frame(spark, SCHEMAS["provider_bars"], rows)).collect()
+    assert len(report) == 18 + 1 + 1
+    assert {row.column or row.check: row.issue_count for row in report if row.issue_count} == {
+        "dataset_rows": 3,
+        "duplicate_date_ticker": 2,
+        **dict.fromkeys(("open", "high", "low", "close", "adj_close"), 1),
+        **dict.fromkeys(("suspicious_daily_return", "suspicious_daily_return_by_ticker"), 1),
+    }
+    assert {row.max_value for row in report if row.section == "returns"} == {1.0}
