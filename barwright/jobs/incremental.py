@@ -1,24 +1,25 @@
 """Jobs that bring versioned tables up to date. Each can be stopped and repeated safely."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.momentum import eligible, momentum_features, rank_features, trading_dates
+from barwright.operators.prices import first_changes, sessions, with_lookback
 from barwright.operators.revisions import BAR_KEY, current_prices, merge_bars
 from barwright.operators.trend import moving_average, moving_average_changes
-from barwright.plans.scratch import caching, materialize
+from barwright.plans.scratch import materialize, scratch_folder, scratch_scope
 from barwright.plans.sizing import reusable
 from barwright.rules import SMA_WINDOW, MomentumRules
-from barwright.sources.schemas import PRICE_COLUMNS
+from barwright.sources.schemas import PRICE_COLUMNS, ROW_IDS
 from barwright.sources.storage import Path
-from barwright.sources.versioned import VersionedTable
+from barwright.sources.versioned import VersionedTable, by_month
 
 
 def monthly_table(spark: SparkSession, folder: Path) -> VersionedTable:
     """A versioned table divided by the month of its ``date`` column."""
-    return VersionedTable(spark, folder, month_column="date")
+    return VersionedTable(spark, folder, by_month())
 
 
 def load_prices(table: VersionedTable, prices: DataFrame) -> None:
@@ -27,12 +28,16 @@ def load_prices(table: VersionedTable, prices: DataFrame) -> None:
         table.replace(current_prices(prices).select(*PRICE_COLUMNS, F.lit("kept").alias("action")))
 
 
+@scratch_scope()
 def upsert_prices(table: VersionedTable, current_bars: DataFrame) -> None:
-    """Merge new and corrected bars into a price table, rewriting only the months they fall in."""
-    with caching() as keep:
-        incoming = keep(current_bars.select(*PRICE_COLUMNS))
-        if months := table.months_of(incoming):
-            table.replace(merge_bars(table.read(months), incoming), months)
+    """Merge new and corrected bars into a price table, whose ``action`` then tells of this merge.
+
+    Only the months that the bars fall in are rewritten, and those that the merge before marked.
+    """
+    incoming = materialize(current_bars.select(*PRICE_COLUMNS))
+    marked = table.read_last().where("action != 'kept'")
+    if months := table.parts_of(incoming.select("date").union(marked.select("date"))):
+        table.replace(merge_bars(table.read(months), incoming), months)
 
 
 def refresh_moving_average(
@@ -40,31 +45,37 @@ def refresh_moving_average(
 ) -> DataFrame:
     """Update a moving-average table after a merge into ``prices``, and return the changed rows.
 
-    Only the tickers in ``touched`` are recomputed, and only months with a change are rewritten.
+    Each ticker in ``touched`` is recomputed from its earliest date there, with one window of
+    sessions before it. Only months with a change are rewritten.
     """
-    tickers = touched.select("ticker").distinct()
-    before = table.read().join(tickers, "ticker", "left_semi")
-    after = moving_average(prices.join(tickers, "ticker", "left_semi"), window)
-    changes = materialize(moving_average_changes(before, after))
-    if months := table.months_of(changes):
+    result = scratch_folder(prices.sparkSession, "changes")
+    with scratch_scope():
+        needed = with_lookback(sessions(prices), first_changes(touched), window - 1)
+        after = materialize(moving_average(needed, window))
+        before = table.read(table.parts_of(after))
+        changes = materialize(moving_average_changes(before, after), result)
+    if months := table.parts_of(changes):
         unchanged = table.read(months).join(changes, BAR_KEY, "left_anti")
         table.replace(unchanged.unionByName(changes.select(unchanged.columns)), months)
     return changes
 
 
+@scratch_scope()
 def append_ranking(
     table: VersionedTable,
     prices: DataFrame,
     rules: MomentumRules = MomentumRules(),
-    start: date = date.min,
+    start: date | None = None,
 ) -> None:
     """Rank the dates from ``start`` on that follow the last published one, and append them.
 
-    Lookbacks reach into all of ``prices``, but only the new dates are shuffled for ranking.
+    Only the tickers that trade on those dates are windowed, and of their past only the lookback.
     """
-    if months := table.months():
-        published = table.read(months[-1:]).agg(F.max("date")).first()[0]
-        start = max(start, published + timedelta(days=1))
-    features = momentum_features(prices, rules).where(F.col("date") >= start)
+    is_new = F.col("date") >= start if start else F.lit(True)
+    if months := table.parts():
+        is_new &= F.col("date") > table.read(months[-1:]).agg(F.max("date")).first()[0]
+    rows = sessions(prices, required=["volume"])
+    needed = with_lookback(rows, first_changes(rows.where(is_new)), rules.lookback)
+    features = momentum_features(needed, rules).where(is_new)
     rivals = reusable(eligible(features).drop("base_date", "is_newest"))
-    table.append(rank_features(rivals, trading_dates(rivals), rules).drop("line_id"))
+    table.append(rank_features(rivals, trading_dates(rivals), rules).drop(*ROW_IDS))

@@ -45,14 +45,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, it also lets later
-    passes read single columns, and tells Spark the true size.
+    passes read single columns, and tells Spark the true size. To let the rows outlive the current
+    scope, pass a scratch ``folder`` that was made outside it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/table"
+    path = f"{folder or scratch_folder(spark, 'rows')}/table"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

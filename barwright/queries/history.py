@@ -19,7 +19,7 @@ from barwright.operators.revisions import (
     newest_delivery,
 )
 from barwright.operators.trend import moving_average
-from barwright.plans.scratch import caching
+from barwright.plans.scratch import materialize
 from barwright.queries.dataset import (
     RUN_DATE,
     all_prices,
@@ -73,11 +73,11 @@ def prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def sma_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The rows by which a stored moving-average table changes when the current bars are merged."""
     averages = incremental.monthly_table(spark, *fresh_targets(spark, "sma"))
-    with caching() as keep:
-        stored = keep(_current_prices(all_prices(spark, folder), "close"))
-        incoming = keep(_current_bars(spark, folder, "close"))
-        averages.replace(moving_average(stored))
-        return incremental.refresh_moving_average(averages, merge_bars(stored, incoming), incoming)
+    stored = materialize(_current_prices(all_prices(spark, folder), "close"))
+    incoming = materialize(_current_bars(spark, folder, "close"))
+    averages.replace(moving_average(stored))
+    merged = materialize(merge_bars(stored, incoming))
+    return incremental.refresh_moving_average(averages, merged, incoming)
 
 
 def ranking_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def ranking_append(spark: SparkSession, folder: str) -> DataFrame:
     ranking = incremental.monthly_table(spark, *fresh_targets(spark, "ranking"))
     ranking.replace(momentum_ranking(cut_prices(spark, folder).where(~is_new)).drop("line_id"))
     stored = _current_prices(cut_prices(spark, folder), "close", "volume")
-    merged = merge_bars(stored, _current_bars(spark, folder, "close", "volume"))
+    merged = materialize(merge_bars(stored, _current_bars(spark, folder, "close", "volume")))
     incremental.append_ranking(ranking, price_table.cut_history(merged), start=FIRST_NEW_DATE)
     return ranking.read().where(is_new)
 

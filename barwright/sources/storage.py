@@ -54,6 +54,10 @@ class Location:
         finally:
             stream.close()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def parquet_rows(self) -> int:
         """The number of rows that this Parquet file's footer states."""
         parquet = self.spark._jvm.org.apache.parquet.hadoop

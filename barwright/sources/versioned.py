@@ -7,48 +7,63 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.sources.storage import Location, Path
 
+Reduce = Callable[[DataFrame], DataFrame]
+
 _UNDIVIDED = "all"
 
 
+def by_month(day: str = "date") -> str:
+    """A division into months named ``YYYY-MM``, by a SQL expression for a date."""
+    return f"coalesce(left(string({day}), 7), 'undated')"
+
+
+def by_ticker(buckets: int) -> str:
+    """A division into so many buckets of tickers."""
+    return f"string(pmod(xxhash64(ticker), {buckets}))"
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     batch: int = -1
     schema: dict | None = None
-    months: dict[str, list[str]] = field(default_factory=dict)
+    division: str | None = None
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    written: dict[str, str] = field(default_factory=dict)
 
-    def folders(self, months: Collection[str] | None = None) -> list[str]:
-        wanted = self.months if months is None else months
-        return [folder for month in wanted for folder in self.months.get(month, ())]
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        wanted = self.parts if parts is None else parts
+        return [folder for part in wanted for folder in self.parts.get(part, ())]
 
 
 class VersionedTable:
     """The table at ``folder``, as of its newest version when this object was made or last wrote.
 
-    With ``month_column``, a non-null date, updates rewrite only the months that they touch. Folders
-    that this object wrote and has replaced since are removed after ``retain`` further versions.
+    With a ``division``, reads and updates cost only the parts that they touch. A table keeps the
+    division that it was started with. Folders that this object wrote and has replaced since are
+    removed after ``retain`` further versions.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: Path, month_column: str | None = None, retain: int = 3
+        self, spark: SparkSession, folder: Path, division: str | None = None, retain: int = 3
     ):
         self._spark = spark
         self._root = Location(spark, folder)
         self._log = self._root.child("manifests")
-        self._month_column = month_column
         self._retain = max(retain, 1)
         self._last_use_of_own: dict[str, int] = {}
         versions = [int(name.removesuffix(".json")) for name in self._log.names("*.json")]
         self._manifest = self._load(max(versions, default=0))
+        self._division = self._manifest.division if self.exists() else division
 
     def exists(self) -> bool:
         return self._manifest.version > 0
@@ -57,32 +72,52 @@ class VersionedTable:
         """Whether a stream's batch is already in the table, as it may be after a restart."""
         return batch <= self._manifest.batch
 
-    def months(self) -> list[str]:
-        """The stored months as ``YYYY-MM``, oldest first."""
-        return sorted(self._manifest.months)
+    def parts(self) -> list[str]:
+        """The names of the stored parts, in order."""
+        return sorted(self._manifest.parts)
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall in. The calendar or the buckets bound their number."""
+        return [part for (part,) in rows.selectExpr(self._division).distinct().collect()]
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months that ``rows`` fall in. The calendar bounds their number."""
-        return [month for (month,) in rows.select(self._month()).distinct().collect() if month]
+    def last_parts(self) -> list[str]:
+        """The parts that the last update wrote rows to."""
+        return sorted(self._manifest.written)
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all months or of some."""
-        return self._read(self._manifest, months)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all parts or of some."""
+        return self._read(self._manifest.folders(parts))
 
-    def read_previous(self) -> DataFrame:
+    def read_previous(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows as they were before the last update."""
-        return self._read(self._load(self._manifest.version - 1))
+        return self._read(self._load(self._manifest.version - 1).folders(parts))
+
+    def read_last(self) -> DataFrame:
+        """The rows that the last update wrote."""
+        return self._read(self._manifest.written.values())
 
     def replace(
-        self, rows: DataFrame, months: Collection[str] | None = None, batch: int = -1
+        self, rows: DataFrame, parts: Collection[str] | None = None, batch: int = -1
     ) -> None:
-        """Put ``rows`` in the place of the given months, or of the whole table."""
-        stored = self._manifest.months
-        kept = () if months is None else stored.keys() - set(months)
-        self._commit(rows, {month: stored[month] for month in kept}, batch)
+        """Put ``rows`` in the place of the given parts, or of the whole table."""
+        self._commit(rows, self._manifest.folders(parts), batch)
 
     def append(self, rows: DataFrame, batch: int = -1) -> None:
-        self._commit(rows, self._manifest.months, batch)
+        self._commit(rows, (), batch)
+
+    def compact(self, reduce: Reduce, max_folders: int) -> None:
+        """Merge the newest folders of each part that has ``max_folders``, reducing their rows.
+
+        A folder larger than all later ones together is left alone, so old rows are seldom copied.
+        """
+        merged = []
+        for folders in self._manifest.parts.values():
+            if len(folders) >= max(max_folders, 2):
+                sizes = [self._root.child(folder).size() for folder in folders]
+                outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+                merged += folders[next(outweighed, -2) :]
+        if merged:
+            self._commit(reduce(self._read(merged)), merged)
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version. Those of earlier runs must be expired by hand."""
@@ -90,9 +125,6 @@ class VersionedTable:
         data = self._root.child("data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
-    def _month(self) -> Column:
-        return F.substring(F.col(self._month_column).cast("string"), 1, 7)
-
     def _manifest_file(self, version: int) -> Location:
         return self._log.child(f"{version:012d}.json")
 
@@ -101,20 +133,27 @@ class VersionedTable:
             return _Manifest()
         return _Manifest(**json.loads(self._manifest_file(version).read()))
 
-    def _read(self, manifest: _Manifest, months: Collection[str] | None = None) -> DataFrame:
-        if manifest.schema is None:
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        if self._manifest.schema is None:
             raise FileNotFoundError(f"no table at {self._root.path}")
-        paths = (f"{self._root.path}/{folder}" for folder in manifest.folders(months))
-        return self._spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        paths = (f"{self._root.path}/{folder}" for folder in folders)
+        return self._spark.read.schema(StructType.fromJson(self._manifest.schema)).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kept: dict[str, list[str]], batch: int) -> None:
-        attempt = uuid.uuid4().hex
+    def _commit(self, rows: DataFrame, replaced: Iterable[str], batch: int = -1) -> None:
+        attempt, replaced = uuid.uuid4().hex, set(replaced)
         written = self._write(rows, f"data/{attempt}")
+        kept = {
+            part: remaining
+            for part, folders in self._manifest.parts.items()
+            if (remaining := [folder for folder in folders if folder not in replaced])
+        }
         manifest = _Manifest(
             version=self._manifest.version + 1,
             batch=max(batch, self._manifest.batch),
             schema=rows.schema.jsonValue(),
-            months=kept | {month: [*kept.get(month, ()), new] for month, new in written.items()},
+            division=self._division,
+            parts=kept | {part: [*kept.get(part, ()), new] for part, new in written.items()},
+            written=written,
         )
         draft = self._log.child(f"{attempt}.draft")
         draft.create(json.dumps(asdict(manifest)).encode())
@@ -123,15 +162,15 @@ class VersionedTable:
         self._expire_own_folders(written.values())
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        """Write ``rows`` below ``folder`` and return the folder of each month."""
+        """Write ``rows`` below ``folder`` and return the folder of each part."""
         target = self._root.child(folder)
-        if self._month_column is None:
+        if self._division is None:
             rows.write.parquet(target.path)
             return {_UNDIVIDED: folder}
-        # Rebalancing merges small months into few files and splits large ones over many tasks.
-        monthly = rows.withColumn("month", self._month()).hint("rebalance", "month")
-        monthly.write.partitionBy("month").parquet(target.path)
-        return {name.removeprefix("month="): f"{folder}/{name}" for name in target.names("month=*")}
+        # Rebalancing merges small parts into few files and splits large ones over many tasks.
+        divided = rows.withColumn("part", F.expr(self._division)).hint("rebalance", "part")
+        divided.write.partitionBy("part").parquet(target.path)
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in target.names("part=*")}
 
     def _expire_own_folders(self, written: Collection[str]) -> None:
         version, own = self._manifest.version, self._last_use_of_own
@@ -139,3 +178,27 @@ class VersionedTable:
         for folder in [folder for folder, used in own.items() if used < version - self._retain]:
             self._root.child(folder).remove()
             del own[folder]
+
+
+class ReducedTable(VersionedTable):
+    """A table with one row per key, which ``reduce`` makes out of all rows upserted for that key.
+
+    An upsert writes only its own rows. They are merged with the older ones when a part is read,
+    and for good when the part has ``max_folders`` folders.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: Path, division: str, reduce: Reduce, max_folders: int
+    ):
+        super().__init__(spark, folder, division)
+        self._reduce = reduce
+        self._max_folders = max_folders
+
+    def upsert(self, rows: DataFrame, batch: int = -1) -> None:
+        self.compact(self._reduce, self._max_folders)
+        self.append(self._reduce(rows), batch)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        wanted = set(self.parts() if parts is None else parts)
+        unmerged = {part for part in wanted if len(self._manifest.folders([part])) > 1}
+        return self._reduce(super().read(unmerged)).unionByName(super().read(wanted - unmerged))

@@ -6,25 +6,31 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.parsing import as_date
 from barwright.operators.ingest import clean_bars, rejected_bars
-from barwright.operators.revisions import newest_delivery
+from barwright.operators.revisions import FETCH_DAY, newest_delivery
 from barwright.plans.scratch import side_by_side
 from barwright.rules import INGEST_START
 from barwright.sources.storage import Path
-from barwright.sources.versioned import VersionedTable
+from barwright.sources.versioned import ReducedTable, VersionedTable, by_month
 from barwright.streaming.feed import FeedJob
 
+_FIRST_FETCH = "first_fetched_at"
+
 
 class IngestJob(FeedJob):
-    """A feed job over the bars of a static ``universe``, dated from ``start`` up to ``end``."""
+    """A feed job over the bars of a static ``universe``, dated from ``start`` up to ``end``.
+
+    Batches are appended. A part of a table is compacted once it has ``compact_every`` of them.
+    """
+
+    compact_every = 16
 
     def __init__(
         self,
         spark: SparkSession,
         folder: Path,
         universe: DataFrame,
-        start: date = INGEST_START,
+        start: date | None = INGEST_START,
         end: date | None = None,
     ):
         super().__init__(spark, folder)
@@ -36,7 +42,7 @@ class DeliveryLog(IngestJob):
 
     @cached_property
     def output(self) -> VersionedTable:
-        return self.table("deliveries", month_column="date")
+        return self.table("deliveries", by_month(FETCH_DAY))
 
     @cached_property
     def quarantine(self) -> VersionedTable:
@@ -50,8 +56,9 @@ class DeliveryLog(IngestJob):
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
         unseen = clean_bars(batch, *self.scope).distinct()
         if self.output.exists():
-            # Copies of a delivery have the same date, so only its month can hold one.
-            logged = self.output.read(_months_in(batch, self.output))
+            self.output.compact(lambda rows: rows, self.compact_every)
+            # Copies of a delivery were fetched at the same time, so only that month can hold one.
+            logged = self.output.read(self.output.parts_of(batch))
             unseen = unseen.join(logged, "bar_id", "left_anti")
         self.output.append(unseen, batch_id)
 
@@ -63,19 +70,12 @@ class CurrentBars(IngestJob):
     """Keeps one bar per date and ticker: the one fetched last, in whatever order they arrive."""
 
     @cached_property
-    def output(self) -> VersionedTable:
-        return self.table("bars", month_column="date")
+    def output(self) -> ReducedTable:
+        newest = partial(newest_delivery, **{_FIRST_FETCH: F.min(_FIRST_FETCH)})
+        folder = f"{self.folder}/bars"
+        return ReducedTable(self.spark, folder, by_month(), newest, self.compact_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        first = "first_fetched_at"
-        deliveries = clean_bars(batch, *self.scope).withColumn(first, F.col("fetched_at"))
-        months = None
-        if self.output.exists():
-            months = _months_in(batch, self.output)
-            deliveries = deliveries.unionByName(self.output.read(months))
-        # Merging a batch twice changes nothing, so a replayed batch needs no special care.
-        self.output.replace(newest_delivery(deliveries, **{first: F.min(first)}), months)
-
-
-def _months_in(batch: DataFrame, table: VersionedTable) -> list[str]:
-    return table.months_of(batch.select(as_date(batch).alias("date")))
+        if not self.output.has_batch(batch_id):
+            deliveries = clean_bars(batch, *self.scope)
+            self.output.upsert(deliveries.withColumn(_FIRST_FETCH, F.col("fetched_at")), batch_id)

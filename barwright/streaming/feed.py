@@ -81,5 +81,5 @@ class FeedJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch."""
 
-    def table(self, name: str, month_column: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", month_column)
+    def table(self, name: str, division: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", division)

@@ -1,7 +1,8 @@
 """Live alerts, indicators, regime and leaders, derived from the current bars.
 
-Each batch recomputes only the tickers that it touched, with the same operators as the batch jobs.
-A late or corrected bar therefore has exactly the effect that it would have in a full rebuild.
+Each batch recomputes only the tickers that it touched, from their earliest changed session on, with
+the same operators as the batch jobs. A late or corrected bar therefore has exactly the effect that
+it would have in a full rebuild.
 """
 
 from abc import abstractmethod
@@ -23,59 +24,64 @@ from barwright.operators.market import (
     regime_of_totals,
 )
 from barwright.operators.momentum import eligible, momentum_features, rank_features, trading_dates
-from barwright.operators.prices import sessions, ticker_series
+from barwright.operators.prices import first_changes, sessions, ticker_series, with_lookback
 from barwright.operators.revisions import BAR_KEY, DELIVERY_ORDER, newest_delivery
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ranks import first_rows
 from barwright.plans.sizing import Groups
 from barwright.rules import RATIO_DECIMALS, SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
-from barwright.sources.versioned import VersionedTable
+from barwright.sources.versioned import VersionedTable, by_ticker
 from barwright.streaming.bars import IngestJob
 
 
 class LiveJob(IngestJob):
     """Logs the ``values`` of each batch's bars, then refreshes what is derived from them.
 
-    Restated histories touch every month in almost every batch, so the log is appended to rather
-    than merged into. It is compacted every ``compact_every`` batches, which bounds the number of
-    versions that one bar can have in it.
+    The log and the per-ticker tables are divided into ``buckets`` of tickers, and a batch opens
+    only those that it touches. Choose more buckets for a larger universe, before the first start.
     """
 
     values: tuple[str, ...] = ("close", "volume")
-    compact_every = 16
+    buckets = 16
 
     @cached_property
     def log(self) -> VersionedTable:
-        return self.table("log")
+        return self.table("log", by_ticker(self.buckets))
 
+    @property
     @abstractmethod
-    def refresh(self, tickers: DataFrame, batch_id: int) -> None:
-        """Update whatever follows from the logged bars of ``tickers``."""
+    def lookback(self) -> int:
+        """The number of earlier sessions on which what is derived from a session depends."""
+
+    @abstractmethod
+    def refresh(self, changes: DataFrame, batch_id: int) -> None:
+        """Update whatever follows from each ``ticker``'s bars dated ``changed_from`` or later."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is always the log's last update, also when it is replayed after a stop.
         if not self.log.has_batch(batch_id):
             bars = clean_bars(batch, *self.scope).select(*BAR_KEY, *DELIVERY_ORDER, *self.values)
-            if self.log.exists() and batch_id % self.compact_every == 0:
-                self.log.replace(newest_delivery(bars.unionByName(self.log.read())), batch=batch_id)
-            else:
-                self.log.append(newest_delivery(bars), batch_id)
-        self.refresh(batch.select(as_ticker().alias("ticker")).distinct(), batch_id)
-
+            self.log.compact(newest_delivery, self.compact_every)
+            self.log.append(newest_delivery(bars), batch_id)
+        self.refresh(first_changes(self.log.read_last()), batch_id)
 
-def _current_bars(log: DataFrame, tickers: DataFrame, *within: str) -> DataFrame:
-    """The tickers' bars without their superseded versions."""
-    # Operators window by the upper-cased ticker. Shuffling by that same expression here lets the
-    # aggregation and their windows share one shuffle.
-    touched = log.join(tickers, "ticker", "left_semi").repartition(as_ticker())
-    return newest_delivery(touched.withColumn("key", as_ticker()), *within, "key").drop("key")
+    def current_bars(self, logged: DataFrame, changes: DataFrame, *within: str) -> DataFrame:
+        """The bars that the ``changes`` bear on or look back to, without superseded versions."""
+        # Operators window by the upper-cased ticker. Shuffling by that same expression here lets
+        # the aggregation and their windows share one shuffle.
+        needed = with_lookback(logged, changes, self.lookback).repartition(as_ticker())
+        bars = newest_delivery(needed.withColumn("key", as_ticker()), *within, "key")
+        return bars.drop("key", *DELIVERY_ORDER)
 
 
 class PerTickerJob(LiveJob):
-    """Keeps a table in which a ticker's rows follow from that ticker's bars alone."""
+    """Keeps a table whose rows each follow from one ticker's sessions up to the row's date."""
+
+    date_column = "date"
 
     @cached_property
     def derived(self) -> VersionedTable:
-        return self.table("tickers")
+        return self.table("tickers", by_ticker(self.buckets))
 
     @cached_property
     def output(self) -> VersionedTable:
@@ -83,20 +89,36 @@ class PerTickerJob(LiveJob):
 
     @abstractmethod
     def derive(self, bars: DataFrame) -> DataFrame:
-        """The table's rows for the tickers whose whole history is in ``bars``."""
+        """The rows for ``bars``. Those with less than the lookback before them may be wrong."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """What to store of the rows that still hold and the new ones."""
+        return rows
 
-    def refresh(self, tickers: DataFrame, batch_id: int) -> None:
-        rows = self.derive(_current_bars(self.log.read(), tickers))
+    def refresh(self, changes: DataFrame, batch_id: int) -> None:
+        buckets = self.log.last_parts()
+        is_changed = F.coalesce(F.col(self.date_column) >= F.col("changed_from"), F.lit(False))
+        fresh = self.derive(self.current_bars(self.log.read(buckets), changes))
+        rows = fresh.join(changes, "ticker").where(is_changed)
         if self.derived.exists():
-            untouched = self.derived.read().join(tickers, "ticker", "left_anti")
-            rows = rows.unionByName(untouched)
-        self.derived.replace(rows)
+            stored = self.derived.read(buckets).join(changes, "ticker", "left")
+            rows = rows.unionByName(stored.where(~is_changed))
+        self.derived.replace(self.combine(rows.select(fresh.columns)), buckets)
+
+
+class NewestRowJob(PerTickerJob):
+    """Keeps only the row with the latest date of each ticker."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        newest_first = [F.desc(self.date_column)]
+        return first_rows(rows, Groups(("ticker",)), newest_first, 1, "age").drop("age")
 
 
 class JumpAlerts(PerTickerJob):
     """Keeps the suspicious moves that still stand; a correction revises or withdraws an alert."""
 
     values = ("close",)
+    lookback = 1
     rules = JumpRules()
 
     def derive(self, bars: DataFrame) -> DataFrame:
@@ -111,11 +133,16 @@ class JumpAlerts(PerTickerJob):
         )
 
 
-class TickerState(PerTickerJob):
+class TickerState(NewestRowJob):
     """Keeps one row per ticker: its newest close, moving average and liquidity."""
 
     rules = MomentumRules()
     window = SMA_WINDOW
+    date_column = "last_date"
+
+    @property
+    def lookback(self) -> int:
+        return max(self.window, self.rules.liquidity_window) - 1
 
     def derive(self, bars: DataFrame) -> DataFrame:
         series = ticker_series(with_ticks(traded_sessions(bars)))
@@ -126,7 +153,7 @@ class TickerState(PerTickerJob):
         return newest.select("ticker", "last_date", "close", *indicators)
 
 
-class LiveLeaders(PerTickerJob):
+class LiveLeaders(NewestRowJob):
     """Keeps a board of the strongest liquid tickers on the newest date that has a ranking.
 
     Whoever is eligible on that date has it as their last eligible session, so one stored row per
@@ -140,12 +167,21 @@ class LiveLeaders(PerTickerJob):
     def output(self) -> VersionedTable:
         return self.table("board")
 
+    @property
+    def lookback(self) -> int:
+        return self.rules.lookback
+
     def derive(self, bars: DataFrame) -> DataFrame:
-        candidates = eligible(momentum_features(bars, self.rules)).drop("base_date", "is_newest")
-        return first_rows(candidates, Groups(("ticker",)), [F.desc("date")], 1, "age").drop("age")
+        features = momentum_features(bars, self.rules).drop("base_date", "is_newest")
+        return self.combine(eligible(features))
 
-    def refresh(self, tickers: DataFrame, batch_id: int) -> None:
-        super().refresh(tickers, batch_id)
+    def refresh(self, changes: DataFrame, batch_id: int) -> None:
+        if self.derived.exists():
+            # If a change may disqualify the stored session, any earlier one may take its place.
+            stored = self.derived.read(self.log.last_parts()).select("ticker", "date")
+            reopened = "if(date >= changed_from, date'0001-01-01', changed_from) as changed_from"
+            changes = changes.join(stored, "ticker", "left").selectExpr("ticker", reopened)
+        super().refresh(changes, batch_id)
         candidates = self.derived.read()
         rivals = candidates.where(F.col("date") == candidates.agg(F.max("date")).first()[0])
         board = rank_features(rivals, trading_dates(rivals), self.rules, self.top)
@@ -173,9 +209,13 @@ class LiveRegime(LiveJob):
     def output(self) -> VersionedTable:
         return self.table("regime")
 
-    def refresh(self, tickers: DataFrame, batch_id: int) -> None:
+    @property
+    def lookback(self) -> int:
+        return self.rules.sma_window
+
+    def refresh(self, changes: DataFrame, batch_id: int) -> None:
         if not self.totals.has_batch(batch_id):
-            shares = self._signed_shares(tickers)
+            shares = self._signed_shares(changes)
             if self.totals.exists():
                 shares = shares.unionByName(self.totals.read())
             totals = shares.groupBy("date").agg(*(F.sum(name).alias(name) for name in self._SUMS))
@@ -184,12 +224,12 @@ class LiveRegime(LiveJob):
         days = self.totals.read().selectExpr("*", mean)
         self.output.replace(as_regime(regime_of_totals(days, self.rules)))
 
-    def _signed_shares(self, tickers: DataFrame) -> DataFrame:
-        versions = self.log.read().withColumn("is_new", F.lit(True))
-        if self.totals.exists():
-            superseded = self.log.read_previous().withColumn("is_new", F.lit(False))
-            versions = versions.unionByName(superseded)
-        touched = _current_bars(versions, tickers, "is_new")
+    def _signed_shares(self, changes: DataFrame) -> DataFrame:
+        """New less old shares. Both are cut off alike, so sessions before a change cancel out."""
+        buckets = self.log.last_parts()
+        new = self.log.read(buckets).withColumn("is_new", F.lit(True))
+        old = self.log.read_previous(buckets).withColumn("is_new", F.lit(False))
+        touched = self.current_bars(new.unionByName(old), changes, "is_new")
         return (
             market_contributions(touched, self.rules, within=["is_new"])
             .groupBy("is_new", "date")

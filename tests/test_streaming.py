@@ -5,17 +5,19 @@ import itertools
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from barwright.queries import feed_sql, streams_sql
 from barwright.queries.dataset import RUN_DATE, path, table
-from barwright.rules import CUT_DATE, INGEST_START
+from barwright.rules import CUT_DATE, INGEST_START, MomentumRules
 from barwright.sources.schemas import SCHEMAS
 from barwright.sources.storage import Location
+from barwright.sources.versioned import ReducedTable, VersionedTable, by_month
 from barwright.streaming.bars import CurrentBars, DeliveryLog
 from barwright.streaming.feed import read_feed
 from barwright.streaming.health import FeedHealth
-from barwright.streaming.live import JumpAlerts, LiveLeaders, LiveRegime
-from tests.building import arrow_table, day, delivery, frame, values
+from barwright.streaming.live import JumpAlerts, LiveLeaders, LiveRegime, TickerState
+from tests.building import arrow_table, day, delivery, frame, prices, values
 from tests.comparing import assert_same, run_sql
 
 
@@ -43,6 +45,10 @@ def run_with_a_crash(make_job, feed, monkeypatch, commits):
     return make_job().catch_up(feed)
 
 
+class CompactingBars(CurrentBars):
+    compact_every = 2
+
+
 class CompactingRegime(LiveRegime):
     compact_every = 2
 
@@ -51,9 +57,12 @@ class CompactingRegime(LiveRegime):
     ("kind", "start", "commits", "statement"),
     [
         pytest.param(CurrentBars, INGEST_START, 2, streams_sql.CURRENT_BARS, id="bars"),
+        pytest.param(CompactingBars, INGEST_START, 3, streams_sql.CURRENT_BARS, id="compacted"),
+        pytest.param(JumpAlerts, INGEST_START, 4, streams_sql.STANDING_ALERTS, id="alerts"),
+        pytest.param(TickerState, INGEST_START, 3, streams_sql.TICKER_STATE, id="state"),
         pytest.param(LiveLeaders, CUT_DATE, 4, streams_sql.LEADER_BOARD, id="leaders"),
         pytest.param(CompactingRegime, CUT_DATE, 4, streams_sql.LIVE_REGIME, id="before totals"),
-        pytest.param(CompactingRegime, CUT_DATE, 8, streams_sql.LIVE_REGIME, id="after totals"),
+        pytest.param(CompactingRegime, CUT_DATE, 9, streams_sql.LIVE_REGIME, id="after totals"),
     ],
 )
 def test_a_crash_inside_a_batch_changes_nothing(
@@ -106,3 +115,78 @@ def test_alerts_are_raised_revised_and_withdrawn(spark, tmp_path):
     ]
     assert land(delivery(5, 2, "a", 1, 110)) == [("A", day(1), 0.363636), other]
     assert land(delivery(6, 3, "A", 2, 111), delivery(7, 0, "A", 2, 999)) == [other]
+
+
+def follower(spark, folder, job):
+    """A function that lands some deliveries and returns the job's table after them."""
+    landed = folder / "landed"
+    landed.mkdir()
+
+    def land(rows):
+        file = landed / f"{rows[0][0]}.parquet"
+        pq.write_table(arrow_table(SCHEMAS["provider_bars"], rows), file)
+        job.start(read_feed(spark, landed)).awaitTermination()
+        return job.output
+
+    return land
+
+
+def rows_in(files) -> int:
+    return sum(pq.read_metadata(str(file).removeprefix("file://")).num_rows for file in files)
+
+
+@pytest.mark.parametrize(
+    "kind", [DeliveryLog, CurrentBars, JumpAlerts, TickerState, LiveLeaders, LiveRegime]
+)
+def test_one_correction_touches_little_of_a_large_state(spark, tmp_path, monkeypatch, kind):
+    tickers, days = [f"T{number}" for number in range(160)], 400
+    universe = frame(spark, SCHEMAS["universe"], [(ticker, None) for ticker in tickers])
+    land = follower(spark, tmp_path, kind(spark, tmp_path / "job", universe))
+    keys = list(itertools.product(tickers, range(days)))
+    land([delivery(n, 24 * on, ticker, on, 100) for n, (ticker, on) in enumerate(keys)])
+
+    opened, read = [], VersionedTable._read
+    monkeypatch.setattr(VersionedTable, "_read", lambda *at: opened.append(read(*at)) or opened[-1])
+    before = set(tmp_path.glob("job/**/*.parquet"))
+    land([delivery(len(keys), 24 * days, "T7", days - 2, 150)])
+    assert rows_in({file for rows in opened for file in rows.inputFiles()}) < len(keys) / 8
+    assert 0 < rows_in(set(tmp_path.glob("job/**/*.parquet")) - before) <= 2 * days + 1
+
+
+def test_the_ticker_state_follows_late_and_corrected_bars(spark, tmp_path):
+    job = TickerState(spark, tmp_path / "job", frame(spark, SCHEMAS["universe"], [("A", None)]))
+    job.window, job.rules = 3, MomentumRules(liquidity_window=2)
+    land = follower(spark, tmp_path, job)
+
+    def state(*rows):
+        return tuple(land(rows).read().first())[1:]
+
+    assert state(delivery(1, 0, "A", 0, 10)) == (day(0), 10, None, None, None, False)
+    later = delivery(2, 1, "A", 40, 20), delivery(3, 1, "A", 100, 30)
+    assert state(*later) == (day(100), 30, 20, 1, 25e6, True)
+    assert state(delivery(4, 2, "A", 70, 4)) == (day(100), 30, 18, 1, 17e6, False)
+    assert state(delivery(5, 3, "A", 100, 3)) == (day(100), 3, 9, 0, 3.5e6, False)
+
+
+def test_the_board_falls_back_to_an_old_date_when_its_newest_is_disqualified(spark, tmp_path):
+    job = LiveLeaders(spark, tmp_path / "job", frame(spark, SCHEMAS["universe"], [("A", None)]))
+    job.rules = MomentumRules(20e6, 1, 1, 1, 1, 1)
+    land = follower(spark, tmp_path, job)
+    closes = {0: 50, 1: 50, 60: 1, 120: 1, 180: 50}
+    board = land([delivery(on, 0, "A", on, close) for on, close in closes.items()])
+    assert values(board.read(), "date") == [day(180)]
+    assert values(land([delivery(999, 1, "A", 180, 1)]).read(), "date") == [day(1)]
+
+
+def test_compaction_spares_a_large_old_folder(spark, tmp_path):
+    def highest(rows):
+        return rows.groupBy("date", "ticker").agg(F.max("close").alias("close"))
+
+    table = ReducedTable(spark, tmp_path, by_month(), highest, max_folders=3)
+    table.upsert(prices(spark, **{f"T{number}": [number + 0.5] for number in range(2000)}))
+    base = table.read().inputFiles()
+    for close in (7.0, 9.0, 8.0):
+        table.upsert(prices(spark, T0=[close]))
+    assert len(table.read().inputFiles()) == 3 and set(base) < set(table.read().inputFiles())
+    assert table.read().count() == 2000
+    assert values(table.read().where("ticker = 'T0'"), "close") == [9.0]
