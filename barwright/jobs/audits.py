@@ -5,10 +5,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from barwright.jobs.outputs import adjustment_tables, publish_tables, quality_tables
+from barwright.jobs.outputs import (
+    adjustment_tables,
+    audit_and_sma_tables,
+    publish_tables,
+    quality_tables,
+)
 from barwright.operators.prices import cut_history
-from barwright.operators.trend import moving_average
-from barwright.plans.scratch import caching
+from barwright.plans.scratch import caching, scratch_scope
 from barwright.rules import CUT_DATE, JumpRules
 from barwright.sources.schemas import PRICE_COLUMNS, parse_price_text
 from barwright.sources.storage import Path
@@ -24,6 +28,7 @@ SNAPSHOT_TABLES = (
 )
 
 
+@scratch_scope()
 def quality_audit(
     spark: SparkSession,
     source: Source,
@@ -31,16 +36,18 @@ def quality_audit(
     moves_target: Path,
     *,
     return_threshold: float = JumpRules.threshold,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Publish the data quality report and the suspicious moves, replacing earlier ones."""
     rules = JumpRules(return_threshold)
     targets = {"quality_report": report_target, "suspicious_moves": moves_target}
     check_targets(spark, targets.values(), [source], replace=True)
-    prices = read_lines(spark, source, PRICE_COLUMNS)
+    prices = read_lines(spark, source, PRICE_COLUMNS, date_format)
     with caching() as keep:
         return publish_tables(quality_tables(prices, keep, rules), targets, replace=True)
 
 
+@scratch_scope()
 def adjustment_audit(
     spark: SparkSession,
     source: Source,
@@ -49,36 +56,49 @@ def adjustment_audit(
     *,
     return_threshold: float = JumpRules.threshold,
     cluster_gap: int = JumpRules.cluster_gap,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Explain every large price jump and grade each ticker. Existing targets are refused."""
     rules = JumpRules(return_threshold, cluster_gap)
     targets = {"adjustment_audit": audit_target, "ticker_quality": quality_target}
     check_targets(spark, targets.values(), [source])
-    prices = read_lines(spark, source, PRICE_COLUMNS)
+    prices = read_lines(spark, source, PRICE_COLUMNS, date_format)
     with caching() as keep:
         return publish_tables(adjustment_tables(prices, keep, rules), targets)
 
 
 def cut(
-    spark: SparkSession, source: Source, target: Path, *, start: date = CUT_DATE
+    spark: SparkSession,
+    source: Source,
+    target: Path,
+    *,
+    start: date = CUT_DATE,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Publish the prices from a date on, otherwise untouched. An existing target is refused."""
     check_targets(spark, [target], [source])
-    prices = cut_history(parse_price_text(read_lines(spark, source, ["date", "ticker"])), start)
-    return publish_tables({"prices": prices}, {"prices": target})
+    prices = parse_price_text(read_lines(spark, source, ["date", "ticker"], date_format))
+    return publish_tables({"prices": cut_history(prices, start)}, {"prices": target})
 
 
+@scratch_scope()
 def snapshot(
-    spark: SparkSession, source: Source, folder: Path, *, start: date = CUT_DATE
+    spark: SparkSession,
+    source: Source,
+    folder: Path,
+    *,
+    start: date = CUT_DATE,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Cut the history, rerun both audits and the moving average, and publish all six tables.
 
-    Previous closes and warm-ups restart at the cut. Existing tables are refused.
+    Previous closes and warm-ups restart at the cut. The other tables are made from the published
+    prices, so they describe those even if the source changes. Existing tables are refused.
     """
     targets = {name: posixpath.join(folder, name) for name in SNAPSHOT_TABLES}
     check_targets(spark, targets.values(), [source])
-    prices = cut_history(parse_price_text(read_lines(spark, source, PRICE_COLUMNS)), start)
+    prices = targets.pop("prices")
+    written = cut(spark, read_lines(spark, source, PRICE_COLUMNS, date_format), prices, start=start)
     with caching() as keep:
-        tables = adjustment_tables(prices, keep)
-        tables |= quality_tables(prices, keep, audit=tables["adjustment_audit"])
-        return publish_tables(tables | {"prices": prices, "sma": moving_average(prices)}, targets)
+        tables = audit_and_sma_tables(spark.read.parquet(prices), keep)
+        return written | publish_tables(tables, targets)

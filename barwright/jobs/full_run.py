@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.jobs import outputs
-from barwright.jobs.loading import BAR_COLUMNS, require_bars
+from barwright.jobs.loading import BAR_COLUMNS
 from barwright.jobs.outputs import Tables, publish_tables
 from barwright.operators.revisions import DELIVERY_ORDER, latest_bars
 from barwright.operators.trend import moving_average
-from barwright.plans.scratch import Keep, caching, side_by_side
+from barwright.plans.scratch import Keep, caching, scratch_scope, side_by_side
 from barwright.rules import CUT_DATE
 from barwright.sources.schemas import PRICE_COLUMNS
 from barwright.sources.storage import Path
@@ -33,7 +33,7 @@ class _Job:
 # The jobs of one stage run side by side. Both audits are published before anything is ranked.
 STAGES = (
     ("ingest",),
-    ("quality_audit", "adjustment_audit", "sma"),
+    ("audits_and_sma",),
     ("momentum", "regime"),
     ("ranking_review", "regime_diagnostics"),
 )
@@ -69,7 +69,7 @@ def full_run(
             needed = job.reads + (_AUDITS if "ranking" in job.writes else ())
             if absent := [table for table in needed if not finished(table)]:
                 raise FileNotFoundError(f"job {name} needs finished tables: {', '.join(absent)}")
-            with caching() as keep:
+            with scratch_scope(), caching() as keep:
                 tables = job.build(*map(read, job.reads), keep)
                 rows |= publish_tables(tables, pending, replace=True)
         return {paths[table]: rows[paths[table]] for table in job.writes}
@@ -81,9 +81,8 @@ def full_run(
         return spark.read.parquet(paths[table])
 
     counts = {}
-    for stage in STAGES:
-        chosen = [partial(run, name) for name in stage if only in (None, name)]
-        for rows in side_by_side(spark, chosen):
+    for stage in [(only,)] if only else STAGES:
+        for rows in side_by_side(spark, [partial(run, name) for name in stage]):
             counts |= rows
     return counts
 
@@ -95,7 +94,10 @@ def _jobs(ingest: Callable[[Keep], Tables]) -> dict[str, _Job]:
         "quality_audit": _Job(prices, _AUDITS[:2], outputs.quality_tables),
         "adjustment_audit": _Job(prices, _AUDITS[2:], outputs.adjustment_tables),
         "sma": _Job(prices, ("sma",), lambda rows, keep: {"sma": moving_average(rows)}),
-        "momentum": _Job(prices, ("liquidity", "ranking"), outputs.momentum_tables),
+        "audits_and_sma": _Job(prices, (*_AUDITS, "sma"), outputs.audit_and_sma_tables),
+        "momentum": _Job(
+            prices, ("liquidity", "ranking"), lambda rows, keep: outputs.momentum_tables(rows)
+        ),
         "regime": _Job(
             ("prices", "sma"), ("market_index", "breadth", "regime"), outputs.regime_tables
         ),
@@ -114,4 +116,4 @@ def _current_prices(
     bars = read_table(spark, source, (*BAR_COLUMNS, *DELIVERY_ORDER))
     current = latest_bars(bars, read_table(spark, universe, ["ticker"]), start, end)
     prices = current.select(F.col("bar_id").alias("line_id"), *PRICE_COLUMNS)
-    return {"prices": require_bars(keep(prices))}
+    return {"prices": prices}

@@ -5,25 +5,29 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.jobs.outputs import publish_tables
-from barwright.operators.ingest import clean_bars, rejected_bars
-from barwright.plans.scratch import caching
+from barwright.functions.parsing import as_ticker
+from barwright.jobs.outputs import SORT_KEYS
+from barwright.operators.ingest import complete_bars, configured_bars, dated_bars, rejected_bars
+from barwright.plans.scratch import scratch_scope
 from barwright.rules import INGEST_START
 from barwright.sources.provider_files import flat_bars, scan_landed_files, wide_bars
 from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Path
-from barwright.sources.tables import Output, Source, check_targets, publish, read_table
+from barwright.sources.tables import Output, Source, check_targets, in_order, publish, read_table
 
 BAR_COLUMNS = ("date", "ticker", *BAR_FIELDS)
 
+_PROBED_BARS = 50
 
+
+@scratch_scope()
 def ingest(
     spark: SparkSession,
     source: Source,
     universe: Source,
     target: Path,
     *,
-    start: date = INGEST_START,
+    start: date | None = INGEST_START,
     end: date | None = None,
     keep_adjusted_close: bool = False,
 ) -> dict[str, int]:
@@ -33,10 +37,11 @@ def ingest(
     """
     check_targets(spark, [target], [source, universe], replace=True)
     bars, tickers = read_table(spark, source, BAR_COLUMNS), read_table(spark, universe, ["ticker"])
-    prices = clean_bars(bars.drop("fetched_at"), tickers, start, end, keep_adjusted_close)
-    return _publish_prices(prices, target)
+    dated = dated_bars(bars.drop("fetched_at"), start, end)
+    return _publish_prices(dated, tickers, target, keep_adjusted_close)
 
 
+@scratch_scope()
 def ingest_files(
     spark: SparkSession,
     universe: Source,
@@ -45,7 +50,7 @@ def ingest_files(
     landed_folder: Path | None = None,
     flat_files: Source | None = None,
     wide_files: Source | None = None,
-    start: date = INGEST_START,
+    start: date | None = INGEST_START,
     end: date | None = None,
 ) -> dict[str, int]:
     """Load landed backfill files of either layout into one price table with adjusted closes.
@@ -64,16 +69,17 @@ def ingest_files(
     if not layouts:
         raise ValueError("give at least one of landed_folder, flat_files and wide_files")
     bars, tickers = reduce(DataFrame.unionByName, layouts), read_table(spark, universe, ["ticker"])
-    return _publish_prices(clean_bars(bars, tickers, start, end, keep_adjusted_close=True), target)
+    return _publish_prices(dated_bars(bars, start, end), tickers, target, keep_adjusted_close=True)
 
 
+@scratch_scope()
 def quarantine(
     spark: SparkSession,
     source: Source,
     universe: Source,
     target: Path,
     *,
-    start: date = INGEST_START,
+    start: date | None = INGEST_START,
     end: date | None = None,
 ) -> dict[str, int]:
     """Set aside the bars that ingest drops, with all their delivered text and the reason."""
@@ -82,14 +88,23 @@ def quarantine(
     return publish([Output(rejected_bars(bars, tickers, start, end), target)], replace=True)
 
 
-def require_bars(prices: DataFrame) -> DataFrame:
+def _publish_prices(
+    bars: DataFrame, universe: DataFrame, target: Path, keep_adjusted_close: bool
+) -> dict[str, int]:
     """Fail rather than publish an empty price table, which would mean that the feed is down."""
-    if prices.isEmpty():
+    if not _has_usable_bar(bars, universe):
         raise ValueError("no configured ticker has a usable bar")
-    return prices
-
-
-def _publish_prices(prices: DataFrame, target: Path) -> dict[str, int]:
-    with caching() as keep:
-        tables = {"prices": require_bars(keep(prices))}
-        return publish_tables(tables, {"prices": target}, replace=True)
+    # A sort reads its input twice, first to sample its ranges, so the numbers are parsed after it.
+    order = [key for key in SORT_KEYS["prices"] if key in bars.columns]
+    prices = complete_bars(in_order(configured_bars(bars, universe), order), keep_adjusted_close)
+    return publish([Output(prices, target)], replace=True)
+
+
+def _has_usable_bar(bars: DataFrame, universe: DataFrame) -> bool:
+    """The first few complete bars nearly always settle this; only otherwise are all searched."""
+    tickers = complete_bars(bars).select(as_ticker().alias("ticker"))
+    first = {ticker for (ticker,) in tickers.take(_PROBED_BARS)}
+    return not (
+        universe.where(as_ticker().isin(first)).isEmpty()
+        and configured_bars(tickers, universe).isEmpty()
+    )

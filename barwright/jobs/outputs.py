@@ -1,32 +1,44 @@
 """The tables that each job makes, by name, and the order in which each table is published.
 
-``keep`` caches a result until the job ends. It is used for what several tables share.
+``keep`` caches a small result until the job ends. Results with a row per session that several
+tables share are stored in the scratch folder instead.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from barwright.operators.jumps import adjustment_audit, as_moves, suspicious_moves, ticker_quality
+from barwright.operators.jumps import (
+    adjustment_audit,
+    as_moves,
+    explained_jumps,
+    jump_reach,
+    suspicious_moves,
+    ticker_quality,
+    with_jump_details,
+)
 from barwright.operators.leaders import ranking_stability, top3_review
 from barwright.operators.liquidity import as_liquidity
 from barwright.operators.market import label_regime, market_breadth, market_index
 from barwright.operators.momentum import momentum_features, rank_features, trading_dates
+from barwright.operators.prices import row_key, sessions, ticker_series
 from barwright.operators.quality import quality_report, report_order
 from barwright.operators.regimes import regime_diagnostics, regime_periods
-from barwright.plans.scratch import Keep
-from barwright.rules import JumpRules, MomentumRules, RegimeRules
+from barwright.operators.trend import with_sma, with_ticks
+from barwright.plans.scratch import Keep, materialize
+from barwright.rules import SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
+from barwright.sources.schemas import ROW_IDS
 from barwright.sources.storage import Path
 from barwright.sources.tables import Output, publish
 
 Tables = dict[str, DataFrame]
 
 # Sort keys per table. A key that a table lacks, such as line_id, is skipped.
-_BY_SESSION = ("date", "ticker", "line_id", "bar_id")
+_BY_SESSION = ("date", "ticker", *ROW_IDS)
 SORT_KEYS = {
     "prices": _BY_SESSION,
     "suspicious_moves": _BY_SESSION,
-    "adjustment_audit": ("ticker", "date", "line_id"),
+    "adjustment_audit": ("ticker", "date", *ROW_IDS),
     "ticker_quality": ("ticker",),
     "sma": _BY_SESSION,
     "liquidity": _BY_SESSION,
@@ -69,12 +81,29 @@ def adjustment_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpRule
     return {"adjustment_audit": audit, "ticker_quality": ticker_quality(prices, rules, audit)}
 
 
-def momentum_tables(
-    prices: DataFrame, keep: Keep, rules: MomentumRules = MomentumRules()
-) -> Tables:
-    features = keep(momentum_features(prices, rules).drop("base_date", "is_newest"))
+def audit_and_sma_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpRules()) -> Tables:
+    """Both audits and the moving average, for which each series is shuffled and sorted once."""
+    reach, key = jump_reach(rules), row_key(prices)
+    series = ticker_series(with_ticks(sessions(prices)), max(SMA_WINDOW - 1, reach), reach)
+    described = with_sma(with_jump_details(series, rules)).result()
+    stored = materialize(
+        described.select(*key, "close", "sma200", "above_sma200", "jump").where(
+            "sma200 is not null or jump is not null"
+        )
+    )
+    jumps = stored.where("jump is not null").select(*key, "close", "jump.*")
+    audit = keep(explained_jumps(jumps, rules))
+    return quality_tables(prices, keep, rules, audit) | {
+        "adjustment_audit": audit,
+        "ticker_quality": ticker_quality(prices, rules, audit),
+        "sma": stored.where("sma200 is not null").drop("jump"),
+    }
+
+
+def momentum_tables(prices: DataFrame, rules: MomentumRules = MomentumRules()) -> Tables:
+    features = materialize(momentum_features(prices, rules).drop("base_date", "is_newest"))
     # A sorted write reads its input twice, first to sample the ranges of its files.
-    ranking = keep(rank_features(features, trading_dates(prices), rules))
+    ranking = materialize(rank_features(features, trading_dates(prices), rules))
     return {"liquidity": as_liquidity(features), "ranking": ranking}
 
 

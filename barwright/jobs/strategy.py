@@ -14,7 +14,7 @@ from barwright.jobs.outputs import (
     review_tables,
 )
 from barwright.operators.trend import moving_average
-from barwright.plans.scratch import caching
+from barwright.plans.scratch import caching, scratch_scope
 from barwright.rules import SMA_WINDOW, MomentumRules, RegimeRules, require_positive
 from barwright.sources.storage import Path
 from barwright.sources.tables import Source, check_targets, read_lines, read_table
@@ -23,16 +23,23 @@ _CLOSES = ("date", "ticker", "close")
 _LABELS = ("date", "above_tasi_sma200", "breadth", "regime_valid", "regime")
 
 
+@scratch_scope()
 def sma(
-    spark: SparkSession, source: Source, target: Path, *, window: int = SMA_WINDOW
+    spark: SparkSession,
+    source: Source,
+    target: Path,
+    *,
+    window: int = SMA_WINDOW,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Publish each ticker's moving average and whether the close is above it."""
     require_positive(window=window)
     check_targets(spark, [target], [source], replace=True)
-    averages = moving_average(read_lines(spark, source, _CLOSES), window)
+    averages = moving_average(read_lines(spark, source, _CLOSES, date_format), window)
     return publish_tables({"sma": averages}, {"sma": target}, replace=True)
 
 
+@scratch_scope()
 def momentum(
     spark: SparkSession,
     source: Source,
@@ -40,27 +47,33 @@ def momentum(
     ranking_target: Path,
     *,
     liquidity_threshold: float = MomentumRules.liquidity_threshold,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Screen the cut prices for liquidity and rank the liquid tickers on every date."""
     targets = {"liquidity": liquidity_target, "ranking": ranking_target}
     check_targets(spark, targets.values(), [source])
-    prices = read_lines(spark, source, (*_CLOSES, "volume"))
-    with caching() as keep:
-        tables = momentum_tables(prices, keep, MomentumRules(liquidity_threshold))
-        return publish_tables(tables, targets)
+    prices = read_lines(spark, source, (*_CLOSES, "volume"), date_format)
+    return publish_tables(momentum_tables(prices, MomentumRules(liquidity_threshold)), targets)
 
 
+@scratch_scope()
 def ranking_review(
-    spark: SparkSession, source: Source, review_target: Path, stability_target: Path
+    spark: SparkSession,
+    source: Source,
+    review_target: Path,
+    stability_target: Path,
+    *,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Publish a stored ranking's three leaders per date, and how often each ticker leads."""
     targets = {"top3_review": review_target, "ranking_stability": stability_target}
     check_targets(spark, targets.values(), [source])
-    ranking = read_table(spark, source, ("date", "ticker", "rank"))
+    ranking = read_table(spark, source, ("date", "ticker", "rank"), date_format)
     with caching() as keep:
         return publish_tables(review_tables(ranking, keep), targets)
 
 
+@scratch_scope()
 def regime(
     spark: SparkSession,
     source: Source,
@@ -70,23 +83,30 @@ def regime(
     regime_target: Path,
     *,
     breadth_threshold: float = RegimeRules.breadth_threshold,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Publish the market index, the breadth and the regime from cut prices and their averages."""
     rules = RegimeRules(breadth_threshold=breadth_threshold)
     targets = {"market_index": index_target, "breadth": breadth_target, "regime": regime_target}
     check_targets(spark, targets.values(), [source, sma_source])
-    prices = read_lines(spark, source, _CLOSES)
-    averages = read_table(spark, sma_source, ("date", "ticker", "above_sma200"))
+    prices = read_lines(spark, source, _CLOSES, date_format)
+    averages = read_table(spark, sma_source, ("date", "ticker", "above_sma200"), date_format)
     with caching() as keep:
         return publish_tables(regime_tables(prices, averages, keep, rules), targets)
 
 
+@scratch_scope()
 def regime_diagnostics(
-    spark: SparkSession, source: Source, periods_target: Path, diagnostics_target: Path
+    spark: SparkSession,
+    source: Source,
+    periods_target: Path,
+    diagnostics_target: Path,
+    *,
+    date_format: str | None = None,
 ) -> dict[str, int]:
     """Publish the periods of a stored regime table, and one row that sums them up."""
     targets = {"regime_periods": periods_target, "regime_diagnostics": diagnostics_target}
     check_targets(spark, targets.values(), [source])
-    labels = read_lines(spark, source, _LABELS)
+    labels = read_lines(spark, source, _LABELS, date_format)
     with caching() as keep:
         return publish_tables(diagnostics_tables(labels, keep), targets)

@@ -35,20 +35,34 @@ def coerce_bars(bars: DataFrame) -> DataFrame:
 def clean_bars(
     bars: DataFrame,
     universe: DataFrame,
-    start: date = INGEST_START,
+    start: date | None = INGEST_START,
     end: date | None = None,
     keep_adjusted_close: bool = False,
 ) -> DataFrame:
     """Keep and round the complete bars of configured tickers dated from ``start`` up to ``end``.
 
-    ``end`` is excluded and defaults to today, whose bar is unfinished. Repeats and implausible
-    prices stay, because finding them is the audits' job.
+    ``start=None`` takes all history. ``end`` is excluded and defaults to today, whose bar is
+    unfinished. Repeats and implausible prices stay, because finding them is the audits' job.
     """
+    wanted = dated_bars(configured_bars(bars, universe), start, end)
+    return complete_bars(wanted, keep_adjusted_close)
+
+
+def configured_bars(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """The bars of the universe's tickers, with the ticker upper-cased."""
     tickers = bars.withColumn("ticker", as_ticker())
-    wanted = lookup(tickers, universe.select(as_ticker().alias("ticker")), "ticker", "left_semi")
-    dated = with_columns_once(wanted, {"date": as_date(bars)}).where(_in_range(start, end))
+    return lookup(tickers, universe.select(as_ticker().alias("ticker")), "ticker", "left_semi")
+
+
+def dated_bars(bars: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The bars dated from ``start`` up to ``end``, with the date typed."""
+    return with_columns_once(bars, {"date": as_date(bars)}).where(_in_range(start, end))
+
+
+def complete_bars(bars: DataFrame, keep_adjusted_close: bool = False) -> DataFrame:
+    """The bars that have all prices and a volume, typed and rounded, in the order given."""
     numbers = _numbers(bars, keep_adjusted_close)
-    complete = with_columns_once(dated, numbers).dropna(subset=list(BAR_FIELDS))
+    complete = with_columns_once(bars, numbers).dropna(subset=list(BAR_FIELDS))
     return complete.select(
         *_delivery(bars),
         "date",
@@ -65,7 +79,7 @@ def traded_value() -> Column:
 
 
 def rejected_bars(
-    bars: DataFrame, universe: DataFrame, start: date = INGEST_START, end: date | None = None
+    bars: DataFrame, universe: DataFrame, start: date | None = INGEST_START, end: date | None = None
 ) -> DataFrame:
     """The rows that :func:`clean_bars` drops: their text as ``raw_`` columns, and the reason."""
     raw = {f"raw_{name}": F.col(name) for name in bars.columns if name not in _DELIVERY_COLUMNS}
@@ -85,7 +99,7 @@ def rejected_bars(
 
 
 def missing_tickers(
-    bars: DataFrame, universe: DataFrame, start: date = INGEST_START, end: date | None = None
+    bars: DataFrame, universe: DataFrame, start: date | None = INGEST_START, end: date | None = None
 ) -> DataFrame:
     """The configured tickers without a usable bar, and whether anything came for them at all."""
     usable = _in_range(start, end)
@@ -120,5 +134,6 @@ def _numbers(bars: DataFrame, adjusted: bool) -> dict[str, Column]:
     return numbers | {"volume": as_number(bars, "volume")}
 
 
-def _in_range(start: date, end: date | None) -> Column:
-    return (F.col("date") >= start) & (F.col("date") < (end or F.current_date()))
+def _in_range(start: date | None, end: date | None) -> Column:
+    before_end = F.col("date") < (end or F.current_date())
+    return (F.col("date") >= start) & before_end if start else before_end

@@ -76,12 +76,34 @@ def as_moves(audit: DataFrame) -> DataFrame:
 def adjustment_audit(prices: DataFrame, rules: JumpRules = JumpRules()) -> DataFrame:
     """Every jump with its forward returns and the reasons to distrust it."""
     jumps = _series_with_neighbours(prices, rules.cluster_gap).where(is_jump(rules.threshold))
-    jumps = jumps.with_columns(nearest=_sessions_to_nearest(jumps)).result()
+    return explained_jumps(jumps.with_columns(nearest=_sessions_to_nearest(jumps)).result(), rules)
+
+
+def with_jump_details(series: Series, rules: JumpRules) -> Series:
+    """Add to jumps, in ``jump``, what :func:`explained_jumps` needs, and keep all other sessions.
+
+    The series must reach :func:`jump_reach` sessions to both sides.
+    """
+    series, jumps = with_returns(series), is_jump(rules.threshold)
+    place = F.when(jumps, F.col(POSITION))
+    earlier = F.max(place).over(series.window.rowsBetween(Window.unboundedPreceding, -1))
+    later = F.min(place).over(series.window.rowsBetween(1, rules.cluster_gap))
+    nearest = F.least(place - earlier, later - place).alias("nearest")
+    returns = ("prev_close", "daily_return", "next_1d_return", "next_3d_return")
+    return series.with_columns(jump=F.when(jumps, F.struct(*returns, nearest)))
+
+
+def jump_reach(rules: JumpRules) -> int:
+    return rules.cluster_gap + _REVERSAL_HORIZON
+
+
+def explained_jumps(jumps: DataFrame, rules: JumpRules) -> DataFrame:
+    """The audit's rows, for jumps with their returns and the sessions to the ``nearest`` other."""
     reversal = F.when(reverses(rules.threshold, "next_1d_return"), REVERSAL_1D)
     reversal = reversal.when(reverses(rules.threshold, "next_3d_return"), REVERSAL_3D)
     reasons = F.concat_ws("|", reversal, F.when(F.col("nearest") <= rules.cluster_gap, CLUSTERED))
     return jumps.select(
-        *(name for name in row_key(prices) if name != "date"),
+        *(name for name in row_key(jumps) if name != "date"),
         "date",
         *rounded(PRICE_DECIMALS, "close", "prev_close"),
         *rounded(RATIO_DECIMALS, "daily_return", "next_1d_return", "next_3d_return"),

@@ -17,7 +17,9 @@ from barwright.sources.tables import (
 )
 
 
-def export_prices(spark: SparkSession, source: Source, target: Path) -> dict[str, int]:
+def export_prices(
+    spark: SparkSession, source: Source, target: Path, *, date_format: str | None = None
+) -> dict[str, int]:
     """Write the prices as a folder of CSV files in (date, ticker) order, replacing an older one.
 
     Values are written as stored; only NaN becomes an empty cell.
@@ -25,7 +27,7 @@ def export_prices(spark: SparkSession, source: Source, target: Path) -> dict[str
     if not Location(spark, target).path.rstrip("/").endswith(".csv"):
         raise ValueError(f"the name of an export must end in .csv: {target}")
     check_targets(spark, [target], [source], replace=True)
-    lines = read_lines(spark, source, PRICE_COLUMNS)
+    lines = read_lines(spark, source, PRICE_COLUMNS, date_format)
     prices = parse_price_text(lines.select("line_id", *PRICE_COLUMNS))
     doubles = [name for name, kind in prices.dtypes if kind == "double"]
     rows = prices.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
@@ -36,6 +38,6 @@ def export_prices(spark: SparkSession, source: Source, target: Path) -> dict[str
 def import_prices(spark: SparkSession, source: Path) -> DataFrame:
     """Read an export back by column name, with each row's ``position`` in it."""
     schema = StructType.fromDDL(SCHEMAS["prices"])
-    text = read_table(spark, source, schema.names, multi_line=True)
+    text = read_table(spark, source, schema.names)
     typed = (F.col(field.name).try_cast(field.dataType) for field in schema)
     return with_file_positions(text, "position").select("position", *typed)

@@ -43,37 +43,38 @@ def require_columns(table: DataFrame, required: Iterable[str], name: str = "inpu
 
 
 def read_table(
-    spark: SparkSession, source: Source, required: Iterable[str] = (), multi_line: bool = False
+    spark: SparkSession,
+    source: Source,
+    required: Iterable[str] = (),
+    date_format: str | None = None,
 ) -> DataFrame:
     """Open a Parquet table, or CSV with a header as text columns, and check the column names.
 
     The files of a CSV folder must share one header; reading fails rather than mix up columns.
-    ``multi_line`` allows line breaks in quoted cells, at the price of one task per file.
+    A ``date_format`` such as ``yyyy/MM/dd`` says how to read a ``date`` column of text.
     """
     if isinstance(source, DataFrame):
-        return require_columns(source, required)
-    location = Location(spark, source)
-    first = next(location.data_files(), None) if location.exists() else None
-    if first is None:
-        raise FileNotFoundError(f"no table at {location.path}")
-    if first.read(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
-        table = spark.read.parquet(location.path)
+        table = require_columns(source, required)
     else:
-        table = spark.read.options(**CSV_DIALECT).csv(
-            location.path, enforceSchema=False, multiLine=multi_line
-        )
-    return require_columns(table, required, location.path)
+        table = require_columns(_open(Location(spark, source)), required, os.fspath(source))
+    if date_format and ("date", "string") in table.dtypes:
+        return table.withColumn("date", F.try_to_date(F.trim("date"), date_format))
+    return table
 
 
-def read_lines(spark: SparkSession, source: Source, required: Iterable[str]) -> DataFrame:
-    """Like :func:`read_table`; stored rows without a ``line_id`` get their place in the files.
+def read_lines(
+    spark: SparkSession, source: Source, required: Iterable[str], date_format: str | None = None
+) -> DataFrame:
+    """Like :func:`read_table`, with a ``line_id`` that orders the rows that repeat a date.
 
-    The ``line_id`` decides the order of rows that repeat a date.
+    Rows that have none get their ``bar_id``, or else their place in the files.
     """
-    table = read_table(spark, source, required)
-    if "line_id" in table.columns or isinstance(source, DataFrame):
+    table = read_table(spark, source, required, date_format)
+    if "line_id" in table.columns:
         return table
-    return with_file_positions(table, "line_id")
+    if "bar_id" in table.columns:
+        return table.selectExpr("bar_id as line_id", "*")
+    return table if isinstance(source, DataFrame) else with_file_positions(table, "line_id")
 
 
 def with_file_positions(scan: DataFrame, name: str) -> DataFrame:
@@ -81,23 +82,26 @@ def with_file_positions(scan: DataFrame, name: str) -> DataFrame:
 
     A split of a file is read in order by one task, which gives its rows consecutive ids. A first
     pass finds each split's last id and size, so no row is shuffled. What is broadcast has one row
-    per split, like the list of splits that Spark itself holds to plan the scan.
+    per split, like the list of splits that Spark itself holds to plan the scan. Should the two
+    passes split the files differently, evaluation fails rather than lose or misplace rows.
     """
-    split = ["_file", "_start"]
-    rows = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    last_position = F.sum("_size").over(Window.orderBy(*split))
-    shifts = (
+    split = {
+        "_file": F.col("_metadata.file_path"),
+        "_start": F.col("_metadata.file_block_start"),
+        "_length": F.col("_metadata.file_block_length"),
+    }
+    rows = scan.withColumns(split | {"_id": F.monotonically_increasing_id()})
+    ends = (
         rows.groupBy(*split)
         .agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
-        .select(*split, (last_position - F.col("_last_id")).alias("_shift"))
+        .withColumn("_last", F.sum("_size").over(Window.orderBy(*split)))
     )
-    numbered = rows.join(F.broadcast(shifts), split).selectExpr(f"_id + _shift as {name}", "*")
-    return numbered.drop(*split, "_id", "_shift")
+    position = f"""if(
+        _last_id - _id between 0 and _size - 1,
+        _last - (_last_id - _id),
+        raise_error('the files were split differently in two scans')) as {name}"""
+    numbered = rows.join(F.broadcast(ends), list(split), "left").selectExpr(position, "*")
+    return numbered.drop(*ends.columns, "_id")
 
 
 def is_finished(spark: SparkSession, target: Path) -> bool:
@@ -129,12 +133,17 @@ def check_targets(
         raise FileExistsError(f"targets {problem}: {', '.join(output.path for output in taken)}")
 
 
+def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort within and across partitions."""
+    # The last key lets a mass of identical rows fall into several ranges.
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def write_table(output: Output, replace: bool = False) -> int:
     """Write a folder of Parquet files, or of CSV if its name ends in ``.csv``; return the rows."""
     rows, path = output.rows, os.fspath(output.target)
     if output.order:
-        # The last key lets a mass of identical rows fall into several ranges.
-        rows = rows.orderBy(*output.order, F.spark_partition_id())
+        rows = in_order(rows, output.order)
     written = Observation()
     writer = (
         rows.observe(written, F.count("*").alias("rows"))
@@ -155,6 +164,19 @@ def publish(outputs: Sequence[Output], replace: bool = False) -> dict[str, int]:
     return {os.fspath(output.target): count for output, count in zip(outputs, counts)}
 
 
+def _open(location: Location) -> DataFrame:
+    spark = location.spark
+    first = next(location.data_files(), None) if location.exists() else None
+    if first is None:
+        raise FileNotFoundError(f"no table at {location.path}")
+    if first.read(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
+        return spark.read.parquet(location.path)
+    # Files are cut at line breaks, unless a line leaves a quote open: then each takes one task.
+    open_quotes = spark.read.text(location.path).where("regexp_count(value, '\"') % 2 = 1")
+    reader = spark.read.options(**CSV_DIALECT)
+    return reader.csv(location.path, enforceSchema=False, multiLine=not open_quotes.isEmpty())
+
+
 def _one_file_per_folder(tables: Iterable[DataFrame]) -> Iterable[str]:
     files = (unquote(file) for table in tables for file in table.inputFiles())
     return {os.path.dirname(file): file for file in files}.values()

@@ -81,3 +81,13 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 def splitting(spark: SparkSession, max_rows: int):
     """Make every group of more than ``max_rows`` rows count as oversized."""
     return setting(spark, MAX_GROUP_ROWS_SETTING, max_rows)
+
+
+@contextmanager
+def shared_folder(spark: SparkSession, folder: object) -> Iterator[None]:
+    """Send scratch tables to ``folder``, which a cluster would name before the session starts."""
+    with (
+        setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"),
+        setting(spark, "spark.checkpoint.dir", folder),
+    ):
+        yield

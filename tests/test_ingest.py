@@ -5,7 +5,7 @@ import pytest
 from barwright.operators import ingest, revisions
 from barwright.sources.provider_files import column_check, flat_bars, scan_landed_files, wide_bars
 from barwright.sources.schemas import SCHEMAS
-from tests.building import day, delivery, frame, values
+from tests.building import day, delivery, frame, prices, values
 
 
 @pytest.fixture
@@ -84,3 +84,42 @@ def test_wide_headers_may_come_in_either_order(spark):
     rows = [(number, ["B", "A", "A", "X"], body) for number, body in enumerate(bodies)]
     found = wide_bars(frame(spark, SCHEMAS["provider_wide"], rows))
     assert values(found, "ticker", "close") == [("A", 1), ("A", 1), ("B", 2), ("B", 2)]
+
+
+def test_without_a_start_all_history_is_taken(spark, universe):
+    feed = bars(spark, delivery(1, 0, "A", -20_000, 1))
+    assert ingest.clean_bars(feed, universe).isEmpty()
+    assert values(ingest.clean_bars(feed, universe, start=None), "date") == [day(-20_000)]
+
+
+def test_a_correction_counts_even_if_it_is_undone(spark, universe):
+    undone = [(0, 10), (30, 11), (60, 10), (200, 10)]
+    rows = [delivery(n, fetched, "A", 0, close) for n, (fetched, close) in enumerate(undone)]
+    rows += [delivery(8, 100, "B", 0, 5), delivery(9, 300, "B", 0, 5)]
+    found = revisions.delivery_latency(ingest.clean_bars(bars(spark, *rows), universe))
+    assert found.first().asDict() == {
+        "month": day(0),
+        "bar_count": 2,
+        "late_bars": 1,
+        "max_days_late": 4,
+        "corrected_bars": 1,
+        "max_days_to_correction": 2,
+    }
+
+
+def test_closes_are_reconciled_after_rounding_and_within_the_span(spark):
+    stored = prices(spark, a=[1.00004, 2.0, 3.0, None, 9.0], B=[1.0])
+    delivered = prices(spark, A=[1.0, 2.5, None, 4.0, 1.0]).dropna()
+    found = revisions.reconcile_closes(stored, delivered, day(0), day(3))
+    assert values(found, *found.columns) == [("A", 1, 1, 1, 1, 0.5), ("B", 0, 0, 1, 0, None)]
+
+
+def test_a_split_explains_its_jump_and_a_dividend_has_none(spark):
+    closes = [(100, 25), (50, 25), (50, 25.1), (50, None), (50, 50)]
+    rows = [(day(number), "A", *pair) for number, pair in enumerate(closes)]
+    current = frame(spark, "date date, ticker string, close double, adjusted_close double", rows)
+    found = revisions.adjustment_factor_changes(current)
+    assert values(found, "date", "previous_factor", "factor", "raw_return", "explains_jump") == [
+        (day(1), 0.25, 0.5, -0.5, True),
+        (day(4), 0.502, 1, 0, False),
+    ]

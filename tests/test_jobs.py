@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from barwright import cli
 from barwright.jobs import audits, incremental, loading, strategy
 from barwright.jobs.full_run import full_run
+from barwright.operators.jumps import adjustment_audit
 from barwright.operators.momentum import momentum_ranking
 from barwright.operators.trend import moving_average
-from barwright.queries.dataset import RUN_DATE, path
+from barwright.queries.dataset import RUN_DATE, cut_prices, path
 from barwright.rules import MomentumRules
 from barwright.sources.exchange import export_prices, import_prices
 from barwright.sources.schemas import SCHEMAS
 from barwright.sources.tables import read_lines
 from barwright.sources.versioned import VersionedTable
-from tests.building import day, delivery, frame, prices, setting, values
+from tests.building import day, delivery, frame, prices, setting, shared_folder, splitting, values
 from tests.comparing import assert_same
 
 
@@ -218,3 +219,56 @@ def test_appending_leaves_published_dates_alone_and_adds_none_twice(spark, tmp_p
     for _ in range(2):
         incremental.append_ranking(table, prices(spark, A=[1.0, 9.0, 3.0]), rules)
     assert values(table.read(), "date", "close") == [(day(1), 2.0), (day(2), 3.0)]
+
+
+def test_a_run_without_bars_after_the_cut_publishes_empty_tables(spark, tmp_path):
+    universe = frame(spark, SCHEMAS["universe"], [("A", None)])
+    feed = frame(spark, SCHEMAS["provider_bars"], [delivery(1, 0, "A", -1000, 5)])
+    counts = full_run(spark, feed, universe, tmp_path)
+    filled = {Path(target).name: rows for target, rows in counts.items() if rows}
+    assert len(counts) == 15 and filled == {"quality_report": 18, "regime_diagnostics": 1}
+
+
+def test_jobs_read_an_export_with_quoted_line_breaks_back_unchanged(spark, tmp_path):
+    table = prices(spark, **{'Q"U,O\nTE': [1.0, 2.0]})
+    export_prices(spark, table, tmp_path / "export.csv")
+    audits.cut(spark, tmp_path / "export.csv", tmp_path / "cut")
+    assert_same(spark.read.parquet(str(tmp_path / "cut")), table)
+
+
+def test_dates_in_a_stated_format_give_the_same_averages(spark, tmp_path):
+    text = "date,ticker,close\n2015-01-02,A,4\n2015-01-01,A,1\n2015-01-02,A,2\n2015-02-30,A,9\n"
+    (tmp_path / "iso.csv").write_text(text)
+    (tmp_path / "other.csv").write_text(text.replace("-", "/"))
+    strategy.sma(spark, tmp_path / "iso.csv", tmp_path / "a", window=2)
+    strategy.sma(spark, tmp_path / "other.csv", tmp_path / "b", window=2, date_format="yyyy/MM/dd")
+    assert pq.read_table(tmp_path / "b")["sma200"].to_pylist() == [2.5, 3]
+    assert_same(pq.read_table(tmp_path / "a"), pq.read_table(tmp_path / "b"))
+
+
+def test_ingested_prices_are_ordered_and_give_one_answer_as_path_or_table(spark, awkward, tmp_path):
+    source = str(tmp_path / "prices")
+    loading.ingest(spark, path(awkward, "provider_bars"), path(awkward, "universe"), source)
+    stored = pq.read_table(source)
+    assert stored == stored.sort_by([(key, "ascending") for key in ("date", "ticker", "bar_id")])
+    strategy.sma(spark, source, tmp_path / "a")
+    strategy.sma(spark, spark.read.parquet(source).repartition(3), tmp_path / "b")
+    assert_same(pq.read_table(tmp_path / "a"), pq.read_table(tmp_path / "b"))
+
+
+def test_a_later_merge_marks_all_untouched_keys_as_kept(spark, tmp_path):
+    table, incoming = incremental.monthly_table(spark, tmp_path), prices(spark, B=[2.0] * 33)
+    incremental.load_prices(table, prices(spark, A=[1.0]))
+    incremental.upsert_prices(table, incoming.where(F.col("date").between(day(30), day(31))))
+    incremental.upsert_prices(table, incoming.where(F.col("date") == day(32)))
+    assert values(table.read(), "action", by=["date"]) == ["kept", "kept", "kept", "inserted"]
+
+
+@pytest.mark.parametrize("max_rows", [10**6, 300])
+def test_a_snapshot_equals_the_single_jobs_and_tidies_up(spark, awkward, tmp_path, max_rows):
+    scratch = tmp_path / "scratch"
+    with splitting(spark, max_rows), shared_folder(spark, scratch):
+        audits.snapshot(spark, path(awkward, "prices"), tmp_path / "out")
+    assert scratch.exists() and not list(scratch.iterdir())
+    for name, make in {"sma": moving_average, "adjustment_audit": adjustment_audit}.items():
+        assert_same(pq.read_table(tmp_path / "out" / name), make(cut_prices(spark, awkward)))
