@@ -15,6 +15,7 @@ from barwright.operators.market import daily_totals, index_levels, market_regime
 from barwright.operators.momentum import Contest, momentum_features, momentum_ranking, trading_dates
 from barwright.operators.prices import row_key
 from barwright.operators.regimes import with_period_ids
+from barwright.plans.scratch import materialize
 from barwright.rules import RATIO_DECIMALS, RISK_ON, JumpRules, MomentumRules, RegimeRules
 
 
@@ -90,16 +91,22 @@ def latest_screen(
     audit: JumpRules = JumpRules(),
 ) -> DataFrame:
     """One line per configured ticker: its last session, rank, data grade and that day's regime."""
-    features = momentum_features(prices, momentum)
-    contest = Contest.among(features, trading_dates(prices), momentum.weights, "is_newest")
+    # Only the dates on which some ticker has its last session need to be ranked.
+    final_dates = F.broadcast(
+        traded_sessions(prices)
+        .groupBy("ticker")
+        .agg(F.max("date").alias("date"))
+        .select("date")
+        .distinct()
+        .withColumn("is_current", F.isnull(F.lead("date").over(Window.orderBy("date"))))
+    )
+    features = materialize(momentum_features(prices, momentum).join(final_dates, "date"))
+    contest = Contest.among(features, trading_dates(features), momentum.weights, "is_newest")
     ranks = contest.keeping("is_newest").ranked().where("is_newest")
-    newest = features.where("is_newest").select("ticker", "date", "close", "liquid")
-    last_date = traded_sessions(prices).selectExpr("max(date) as date", "true as is_current")
+    newest = features.where("is_newest").select("ticker", "date", "is_current", "close", "liquid")
     regime = market_regime(prices, market).select("date", "regime")
-    standing = (
-        newest.join(F.broadcast(regime), "date", "left")
-        .join(F.broadcast(last_date), "date", "left")
-        .join(ranks.select("ticker", *rounded(RATIO_DECIMALS, "score"), "rank"), "ticker", "left")
+    standing = newest.join(F.broadcast(regime), "date", "left").join(
+        ranks.select("ticker", *rounded(RATIO_DECIMALS, "score"), "rank"), "ticker", "left"
     )
     return (
         configured_tickers(universe)
