@@ -22,13 +22,20 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def dataset() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dataset() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def dataset(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dataset(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.1")
 
 
 @pytest.fixture(scope="session")

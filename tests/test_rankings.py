@@ -5,6 +5,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from barwright.operators import leaders, momentum
+from barwright.operators.jumps import ISOLATED, REVERSAL_1D
+from barwright.operators.signals import rank_migration
 from barwright.queries.dataset import cut_prices
 from barwright.rules import MomentumRules
 from barwright.sources.schemas import SCHEMAS
@@ -56,3 +58,64 @@ def test_a_day_without_a_ranking_does_not_end_a_streak(spark):
     streaks = leaders.leader_streaks(ranks(spark, "AB", "", "AB", "BA", "AB"), top=1)
     lengths = values(streaks, "ticker", "streak_days", by=["start_date"])
     assert lengths == [("A", 2), ("B", 1), ("A", 1)]
+
+
+def test_concentration_is_the_sum_of_squared_shares(spark):
+    found = leaders.leader_concentration(ranks(spark, "BACD", "BA"))
+    assert values(found, *found.columns) == [(day(0), 5, 3, "A", 2 / 5, 9 / 25)]
+
+
+def test_turnover_compares_with_the_last_date_that_has_a_ranking(spark):
+    found = leaders.leader_turnover(ranks(spark, "ABC", "", "BCA", "C"), top=2)
+    assert values(found, *found.columns) == [
+        (day(2), day(0), 1, 1, 1, 0.5),
+        (day(3), day(2), 0, 1, 1, 0),
+    ]
+
+
+def test_a_jump_on_the_base_date_is_outside_the_lookback(spark):
+    leading = ranks(spark, *[""] * 5, "AB").withColumn("base_date", F.lit(day(1)))
+    reasons = {1: REVERSAL_1D, 2: REVERSAL_1D, 5: ISOLATED, 6: ISOLATED}
+    jumps = [("A", day(on), reason) for on, reason in reasons.items()] + [("B", day(0), ISOLATED)]
+    audit = frame(spark, "ticker string, date date, suspected_reason string", jumps)
+    counts = ("ticker", "jump_count", "likely_error_count", "last_jump_date")
+    found = values(leaders.jump_exposure(leading, audit), *counts)
+    assert found == [("A", 2, 1, day(5)), ("B", 0, 0, None)]
+
+
+def test_two_tickers_swap_fifths_between_the_ends_of_two_months(spark):
+    table = prices(spark, A=[1.0] * 30 + [1.0, 2.0], B=[1.0] * 30 + [2.0, 2.0])
+    found = rank_migration(table, ONE_DAY)
+    assert values(found, *found.columns) == [(1, 3, 1, 1), (3, 1, 1, 1)]
+
+
+@pytest.fixture
+def imported(spark):
+    rows = [
+        *[("2015-01-01", "a", "3.75"), ("2015-01-01", "A", " 3 "), ("2015-01-01", "B", "1e1")],
+        *[("2015-01-02", "A", "5.9"), ("2015-01-02", "B", "11"), ("2015-01-02", "C", "11")],
+        *[("2015-01-03", "A", "-0.5"), ("2015-02-30", "A", "1"), ("2015-01-03", "D", "first")],
+    ]
+    return frame(spark, SCHEMAS["rank_archive"], rows)
+
+
+def test_imported_ranks_are_cut_towards_zero(imported):
+    assert values(leaders.coerce_ranking(imported), "rank") == [0, 3, 3, 5, 10, 11, 11]
+
+
+def test_stability_counts_repeats_and_ranks_below_one(imported):
+    found = leaders.ranking_stability(imported)
+    assert values(found, *found.columns) == [
+        ("A", 3, 4, 4, day(0), day(2)),
+        ("B", 0, 0, 1, None, None),
+        ("C", 0, 0, 0, None, None),
+    ]
+
+
+def test_only_a_repeat_among_the_leaders_makes_a_date_unreviewable(imported):
+    found = leaders.rank_conflicts(imported)
+    assert values(found, *found.columns) == [
+        (day(0), 3, 1, 1, 0, False),
+        (day(1), 3, 1, 0, 0, True),
+        (day(2), 1, 0, 0, 1, True),
+    ]

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from barwright.operators import market, regimes
-from barwright.rules import RISK_OFF, RISK_ON, UNAVAILABLE, RegimeRules
+from barwright.operators import market, regimes, screens
+from barwright.operators.momentum import momentum_ranking
+from barwright.rules import RISK_OFF, RISK_ON, UNAVAILABLE, MomentumRules, RegimeRules
 from tests.building import day, frame, prices, values
 
 INDEX = (
@@ -10,6 +11,7 @@ INDEX = (
     " regime_valid boolean"
 )
 LABELS = "date date, above_tasi_sma200 boolean, breadth double, regime_valid boolean, regime string"
+TWO_DAYS = RegimeRules(index_window=2, sma_window=2)
 
 
 def labelled(spark, breadths, step=1):
@@ -84,3 +86,41 @@ def test_the_buffer_holds_the_last_decided_label(spark):
 def test_the_sweep_has_a_row_per_threshold_even_without_valid_dates(spark):
     sweep = regimes.breadth_threshold_sweep(labelled(spark, [None]))
     assert values(sweep, "risk_on_days") == [0] * 7
+
+
+def test_each_market_has_its_own_index_and_regime(spark):
+    table = prices(spark, **{"A.X": [10.0, 20.0, 40.0], "b.y": [40.0, 20.0, 10.0]})
+    found = market.regime_by_market(table, TWO_DAYS)
+    assert values(found, "tasi_proxy_close", "regime", by=["market", "date"]) == [
+        *[(100, UNAVAILABLE), (200, RISK_ON), (400, RISK_ON)],
+        *[(100, UNAVAILABLE), (50, RISK_OFF), (25, RISK_OFF)],
+    ]
+
+
+def test_a_spike_lifts_the_index_for_good(spark):
+    table = prices(spark, A=[100.0, 200.0, 100.0], B=[100.0, 100.0, 87.5])
+    found = market.index_without_jumps(table, TWO_DAYS)
+    assert values(found, *found.columns) == [
+        (day(0), 0, 100, 100, False),
+        (day(1), 1, 150, 100, True),
+        (day(2), 1, 103.125, 87.5, False),
+    ]
+
+
+def test_listings_and_delistings_by_month(spark):
+    table = prices(spark, A=[1.0] * 70, B=[1.0] * 10, C=[None] * 40 + [1.0] * 5)
+    found = market.listing_changes(table)
+    assert values(found, *found.columns[1:], by=["month"]) == [(2, 2, 1), (2, 1, 1), (1, 0, None)]
+
+
+def test_leaders_by_regime(spark):
+    table = prices(spark, A=[10.0, 15.0, 22.5, 11.25], B=[10.0, 25.0, 62.5, 31.25])
+    rules = MomentumRules(0, 1, 1, 1, 1, 1)
+    periods = screens.period_leaders(table, rules, TWO_DAYS)
+    assert values(periods, *periods.columns) == [
+        (day(1), day(2), RISK_ON, 2, 3, "A", 2),
+        (day(3), day(3), RISK_OFF, 1, -0.5, "A", 1),
+    ]
+    ranking, labels = momentum_ranking(table, rules), market.market_regime(table, TWO_DAYS)
+    leading = values(screens.risk_on_leaders(ranking, labels, top=1), "date", "ticker", "breadth")
+    assert leading == [(day(1), "B", 1), (day(2), "B", 1)]

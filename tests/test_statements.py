@@ -1,51 +1,67 @@
 """Every query with an exact result returns what its SQL statement returns."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
-from barwright.queries import audits, feed, history, indicators, rankings, regimes, research
+from barwright.queries import feed, indicators
 from tests.building import setting, splitting
 from tests.comparing import assert_same, run_sql
 from tests.statements import STATEMENTS
 
-# The streaming and multi-table jobs reuse operators that meet the awkward rows on their own.
-OPERATORS = [
-    query
-    for query in STATEMENTS
-    if not query.__name__.startswith("stream_")
-    and query not in (history.job_full_run, history.job_snapshot, history.ranking_append)
-]
-
-# Between them, these use every kind of split plan.
-SPLIT = [
-    feed.bar_versions,
-    feed.rejected_bars,
-    audits.feed_quality_audit,
-    audits.jump_clusters,
-    audits.jump_threshold_sweep,
-    audits.stale_price_runs,
-    indicators.sma_crossovers,
-    rankings.quality_gated_ranking,
-    regimes.regime_by_market,
-    regimes.regime_periods,
-    research.score_quintile_returns,
-]
-
-
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_typical_data(spark, dataset, query):
-    assert_same(query(spark, dataset), run_sql(dataset, STATEMENTS[query]))
+# The streaming jobs meet the awkward rows in their own tests.
+BATCH_QUERIES = [query for query in STATEMENTS if not query.__name__.startswith("stream_")]
+
+
+def results_of(spark: SparkSession, folder: str, queries: Iterable) -> dict[Callable, Future]:
+    """Small queries spend most of their time in planning, so several are run at once."""
+
+    @inheritable_thread_target(spark)
+    def run(query):
+        return query(spark, folder).toArrow()
 
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
 
-@pytest.mark.parametrize("query", OPERATORS)
-def test_on_awkward_data_in_another_time_zone(spark, awkward, query):
+
+@pytest.fixture(scope="module")
+def typical_results(spark, dataset):
+    return results_of(spark, dataset, BATCH_QUERIES)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward):
     with setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):
-        assert_same(query(spark, awkward), run_sql(awkward, STATEMENTS[query]))
+        return results_of(spark, awkward, BATCH_QUERIES)
 
 
-@pytest.mark.parametrize("query", SPLIT)
-def test_with_oversized_groups(spark, awkward, query):
+@pytest.fixture(scope="module")
+def split_results(spark, awkward):
     with splitting(spark, 8):
-        assert_same(query(spark, awkward), run_sql(awkward, STATEMENTS[query]))
+        return results_of(spark, awkward, BATCH_QUERIES)
+
+
+@pytest.mark.parametrize("query", BATCH_QUERIES)
+def test_on_typical_data(typical_results, dataset, query):
+    assert_same(typical_results[query].result(), run_sql(dataset, STATEMENTS[query]))
+
+
+@pytest.mark.parametrize("query", [query for query in STATEMENTS if query not in BATCH_QUERIES])
+def test_streams_on_typical_data(spark, dataset, query):
+    assert_same(query(spark, dataset), run_sql(dataset, STATEMENTS[query]))
+
+
+@pytest.mark.parametrize("query", BATCH_QUERIES)
+def test_on_awkward_data_in_another_time_zone(awkward_results, awkward, query):
+    assert_same(awkward_results[query].result(), run_sql(awkward, STATEMENTS[query]))
+
+
+@pytest.mark.parametrize("query", BATCH_QUERIES)
+def test_with_oversized_groups(split_results, awkward, query):
+    assert_same(split_results[query].result(), run_sql(awkward, STATEMENTS[query]))
 
 
 @pytest.mark.parametrize(
