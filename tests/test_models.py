@@ -118,6 +118,12 @@ def test_reversals_are_predicted_on_held_out_jumps(spark, large_dataset):
     assert area_under_curve(found["probability"], found["reversed"]) > 0.85
 
 
+def test_reversals_are_also_predicted_inside_the_training_period(spark, large_dataset):
+    known = all_prices(spark, large_dataset).where(F.col("date") < research.HOLD_OUT_FROM)
+    found = as_pandas(reversal_probabilities(known, date(2014, 10, 1)), "line_id")
+    assert area_under_curve(found["probability"], found["reversed"]) > 0.65
+
+
 def test_a_prediction_does_not_depend_on_later_rows(spark, awkward):
     table, known = all_prices(spark, awkward), F.col("date") < date(2016, 1, 1)
     with_future = reversal_probabilities(table, research.HOLD_OUT_FROM).where(known)
