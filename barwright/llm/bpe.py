@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from barwright.llm.memory import release_memory, releasing
 from barwright.llm.text import BLANKS, Lists, TextBlock, bounds_of, slices
 from barwright.plans.scratch import materialize, scratch_folder
 from barwright.sources.storage import Location
@@ -62,10 +63,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS
     definition = spark.sparkContext.broadcast(tokenizer.to_str())
     doc_id = f"doc_id {docs.select('doc_id').dtypes[0][1]}"
 
+    @releasing
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches, block_words)):
             yield from _numbered(block, TaskContext.get().partitionId() << 32 | number, shards)
 
+    @releasing
     def encode_shard(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own_tokenizer, table = Tokenizer.from_str(definition.value), {}
@@ -113,6 +116,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     others = encoded.drop("token_ids", "decoded")
     decoder = tokenizer.decoder
 
+    @releasing
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _whole_documents(batches):
             starts = np.append(np.flatnonzero(tokens["record"].is_valid()), len(tokens))
@@ -190,8 +194,8 @@ def _packed(words: Iterable[list[int]]) -> bytes:
 
 def _unpacked(answers: Iterable[bytes]) -> Lists:
     ended = np.frombuffer(b"".join(map(zstandard.decompress, answers)), "<i4")
-    bounds = np.append(0, np.flatnonzero(ended == _WORD_END) + 1)
-    return Lists(ended, bounds).where(ended != _WORD_END)
+    ends = np.flatnonzero(ended == _WORD_END)
+    return Lists(ended[ended != _WORD_END], np.append(0, ends - np.arange(len(ends))))
 
 
 def _bucketed_by_block(rows: DataFrame, buckets: int) -> DataFrame:
@@ -213,6 +217,8 @@ def _join_by_position(documents: pa.Table, answers: pa.Table) -> pa.Table:
         positions = Lists.from_arrow(documents["positions"][part])
         per_word = table.take(positions.values)
         token_ids.append(Lists(per_word.values, per_word.bounds[positions.bounds]).to_arrow())
+    del table
+    release_memory()
     return pa.table({"doc_id": documents["doc_id"], "token_ids": pa.chunked_array(token_ids)})
 
 

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barwright.llm.memory import releasing
+
 # The characters that separate words: space, tab, line feed, vertical tab, form feed and return.
 BLANKS = " \t\n\v\f\r"
 
@@ -81,7 +83,8 @@ class Lists(NamedTuple):
         return Lists(self.values[ranges(starts, sizes)], bounds_of(sizes))
 
     def where(self, keep: np.ndarray) -> "Lists":
-        return Lists(self.values[keep], bounds_of(keep)[self.bounds])
+        kept = np.flatnonzero(keep)
+        return Lists(self.values[kept], np.searchsorted(kept, self.bounds))
 
     def as_sets(self) -> "Lists":
         """Each row's distinct values, in ascending order."""
@@ -171,10 +174,12 @@ def per_text(work: Callable[[TextBlock], pa.Array], returns: str, text: Column)
     """A column of type ``returns``, computed by ``work`` for block after block. Null is empty."""
 
     @F.arrow_udf(returns)
-    def in_blocks(texts: pa.Array) -> pa.Array:
-        sizes = np.asarray(pc.binary_length(texts).fill_null(0))
-        blocks = (TextBlock.of(texts[part]) for part in slices(sizes, BLOCK_BYTES))
-        return pa.concat_arrays([work(block) for block in blocks])
+    @releasing
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sizes = np.asarray(pc.binary_length(texts).fill_null(0))
+            blocks = (TextBlock.of(texts[part]) for part in slices(sizes, BLOCK_BYTES))
+            yield pa.concat_arrays([work(block) for block in blocks])
 
     return in_blocks(text.cast("string"))
 

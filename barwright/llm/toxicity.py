@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.factorization import FactorizationMachine, Fitting, fit, logistic
+from barwright.llm.memory import release_memory
 from barwright.llm.text import Lists, TextBlock, bounds_of, byte_set, per_text, ranges
 from barwright.plans.scratch import materialize, scratch_scope
 
@@ -94,7 +95,9 @@ def train_toxicity(
             .first()
         )
         sample = examples.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
+    release_memory()
     machine = fit(Lists.from_arrow(sample["terms"]), sample["toxic"].to_numpy(), fitting)
+    release_memory()
     usual_bytes = pc.quantile(sample["bytes"], _USUAL_SHARE)[0].as_py() or 0
     return ToxicityModel(machine, max(int(usual_bytes), _MIN_PASSAGE_BYTES))
 
