@@ -40,24 +40,26 @@ class Automaton:
     def states(self, data: bytes) -> np.ndarray:
         """The state after each byte.
 
-        Every lane is first run as if it began in state 0. Where its predecessor ends otherwise, it
-        is run again from there, but only until it falls in with the states already noted.
+        All lanes are run side by side, as if each began in state 0. Where a match is under way at a
+        lane's start, the true run is followed from there until it falls in with the states noted.
         """
-        columns = np.frombuffer(data.translate(self.classes), np.uint8)
-        columns = np.pad(columns, (0, -len(data) % _LANE_BYTES)).reshape(-1, _LANE_BYTES).T.copy()
+        columns = data.translate(self.classes)
+        lanes = np.frombuffer(columns + bytes(-len(data) % _LANE_BYTES), np.uint8)
         table, width = self.transitions.ravel(), self.transitions.shape[1]
-        states = np.zeros((_LANE_BYTES + 1, columns.shape[1]), table.dtype)
-        for step, column in enumerate(columns):
+        states = np.zeros((_LANE_BYTES + 1, len(lanes) // _LANE_BYTES), table.dtype)
+        for step, column in enumerate(lanes.reshape(-1, _LANE_BYTES).T.copy()):
             states[step + 1] = table.take(states[step] * width + column)
-        while len(lanes := np.flatnonzero(states[0, 1:] != states[-1, :-1]) + 1):
-            states[0, lanes] = states[-1, lanes - 1]
-            for step, column in enumerate(columns):
-                reached = table.take(states[step, lanes] * width + column[lanes])
-                differs = reached != states[step + 1, lanes]
-                if not len(lanes := lanes[differs]):
+        states = states[1:].T.ravel()[: len(data)]
+
+        seams = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
+        noted, moves = memoryview(states), memoryview(table)
+        for seam in seams[states[seams - 1] > 0].tolist():
+            for place in range(seam, len(data)):
+                state = moves[noted[place - 1] * width + columns[place]]
+                if state == noted[place]:
                     break
-                states[step + 1, lanes] = reached[differs]
-        return states[1:].T.ravel()[: len(data)]
+                noted[place] = state
+        return states
 
 
 class _Fragment(NamedTuple):

@@ -130,18 +130,17 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield pa.record_batch({"record": tokens["record"].drop_null(), "decoded": texts})
 
     record = F.struct(F.lit(0), *(encoded[f"`{name}`"] for name in others.columns))
-    runs = f"""transform(
+    # Only the first row of a document carries its other columns.
+    runs = f"""inline(transform(
         sequence(1, greatest(size(token_ids), 1), {_IDS_PER_ROW}),
-        start -> slice(token_ids, start, {_IDS_PER_ROW}))"""
-    tokens = encoded.select(record.alias("record"), F.expr(f"posexplode({runs}) as (place, ids)"))
+        start -> struct(if(start = 1, record, null), slice(token_ids, start, {_IDS_PER_ROW}))
+    )) as (record, ids)"""
+    tokens = encoded.select(record.alias("record"), "token_ids").selectExpr(runs)
     for slot in range(_IDS_PER_ROW):
         table = F.broadcast(pieces).toDF(f"id_{slot}", f"piece_{slot}")
         tokens = tokens.join(table, F.get("ids", slot) == F.col(f"id_{slot}"), "left")
-    # Only the first row of a document carries its other columns.
-    tokens = tokens.select(
-        F.when(F.col("place") == 0, F.col("record")).alias("record"),
-        F.array(*(f"piece_{slot}" for slot in range(_IDS_PER_ROW))).alias("pieces"),
-    )
+    joined = F.array(*(f"piece_{slot}" for slot in range(_IDS_PER_ROW)))
+    tokens = tokens.select("record", joined.alias("pieces"))
     schema = StructType([tokens.schema["record"]]).add("decoded", "string")
     kept = (F.col("record")[name].alias(name) for name in others.columns)
     return tokens.mapInArrow(put_together, schema).select(*kept, "decoded")

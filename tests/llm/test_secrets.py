@@ -65,6 +65,7 @@ def test_one_pass_finds_what_a_search_per_rule_finds(spark):
     parts += ["AKIA", "0123456789", "ABCDEFG", "deadbeef", "=a.b/c"]
     contents = ["".join(chance.choices(parts, k=60)) for _ in range(1500)]
     contents += ["token=token =abcdefg", "0" * 23, "0" * 24, "é" * 300_000 + " " + "f" * 900_000]
+    contents += ["secret=" + "x" * 2_000_000]
     expected = [by_one_search_per_rule(text) for text in contents]
     assert {span[0] for spans in expected for span in spans} == {"assign", "access", "hex"}
     assert spans_of(spark, contents) == expected
