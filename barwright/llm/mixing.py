@@ -16,6 +16,9 @@ from barwright.plans.scratch import materialize
 
 # A flight keeps two totals, documents and words, so it leaves at most two chances undecided.
 _CONSTRAINTS = 2
+
+# A source's last flight stops with this many, since more choices let the landing come nearer.
+_LANDING_DOCUMENTS = 10
 _TOLERANCE = 1e-9
 
 
@@ -58,7 +61,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Each document gets the whole part of its source's rate, and the fraction as its chance of one
     more copy. A flight decides all but two chances of a block. The undecided ones of many blocks
-    fly together in turn, until the last two of a source are rounded.
+    fly together in turn, until the last few of a source are rounded.
     """
     sized = identified(docs, F.col("source").cast("string").alias("source")).select(
         "doc_id",
@@ -137,21 +140,25 @@ def _decided(units: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _balance(block: pa.Table) -> pa.Table:
-    block = block.sort_by([(name, "descending") for name in ("size", "draw", "row_hash")])
+    block = block.sort_by([(name, "ascending") for name in ("size", "draw", "row_hash")])
     sizes = block["size"].to_numpy().astype(float)
     random = np.random.default_rng(block["draw"].to_numpy().view(np.uint64).sum())
-    chances = fly(block["chance"].to_numpy(), sizes, random)
     if block["blocks"][0].as_py() == 1:
-        chances = land(chances, sizes)
+        chances = land(fly(block["chance"].to_numpy(), sizes, random, _LANDING_DOCUMENTS), sizes)
+    else:
+        chances = fly(block["chance"].to_numpy(), sizes, random)
     place = block.schema.get_field_index("chance")
     return block.set_column(place, block.schema.field(place), pa.array(chances))
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but two ``chances``, keeping their sum, their words and each one's expectation.
+def fly(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = _CONSTRAINTS
+) -> np.ndarray:
+    """Decide all ``chances`` but ``leave``, keeping their sum, their words and each expectation.
 
-    ``sizes`` descend. Three neighbours at a time move along the one direction that changes neither
-    total, until one of them reaches 0 or 1. Long documents go first, so that short ones are left.
+    ``sizes`` ascend. Three neighbours at a time move along the one direction that changes neither
+    total, until one of them reaches 0 or 1. Long documents are left for last, since only their
+    like can make up for them.
     """
     chances = chances.copy()
     undecided = np.arange(len(chances))
@@ -160,7 +167,7 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
         reached = np.abs(chances[undecided] - rounded) < _TOLERANCE
         chances[undecided[reached]] = np.abs(rounded[reached])
         undecided = undecided[~reached]
-        if len(undecided) <= _CONSTRAINTS:
+        if len(undecided) <= leave:
             return chances
         trios = undecided[: 3 * max(len(undecided) // 6, 1)].reshape(-1, 3)
         direction = np.cross(np.ones(3), sizes[trios])
@@ -174,13 +181,13 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round what a flight left so that the words, and then the documents, change least."""
-    left = np.flatnonzero((chances > 0) & (chances < 1))
-
-    def drift(choice: tuple[float, ...]) -> tuple[float, float]:
-        change = np.array(choice) - chances[left]
-        return abs(change @ sizes[left]), abs(change.sum())
+    """Try every rounding of what a flight left, and take the one that changes the words least.
 
+    The number of documents may change by less than two, as it could after a complete flight.
+    """
+    left = np.flatnonzero((chances > 0) & (chances < 1))
+    choices = np.array(list(product((0.0, 1.0), repeat=len(left))))
+    choices = choices[np.abs(choices.sum(axis=1) - chances[left].sum()) < _CONSTRAINTS]
     landed = chances.copy()
-    landed[left] = min(product((0.0, 1.0), repeat=len(left)), key=drift)
+    landed[left] = choices[np.abs((choices - chances[left]) @ sizes[left]).argmin()]
     return landed

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from barwright.llm import queries
 from barwright.llm.mixing import Mixture, fly, land, mix_sources, plan_mix
 from tests.building import setting
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, odd_documents, words_of
@@ -61,3 +62,9 @@ def test_odd_rows(spark):
     assert mixed.dtypes == docs.dtypes
     repeated = plan.selectExpr("doc_id", "source", "explode(array_repeat(0, int(copies)))")
     assert bag(mixed, "doc_id", "source") == bag(repeated, "doc_id", "source")
+
+
+def test_the_query_brings_every_source_near_its_target(spark, dataset):
+    sources = queries.source_mix(spark, dataset).toPandas().groupby("source")
+    assert sources["target"].max().sum() == pytest.approx(sources["size"].sum().sum())
+    np.testing.assert_allclose(sources["taken"].sum(), sources["target"].max(), rtol=0.02)
