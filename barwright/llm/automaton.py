@@ -146,8 +146,10 @@ def _minimised(automaton: Automaton) -> Automaton:
     under_way = np.arange(len(automaton.accepts)) > 0
     traits, count = np.column_stack([under_way, automaton.accepts]), 0
     while True:
-        _, leaders, blocks = np.unique(traits, axis=0, return_index=True, return_inverse=True)
-        transitions = blocks[automaton.transitions].astype(np.int32)
-        if len(leaders) == count:
+        numbers: dict[bytes, int] = {}
+        blocks = np.array([numbers.setdefault(row.tobytes(), len(numbers)) for row in traits])
+        transitions = blocks.astype(np.int32)[automaton.transitions]
+        if len(numbers) == count:
+            _, leaders = np.unique(blocks, return_index=True)
             return Automaton(automaton.classes, transitions[leaders], automaton.accepts[leaders])
-        traits, count = np.column_stack([blocks, transitions]), len(leaders)
+        traits, count = np.column_stack([blocks, transitions]), len(numbers)
