@@ -14,7 +14,7 @@ from barwright.llm.mixing import mix_sources
 from barwright.llm.near_dedup import drop_near_duplicates
 from barwright.llm.queries import SOURCE_MIXTURE, token_digests, toxicity_model, word_tokenizer
 from barwright.llm.toxicity import drop_toxic
-from barwright.plans.scratch import scratch_folder, scratch_scope
+from barwright.plans.scratch import materialize, scratch_folder, scratch_scope
 from barwright.queries.dataset import path
 
 
@@ -42,10 +42,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id`` and token ``ids``, their number, and digests of both directions."""
+    """Each row's ``doc_id`` and ``token_ids``, their number, and digests of both directions."""
     tokenizer = word_tokenizer(spark)
-    encoded = bpe.encode(docs, tokenizer).withColumn("ids", F.col("token_ids"))
-    return token_digests(encoded, tokenizer)
+    folder = scratch_folder(spark, "tokens")
+    # Storing the ids in between lets a task run one Python worker at a time instead of two.
+    with scratch_scope():
+        encoded = materialize(bpe.encode(docs, tokenizer), folder)
+    keyed = encoded.withColumn("key", F.struct("doc_id", F.xxhash64("token_ids")))
+    digests = token_digests(keyed.drop("doc_id"), tokenizer).distinct()
+    return keyed.join(digests.hint("shuffle_hash"), "key").drop("key")
 
 
 STAGES = [
