@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -23,9 +23,8 @@ from barwright.sources.storage import Location
 # A task numbers the distinct words of about this many words of text at a time.
 BLOCK_WORDS = 4_000_000
 
-_BATCH_WORDS = 2**18
+_BATCH_WORDS = 2**16
 _MAX_BUCKETS = 100_000
-_WORD_END = -1
 
 # Handing a row to Python costs far more than joining an id, so ids are joined several to a row.
 _IDS_PER_ROW = 12
@@ -61,7 +60,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     definition = spark.sparkContext.broadcast(tokenizer.to_str())
-    doc_id = f"doc_id {docs.select('doc_id').dtypes[0][1]}"
+    ((_, id_type),) = docs.select("doc_id").dtypes
 
     @releasing
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,13 +75,15 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS
             words = zstandard.decompress(request["words"][0].as_py()).decode().split(" ")
             unseen = [word for word in words if word not in table]
             table.update(zip(unseen, _encode(own_tokenizer, unseen)))
-            ids = pa.array([_packed(map(table.get, words))])
-            yield request.drop_columns("words").append_column("ids", ids)
+            ids = Lists.from_arrow(pa.array(map(table.get, words), pa.list_(pa.int32())))
+            yield request.drop_columns("words").append_column("ids", pa.array([_packed(ids)]))
 
-    words = F.array_remove(F.split(F.col("text").cast("string"), f"[{BLANKS}]+"), "")
+    # A split at one plain character is the fastest. The tokenizer drops any other blanks itself.
+    words = F.split(F.replace(F.col("text").cast("string"), F.lit("\n"), F.lit(" ")), " ")
     stored = _bucketed_by_block(
         docs.select("doc_id", words.alias("words")).mapInArrow(
-            number_words, f"block long, shard int, words binary, {doc_id}, positions array<int>"
+            number_words,
+            f"block long, shard int, words binary, doc_ids array<{id_type}>, positions binary",
         ),
         min(shards, _MAX_BUCKETS),
     )
@@ -93,19 +94,22 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS
         .groupBy("shard")
         .applyInArrow(encode_shard, "block long, shard int, ids binary")
     )
-    documents = stored.where("shard is null").select("block", "doc_id", "positions")
+    documents = stored.where("shard is null").select("block", "doc_ids", "positions")
     return (
         documents.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_join_by_position, f"{doc_id}, token_ids array<int>")
+        .applyInArrow(_join_by_position, f"doc_id {id_type}, token_ids array<int>")
     )
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def decode(
+    encoded: DataFrame, tokenizer: Tokenizer, then: Callable[[str], str] | None = None
+) -> DataFrame:
     """Replace ``token_ids`` by ``decoded``, the text that ``tokenizer`` makes of them.
 
     Special tokens are kept. Null ids and ids outside the vocabulary are skipped, and no ids give
     the empty text. All rows and other columns are returned, but for an earlier ``decoded``.
+    If only a digest or the like of each text is wanted, ``then`` derives it before it is sent back.
 
     Each id is joined to its piece. The pieces are broadcast, there being one for each entry of the
     vocabulary, so a document's tokens stay together and in order, and nothing is shuffled.
@@ -127,6 +131,8 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 texts = pc.binary_join(lists, " ")
             else:
                 texts = pa.array(map(decoder.decode, lists.to_pylist()), pa.string())
+            if then:
+                texts = pa.array(map(then, texts.to_pylist()), pa.string())
             yield pa.record_batch({"record": tokens["record"].drop_null(), "decoded": texts})
 
     record = F.struct(F.lit(0), *(encoded[f"`{name}`"] for name in others.columns))
@@ -175,34 +181,34 @@ def _numbered(block: pa.Table, number: int, shards: int) -> Iterator[pa.RecordBa
     packed = [zstandard.compress(words.as_buffer()) for words in pc.binary_join(lists, " ")]
     sizes = np.asarray(pc.list_value_length(block["words"]).fill_null(0))
     positions = Lists(np.argsort(order).astype(np.int32)[coded.indices], bounds_of(sizes))
-    rows = pa.concat_tables(
-        [
-            pa.table({"shard": used.astype(np.int32), "words": pa.array(packed, pa.binary())}),
-            pa.table({"doc_id": block["doc_id"], "positions": positions.to_arrow()}),
-        ],
-        promote_options="default",
-    )
+    parts = list(slices(sizes + 1, _BATCH_WORDS))
+    edges = [*(part.start for part in parts), len(sizes)]
+    words = {"shard": used.astype(np.int32), "words": pa.array(packed, pa.binary())}
+    documents = {
+        "doc_ids": pa.ListArray.from_arrays(edges, block["doc_id"].combine_chunks()),
+        "positions": [_packed(positions.take(np.r_[part])) for part in parts],
+    }
+    rows = pa.concat_tables([pa.table(words), pa.table(documents)], promote_options="default")
     return rows.add_column(0, "block", pa.repeat(number, len(rows))).to_batches()
 
 
-def _packed(words: Iterable[list[int]]) -> bytes:
-    """The ids of some words, compressed: as plain integers they would be most of the shuffle."""
-    ended = chain.from_iterable((*ids, _WORD_END) for ids in words)
-    return zstandard.compress(np.fromiter(ended, "<i4").tobytes())
+def _packed(lists: Lists) -> bytes:
+    """Compress lists of integers, which would otherwise be most of what is stored and shuffled."""
+    numbers = np.concatenate([[len(lists.sizes)], lists.sizes, lists.values])
+    return zstandard.compress(numbers.astype("<i4").tobytes())
 
 
-def _unpacked(answers: Iterable[bytes]) -> Lists:
-    ended = np.frombuffer(b"".join(map(zstandard.decompress, answers)), "<i4")
-    ends = np.flatnonzero(ended == _WORD_END)
-    return Lists(ended[ended != _WORD_END], np.append(0, ends - np.arange(len(ends))))
+def _unpacked(packed: bytes) -> Lists:
+    numbers = np.frombuffer(zstandard.decompress(packed), "<i4")
+    sizes, values = np.split(numbers[1:], numbers[:1])
+    return Lists(values, bounds_of(sizes))
 
 
 def _bucketed_by_block(rows: DataFrame, buckets: int) -> DataFrame:
     """Store ``rows`` in the shared folder so that grouping them by ``block`` needs no shuffle."""
     spark, name = rows.sparkSession, f"barwright_words_{uuid.uuid4().hex}"
     path = f"{scratch_folder(spark, 'words')}/table"
-    options = {"compression": "zstd", "parquet.enable.dictionary": "false"}
-    rows.write.bucketBy(buckets, "block").options(**options).saveAsTable(name, "parquet", path=path)
+    rows.write.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=path)
     stored = spark.table(name)
     # The table is external, so this removes only its name from the catalog.
     spark.sql(f"drop table {name}")
@@ -210,15 +216,15 @@ def _bucketed_by_block(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def _join_by_position(documents: pa.Table, answers: pa.Table) -> pa.Table:
-    table = _unpacked(answers.sort_by("shard")["ids"].to_pylist())
+    shards = (_unpacked(ids.as_py()).to_arrow() for ids in answers.sort_by("shard")["ids"])
+    table = Lists.from_arrow(pa.chunked_array(shards, pa.list_(pa.int32())))
+    release_memory()
     token_ids = []
-    for part in slices(np.asarray(pc.list_value_length(documents["positions"])), _BATCH_WORDS):
-        positions = Lists.from_arrow(documents["positions"][part])
+    for positions in (_unpacked(packed.as_py()) for packed in documents["positions"]):
         per_word = table.take(positions.values)
         token_ids.append(Lists(per_word.values, per_word.bounds[positions.bounds]).to_arrow())
-    del table
-    release_memory()
-    return pa.table({"doc_id": documents["doc_id"], "token_ids": pa.chunked_array(token_ids)})
+    doc_ids = pc.list_flatten(documents["doc_ids"])
+    return pa.table({"doc_id": doc_ids, "token_ids": pa.chunked_array(token_ids)})
 
 
 def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,8 +131,8 @@ def token_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
         }
     )
-    decoded = bpe.decode(counted, tokenizer)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    decoded = bpe.decode(counted, tokenizer, lambda text: sha256(text.encode()).hexdigest())
+    return decoded.withColumnRenamed("decoded", "decoded_sha256")
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

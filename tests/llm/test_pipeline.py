@@ -39,7 +39,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert all(count <= 3 * unlike[doc_id] for doc_id, count in mixed.items())
     assert bag(encoded, "doc_id") == mixed
     expected = word_tokenizer(spark).encode(CLEAN[2][1], add_special_tokens=False).ids
-    assert values(encoded.where("doc_id = 102"), "ids")[0] == expected
+    assert values(encoded.where("doc_id = 102"), "token_ids")[0] == expected
 
 
 def test_an_empty_corpus_passes_all_stages(spark, folder):
