@@ -32,6 +32,7 @@ from barwright.plans.scratch import materialize
 # A task compares two tiles of about this many shingles. A node counts as at least _NODE_SHINGLES.
 TILE_SHINGLES = 500_000
 _NODE_SHINGLES = 250
+_MIN_FILL = 1 / 16
 
 
 def near_duplicates(
@@ -162,14 +163,17 @@ def _with_pieces(spokes: DataFrame, roots: DataFrame, candidates: DataFrame) ->
 def _tile_counts(members: DataFrame, tile_shingles: int) -> DataFrame:
     """How many tiles the strays and the rest of each bucket fill, if it has several pieces.
 
-    The same nodes often meet in many bands; one such bucket stands for all.
+    The same nodes often meet in many bands; one such bucket stands for all. Few strays are cheap to
+    copy, so the rest is then cut into smaller tiles.
     """
     tiles = f"greatest(n_shingles, {_NODE_SHINGLES}) / {tile_shingles}"
+    strays, rest = f"sum(if(stray, {tiles}, 0))", f"sum(if(stray, 0, {tiles}))"
+    fill = f"least(greatest({strays}, {_MIN_FILL}d), 1)"
     return materialize(
         members.groupBy("bucket")
         .agg(
-            F.expr(f"int(ceil(sum(if(stray, {tiles}, 0)))) as stray_tiles"),
-            F.expr(f"int(ceil(sum(if(stray, 0, {tiles})))) as hub_tiles"),
+            F.expr(f"int(ceil({strays})) as stray_tiles"),
+            F.expr(f"int(ceil({rest} / {fill})) as hub_tiles"),
             _varies("piece").alias("broken"),
             F.expr("struct(bit_xor(xxhash64(node)), bit_xor(xxhash64(1, node))) as membership"),
         )
@@ -205,10 +209,11 @@ def _links_between_pieces(
 ) -> DataFrame:
     """Compare each tile of a bucket's strays with itself and with the bucket's later tiles."""
     counts = _tile_counts(members, tile_shingles)
-    if not counts.where("stray_tiles > 1").isEmpty():
+    is_large = F.greatest("stray_tiles", "hub_tiles") > 1
+    if not counts.where(is_large).isEmpty():
         counted = materialize(salted_join(members, counts, "bucket", "inner"))
-        able = _able_to_link(counted.where("stray_tiles > 1"), sets, likeness)
-        remaining = counted.where("stray_tiles = 1").unionByName(able)
+        able = _able_to_link(counted.where(is_large), sets, likeness)
+        remaining = counted.where(~is_large).unionByName(able)
         members = materialize(remaining.select(members.columns))
         counts = _tile_counts(members, tile_shingles)
 
