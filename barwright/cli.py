@@ -16,6 +16,7 @@ from barwright.sources.exchange import export_prices
 JOBS: dict[str, Callable[..., dict[str, int]]] = {
     "ingest": loading.ingest,
     "ingest-files": loading.ingest_files,
+    "build-history": loading.build_history,
     "quarantine": loading.quarantine,
     "quality-audit": audits.quality_audit,
     "adjustment-audit": audits.adjustment_audit,
@@ -23,6 +24,8 @@ JOBS: dict[str, Callable[..., dict[str, int]]] = {
     "snapshot": audits.snapshot,
     "sma": strategy.sma,
     "momentum": strategy.momentum,
+    "rank-screen": strategy.rank_screen,
+    "ranking-replay": strategy.ranking_replay,
     "ranking-review": strategy.ranking_review,
     "regime": strategy.regime,
     "regime-diagnostics": strategy.regime_diagnostics,
@@ -72,6 +75,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name)
     elif parameter.default is False:
         command.add_argument(flag, action="store_true")
+    elif isinstance(parameter.default, tuple):
+        hint = f"default: {' '.join(parameter.default)}"
+        command.add_argument(flag, nargs="+", default=parameter.default, help=hint)
     else:
         hint = None if parameter.default is None else "default: %(default)s"
         kind = _OPTION_TYPES.get(parameter.name, str)

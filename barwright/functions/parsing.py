@@ -1,4 +1,7 @@
-"""Typed values from untrusted columns. Whatever cannot be read becomes null; nothing raises."""
+"""Typed values from untrusted columns. Whatever cannot be read becomes null; no value raises."""
+
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +12,25 @@ from barwright.functions.numeric import finite
 # Spellings of a true flag, after trimming and lower-casing.
 TRUE_WORDS = ("true", "1", "yes")
 
+ISO_DATES = ("YYYY-MM-DD",)
+
+_DATE_FIELDS = ("YYYY", "MM", "DD")
+_DATE_FORMAT = re.compile("[-/. ]?".join(["(YYYY|MM|DD)"] * 3))
+
 # Spark's casts alone would also accept "2017-03", "12.5d", "0x1p3" and "inf".
-_ISO_DATE = r"^ *+(?!0000)\d{4}-\d\d-\d\d *+\z"
 _DECIMAL_CHARACTERS = r"^[0-9.eE +-]++\z"
 _NUMBER_LIMIT = "1e18"
 
 
-def parse_date(name: str) -> Column:
-    """A real YYYY-MM-DD date, outer spaces aside."""
-    return F.expr(f"if(`{name}` rlike r'{_ISO_DATE}', try_cast(`{name}` as date), null)")
+def parse_date(name: str, formats: Sequence[str] = ISO_DATES) -> Column:
+    """A real date in the first of the ``formats`` that gives one, outer spaces aside.
+
+    A format holds ``YYYY``, ``MM`` and ``DD`` in any order and either case, joined by a dash, a
+    slash, a dot, a space or nothing. Any other format is a ``ValueError``.
+    """
+    if not formats:
+        raise ValueError("give at least one date format")
+    return F.coalesce(*(_date_in_format(name, layout.upper()) for layout in formats))
 
 
 def parse_number(name: str) -> Column:
@@ -42,12 +55,12 @@ def as_ticker(name: str = "ticker") -> Column:
     return F.upper(name)
 
 
-def as_date(table: DataFrame, name: str = "date") -> Column:
+def as_date(table: DataFrame, name: str = "date", formats: Sequence[str] = ISO_DATES) -> Column:
     """A date from a column of any type. Typed dates pass as they are, so filters reach the scan."""
     kind = table.schema[name].dataType
     if isinstance(kind, T.DateType | T.TimestampType | T.TimestampNTZType):
         return F.col(name).cast("date")
-    return parse_date(name) if isinstance(kind, T.StringType) else F.lit(None).cast("date")
+    return parse_date(name, formats) if isinstance(kind, T.StringType) else F.lit(None).cast("date")
 
 
 def as_number(table: DataFrame, name: str) -> Column:
@@ -68,3 +81,15 @@ def market_of(ticker: str = "ticker") -> Column:
     """The market suffix after a ticker's last dot, or the empty string if it has no dot."""
     suffix = F.upper(F.trim(F.substring_index(ticker, ".", -1)))
     return F.when(F.col(ticker).contains("."), suffix).otherwise("")
+
+
+def _date_in_format(name: str, layout: str) -> Column:
+    fields = _DATE_FORMAT.fullmatch(layout)
+    if not fields or set(fields.groups()) != set(_DATE_FIELDS):
+        raise ValueError(f"date format {layout!r} must hold YYYY, MM and DD once each")
+    digits = re.sub("[MD]", "[0-9]", re.escape(layout)).replace("YYYY", "(?!0000)[0-9]{4}")
+    iso = text = f"`{name}`"
+    if layout not in ISO_DATES:
+        parts = (f"substr(trim({text}), {layout.index(f) + 1}, {len(f)})" for f in _DATE_FIELDS)
+        iso = f"concat_ws('-', {', '.join(parts)})"
+    return F.expr(rf"if({text} rlike r'^ *+{digits} *+\z', try_cast({iso} as date), null)")

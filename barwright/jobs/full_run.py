@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.jobs import outputs
-from barwright.jobs.loading import BAR_COLUMNS
 from barwright.jobs.outputs import Tables, publish_tables
-from barwright.operators.revisions import DELIVERY_ORDER, latest_bars
+from barwright.operators.ingest import with_typed_delivery
+from barwright.operators.revisions import latest_bars
 from barwright.operators.trend import moving_average
 from barwright.plans.scratch import Keep, caching, scratch_scope, side_by_side
 from barwright.rules import CUT_DATE
-from barwright.sources.schemas import PRICE_COLUMNS
+from barwright.sources.schemas import DELIVERY_COLUMNS, PRICE_COLUMNS
 from barwright.sources.storage import Path
 from barwright.sources.tables import Source, check_targets, is_finished, read_table
 
@@ -113,7 +113,7 @@ def _jobs(ingest: Callable[[Keep], Tables]) -> dict[str, _Job]:
 def _current_prices(
     spark: SparkSession, source: Source, universe: Source, start: date, end: date | None, keep: Keep
 ) -> Tables:
-    bars = read_table(spark, source, (*BAR_COLUMNS, *DELIVERY_ORDER))
+    bars = with_typed_delivery(read_table(spark, source, DELIVERY_COLUMNS))
     current = latest_bars(bars, read_table(spark, universe, ["ticker"]), start, end)
     prices = current.select(F.col("bar_id").alias("line_id"), *PRICE_COLUMNS)
     return {"prices": prices}

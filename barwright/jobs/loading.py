@@ -1,21 +1,35 @@
 """Jobs that load what the provider delivered. They replace their earlier output."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.functions.parsing import as_ticker
-from barwright.jobs.outputs import SORT_KEYS
+from barwright.functions.parsing import ISO_DATES, as_ticker
+from barwright.jobs.outputs import SORT_KEYS, publish_tables
+from barwright.operators.consolidation import (
+    backfill_candidates,
+    consolidate,
+    feed_candidates,
+    stored_candidates,
+)
 from barwright.operators.ingest import complete_bars, configured_bars, dated_bars, rejected_bars
 from barwright.plans.scratch import scratch_scope
 from barwright.rules import INGEST_START
 from barwright.sources.provider_files import flat_bars, scan_landed_files, wide_bars
-from barwright.sources.schemas import BAR_FIELDS
+from barwright.sources.schemas import BAR_COLUMNS, DELIVERY_COLUMNS
 from barwright.sources.storage import Path
-from barwright.sources.tables import Output, Source, check_targets, in_order, publish, read_table
-
-BAR_COLUMNS = ("date", "ticker", *BAR_FIELDS)
+from barwright.sources.tables import (
+    Output,
+    Source,
+    check_targets,
+    in_order,
+    publish,
+    read_lines,
+    read_table,
+    require_sources,
+)
 
 _PROBED_BARS = 50
 
@@ -59,19 +73,52 @@ def ingest_files(
     file that is empty, holds an error text or lacks a column adds nothing and stops nothing.
     """
     check_targets(spark, [target], [landed_folder, flat_files, wide_files, universe], replace=True)
-    layouts = []
-    if landed_folder is not None:
-        layouts.append(flat_bars(scan_landed_files(spark, landed_folder)))
-    if flat_files is not None:
-        layouts.append(flat_bars(read_table(spark, flat_files, ["file_id", "ticker", "body"])))
-    if wide_files is not None:
-        layouts.append(wide_bars(read_table(spark, wide_files, ["file_id", "tickers", "body"])))
+    layouts = _file_bars(spark, landed_folder, flat_files, wide_files)
     if not layouts:
         raise ValueError("give at least one of landed_folder, flat_files and wide_files")
     bars, tickers = reduce(DataFrame.unionByName, layouts), read_table(spark, universe, ["ticker"])
     return _publish_prices(dated_bars(bars, start, end), tickers, target, keep_adjusted_close=True)
 
 
+@scratch_scope()
+def build_history(
+    spark: SparkSession,
+    universe: Source,
+    target: Path,
+    *,
+    feed: Source | None = None,
+    stored: Source | None = None,
+    landed_folder: Path | None = None,
+    flat_files: Source | None = None,
+    wide_files: Source | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
+    start: date | None = None,
+    end: date | None = None,
+) -> dict[str, int]:
+    """Build one price history from the feed, stored prices and backfill files, trusted in turn.
+
+    Each date and configured ticker gets one complete bar, with its source and whether the sources
+    disagree on the close. Text dates may be in any of the ``date_formats``. Without ``start`` no
+    bar is too early; ``end`` is excluded and defaults to today. Unusable files add nothing.
+    """
+    files = (landed_folder, flat_files, wide_files)
+    check_targets(spark, [target], [feed, stored, *files, universe], replace=True)
+    require_sources(spark, [feed, stored, *files, universe])
+    offers = [(backfill_candidates, lines) for lines in _file_bars(spark, *files, date_formats)]
+    if stored is not None:
+        offers.append((stored_candidates, read_lines(spark, stored, BAR_COLUMNS)))
+    if feed is not None:
+        offers.append((feed_candidates, read_table(spark, feed, DELIVERY_COLUMNS)))
+    if not offers:
+        raise ValueError("give at least one of feed, stored and the backfill files")
+    parts = (among(dated_bars(bars, start, end, date_formats)) for among, bars in offers)
+    candidates = reduce(DataFrame.unionByName, parts)
+    tickers = read_table(spark, universe, ["ticker"])
+    _require_usable_bar(candidates, tickers)
+    history = consolidate(candidates, tickers)
+    return publish_tables({"prices": history}, {"prices": target}, replace=True)
+
+
 @scratch_scope()
 def quarantine(
     spark: SparkSession,
@@ -88,23 +135,43 @@ def quarantine(
     return publish([Output(rejected_bars(bars, tickers, start, end), target)], replace=True)
 
 
+def _file_bars(
+    spark: SparkSession,
+    landed_folder: Path | None,
+    flat_files: Source | None,
+    wide_files: Source | None,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> list[DataFrame]:
+    """The typed lines of each kind of backfill file that is given."""
+    layouts = []
+    if landed_folder is not None:
+        layouts.append((flat_bars, scan_landed_files(spark, landed_folder)))
+    if flat_files is not None:
+        layouts.append((flat_bars, read_table(spark, flat_files, ["file_id", "ticker", "body"])))
+    if wide_files is not None:
+        layouts.append((wide_bars, read_table(spark, wide_files, ["file_id", "tickers", "body"])))
+    return [read(files, date_formats) for read, files in layouts]
+
+
 def _publish_prices(
     bars: DataFrame, universe: DataFrame, target: Path, keep_adjusted_close: bool
 ) -> dict[str, int]:
-    """Fail rather than publish an empty price table, which would mean that the feed is down."""
-    if not _has_usable_bar(bars, universe):
-        raise ValueError("no configured ticker has a usable bar")
+    _require_usable_bar(complete_bars(bars), universe)
     # A sort reads its input twice, first to sample its ranges, so the numbers are parsed after it.
     order = [key for key in SORT_KEYS["prices"] if key in bars.columns]
     prices = complete_bars(in_order(configured_bars(bars, universe), order), keep_adjusted_close)
     return publish([Output(prices, target)], replace=True)
 
 
-def _has_usable_bar(bars: DataFrame, universe: DataFrame) -> bool:
-    """The first few complete bars nearly always settle this; only otherwise are all searched."""
-    tickers = complete_bars(bars).select(as_ticker().alias("ticker"))
+def _require_usable_bar(complete: DataFrame, universe: DataFrame) -> None:
+    """Fail rather than publish an empty price table, which would mean that the feed is down.
+
+    The first few ``complete`` bars nearly always settle this; only otherwise are all searched.
+    """
+    tickers = complete.select(as_ticker().alias("ticker"))
     first = {ticker for (ticker,) in tickers.take(_PROBED_BARS)}
-    return not (
+    if (
         universe.where(as_ticker().isin(first)).isEmpty()
         and configured_bars(tickers, universe).isEmpty()
-    )
+    ):
+        raise ValueError("no configured ticker has a usable bar")

@@ -43,6 +43,7 @@ SORT_KEYS = {
     "sma": _BY_SESSION,
     "liquidity": _BY_SESSION,
     "ranking": ("date", "rank"),
+    "ranking_replay": ("as_of", "ticker"),
     "top3_review": ("date",),
     "ranking_stability": ("ticker",),
     "market_index": ("date",),

@@ -4,6 +4,8 @@ Only the moving average replaces its earlier output. The others refuse existing
 published ranking or regime is never changed by accident.
 """
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from barwright.jobs.outputs import (
@@ -13,13 +15,17 @@ from barwright.jobs.outputs import (
     regime_tables,
     review_tables,
 )
+from barwright.operators import replay
+from barwright.operators.momentum import rank_liquidity_table
 from barwright.operators.trend import moving_average
-from barwright.plans.scratch import caching, scratch_scope
-from barwright.rules import SMA_WINDOW, MomentumRules, RegimeRules, require_positive
+from barwright.plans.scratch import caching, materialize, scratch_scope
+from barwright.rules import CUT_DATE, SMA_WINDOW, MomentumRules, RegimeRules, require_positive
+from barwright.sources.schemas import DELIVERY_COLUMNS
 from barwright.sources.storage import Path
-from barwright.sources.tables import Source, check_targets, read_lines, read_table
+from barwright.sources.tables import Source, check_targets, read_lines, read_table, require_sources
 
 _CLOSES = ("date", "ticker", "close")
+_SCREEN = (*_CLOSES, "volume", "avg_traded_value_20d", "liquid")
 _LABELS = ("date", "above_tasi_sma200", "breadth", "regime_valid", "regime")
 
 
@@ -56,6 +62,51 @@ def momentum(
     return publish_tables(momentum_tables(prices, MomentumRules(liquidity_threshold)), targets)
 
 
+@scratch_scope()
+def rank_screen(
+    spark: SparkSession, source: Source, target: Path, *, date_format: str | None = None
+) -> dict[str, int]:
+    """Rank a stored liquidity table by momentum, taking its liquid flags as they are.
+
+    This is how an edited screen gets ranked: a true flag admits a session whatever its average, and
+    a false or missing one bars it. The factors still use all sessions.
+    """
+    check_targets(spark, [target], [source])
+    screen = read_lines(spark, source, _SCREEN, date_format)
+    # A sorted write reads its input twice, first to sample the ranges of its files.
+    ranking = materialize(rank_liquidity_table(screen))
+    return publish_tables({"ranking": ranking}, {"ranking": target})
+
+
+@scratch_scope()
+def ranking_replay(
+    spark: SparkSession,
+    stored: Source,
+    feed: Source,
+    universe: Source,
+    target: Path,
+    *,
+    liquidity_threshold: float = MomentumRules.liquidity_threshold,
+    start: date = CUT_DATE,
+    end: date | None = None,
+) -> dict[str, int]:
+    """Publish the ranking as it was known at each month's start, beside what later bars made of it.
+
+    History counts from ``start``. Delivered bars count up to ``end``, which defaults to today.
+    """
+    check_targets(spark, [target], [stored, feed, universe])
+    require_sources(spark, [stored, feed, universe])
+    comparison = replay.ranking_replay(
+        read_lines(spark, stored, (*_CLOSES, "volume")),
+        read_table(spark, feed, DELIVERY_COLUMNS),
+        read_table(spark, universe, ["ticker"]),
+        MomentumRules(liquidity_threshold),
+        start,
+        end,
+    )
+    return publish_tables({"ranking_replay": comparison}, {"ranking_replay": target})
+
+
 @scratch_scope()
 def ranking_review(
     spark: SparkSession,

@@ -1,12 +1,13 @@
 """From the provider's text bars to clean prices of the configured tickers."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import round_scaled, rounded
-from barwright.functions.parsing import as_date, as_number, as_ticker
+from barwright.functions.parsing import ISO_DATES, as_count, as_date, as_number, as_ticker
 from barwright.plans.joins import lookup
 from barwright.plans.rows import with_columns_once
 from barwright.rules import INGEST_START, MONEY_DECIMALS, PRICE_DECIMALS
@@ -54,21 +55,33 @@ def configured_bars(bars: DataFrame, universe: DataFrame) -> DataFrame:
     return lookup(tickers, universe.select(as_ticker().alias("ticker")), "ticker", "left_semi")
 
 
-def dated_bars(bars: DataFrame, start: date | None, end: date | None) -> DataFrame:
+def dated_bars(
+    bars: DataFrame, start: date | None, end: date | None, formats: Sequence[str] = ISO_DATES
+) -> DataFrame:
     """The bars dated from ``start`` up to ``end``, with the date typed."""
-    return with_columns_once(bars, {"date": as_date(bars)}).where(_in_range(start, end))
+    typed = with_columns_once(bars, {"date": as_date(bars, formats=formats)})
+    return typed.where(_in_range(start, end))
+
 
+def with_typed_delivery(bars: DataFrame) -> DataFrame:
+    """Type ``bar_id`` and ``fetched_at``, which are text in a feed that was read from CSV."""
+    fetched_at = F.col("fetched_at").try_cast("timestamp")
+    return bars.withColumns({"bar_id": as_count(bars, "bar_id"), "fetched_at": fetched_at})
 
-def complete_bars(bars: DataFrame, keep_adjusted_close: bool = False) -> DataFrame:
+
+def complete_bars(
+    bars: DataFrame, keep_adjusted_close: bool = False, carry: Sequence[Column] = ()
+) -> DataFrame:
     """The bars that have all prices and a volume, typed and rounded, in the order given."""
-    numbers = _numbers(bars, keep_adjusted_close)
+    numbers = _numbers(bars, keep_adjusted_close) | {"volume": as_count(bars, "volume")}
     complete = with_columns_once(bars, numbers).dropna(subset=list(BAR_FIELDS))
     return complete.select(
         *_delivery(bars),
+        *carry,
         "date",
         "ticker",
         *rounded(PRICE_DECIMALS, *PRICE_FIELDS),
-        F.rint("volume").try_cast("long").alias("volume"),
+        "volume",
         *(rounded(PRICE_DECIMALS, "adjusted_close") if keep_adjusted_close else ()),
     ).withColumn("traded_value", traded_value())
 

@@ -12,7 +12,7 @@ from barwright.plans.series import RollingMax, RollingSum, Series
 from barwright.rules import MONEY_DECIMALS, PRICE_DECIMALS, MomentumRules
 
 
-def traded_sessions(prices: DataFrame) -> DataFrame:
+def traded_sessions(prices: DataFrame, *columns: str) -> DataFrame:
     """Sessions that have a volume, with the close rounded and the traded value recomputed.
 
     The stored traded value is not trusted. ``cents`` holds the new one as a whole number.
@@ -22,7 +22,7 @@ def traded_sessions(prices: DataFrame) -> DataFrame:
         "traded_value": round_scaled("close * volume", MONEY_DECIMALS),
         "close": round_scaled("close", PRICE_DECIMALS),
     }
-    return sessions(prices, required=["volume"]).withColumns(amounts)
+    return sessions(prices, *columns, required=["volume"]).withColumns(amounts)
 
 
 def with_liquidity(series: Series, rules: MomentumRules, **more: RollingSum | RollingMax) -> Series:

@@ -36,9 +36,7 @@ def momentum_features(
     """
     series = ticker_series(traded_sessions(prices), rules.lookback, after=max(horizon, 1))
     series = series.with_columns(
-        **_bases(series, rules),
-        base_date=series.lag("date", rules.long_lookback),
-        is_newest=series.is_last(),
+        base_date=series.lag("date", rules.long_lookback), is_newest=series.is_last()
     )
     if horizon:
         series = (
@@ -48,9 +46,14 @@ def momentum_features(
             .with_columns(forward_return=change("later_close", "close"))
             .with_columns(forward_return=finite("forward_return"))
         )
-    series = _with_factors(with_liquidity(series, rules, **_windows(rules)), rules)
     working = ("cents", "window_cents", "short_base", "long_base", "window_volume", "highest")
-    return series.result().drop(*working, "later_close", POSITION)
+    return with_momentum(series, rules).result().drop(*working, "later_close", POSITION)
+
+
+def with_momentum(series: Series, rules: MomentumRules) -> Series:
+    """Add the liquidity and the unrounded factors to any series of traded sessions."""
+    series = series.with_columns(**_bases(series, rules))
+    return _with_factors(with_liquidity(series, rules, **_windows(rules)), rules)
 
 
 def _bases(series: Series, rules: MomentumRules) -> dict[str, Column]:

@@ -70,14 +70,15 @@ _TYPED_LINE = f"file_id, line_no, {day('date')} AS date, ticker, " + ", ".join(
     f"{number(name)} AS {name}" for name in _FIELDS
 )
 
-FLAT_FILE_BARS = f"""
-    SELECT {_TYPED_LINE} FROM (
-        SELECT file_id, line_no, ticker, {_FLAT_CELLS},
-            cells[coalesce(list_position(names, 'date'), list_position(names, 'index'))] AS date
-        FROM (
-            SELECT file_id, ticker, names, unnest(range(1, len(lines))) AS line_no,
-                string_split(unnest(lines[2:]), ',') AS cells
-            FROM {_FLAT_FILES}))"""
+FLAT_FILE_TEXT = f"""(
+    SELECT file_id, line_no, ticker, {_FLAT_CELLS},
+        cells[coalesce(list_position(names, 'date'), list_position(names, 'index'))] AS date
+    FROM (
+        SELECT file_id, ticker, names, unnest(range(1, len(lines))) AS line_no,
+            string_split(unnest(lines[2:]), ',') AS cells
+        FROM {_FLAT_FILES}))"""
+
+FLAT_FILE_BARS = f"SELECT {_TYPED_LINE} FROM {FLAT_FILE_TEXT}"
 
 FILE_COLUMN_CHECK = f"""
     SELECT file_id, ticker,
@@ -96,7 +97,7 @@ _WIDE_PLACES = ", ".join(
     f"min(place) FILTER (WHERE field = '{label}') AS {name}" for name, label in _FIELDS.items()
 )
 
-WIDE_FILE_BARS = f"""
+WIDE_FILE_TEXT = f"""(
     WITH files AS (SELECT file_id, tickers, {_LINES} AS lines FROM provider_wide),
     headers AS (
         SELECT file_id, tickers, unnest(range(1, greatest(len(a), len(b)) + 1)) AS place,
@@ -116,10 +117,11 @@ WIDE_FILE_BARS = f"""
         SELECT file_id, unnest(range(1, len(lines) - 1)) AS line_no,
             string_split(unnest(lines[3:]), ',') AS cells
         FROM files)
-    SELECT {_TYPED_LINE} FROM (
-        SELECT file_id, line_no, ticker, cells[1] AS date,
-            {", ".join(f"cells[layouts.{name}] AS {name}" for name in _FIELDS)}
-        FROM lines JOIN layouts USING (file_id))"""
+    SELECT file_id, line_no, ticker, cells[1] AS date,
+        {", ".join(f"cells[layouts.{name}] AS {name}" for name in _FIELDS)}
+    FROM lines JOIN layouts USING (file_id))"""
+
+WIDE_FILE_BARS = f"SELECT {_TYPED_LINE} FROM {WIDE_FILE_TEXT}"
 
 _FILE_BARS = f"""
     SELECT * REPLACE (upper(ticker) AS ticker)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.jobs import audits, incremental
+from barwright.jobs import audits, incremental, loading, strategy
 from barwright.jobs.full_run import full_run
 from barwright.operators import prices as price_table
 from barwright.operators.ingest import clean_bars
@@ -28,12 +28,16 @@ from barwright.queries.dataset import (
     fresh_targets,
     path,
     row_counts,
+    table,
 )
 from barwright.sources.exchange import export_prices, import_prices
 
 # The first date that the stored history does not cover.
 FIRST_NEW_DATE = date(2016, 7, 1)
 
+# The ways in which the provider has written dates.
+PROVIDER_DATE_FORMATS = ("YYYY-MM-DD", "YYYY/MM/DD", "DD/MM/YYYY")
+
 
 def cut_history(spark: SparkSession, folder: str) -> DataFrame:
     """The published prices from the cut date on, with no value altered."""
@@ -62,6 +66,31 @@ def job_full_run(spark: SparkSession, folder: str) -> DataFrame:
     return row_counts(spark, written)
 
 
+def job_build_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One bar per date and ticker from feed, stored prices and backfill files, with its source."""
+    (target,) = fresh_targets(spark, "prices")
+    loading.build_history(
+        spark,
+        table(spark, folder, "universe"),
+        target,
+        feed=table(spark, folder, "provider_bars"),
+        stored=all_prices(spark, folder),
+        flat_files=table(spark, folder, "provider_files"),
+        wide_files=table(spark, folder, "provider_wide"),
+        date_formats=PROVIDER_DATE_FORMATS,
+        end=RUN_DATE,
+    )
+    return spark.read.parquet(target)
+
+
+def job_ranking_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking known at each month's start, and what late and corrected bars made of it."""
+    (target,) = fresh_targets(spark, "ranking_replay")
+    inputs = all_prices(spark, folder), *bars_and_universe(spark, folder)
+    strategy.ranking_replay(spark, *inputs, target, end=RUN_DATE)
+    return spark.read.parquet(target)
+
+
 def prices_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored prices after the provider's current bars have been merged into them."""
     stored = incremental.monthly_table(spark, *fresh_targets(spark, "prices"))

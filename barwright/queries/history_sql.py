@@ -1,10 +1,16 @@
 """DuckDB statements of the queries that cut, export, rebuild and update the stored history."""
 
 from barwright.queries.audits_sql import grades_of, moves_of, report_of
-from barwright.queries.common_sql import CUT_PRICES, typed_prices
-from barwright.queries.feed_sql import CUT_FEED_PRICES, LATEST_BARS
+from barwright.queries.common_sql import CUT_PRICES, day, number, rounded, ticks, typed_prices
+from barwright.queries.feed_sql import (
+    CUT_FEED_PRICES,
+    DELIVERIES,
+    FLAT_FILE_TEXT,
+    LATEST_BARS,
+    WIDE_FILE_TEXT,
+)
 from barwright.queries.indicators_sql import screened, sma_of
-from barwright.queries.rankings_sql import ranking_of
+from barwright.queries.rankings_sql import ranked, ranking_of
 from barwright.queries.regimes_sql import periods_of, regime_of
 
 CUT_HISTORY = f"SELECT * FROM {CUT_PRICES}"
@@ -80,3 +86,61 @@ MOVING_AVERAGE_CHANGES = f"""
 APPENDED_RANKING = f"""
     WITH {_MERGE}, recent AS (SELECT * FROM merged WHERE date >= DATE '2014-01-01')
     SELECT * EXCLUDE (line_id) FROM ({ranking_of("recent")}) WHERE date >= DATE '2016-07-01'"""
+
+_PRICES = ("open", "high", "low", "close")
+_ISO_TEXT = r"""regexp_replace(
+    regexp_replace(date, '^ *([0-9]{4})/([0-9]{2})/([0-9]{2}) *$', '\1-\2-\3'),
+    '^ *([0-9]{2})/([0-9]{2})/([0-9]{4}) *$', '\3-\2-\1')"""
+
+CONSOLIDATED_HISTORY = f"""
+    WITH texts AS (
+        SELECT *, 'backfill' AS source, file_id AS batch, line_no AS line
+        FROM (FROM {FLAT_FILE_TEXT} UNION ALL BY NAME FROM {WIDE_FILE_TEXT})
+        UNION ALL BY NAME
+        SELECT *, 'feed' AS source, epoch_us(fetched_at) AS batch, bar_id AS line
+        FROM provider_bars),
+    typed AS (
+        SELECT source, batch, line, {day("iso")} AS date, upper(ticker) AS ticker,
+            {", ".join(f"{number(name)} AS {name}" for name in _PRICES)},
+            CAST({ticks("shares", 0)} AS BIGINT) AS volume
+        FROM (SELECT *, {_ISO_TEXT} AS iso, {number("volume")} AS shares FROM texts)
+        UNION ALL BY NAME SELECT *, 'stored' AS source, line_id AS line FROM {typed_prices()}),
+    candidates AS (
+        SELECT * REPLACE ({", ".join(f"{rounded(name, 4)} AS {name}" for name in _PRICES)})
+        FROM typed
+        WHERE ticker IN (SELECT upper(ticker) FROM universe) AND date < DATE '2017-12-28'
+            AND {" AND ".join(f"{name} IS NOT NULL" for name in (*_PRICES, "volume"))})
+    SELECT date, ticker, open, high, low, close, volume,
+        {rounded("close * volume", 2)} AS traded_value, source, count(*) OVER w AS candidate_count,
+        min(close) OVER w <> max(close) OVER w AS close_conflict
+    FROM candidates WINDOW w AS (PARTITION BY date, ticker)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY date, ticker
+        ORDER BY source = 'feed' DESC, source = 'stored' DESC, batch DESC, line DESC, open DESC,
+            high DESC, low DESC, close DESC, volume DESC)"""
+
+# Putting as_of before the ticker makes each known history a set of series of its own.
+REPLAYED_RANKING = f"""
+    WITH {_MERGE},
+    recent AS (SELECT * FROM merged WHERE date >= DATE '2014-01-01'),
+    months AS (
+        SELECT DISTINCT last_day(make_timestamp(epoch_us(fetched_at))) + 1 AS as_of
+        FROM provider_bars),
+    histories AS MATERIALIZED (
+        SELECT * REPLACE (CAST(as_of AS VARCHAR) || ticker AS ticker)
+        FROM months JOIN (FROM held UNION ALL BY NAME FROM {DELIVERIES}) offers
+            ON date < as_of AND (fetched_at IS NULL OR epoch_us(fetched_at) < epoch_us(as_of))
+        WHERE date >= DATE '2014-01-01'
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY as_of, date, offers.ticker
+            ORDER BY fetched_at DESC NULLS LAST, bar_id DESC)),
+    known AS MATERIALIZED (
+        SELECT CAST(ticker[:10] AS DATE) AS as_of, ticker[11:] AS ticker, date,
+            close AS known_close, {rounded("score", 6)} AS known_score, rank AS known_rank
+        FROM {ranked("histories", "date, ticker[:10]")} r
+        QUALIFY date = max(date) OVER (PARTITION BY r.ticker[:10])),
+    settled AS (
+        SELECT as_of, ticker, date, close AS final_close, {rounded("score", 6)} AS final_score,
+            rank AS final_rank
+        FROM {ranked("recent")} JOIN (SELECT DISTINCT as_of, date FROM known) USING (date))
+    SELECT * FROM known FULL JOIN settled USING (as_of, ticker, date)"""

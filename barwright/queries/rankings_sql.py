@@ -15,6 +15,10 @@ def average_rank(value: str, group: str = "date") -> str:
 
 def ranked(source: str = CUT_PRICES, group: str = "date") -> str:
     """Eligible sessions with unrounded percentiles and score, and their rank."""
+    return _ranked_features(factors(source), group)
+
+
+def _ranked_features(features: str, group: str = "date") -> str:
     size = f"count(*) OVER (PARTITION BY {group})"
     shares = ", ".join(f"{average_rank(name, group)} / {size} AS {name}_pct" for name in FACTORS)
     return f"""(
@@ -24,15 +28,19 @@ def ranked(source: str = CUT_PRICES, group: str = "date") -> str:
             SELECT *, 4e-1 * rs_126d_pct + 3e-1 * rs_63d_pct + 2e-1 * volume_expansion_pct
                 + 1e-1 * distance_52w_high_pct AS score
             FROM (
-                SELECT *, {size} AS eligible_count, {shares} FROM {factors(source)}
+                SELECT *, {size} AS eligible_count, {shares} FROM {features}
                 WHERE liquid AND {" AND ".join(f"{name} IS NOT NULL" for name in FACTORS)})))"""
 
 
 def ranking_of(source: str) -> str:
+    return ranking_of_features(factors(source))
+
+
+def ranking_of_features(features: str) -> str:
     shown = ", ".join(f"{rounded(name, 6)} AS {name}" for name in (*FACTORS, "score"))
     return f"""
         SELECT line_id, date, ticker, close, avg_traded_value_20d, liquid, {shown}, rank
-        FROM {ranked(source)}"""
+        FROM {_ranked_features(features)}"""
 
 
 MOMENTUM_RANKING = ranking_of(CUT_PRICES)

@@ -4,10 +4,12 @@ A file is one row whose ``body`` is comma-separated text without quoting. Its he
 cell positions once, before its lines are exploded, so reading needs no shuffle and no Python.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.parsing import as_ticker, as_word, parse_date, parse_number
+from barwright.functions.parsing import ISO_DATES, as_ticker, as_word, parse_date, parse_number
 from barwright.plans.rows import with_columns_once
 from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Location, Path
@@ -39,7 +41,7 @@ def scan_landed_files(spark: SparkSession, folder: Path) -> DataFrame:
     )
 
 
-def flat_bars(files: DataFrame) -> DataFrame:
+def flat_bars(files: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
     """One typed row per data line of single-ticker files; absent or unreadable cells are null."""
     header = F.col("header")
     places = {name: _place(header, label) for name, label in PROVIDER_FIELDS.items()}
@@ -50,10 +52,10 @@ def flat_bars(files: DataFrame) -> DataFrame:
         as_ticker().alias("ticker"),
         *(place.alias(name) for name, place in places.items()),
     )
-    return _typed_cells(_data_lines(layouts, header_lines=1))
+    return _typed_cells(_data_lines(layouts, header_lines=1), date_formats)
 
 
-def wide_bars(files: DataFrame) -> DataFrame:
+def wide_bars(files: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
     """One typed row per requested ticker and data line of multi-ticker files.
 
     Two header lines name each column's ticker and field, in either order. Requested tickers that
@@ -87,7 +89,8 @@ def wide_bars(files: DataFrame) -> DataFrame:
     present = F.filter(requested, lambda found: F.exists(found["fields"], F.isnotnull))
     layouts = files.select("file_id", "lines", F.transform(present, layout).alias("layouts"))
     lines = _data_lines(layouts, header_lines=2)
-    return _typed_cells(lines.select("file_id", "line_no", "cells", F.inline("layouts")))
+    per_ticker = lines.select("file_id", "line_no", "cells", F.inline("layouts"))
+    return _typed_cells(per_ticker, date_formats)
 
 
 def column_check(files: DataFrame) -> DataFrame:
@@ -149,13 +152,13 @@ def _data_lines(files: DataFrame, header_lines: int) -> DataFrame:
     )
 
 
-def _typed_cells(lines: DataFrame) -> DataFrame:
+def _typed_cells(lines: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     """Replace the cell position held in each field's column by that cell's parsed value."""
     text = {name: F.get("cells", F.col(name)) for name in ("date", *PROVIDER_FIELDS)}
     return lines.withColumns(text).select(
         "file_id",
         "line_no",
-        parse_date("date").alias("date"),
+        parse_date("date", date_formats).alias("date"),
         "ticker",
         *(parse_number(name).alias(name) for name in PROVIDER_FIELDS),
     )

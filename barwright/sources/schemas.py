@@ -6,7 +6,9 @@ from barwright.functions.parsing import as_count, as_date, as_number
 
 PRICE_FIELDS = ("open", "high", "low", "close")
 BAR_FIELDS = (*PRICE_FIELDS, "volume")
-PRICE_COLUMNS = ("date", "ticker", *BAR_FIELDS, "traded_value")
+BAR_COLUMNS = ("date", "ticker", *BAR_FIELDS)
+DELIVERY_COLUMNS = ("bar_id", "fetched_at", *BAR_COLUMNS)
+PRICE_COLUMNS = (*BAR_COLUMNS, "traded_value")
 
 # The columns that can order the rows of one date and ticker, by preference.
 ROW_IDS = ("line_id", "bar_id")

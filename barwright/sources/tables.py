@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.parsing import parse_date
 from barwright.plans.scratch import side_by_side
 from barwright.sources.storage import Location, Path
 
@@ -42,6 +43,14 @@ def require_columns(table: DataFrame, required: Iterable[str], name: str = "inpu
     return table
 
 
+def require_sources(spark: SparkSession, sources: Iterable[Source | None]) -> None:
+    """Raise one ``FileNotFoundError`` that names every path in ``sources`` that does not exist."""
+    paths = (Location(spark, source) for source in sources if isinstance(source, Path))
+    absent = [path.path for path in paths if not path.exists()]
+    if absent:
+        raise FileNotFoundError(f"no table at {', '.join(absent)}")
+
+
 def read_table(
     spark: SparkSession,
     source: Source,
@@ -51,14 +60,14 @@ def read_table(
     """Open a Parquet table, or CSV with a header as text columns, and check the column names.
 
     The files of a CSV folder must share one header; reading fails rather than mix up columns.
-    A ``date_format`` such as ``yyyy/MM/dd`` says how to read a ``date`` column of text.
+    A ``date_format`` such as ``DD/MM/YYYY`` says how to read a ``date`` column of text.
     """
     if isinstance(source, DataFrame):
         table = require_columns(source, required)
     else:
         table = require_columns(_open(Location(spark, source)), required, os.fspath(source))
     if date_format and ("date", "string") in table.dtypes:
-        return table.withColumn("date", F.try_to_date(F.trim("date"), date_format))
+        return table.withColumn("date", parse_date("date", [date_format]))
     return table
 
 

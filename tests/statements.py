@@ -92,6 +92,8 @@ STATEMENTS = {
     history.ordered_csv_export: history_sql.EXPORTED_PRICES,
     history.job_snapshot: history_sql.SNAPSHOT_ROW_COUNTS,
     history.job_full_run: history_sql.FULL_RUN_ROW_COUNTS,
+    history.job_build_history: history_sql.CONSOLIDATED_HISTORY,
+    history.job_ranking_replay: history_sql.REPLAYED_RANKING,
     history.prices_upsert: history_sql.MERGED_PRICES,
     history.sma_refresh: history_sql.MOVING_AVERAGE_CHANGES,
     history.ranking_append: history_sql.APPENDED_RANKING,
