@@ -3,7 +3,7 @@
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ _MAX_BUCKETS = 100_000
 
 # Handing a row to Python costs far more than joining an id, so ids are joined several to a row.
 _IDS_PER_ROW = 12
+_ROWS_PER_RUN = 256
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
@@ -119,39 +120,57 @@ def decode(
     pieces = materialize(encoded.sparkSession.createDataFrame(entries).coalesce(1))
     others = encoded.drop("token_ids", "decoded")
     decoder = tokenizer.decoder
+    # A row's pieces travel as one text. A decoder needs them apart again; otherwise spaces stay.
+    separator = " " if decoder is None else _absent_character(vocabulary)
 
     @releasing
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _whole_documents(batches):
             starts = np.append(np.flatnonzero(tokens["record"].is_valid()), len(tokens))
-            found = tokens["pieces"].flatten()
-            known = bounds_of(np.asarray(found.is_valid()))[starts * _IDS_PER_ROW]
-            lists = pa.LargeListArray.from_arrays(known, found.drop_null())
-            if decoder is None:
-                texts = pc.binary_join(lists, " ")
-            else:
-                texts = pa.array(map(decoder.decode, lists.to_pylist()), pa.string())
+            known = bounds_of(np.asarray(tokens["pieces"].is_valid()))[starts]
+            rows = pa.LargeListArray.from_arrays(known, tokens["pieces"].drop_null())
+            texts = pc.binary_join(rows, separator)
+            if decoder is not None:
+                apart = (text.split(separator) if text else [] for text in texts.to_pylist())
+                texts = pa.array(map(decoder.decode, apart), pa.string())
             if then:
                 texts = pa.array(map(then, texts.to_pylist()), pa.string())
             yield pa.record_batch({"record": tokens["record"].drop_null(), "decoded": texts})
 
     record = F.struct(F.lit(0), *(encoded[f"`{name}`"] for name in others.columns))
-    # Only the first row of a document carries its other columns.
-    runs = f"""inline(transform(
-        sequence(1, greatest(size(token_ids), 1), {_IDS_PER_ROW}),
-        start -> struct(if(start = 1, record, null), slice(token_ids, start, {_IDS_PER_ROW}))
-    )) as (record, ids)"""
-    tokens = encoded.select(record.alias("record"), "token_ids").selectExpr(runs)
-    for slot in range(_IDS_PER_ROW):
-        table = F.broadcast(pieces).toDF(f"id_{slot}", f"piece_{slot}")
-        tokens = tokens.join(table, F.get("ids", slot) == F.col(f"id_{slot}"), "left")
-    joined = F.array(*(f"piece_{slot}" for slot in range(_IDS_PER_ROW)))
+    tokens = _in_rows(encoded.select(record.alias("record"), "token_ids"))
+    slots = [f"piece_{slot}" for slot in range(_IDS_PER_ROW)]
+    for slot, name in enumerate(slots):
+        table = F.broadcast(pieces).toDF("id", name)
+        tokens = tokens.join(table, F.expr(f"get(ids, start + {slot}) = id"), "left").drop("id")
+    joined = F.when(F.coalesce(*slots).isNotNull(), F.concat_ws(separator, *slots))
     tokens = tokens.select("record", joined.alias("pieces"))
     schema = StructType([tokens.schema["record"]]).add("decoded", "string")
     kept = (F.col("record")[name].alias(name) for name in others.columns)
     return tokens.mapInArrow(put_together, schema).select(*kept, "decoded")
 
 
+def _in_rows(documents: DataFrame) -> DataFrame:
+    """One row for every few ids: those from ``start`` on in ``ids``. The first has the ``record``.
+
+    Generated code lets the rows share their array. A long document is first cut into runs, so that
+    the work stays linear in its length even where Spark does copy the array.
+    """
+    size = _IDS_PER_ROW * _ROWS_PER_RUN
+    run = f"if(size(token_ids) > {size}, slice(token_ids, start, {size}), token_ids)"
+    runs = f"""inline(transform(
+        sequence(1, greatest(size(token_ids), 1), {size}),
+        start -> struct(if(start = 1, record, null), {run}))) as (record, ids)"""
+    starts = f"explode(sequence(0, greatest(size(ids), 1) - 1, {_IDS_PER_ROW})) as start"
+    rows = documents.selectExpr(runs).selectExpr("*", starts)
+    return rows.withColumn("record", F.expr("if(start = 0, record, null)"))
+
+
+def _absent_character(pieces: Iterable[str]) -> str:
+    used = set().union(*pieces)
+    return next(character for character in map(chr, count(1)) if character not in used)
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

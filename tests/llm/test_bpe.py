@@ -61,6 +61,14 @@ def test_decoding_skips_unknown_ids_and_applies_a_decoder(spark, tokenizer):
     assert values(decoded, "decoded", by=["id"]) == ["kalomire tu", "", ""]
 
 
+def test_decoding_is_seamless_across_rows_runs_and_stretches_of_unknown_ids(spark, tokenizer):
+    lists = [list(range(size)) for size in (1, 12, 13, 3071, 3072, 3073, 6144, 7000)]
+    lists += [[10**6] * 30, [5, *[10**6] * 4000, 6]]
+    encoded = spark.createDataFrame(list(enumerate(lists)), "id int, token_ids array<int>")
+    expected = tokenizer.decode_batch(lists, skip_special_tokens=False)
+    assert values(bpe.decode(encoded, tokenizer), "decoded", by=["id"]) == expected
+
+
 def test_a_tokenizer_that_keeps_blanks_is_refused(spark):
     with pytest.raises(ValueError, match="word by word"):
         bpe.load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
