@@ -14,7 +14,7 @@ from barwright.llm.url_filter import (
     match_url_rules,
     mine_url_rules,
 )
-from tests.building import frame, values
+from tests.building import frame, splitting, values
 from tests.llm.corpus import PAGES, with_clashing_columns
 
 LABELLED = "url string, verdict string"
@@ -67,6 +67,49 @@ def test_mining_and_matching_agree_with_counting_every_combination(spark):
         assert best.get(url) == max((r for r in expected if set(r[4]) <= set(own)), default=None)
 
 
+def test_a_rare_token_decides_within_a_long_template(spark):
+    template = "http://www.{}.example.com/en/news/index.html?utm_source=feed&utm_medium=rss&page={}"
+    labelled = [(template.format("casino", n), "block") for n in range(6)]
+    labelled += [(template.format(f"site{n}", n), "allow") for n in range(200)]
+    pages = frame(spark, PAGES, [(1, template.format("casino", 999))])
+    found = judge_urls(pages, [], frame(spark, LABELLED, labelled))
+    assert values(found, "verdict", "mined_tokens") == [("block", ["host:casino"])]
+
+
+@pytest.mark.parametrize(("keep_redundant", "max_rows"), [(True, 10**6), (False, 40)])
+def test_urls_with_many_frequent_tokens_are_counted_in_full(spark, keep_redundant, max_rows):
+    chance, examples = random.Random(0), {}
+    for number in range(120):
+        words = chance.sample("abcdefghij", 5)
+        blocked = {"a", "b", "c"} <= set(words) or "j" in words or chance.random() < 0.03
+        words += [f"menu{n}" for n in range(13 if number % 4 else 9)]
+        examples[f"http://h{number}/{'/'.join(words)}"] = "block" if blocked else "allow"
+    tokens = {url: {f"path:{word}" for word in url.split("/")[3:]} for url in examples}
+    both = Counter(
+        (subset, verdict)
+        for url, verdict in examples.items()
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(tokens[url]), size)
+    )
+    expected = [
+        (confidence, count / 120, -len(subset), verdict, list(subset))
+        for (subset, verdict), count in both.items()
+        if (confidence := count / (both[subset, "block"] + both[subset, "allow"])) >= 0.8
+        and count >= 5
+    ]
+    labelled = frame(spark, LABELLED, examples.items())
+    with splitting(spark, max_rows):
+        rules = mine_url_rules(labelled, Mining(min_confidence=0.8), keep_redundant)
+    found = values(rules, "tokens", "verdict", "confidence", "support")
+    every = sorted((rule[4], rule[3], *rule[:2]) for rule in expected)
+    assert all(rule in every for rule in found) and (found == every) == keep_redundant
+
+    best = {url: tuple(rule) for url, rule in match_url_rules(labelled, rules).collect()}
+    assert {1, 3} <= {len(rule[4]) for rule in best.values()}
+    for url, own in tokens.items():
+        assert best.get(url) == max((r for r in expected if set(r[4]) <= own), default=None)
+
+
 def test_listed_rules_come_first_then_mined_ones_and_odd_rows_are_allowed(spark):
     long_path = "/".join(f"step{number}" for number in range(3000))
     labelled = [(f"http://casino.s{n}.test/{long_path}", "block") for n in range(6)]
