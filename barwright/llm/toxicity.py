@@ -17,6 +17,7 @@ THRESHOLD = 0.7
 
 # Beginnings of a word are terms too, so that an unseen inflection of an insult still counts.
 STEM_BYTES = (3, 5, 7)
+_TERMS_PER_WORD = 1 + len(STEM_BYTES)
 
 # A passage is as long as all but the longest twentieth of the training texts.
 _USUAL_SHARE = 0.95
@@ -37,22 +38,27 @@ class SampleBound:
 class ToxicityModel:
     """A ``machine``, and the length up to which it has seen enough texts to be trusted.
 
-    A longer text is cut into equal passages and gets the mean of their odds, which the worst one
-    dominates. Taken at once, its many harmless terms would add up to more than any in training did.
+    A longer text gets the score of its worst passage, however much harmless text surrounds that.
+    Passages overlap by half, so neighbouring words always meet in one. Taken at once, a long text's
+    many harmless terms would add up to more than any in training did.
     """
 
     machine: FactorizationMachine
     passage_bytes: int
 
     def scores(self, block: TextBlock) -> pa.Array:
-        terms, passages = _terms(block), -(-np.diff(block.bounds) // self.passage_bytes)
-        starts, sizes, counts = np.repeat([terms.bounds[:-1], terms.sizes, passages], passages, 1)
-        cuts = starts + sizes * ranges(np.zeros_like(passages), passages) // counts
-        odds = self.machine.log_odds(Lists(terms.values, np.append(cuts, terms.bounds[-1])))
-        firsts = bounds_of(passages)[:-1]
-        worst = np.maximum.reduceat(odds, firsts)
-        beside_worst = np.add.reduceat(np.exp(odds - np.repeat(worst, passages)), firsts)
-        return pa.array(logistic(worst + np.log(beside_worst / passages)))
+        terms, halves = _terms(block), 2 * -(-np.diff(block.bounds) // self.passage_bytes)
+        words = terms.sizes // _TERMS_PER_WORD
+        # An empty half would part the words on its two sides.
+        halves = np.maximum(np.minimum(halves, words), 2)
+        passages = halves - 1
+        firsts, sizes, counts = np.repeat([terms.bounds[:-1], words, halves], passages, 1)
+        steps = ranges(np.zeros_like(passages), passages)
+        starts, ends = (firsts + sizes * (steps + n) // counts * _TERMS_PER_WORD for n in (0, 2))
+        lengths = ends - starts
+        overlapping = Lists(terms.values[ranges(starts, lengths)], bounds_of(lengths))
+        odds = self.machine.log_odds(overlapping)
+        return pa.array(logistic(np.maximum.reduceat(odds, bounds_of(passages)[:-1])))
 
 
 def train_toxicity(

@@ -3,11 +3,14 @@
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barwright.llm import queries, toxicity
-from barwright.llm.factorization import Fitting
+from barwright.llm.factorization import FactorizationMachine, Fitting
+from barwright.llm.text import TextBlock
 from barwright.llm.toxicity import SampleBound, drop_toxic, score_toxicity, train_toxicity
 from tests.building import frame, values
 from tests.llm.corpus import ODD_DOCUMENTS, odd_documents, prose, texts
@@ -72,6 +75,18 @@ def test_length_alone_is_not_toxic_and_does_not_hide_an_insult(spark):
     assert values(score_toxicity(long, model), "predicted", by=["doc_id"]) == [0, 1]
 
 
+@pytest.mark.parametrize("filler", ["calm", "c" * 500], ids=["short words", "long words"])
+def test_one_toxic_pair_scores_the_same_anywhere_in_a_long_text(filler):
+    terms = np.unique(toxicity._terms(TextBlock.of(pa.array(["zog qux"]))).values)
+    machine = FactorizationMachine(terms, -6.0, np.zeros(2), np.full((2, 1), 3.0))
+    model = toxicity.ToxicityModel(machine, passage_bytes=200)
+    toxic = [f"{filler} " * n + "zog qux" + f" {filler}" * (360 - n) for n in range(361)]
+    block = TextBlock.of(pa.array(["zog qux", f"{filler} zog " * 360, *toxic]))
+    alone, harmless, *surrounded = model.scores(block).to_pylist()
+    assert alone > 0.95 and harmless < 0.01
+    assert surrounded == pytest.approx([alone] * len(toxic))
+
+
 def test_odd_rows_and_labels(spark):
     docs = odd_documents(spark)
     labels = frame(spark, LABELS, [(None, 1), (1, None), (2, 0), (4, 0), (6, 0), (6, 1), (7, 1)])
