@@ -17,7 +17,8 @@ class LongRun:
     """A run is long if it has ``lines`` lines or ``chars`` characters. Blank lines do not count."""
 
     lines: int = 3
-    chars: int = 200
+    # A short sentence is enough, so that one-line headers and footers go too.
+    chars: int = 30
 
     def __post_init__(self) -> None:
         if self.lines < 1 or self.chars < 1:

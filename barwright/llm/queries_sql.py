@@ -18,7 +18,7 @@ TEXTS_WITHOUT_REPEATED_RUNS = f"""
             WINDOW w AS (
                 PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
             range(1, 4) AS sizes(size)
-        WHERE size <= len(contents) AND (size = 3 OR length(array_to_string(run, '')) >= 200)
+        WHERE size <= len(contents) AND (size = 3 OR length(array_to_string(run, '')) >= 30)
         QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1),
     removed AS (
         SELECT DISTINCT doc_id, unnest(range(number, last_number + 1)) AS number, true AS gone

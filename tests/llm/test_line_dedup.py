@@ -35,6 +35,13 @@ def test_later_long_runs_go_and_short_ones_stay(spark):
     ]
 
 
+def test_a_footer_of_one_sentence_stays_only_where_it_first_occurs(spark):
+    footer = "Subscribe to our weekly letter."
+    docs = texts(spark, [f"story {number}\n{footer}" for number in range(3)])
+    found = values(drop_repeated_runs(docs), "text", by=["doc_id"])
+    assert found == [f"story 0\n{footer}", "story 1", "story 2"]
+
+
 @pytest.mark.parametrize(("long_run", "max_rows"), [(LongRun(5, 14), 40), (LongRun(1, 99), 10**6)])
 def test_winnowing_misses_no_run(spark, long_run, max_rows):
     chance, lines = random.Random(0), ["a", "b", " b", "cc", "", "d" * 11, "é" * 6]
