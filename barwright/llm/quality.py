@@ -23,11 +23,12 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 # What is compared, transformed to be about symmetric, with the least spread to assume for it. Most
 # prose has no symbols and no repeats, so the observed spread alone would condemn a single one.
+# Among peers without any, 41 percent of duplicate lines or 30 of repeated words make an outlier.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / n_words)": 0.06,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.2,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.12,
+    "asin(sqrt(n_repeat_words / n_words))": 0.1,
 }
 
 _SYMBOL = byte_set(SYMBOLS)

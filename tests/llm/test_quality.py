@@ -67,6 +67,24 @@ def test_texts_are_judged_among_their_own_language_and_source(spark):
     assert values(rejected, "doc_id") == [*range(40, 50), 80]
 
 
+def test_many_duplicate_lines_or_repeated_words_alone_make_an_outlier(spark):
+    def with_duplicate_lines(count: int, seed: int) -> str:
+        short = prose(6, -1).split()
+        # In changing order, so that the lines repeat but hardly any three words do.
+        copies = random.Random(seed).choices(short, k=count)
+        return "\n".join([prose(600, seed, line_words=200), *short, *copies])
+
+    def with_repeated_words(count: int, seed: int) -> str:
+        return f"{prose(600 - count, seed, 600)} {prose(count, seed, 600)}"
+
+    contents = [prose(600, n) for n in range(40)]
+    contents += [with_duplicate_lines(21, 40), with_repeated_words(120, 41)]
+    contents += [with_duplicate_lines(1, 42), with_repeated_words(10, 43)]
+    rows = [(n, text, "en", "books") for n, text in enumerate(contents)]
+    rejected = judge_quality(documents(spark, rows)).where("not kept")
+    assert values(rejected, "doc_id", "base_failed") == [(40, False), (41, False)]
+
+
 def test_good_documents_stay_and_junk_goes(spark, dataset):
     labels = spark.read.parquet(f"{dataset}/labels.parquet")
     found = queries.quality_verdicts(spark, dataset).where("not base_failed").join(labels, "doc_id")
