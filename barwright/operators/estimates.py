@@ -72,33 +72,27 @@ def approximate_scores(
     prices: DataFrame,
     rules: MomentumRules = MomentumRules(),
     grid_size: int = 127,
-    sample_size: int = 65_536,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Momentum scores within 0.02 of the exact ones, with no shuffle of a large date.
 
     Each date's factors are condensed into evenly spaced quantiles. The share of those below a value
     and the share at or below it then give its percentile, with ties averaged as in the ranking.
-    The quantiles are those of about ``sample_size`` rows at most, picked by a hash of their key, so
-    the scores do not depend on the partitioning. With the defaults, the chance that a date breaks
-    the bound is below 1e-13.
+    The quantiles come from a mergeable sketch of all the date's rows, each within 1/accuracy in
+    rank, so with the defaults a percentile is off by about 0.004 at most. From ``accuracy / 2``
+    rows on, the partitioning can move a date's scores within that bound.
     """
     rivals = eligible(momentum_features(prices, rules)).select(*row_key(prices), *FACTORS)
-    rows = _with_sketched_percentiles(materialize(rivals), grid_size, sample_size)
+    rows = _with_sketched_percentiles(materialize(rivals), grid_size, accuracy)
     return rows.select(*row_key(prices), weighted_score(rules.weights).alias("approx_score"))
 
 
-def _with_sketched_percentiles(rivals: DataFrame, grid_size: int, sample_size: int) -> DataFrame:
-    middles = f"step -> sorted[int((2 * step + 1) * size(sorted) div {2 * grid_size})]"
-    pick = f"sorted -> transform(sequence(0L, {grid_size - 1}), {middles})"
+def _with_sketched_percentiles(rivals: DataFrame, grid_size: int, accuracy: int) -> DataFrame:
+    middles = [(step + 0.5) / grid_size for step in range(grid_size)]
     sketches = (
-        F.expr(f"transform(array(sort_array(collect_list({name}))), {pick})[0] as {name}_grid")
-        for name in FACTORS
+        F.percentile_approx(name, middles, accuracy).alias(f"{name}_grid") for name in FACTORS
     )
-    # The calendar bounds the number of dates.
-    counts = F.broadcast(rivals.groupBy("date").agg(F.count("*").alias("rivals")))
-    is_drawn = F.pmod(F.xxhash64(*row_key(rivals)), "rivals") < sample_size
-    drawn = rivals.join(counts, "date").where(is_drawn)
-    grids = materialize(drawn.groupBy("date", "rivals").agg(*sketches))
+    grids = materialize(rivals.groupBy("date").agg(F.count("*").alias("rivals"), *sketches))
     rows = lookup(rivals, grids, "date", "inner")
     for name in FACTORS:
         searches = {"below": (f"{name}_grid", f"< {name}"), "upto": (f"{name}_grid", f"<= {name}")}

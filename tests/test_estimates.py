@@ -80,7 +80,7 @@ def test_momentum_scores(spark, folder):
     assert (tied.nunique() == 1).all()
 
 
-def test_scores_of_a_date_larger_than_the_sample_stay_within_their_bound(spark):
+def test_scores_of_a_large_date_stay_within_their_bound(spark):
     table = spark.range(300_000).selectExpr(
         "id as line_id",
         "date_add(date'2015-01-01', int(id % 2)) as date",
@@ -93,3 +93,16 @@ def test_scores_of_a_date_larger_than_the_sample_stay_within_their_bound(spark):
     both = scores.join(momentum_ranking(table, rules), "line_id")
     count, worst = both.selectExpr("count(*)", "max(abs(approx_score - score))").first()
     assert count == 150_000 and worst < 0.02
+
+
+def test_every_row_of_a_large_date_shapes_its_quantiles(spark):
+    rivals = spark.range(200_000, numPartitions=4).selectExpr(
+        "id as line_id",
+        "date'2015-01-01' as date",
+        "string(id) as ticker",
+        *(f"double(id) as {name}" for name in FACTORS),
+    )
+    rows = estimates._with_sketched_percentiles(rivals, 127, 10_000)
+    errors = (f"max(abs({name}_pct - (line_id + 1) / 200000))" for name in FACTORS)
+    # Half a step of the grid, the sketch's error, and one row.
+    assert max(rows.selectExpr(*errors).first()) <= 0.5 / 127 + 1 / 10_000 + 1 / 200_000
