@@ -1,6 +1,7 @@
 """Operators that turn raw documents and web pages into a training corpus for language models.
 
 Documents are a DataFrame with ``doc_id`` and ``text``, and pages one with ``page_id``, ``url`` and
-``html``. Ids may be null or repeated; where an order matters, a null id comes last. A *word* is a
-run of characters other than the six ASCII blanks. Nothing else in the library imports this package.
+``html``. Embeddings have ``vec_id`` and ``embedding``, and conversations a row per turn. Ids may be
+null or repeated; where an order matters, a null id comes last. A *word* is a run of characters
+other than the six ASCII blanks. Nothing else in the library imports this package.
 """

@@ -4,16 +4,20 @@ import os
 from datetime import UTC, datetime
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barwright.llm import bpe
+from barwright.llm.clustering import cluster_embeddings
+from barwright.llm.digests import id_list_digests
+from barwright.llm.embedding_dedup import near_duplicate_embeddings
 from barwright.llm.exact_dedup import exact_duplicates, without_blanks
 from barwright.llm.line_dedup import drop_repeated_runs
 from barwright.llm.minhash import Likeness
 from barwright.llm.mixing import Mixture, plan_mix
 from barwright.llm.near_dedup import near_duplicates
+from barwright.llm.prefix_trie import PrefixTrie
 from barwright.llm.quality import judge_quality
 from barwright.llm.secrets import GENERIC_RULES, find_secrets
 from barwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -112,6 +116,35 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(_documents(spark, folder, "lang", "source"))
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster and squared distance, with the inertias and its centroid's digest."""
+    members, clusters = cluster_embeddings(spark.read.parquet(path(folder, "embeddings")))
+    everything = Window.partitionBy()
+    is_known = F.bool_and(F.isnotnull("inertia")).over(everything)
+    summary = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.when(is_known, F.try_sum("inertia").over(everything)).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias(
+            "centroid_sha256"
+        ),
+    )
+    described = members.join(F.broadcast(summary), "cluster", "left")
+    return described.select(*members.columns, *summary.columns[1:])
+
+
+def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links and its group, linking vectors with a cosine of 0.9 or more."""
+    return near_duplicate_embeddings(spark.read.parquet(path(folder, "embeddings")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with the SHA-256 of the ids of the conversations that end there."""
+    ends = F.coalesce("digest", F.lit(sha256().hexdigest())).alias("ends_sha256")
+    digests = id_list_digests(trie.ends, "node", "conv_id")
+    return trie.nodes.join(digests, "node", "left").select(*trie.nodes.columns[1:], ends)
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
     """Train on ``docs`` with the folder's labels, leaving a third of the ids for evaluation."""
     return train_toxicity(docs, spark.read.parquet(path(folder, "labels")).where(~_is_held_out()))

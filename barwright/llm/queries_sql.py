@@ -71,3 +71,54 @@ EXACT_DUPLICATE_GROUPS = f"""
     FROM (
         SELECT *, regexp_replace(coalesce(text, ''), '{_BLANK}', '', 'g') AS content FROM documents)
     WINDOW w AS (PARTITION BY content ORDER BY length(coalesce(text, '')) DESC, doc_id)"""
+
+_ASSIGNED = """
+    SELECT vec_id, cluster, sum((x - c) * (x - c)) AS distance
+    FROM components JOIN centroids_{0} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1"""
+
+_MOVED = f"""
+    centroids_{{1}} AS MATERIALIZED (
+        SELECT cluster, axis, coalesce(mean, c) AS c
+        FROM centroids_{{0}} LEFT JOIN (
+            SELECT cluster, axis, CAST(floor(sum(x) / count(*)) AS BIGINT) AS mean
+            FROM ({_ASSIGNED}) JOIN components USING (vec_id) GROUP BY ALL)
+        USING (cluster, axis)),"""
+
+EMBEDDING_CLUSTERS = f"""
+    WITH kept AS (
+        FROM embeddings
+        WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+    components AS MATERIALIZED (
+        SELECT vec_id, unnest(range(64)) AS axis,
+            CAST(floor(1024 * CAST(unnest(embedding) AS DOUBLE)) AS BIGINT) AS x
+        FROM kept),
+    centroids_0 AS MATERIALIZED (
+        SELECT CAST(cluster AS INTEGER) AS cluster, axis, x AS c
+        FROM (SELECT vec_id, rank() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS cluster FROM kept)
+        JOIN components USING (vec_id) WHERE cluster < 8),
+    {"".join(_MOVED.format(done, done + 1) for done in range(10))}
+    digests AS (
+        SELECT cluster, sha256(string_agg(c, ',' ORDER BY axis)) AS centroid_sha256
+        FROM centroids_10 GROUP BY cluster)
+    SELECT vec_id, cluster, CAST(distance AS BIGINT) AS distance,
+        CAST(sum(distance) OVER (PARTITION BY cluster) AS BIGINT) AS cluster_inertia,
+        CAST(sum(distance) OVER () AS BIGINT) AS inertia, centroid_sha256
+    FROM ({_ASSIGNED.format(10)}) JOIN digests USING (cluster)"""
+
+EMBEDDING_DUPLICATE_GROUPS = """
+    WITH RECURSIVE usable AS MATERIALIZED (
+        SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+            AND len([x FOR x IN embedding IF x <> 0]) > 0),
+    links AS MATERIALIZED (
+        SELECT a.vec_id AS one, b.vec_id AS other
+        FROM usable a JOIN usable b ON len(a.v) = len(b.v) AND a.vec_id <> b.vec_id
+        WHERE list_cosine_similarity(a.v, b.v) >= 0.9),
+    reached AS (
+        SELECT vec_id, vec_id AS origin FROM embeddings
+        UNION
+        SELECT other, origin FROM reached JOIN links ON vec_id = one WHERE origin < other)
+    SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+        min(origin) AS component_id, vec_id = min(origin) AS kept
+    FROM reached GROUP BY vec_id"""

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +13,14 @@ from tests.building import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 PAGES = "page_id bigint, url string, html string"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 # Names that the operators use for their own columns.
 CLASHING = (
     *("row", "row_hash", "key", "record", "kept", "keep_id", "size", "count", "copy", "copies"),
     *("node", "handle", "carried", "digest", "content", "doc", "lines", "removed", "words", "x"),
     *("block", "shard", "group", "score", "toxic", "host", "verdict", "payload", "sifted", "a.b"),
+    *("vector", "planes", "cluster", "distance", "clique", "level", "place", "closes", "depth"),
 )
 
 
@@ -57,6 +60,15 @@ def texts(spark: SparkSession, contents: Iterable[str | None]) -> DataFrame:
     return documents(spark, enumerate(contents))
 
 
+def embedding_table(rows: Iterable[Sequence]) -> pa.Table:
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(embedding_table(rows))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extras = dict.fromkeys(CLASHING, F.lit("extra"))
     return rows.withColumns(extras | {"tags": F.create_map(F.lit("k"), F.lit(1))})

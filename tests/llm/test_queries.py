@@ -6,13 +6,15 @@ import pytest
 from barwright.llm import queries, queries_sql
 from tests.building import arrow_table
 from tests.comparing import run_sql
-from tests.llm.corpus import DOCUMENTS, PAGES
+from tests.llm.corpus import DOCUMENTS, PAGES, embedding_table
 
 STATEMENTS = {
     queries.repeated_line_removal: queries_sql.TEXTS_WITHOUT_REPEATED_RUNS,
     queries.archive_round_trip: queries_sql.ARCHIVED_PAGES,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.exact_duplicate_groups: queries_sql.EXACT_DUPLICATE_GROUPS,
+    queries.embedding_clusters: queries_sql.EMBEDDING_CLUSTERS,
+    queries.embedding_duplicate_groups: queries_sql.EMBEDDING_DUPLICATE_GROUPS,
 }
 OTHERS = [
     queries.source_mix,
@@ -30,6 +32,7 @@ def empty(tmp_path_factory):
     tables = {"documents": DOCUMENTS, "pages": PAGES, "labels": "doc_id bigint, toxic bigint"}
     for name, schema in tables.items():
         pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
+    pq.write_table(embedding_table([]), folder / "embeddings.parquet")
     return str(folder)
 
 
