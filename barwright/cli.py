@@ -11,7 +11,8 @@ from datetime import date
 from barwright.jobs import audits, loading, strategy
 from barwright.jobs.full_run import full_run
 from barwright.session import build_session
-from barwright.sources.exchange import export_prices
+from barwright.sources.csv_files import MultilineCsv
+from barwright.sources.exchange import check_quotes, export_prices
 
 JOBS: dict[str, Callable[..., dict[str, int]]] = {
     "ingest": loading.ingest,
@@ -23,6 +24,7 @@ JOBS: dict[str, Callable[..., dict[str, int]]] = {
     "cut": audits.cut,
     "snapshot": audits.snapshot,
     "sma": strategy.sma,
+    "period-bars": strategy.period_bars,
     "momentum": strategy.momentum,
     "rank-screen": strategy.rank_screen,
     "ranking-replay": strategy.ranking_replay,
@@ -30,9 +32,12 @@ JOBS: dict[str, Callable[..., dict[str, int]]] = {
     "regime": strategy.regime,
     "regime-diagnostics": strategy.regime_diagnostics,
     "export": export_prices,
+    "check-quotes": check_quotes,
     "full-run": full_run,
 }
 
+_SOURCES = {"source", "sma_source", "universe", "feed", "stored", "flat_files", "wide_files"}
+
 _OPTION_TYPES = {
     "start": date.fromisoformat,
     "end": date.fromisoformat,
@@ -53,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_parameter(command, parameter)
+        hint = "quoted values in CSV sources may hold line breaks"
+        command.add_argument("--multiline-csv", action="store_true", help=hint)
     return parser
 
 
@@ -61,6 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     name = arguments.pop("job")
+    if arguments.pop("multiline_csv"):
+        arguments |= {key: MultilineCsv(arguments[key]) for key in _SOURCES if arguments.get(key)}
     try:
         written = JOBS[name](build_session(), **arguments)
     except (FileExistsError, FileNotFoundError, ValueError) as refusal:

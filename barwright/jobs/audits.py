@@ -12,6 +12,7 @@ from barwright.jobs.outputs import (
     quality_tables,
 )
 from barwright.operators.prices import cut_history
+from barwright.plans.ordering import read_with_parts
 from barwright.plans.scratch import caching, scratch_scope
 from barwright.rules import CUT_DATE, JumpRules
 from barwright.sources.schemas import PRICE_COLUMNS, parse_price_text
@@ -100,5 +101,5 @@ def snapshot(
     prices = targets.pop("prices")
     written = cut(spark, read_lines(spark, source, PRICE_COLUMNS, date_format), prices, start=start)
     with caching() as keep:
-        tables = audit_and_sma_tables(spark.read.parquet(prices), keep)
+        tables = audit_and_sma_tables(read_with_parts(spark, prices), keep)
         return written | publish_tables(tables, targets)

@@ -14,6 +14,7 @@ from barwright.jobs.outputs import Tables, publish_tables
 from barwright.operators.ingest import with_typed_delivery
 from barwright.operators.revisions import latest_bars
 from barwright.operators.trend import moving_average
+from barwright.plans.ordering import read_with_parts
 from barwright.plans.scratch import Keep, caching, scratch_scope, side_by_side
 from barwright.rules import CUT_DATE
 from barwright.sources.schemas import DELIVERY_COLUMNS, PRICE_COLUMNS
@@ -78,7 +79,8 @@ def full_run(
         return is_finished(spark, paths[table])
 
     def read(table: str) -> DataFrame:
-        return spark.read.parquet(paths[table])
+        path = paths[table]
+        return read_with_parts(spark, path) if table == "prices" else spark.read.parquet(path)
 
     counts = {}
     for stage in [(only,)] if only else STAGES:
@@ -95,9 +97,7 @@ def _jobs(ingest: Callable[[Keep], Tables]) -> dict[str, _Job]:
         "adjustment_audit": _Job(prices, _AUDITS[2:], outputs.adjustment_tables),
         "sma": _Job(prices, ("sma",), lambda rows, keep: {"sma": moving_average(rows)}),
         "audits_and_sma": _Job(prices, (*_AUDITS, "sma"), outputs.audit_and_sma_tables),
-        "momentum": _Job(
-            prices, ("liquidity", "ranking"), lambda rows, keep: outputs.momentum_tables(rows)
-        ),
+        "momentum": _Job(prices, ("liquidity", "ranking"), outputs.momentum_tables),
         "regime": _Job(
             ("prices", "sma"), ("market_index", "breadth", "regime"), outputs.regime_tables
         ),

@@ -15,6 +15,7 @@ from barwright.operators.consolidation import (
     stored_candidates,
 )
 from barwright.operators.ingest import complete_bars, configured_bars, dated_bars, rejected_bars
+from barwright.plans.ordering import in_order
 from barwright.plans.scratch import scratch_scope
 from barwright.rules import INGEST_START
 from barwright.sources.provider_files import flat_bars, scan_landed_files, wide_bars
@@ -24,7 +25,6 @@ from barwright.sources.tables import (
     Output,
     Source,
     check_targets,
-    in_order,
     publish,
     read_lines,
     read_table,

@@ -7,11 +7,13 @@ tables share are stored in the scratch folder instead.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.operators.jumps import (
     adjustment_audit,
     as_moves,
     explained_jumps,
+    graded_coverage,
     jump_reach,
     suspicious_moves,
     ticker_quality,
@@ -20,12 +22,16 @@ from barwright.operators.jumps import (
 from barwright.operators.leaders import ranking_stability, top3_review
 from barwright.operators.liquidity import as_liquidity
 from barwright.operators.market import label_regime, market_breadth, market_index
-from barwright.operators.momentum import momentum_features, rank_features, trading_dates
+from barwright.operators.momentum import is_eligible, momentum_features, rank_features
+from barwright.operators.periods import period_bars
 from barwright.operators.prices import row_key, sessions, ticker_series
-from barwright.operators.quality import quality_report, report_order
+from barwright.operators.profile import Profile
+from barwright.operators.quality import report_of_profile, report_order
 from barwright.operators.regimes import regime_diagnostics, regime_periods
 from barwright.operators.trend import with_sma, with_ticks
-from barwright.plans.scratch import Keep, materialize
+from barwright.plans.ordering import carried_part, with_parts_by_rank
+from barwright.plans.scratch import Keep, materialize_apart
+from barwright.plans.sizing import measure_groups
 from barwright.rules import SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
 from barwright.sources.schemas import ROW_IDS
 from barwright.sources.storage import Path
@@ -41,6 +47,8 @@ SORT_KEYS = {
     "adjustment_audit": ("ticker", "date", *ROW_IDS),
     "ticker_quality": ("ticker",),
     "sma": _BY_SESSION,
+    "weekly_bars": ("period_start", "ticker"),
+    "monthly_bars": ("period_start", "ticker"),
     "liquidity": _BY_SESSION,
     "ranking": ("date", "rank"),
     "ranking_replay": ("as_of", "ticker"),
@@ -69,12 +77,10 @@ def publish_tables(
     return publish(outputs, replace)
 
 
-def quality_tables(
-    prices: DataFrame, keep: Keep, rules: JumpRules = JumpRules(), audit: DataFrame | None = None
-) -> Tables:
-    """The report and the moves; an adjustment ``audit`` of the same prices supplies the latter."""
-    moves = keep(suspicious_moves(prices, rules)) if audit is None else as_moves(audit)
-    return {"quality_report": keep(quality_report(prices, rules, moves)), "suspicious_moves": moves}
+def quality_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpRules()) -> Tables:
+    moves = keep(suspicious_moves(prices, rules))
+    report = report_of_profile(Profile.of(prices), moves, rules)
+    return {"quality_report": keep(report), "suspicious_moves": moves}
 
 
 def adjustment_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpRules()) -> Tables:
@@ -83,29 +89,48 @@ def adjustment_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpRule
 
 
 def audit_and_sma_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpRules()) -> Tables:
-    """Both audits and the moving average, for which each series is shuffled and sorted once."""
-    reach, key = jump_reach(rules), row_key(prices)
-    series = ticker_series(with_ticks(sessions(prices)), max(SMA_WINDOW - 1, reach), reach)
+    """Both audits and the moving average from two scans of the prices.
+
+    The first makes the profile, which holds every count of the report and the grades, and the size
+    of each series. The second sorts each series once, for its jumps and its averages.
+    """
+    profile = Profile.of(prices).stored()
+    sizes = profile.coverage.withColumnRenamed("row_count", "count")
+    reach, key, part = jump_reach(rules), row_key(prices), carried_part(prices)
+    rows = with_ticks(sessions(prices, *part))
+    series = ticker_series(rows, max(SMA_WINDOW - 1, reach), reach, sizes=sizes)
     described = with_sma(with_jump_details(series, rules)).result()
-    stored = materialize(
-        described.select(*key, "close", "sma200", "above_sma200", "jump").where(
-            "sma200 is not null or jump is not null"
-        )
+    needed = described.select(*key, *part, "close", "sma200", "above_sma200", "jump").where(
+        "sma200 is not null or jump is not null"
     )
-    jumps = stored.where("jump is not null").select(*key, "close", "jump.*")
-    audit = keep(explained_jumps(jumps, rules))
-    return quality_tables(prices, keep, rules, audit) | {
+    jumps, others = materialize_apart(needed, F.isnotnull("jump"))
+    audit = keep(explained_jumps(jumps.select(*key, "close", "jump.*"), rules))
+    return {
+        "quality_report": keep(report_of_profile(profile, as_moves(audit), rules)),
+        "suspicious_moves": as_moves(audit),
         "adjustment_audit": audit,
-        "ticker_quality": ticker_quality(prices, rules, audit),
-        "sma": stored.where("sma200 is not null").drop("jump"),
+        "ticker_quality": keep(graded_coverage(profile.coverage, audit, rules)),
+        "sma": others.union(jumps.where("sma200 is not null")).drop("jump"),
     }
 
 
-def momentum_tables(prices: DataFrame, rules: MomentumRules = MomentumRules()) -> Tables:
-    features = materialize(momentum_features(prices, rules).drop("base_date", "is_newest"))
-    # A sorted write reads its input twice, first to sample the ranges of its files.
-    ranking = materialize(rank_features(features, trading_dates(prices), rules))
-    return {"liquidity": as_liquidity(features), "ranking": ranking}
+def period_tables(prices: DataFrame) -> Tables:
+    weeks, months = materialize_apart(period_bars(prices), F.col("period") == "week")
+    return {"weekly_bars": weeks, "monthly_bars": months}
+
+
+def momentum_tables(
+    prices: DataFrame, keep: Keep, rules: MomentumRules = MomentumRules()
+) -> Tables:
+    """The screen and the ranking. The number of rivals per date lays out the ranking's files."""
+    features = momentum_features(prices, rules).drop("base_date", "is_newest")
+    rivals, others = materialize_apart(features, is_eligible())
+    sizes = keep(rivals.groupBy("date").count())
+    ranking = rank_features(rivals, measure_groups(prices, "date", sizes=sizes), rules)
+    return {
+        "liquidity": as_liquidity(rivals.union(others), *carried_part(features)),
+        "ranking": with_parts_by_rank(ranking, sizes),
+    }
 
 
 def review_tables(ranking: DataFrame, keep: Keep) -> Tables:

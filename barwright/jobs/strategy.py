@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from barwright.jobs.outputs import (
     diagnostics_tables,
     momentum_tables,
+    period_tables,
     publish_tables,
     regime_tables,
     review_tables,
@@ -20,7 +21,7 @@ from barwright.operators.momentum import rank_liquidity_table
 from barwright.operators.trend import moving_average
 from barwright.plans.scratch import caching, materialize, scratch_scope
 from barwright.rules import CUT_DATE, SMA_WINDOW, MomentumRules, RegimeRules, require_positive
-from barwright.sources.schemas import DELIVERY_COLUMNS
+from barwright.sources.schemas import BAR_COLUMNS, DELIVERY_COLUMNS
 from barwright.sources.storage import Path
 from barwright.sources.tables import Source, check_targets, read_lines, read_table, require_sources
 
@@ -45,6 +46,22 @@ def sma(
     return publish_tables({"sma": averages}, {"sma": target}, replace=True)
 
 
+@scratch_scope()
+def period_bars(
+    spark: SparkSession,
+    source: Source,
+    weekly_target: Path,
+    monthly_target: Path,
+    *,
+    date_format: str | None = None,
+) -> dict[str, int]:
+    """Roll the daily prices up into weekly and monthly bars with their returns."""
+    targets = {"weekly_bars": weekly_target, "monthly_bars": monthly_target}
+    check_targets(spark, targets.values(), [source])
+    prices = read_lines(spark, source, BAR_COLUMNS, date_format)
+    return publish_tables(period_tables(prices), targets)
+
+
 @scratch_scope()
 def momentum(
     spark: SparkSession,
@@ -59,7 +76,9 @@ def momentum(
     targets = {"liquidity": liquidity_target, "ranking": ranking_target}
     check_targets(spark, targets.values(), [source])
     prices = read_lines(spark, source, (*_CLOSES, "volume"), date_format)
-    return publish_tables(momentum_tables(prices, MomentumRules(liquidity_threshold)), targets)
+    with caching() as keep:
+        tables = momentum_tables(prices, keep, MomentumRules(liquidity_threshold))
+        return publish_tables(tables, targets)
 
 
 @scratch_scope()

@@ -166,15 +166,22 @@ def ticker_quality(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     ]
-    if audit is None:
-        marks = _marked_sessions(prices, rules).result().groupBy("ticker")
-        counts = marks.agg(*coverage, *_count_flags("jumps", "reversals"))
-    else:
-        found = audit.groupBy("ticker").agg(
-            F.count("*").alias("jumps"), F.count_if(is_likely_error()).alias("reversals")
-        )
+    if audit is not None:
         covered = sessions(prices, "high", "low").groupBy("ticker").agg(*coverage)
-        counts = covered.join(found, "ticker", "left").fillna(0, ["jumps", "reversals"])
+        return graded_coverage(covered, audit, rules)
+    marks = _marked_sessions(prices, rules).result().groupBy("ticker")
+    return _graded(marks.agg(*coverage, *_count_flags("jumps", "reversals")), rules)
+
+
+def graded_coverage(coverage: DataFrame, audit: DataFrame, rules: JumpRules) -> DataFrame:
+    """:func:`ticker_quality` from each ticker's totals of sessions, and the audit of its jumps."""
+    found = audit.groupBy("ticker").agg(
+        F.count("*").alias("jumps"), F.count_if(is_likely_error()).alias("reversals")
+    )
+    return _graded(coverage.join(found, "ticker", "left").fillna(0, ["jumps", "reversals"]), rules)
+
+
+def _graded(counts: DataFrame, rules: JumpRules) -> DataFrame:
     return counts.select(
         "ticker",
         "row_count",

@@ -38,10 +38,10 @@ def with_liquidity(series: Series, rules: MomentumRules, **more: RollingSum | Ro
     )
 
 
-def as_liquidity(rows: DataFrame) -> DataFrame:
+def as_liquidity(rows: DataFrame, *carry: str) -> DataFrame:
     """The columns of the liquidity table, out of sessions that have been through the screen."""
     values = ("close", "volume", "traded_value", "avg_traded_value_20d", "liquid")
-    return rows.select(*row_key(rows), *values)
+    return rows.select(*row_key(rows), *values, *carry)
 
 
 def liquidity(prices: DataFrame, rules: MomentumRules = MomentumRules()) -> DataFrame:

@@ -15,6 +15,7 @@ from barwright.operators.jumps import ticker_quality
 from barwright.operators.liquidity import traded_sessions, with_liquidity
 from barwright.operators.prices import coerce_prices, row_id, row_key, ticker_series
 from barwright.plans.joins import lookup
+from barwright.plans.ordering import carried_part
 from barwright.plans.ranks import GROUP_ROWS, first_rows, with_average_ranks, with_row_numbers
 from barwright.plans.series import POSITION, RollingMax, RollingSum, Series
 from barwright.plans.sizing import Groups, measure_groups
@@ -34,7 +35,8 @@ def momentum_features(
     With a ``horizon``, ``forward_return`` is the finite return over that many later sessions, which
     is known on ``outcome_date``.
     """
-    series = ticker_series(traded_sessions(prices), rules.lookback, after=max(horizon, 1))
+    rows = traded_sessions(prices, *carried_part(prices))
+    series = ticker_series(rows, rules.lookback, after=max(horizon, 1))
     series = series.with_columns(
         base_date=series.lag("date", rules.long_lookback), is_newest=series.is_last()
     )
@@ -79,9 +81,13 @@ def _with_factors(series: Series, rules: MomentumRules) -> Series:
     )
 
 
+def is_eligible() -> Column:
+    """Whether a session takes part in the ranking: it is liquid and has all four factors."""
+    return F.col("liquid") & F.expr(" and ".join(f"nanvl({f}, null) is not null" for f in FACTORS))
+
+
 def eligible(features: DataFrame) -> DataFrame:
-    """The sessions that take part in the ranking: liquid ones that have all four factors."""
-    return features.where("liquid").dropna(subset=list(FACTORS))
+    return features.where(is_eligible())
 
 
 def weighted_score(weights: ScoreWeights) -> Column:

@@ -53,12 +53,19 @@ def sessions(prices: DataFrame, *columns: str, required: Sequence[str] = ()) ->
 
 
 def ticker_series(
-    rows: DataFrame, before: int = 0, after: int = 0, within: Sequence[str] = ()
+    rows: DataFrame,
+    before: int = 0,
+    after: int = 0,
+    within: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> Series:
-    """Each ticker's sessions in order, ready for windows that reach ``before`` and ``after``."""
+    """Each ticker's sessions in order, ready for windows that reach ``before`` and ``after``.
+
+    Known ``sizes``, the ``count`` of each series, spare the scan that looks for oversized ones.
+    """
     keys = (*within, "ticker")
     if row_id(rows):
-        groups = measure_groups(rows, *keys)
+        groups = measure_groups(rows, *keys, sizes=sizes)
         return Series.of(groups.spread(rows), groups, ["date", *row_id(rows)], before, after)
     # With one row per date, the calendar bounds the length of a series.
     series = Series.of(rows, Groups(keys), ["date"])

@@ -1,7 +1,6 @@
 """The data quality report: one row per check, including the checks that find nothing."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import round_exact
 from barwright.operators.ingest import coerce_bars
 from barwright.operators.jumps import suspicious_moves
-from barwright.operators.prices import coerce_prices
+from barwright.operators.profile import Profile
 from barwright.operators.violations import RANGE_VIOLATIONS, SIGN_VIOLATIONS
 from barwright.plans.rows import blank_row, with_columns_once
 from barwright.rules import RATIO_DECIMALS, JumpRules
@@ -39,12 +38,9 @@ FEED_COLUMNS = ("date", "ticker", *PRICE_FIELDS, "adj_close", "volume")
 _CELL_TYPES = dict(column.split() for column in REPORT_SCHEMA.split(","))
 
 
-def quality_report(
-    prices: DataFrame, rules: JumpRules = JumpRules(), moves: DataFrame | None = None
-) -> DataFrame:
-    """Audit stored prices. Pass their suspicious ``moves`` if those are at hand already."""
-    moves = suspicious_moves(prices, rules) if moves is None else moves
-    return _report(coerce_prices(prices), PRICE_COLUMNS, moves, rules)
+def quality_report(prices: DataFrame, rules: JumpRules = JumpRules()) -> DataFrame:
+    """Audit stored prices."""
+    return report_of_profile(Profile.of(prices), suspicious_moves(prices, rules), rules)
 
 
 def feed_quality_report(bars: DataFrame, rules: JumpRules = JumpRules()) -> DataFrame:
@@ -52,7 +48,7 @@ def feed_quality_report(bars: DataFrame, rules: JumpRules = JumpRules()) -> Data
     typed = coerce_bars(bars).withColumnRenamed("adjusted_close", "adj_close")
     parsed = with_columns_once(typed, {name: F.col(name) for name in ("date", "close")})
     moves = suspicious_moves(parsed.withColumnRenamed("bar_id", "line_id"), rules)
-    return _report(typed, FEED_COLUMNS, moves, rules)
+    return report_of_profile(Profile.of_typed(typed, FEED_COLUMNS), moves, rules)
 
 
 def report_order() -> list[Column]:
@@ -61,11 +57,9 @@ def report_order() -> list[Column]:
     return [checks, F.col("ticker"), F.array_position(F.lit(list(PRICE_COLUMNS)), F.col("column"))]
 
 
-def _report(
-    typed: DataFrame, columns: Sequence[str], moves: DataFrame, rules: JumpRules
-) -> DataFrame:
-    parts = [_key_findings(typed), _cell_findings(typed, columns), _move_findings(moves, rules)]
-    return reduce(DataFrame.unionByName, parts)
+def report_of_profile(profile: Profile, moves: DataFrame, rules: JumpRules) -> DataFrame:
+    """The report on a table whose profile and suspicious ``moves`` are at hand."""
+    return _profile_findings(profile).unionByName(_move_findings(moves, rules))
 
 
 def _finding(check: str, **cells: str) -> Column:
@@ -77,89 +71,76 @@ def _finding(check: str, **cells: str) -> Column:
     return F.expr(f"named_struct({', '.join(fields)})")
 
 
-def _span(condition: str = "true") -> dict[str, str]:
-    dates = f"if({condition}, date, null)"
-    return {"first_date": f"min({dates})", "last_date": f"max({dates})"}
+def _span(prefix: str = "") -> dict[str, str]:
+    return {"first_date": f"min({prefix}first_date)", "last_date": f"max({prefix}last_date)"}
 
 
-def _offenders(condition: str) -> dict[str, str]:
-    return {"issue_count": f"count_if({condition})"} | _span(condition)
+def _total(count: str) -> str:
+    return f"coalesce(sum({count}), 0)"
 
 
-def _cell_findings(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The missing values and impossible prices, from one global aggregate."""
-    missing = [
-        _finding("missing_values", column=f"'{name}'", issue_count=f"count(*) - count({name})")
+def _offenders(fault: str) -> dict[str, str]:
+    return {"issue_count": _total(fault)} | _span(f"{fault}_")
+
+
+def _table_findings(columns: Sequence[str]) -> Column:
+    """The checks of the whole table, as an aggregate over its profile."""
+    summary = _finding(
+        "dataset_rows",
+        issue_count=_total("row_count"),
+        trading_day_count="count(day)",
+        notes="concat('unique_tickers=', count(ticker))",
+        **_span(),
+    )
+    missing = (
+        _finding("missing_values", column=f"'{name}'", issue_count=_total(f"missing_{name}"))
         for name in columns
-    ]
-    signs = [
+    )
+    signs = (
         _finding(
             "price_less_or_equal_zero",
             column=f"'{name}'",
-            min_value=f"min({name})",
-            max_value=f"max({name})",
-            **_offenders(condition),
-        )
-        for name, condition in zip(PRICE_FIELDS, SIGN_VIOLATIONS.values())
-    ]
-    ranges = [_finding(check, **_offenders(rule)) for check, rule in RANGE_VIOLATIONS.items()]
-    extremes = {name: round_exact(name, RATIO_DECIMALS) for name in ("min_value", "max_value")}
-    findings = typed.agg(F.array(*missing, *signs, *ranges).alias("findings"))
-    return findings.select(F.inline("findings")).withColumns(extremes)
-
-
-def _key_findings(typed: DataFrame) -> DataFrame:
-    """The summary, each ticker's coverage and the duplicates, from one shuffle of the keys."""
-    tickers = (
-        typed.groupBy("ticker", "date")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("ticker")
-        .agg(
-            F.expr("sum(copies) as row_count"),
-            F.expr("count(date) as own_days"),
-            F.expr("min(date) as first_date"),
-            F.expr("max(date) as last_date"),
-            F.expr("sum(if(copies > 1, copies, 0)) as repeats"),
-            F.expr("min(if(copies > 1, date, null)) as first_repeat"),
-            F.expr("max(if(copies > 1, date, null)) as last_repeat"),
+            min_value=f"min(min_{name})",
+            max_value=f"max(max_{name})",
+            **_offenders(fault),
         )
+        for name, fault in zip(PRICE_FIELDS, SIGN_VIOLATIONS)
     )
-    span = {"first_date": "min(first_date)", "last_date": "max(last_date)"}
+    ranges = (_finding(check, **_offenders(check)) for check in RANGE_VIOLATIONS)
+    duplicates = _finding("duplicate_date_ticker", **_offenders("repeated_rows"))
+    return F.array(summary, *missing, *signs, *ranges, duplicates)
+
+
+def _profile_findings(profile: Profile) -> DataFrame:
     coverage = _finding(
         "trading_day_count",
         ticker="scope",
         issue_count="0",
-        trading_day_count="max(own_days)",
-        **span,
-    )
-    summary = _finding(
-        "dataset_rows",
-        issue_count="coalesce(sum(row_count), 0)",
-        trading_day_count="max(all_days)",
-        notes="concat('unique_tickers=', count(ticker))",
-        **span,
-    )
-    duplicates = _finding(
-        "duplicate_date_ticker",
-        issue_count="coalesce(sum(repeats), 0)",
-        first_date="min(first_repeat)",
-        last_date="max(last_repeat)",
+        trading_day_count="max(date_count)",
+        **_span(),
     )
+    findings = F.nvl2("scope", F.array(coverage), _table_findings(profile.columns))
+    # The days' totals repeat those of the tickers, so a day is only counted.
+    totals = (f"if(is_day, null, {name}) as {name}" for name in profile.tickers.columns)
     # Each ticker counts in a scope of its own and in the null scope, which is the whole table.
     scopes = F.expr("explode(array_distinct(array(ticker, null)))")
-    findings = F.when(F.isnull("scope"), F.array(summary, duplicates)).otherwise(F.array(coverage))
+    extremes = {name: round_exact(name, RATIO_DECIMALS) for name in ("min_value", "max_value")}
     return (
-        tickers.withColumn("scope", scopes)
-        .unionByName(typed.selectExpr("count(distinct date) as all_days"), allowMissingColumns=True)
+        profile.rows.selectExpr("day", *totals)
+        .unionByName(blank_row(profile.rows.sparkSession), allowMissingColumns=True)
+        .withColumn("scope", scopes)
         .groupBy("scope")
         .agg(findings.alias("findings"))
         .select(F.inline("findings"))
+        .withColumns(extremes)
     )
 
 
 def _move_findings(moves: DataFrame, rules: JumpRules) -> DataFrame:
-    cells = _span() | {
+    cells = {
         "issue_count": "count(daily_return)",
+        "first_date": "min(date)",
+        "last_date": "max(date)",
         "min_value": "min(daily_return)",
         "max_value": "max(daily_return)",
         "notes": f"'threshold=+/-{rules.threshold:.2%}'",

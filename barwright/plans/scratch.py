@@ -9,7 +9,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from barwright.sources.storage import Location
 
@@ -58,6 +58,19 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_apart(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Store ``rows`` in one pass, and return those that meet the ``condition`` and the others.
+
+    Each kind has its own files, so reading one does not scan the other.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'rows')}/table"
+    marked = rows.withColumn("meets", condition.eqNullSafe(True).cast("int"))
+    marked.write.partitionBy("meets").parquet(path)
+    stored = spark.read.schema(marked.schema).parquet(path)
+    return stored.where("meets = 1").drop("meets"), stored.where("meets = 0").drop("meets")
+
+
 @contextmanager
 def caching() -> Iterator[Keep]:
     """Yield a function that caches a DataFrame until the block ends."""

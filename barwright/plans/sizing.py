@@ -96,8 +96,8 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def measure_groups(rows: DataFrame, *keys: str) -> Groups:
-    """Estimate group sizes from a sample of the key columns.
+def measure_groups(rows: DataFrame, *keys: str, sizes: DataFrame | None = None) -> Groups:
+    """Estimate group sizes from a sample of the keys, unless ``sizes`` has the ``count`` of each.
 
     The estimate only steers the plan; results never depend on it. ``rows`` may therefore be any
     cheap table whose groups are at least as large as those that will be processed.
@@ -106,13 +106,11 @@ def measure_groups(rows: DataFrame, *keys: str) -> Groups:
         return Groups(keys, small=True)
     spark = rows.sparkSession
     fixed = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, None) or 0)
-    fraction = min(1.0, _SAMPLES_PER_LIMIT / (fixed or MIN_GROUP_ROWS))
-    sizes = (
-        rows.select(*keys)
-        .sample(fraction, seed=1)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("estimated_rows"))
-    )
+    if sizes is None:
+        fraction = min(1.0, _SAMPLES_PER_LIMIT / (fixed or MIN_GROUP_ROWS))
+        sample = rows.select(*keys).sample(fraction, seed=1)
+        sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
+    sizes = sizes.select(*keys, F.col("count").alias("estimated_rows"))
     total, largest = sizes.agg(F.sum("estimated_rows"), F.max("estimated_rows")).first()
     if total is None:
         return Groups(keys)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.jobs import audits as jobs
 from barwright.operators import jumps, mirrors, prices, quality, violations
+from barwright.operators.profile import Profile
 from barwright.queries.dataset import all_prices, fresh_targets, table
 
 
@@ -36,6 +37,11 @@ def ticker_quality(spark: SparkSession, folder: str) -> DataFrame:
     return jumps.ticker_quality(all_prices(spark, folder))
 
 
+def ticker_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report's counts, date spans and price ranges, broken down by ticker."""
+    return Profile.of(all_prices(spark, folder)).tickers
+
+
 def jump_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's nearby jumps, grouped into episodes."""
     return jumps.jump_clusters(all_prices(spark, folder))

@@ -244,3 +244,24 @@ UNADJUSTED_SPLITS = f"""
 COERCED_PRICES = f"""
     SELECT line_id, date, ticker, open, high, low, close, volume, traded_value
     FROM {typed_prices()}"""
+
+
+def _dated_count(name: str, condition: str) -> str:
+    return f"""{tally(condition)} AS {name},
+        min(date) FILTER ({condition}) AS {name}_first_date,
+        max(date) FILTER ({condition}) AS {name}_last_date"""
+
+
+_SESSION = "date IS NOT NULL AND ticker IS NOT NULL AND close IS NOT NULL"
+_FAULTS = {"repeated_rows": "copies > 1"} | {f"{p}_not_positive": f"{p} <= 0" for p in _PRICES}
+_CELLS = ("date", "ticker", *_PRICES, "volume", "traded_value")
+
+TICKER_PROFILE = f"""
+    SELECT ticker, count(*) AS row_count, count(DISTINCT date) AS date_count,
+        min(date) AS first_date, max(date) AS last_date, {_dated_count("sessions", _SESSION)},
+        {tally(f"{_SESSION} AND (close < low OR close > high)")} AS sessions_outside,
+        {", ".join(_dated_count(*fault) for fault in (_FAULTS | _RANGE_CHECKS).items())},
+        {", ".join(f"count(*) - count({name}) AS missing_{name}" for name in _CELLS)},
+        {", ".join(f"min({name}) AS min_{name}, max({name}) AS max_{name}" for name in _PRICES)}
+    FROM (SELECT *, count(*) OVER (PARTITION BY date, ticker) AS copies FROM {typed_prices()})
+    GROUP BY ticker"""

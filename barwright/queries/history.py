@@ -83,6 +83,13 @@ def job_build_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def job_period_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The published weekly and monthly bars of the stored prices, with their returns."""
+    weekly, monthly = fresh_targets(spark, "weekly_bars", "monthly_bars")
+    strategy.period_bars(spark, path(folder, "prices"), weekly, monthly)
+    return spark.read.parquet(weekly, monthly)
+
+
 def job_ranking_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking known at each month's start, and what late and corrected bars made of it."""
     (target,) = fresh_targets(spark, "ranking_replay")

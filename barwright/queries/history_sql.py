@@ -26,6 +26,26 @@ EXPORTED_PRICES = f"""
             AS position, *
         FROM prices)"""
 
+PERIOD_BARS = f"""
+    WITH days AS (
+        FROM {typed_prices()}
+        WHERE COLUMNS(* EXCLUDE (traded_value)) IS NOT NULL
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY date, ticker)),
+    bars AS (
+        SELECT period, period_start, ticker, min(date) AS first_date, max(date) AS last_date,
+            count(*) AS session_count, first(open ORDER BY date) AS open, max(high) AS high,
+            min(low) AS low, last(close ORDER BY date) AS close,
+            TRY_CAST(sum(volume) AS BIGINT) AS volume,
+            sum({ticks("days.close * days.volume", 2)}) / 1e2 AS traded_value
+        FROM (
+            SELECT 'week' AS period, date - CAST(dayofweek(date) AS INTEGER) AS period_start, *
+            FROM days
+            UNION ALL SELECT 'month', CAST(date_trunc('month', date) AS DATE), * FROM days) days
+        GROUP BY ALL)
+    SELECT *, close / nullif(lag(close) OVER (PARTITION BY ticker, period ORDER BY period_start), 0)
+        - 1 AS period_return
+    FROM bars"""
+
 
 def _row_counts(tables: dict[str, str]) -> str:
     return " UNION ALL ".join(

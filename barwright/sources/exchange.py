@@ -1,9 +1,12 @@
-"""Lossless, ordered CSV copies of the price table, for exchange with other systems."""
+"""Exchanging prices with other systems: lossless, ordered CSV out, and checked CSV in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.plans.scratch import materialize, scratch_scope
+from barwright.sources.csv_files import quote_faults
+from barwright.sources.positions import with_file_positions
 from barwright.sources.schemas import PRICE_COLUMNS, SCHEMAS, parse_price_text
 from barwright.sources.storage import Location, Path
 from barwright.sources.tables import (
@@ -13,10 +16,16 @@ from barwright.sources.tables import (
     publish,
     read_lines,
     read_table,
-    with_file_positions,
+    require_sources,
 )
 
 
+def read_prices(spark: SparkSession, source: Source, date_format: str | None = None) -> DataFrame:
+    """Every row of a price table or CSV with its ``line_id``; unreadable text becomes null."""
+    lines = read_lines(spark, source, PRICE_COLUMNS, date_format)
+    return parse_price_text(lines.select("line_id", *PRICE_COLUMNS))
+
+
 def export_prices(
     spark: SparkSession, source: Source, target: Path, *, date_format: str | None = None
 ) -> dict[str, int]:
@@ -27,8 +36,7 @@ def export_prices(
     if not Location(spark, target).path.rstrip("/").endswith(".csv"):
         raise ValueError(f"the name of an export must end in .csv: {target}")
     check_targets(spark, [target], [source], replace=True)
-    lines = read_lines(spark, source, PRICE_COLUMNS, date_format)
-    prices = parse_price_text(lines.select("line_id", *PRICE_COLUMNS))
+    prices = read_prices(spark, source, date_format)
     doubles = [name for name, kind in prices.dtypes if kind == "double"]
     rows = prices.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
     order = [F.asc_nulls_last(name) for name in ("date", "ticker", "line_id")]
@@ -41,3 +49,12 @@ def import_prices(spark: SparkSession, source: Path) -> DataFrame:
     text = read_table(spark, source, schema.names)
     typed = (F.col(field.name).try_cast(field.dataType) for field in schema)
     return with_file_positions(text, "position").select("position", *typed)
+
+
+@scratch_scope()
+def check_quotes(spark: SparkSession, source: Path, target: Path) -> dict[str, int]:
+    """List the lines of CSV whose quotes would cost values, replacing an older list."""
+    check_targets(spark, [target], [source], replace=True)
+    require_sources(spark, [source])
+    faults = materialize(quote_faults(spark, source))
+    return publish([Output(faults, target, ["file", "line"])], replace=True)

@@ -6,7 +6,7 @@ cell positions once, before its lines are exploded, so reading needs no shuffle
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.parsing import ISO_DATES, as_ticker, as_word, parse_date, parse_number
@@ -27,17 +27,23 @@ REQUIRED_FIELDS = ("date", *BAR_FIELDS)
 
 
 def scan_landed_files(spark: SparkSession, folder: Path) -> DataFrame:
-    """Turn a folder of ``<ticker>.csv`` files into rows of ``file_id``, ``ticker`` and ``body``."""
+    """Turn a folder of ``<ticker>.csv`` files into rows of ``file_id``, ``ticker`` and ``body``.
+
+    Files are numbered in the order of their paths below the folder, wherever that lies. The numbers
+    are broadcast, one row per file, like the listing that Spark itself holds to plan the scan.
+    """
     location = Location(spark, folder)
     if not location.exists():
         raise FileNotFoundError(f"no landed files at {location.path}")
+    path = F.col("_metadata.file_path").alias("path")
+    listing = spark.read.load(location.path, "binaryFile", recursiveFileLookup=True).select(path)
+    numbers = listing.withColumn("file_id", F.row_number().over(Window.orderBy(_decoded("path"))))
     files = spark.read.text(location.path, wholetext=True, recursiveFileLookup=True)
-    # File names arrive percent-encoded, but a plus sign in them is a plus sign.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.regexp_replace(name, r"(?i)\.csv(\.gz)?$", "").alias("ticker"),
-        F.col("value").alias("body"),
+    ticker = F.regexp_replace(_decoded("_metadata.file_name"), r"(?i)\.csv(\.gz)?$", "")
+    return (
+        files.select(path, ticker.alias("ticker"), F.col("value").alias("body"))
+        .join(F.broadcast(numbers), "path", "left")
+        .select(F.col("file_id").cast("long"), "ticker", "body")
     )
 
 
@@ -162,3 +168,8 @@ def _typed_cells(lines: DataFrame, date_formats: Sequence[str]) -> DataFrame:
         "ticker",
         *(parse_number(name).alias(name) for name in PROVIDER_FIELDS),
     )
+
+
+def _decoded(name: str) -> Column:
+    """File names arrive percent-encoded, but a plus sign in them is a plus sign."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -21,6 +21,11 @@ class Location:
     def child(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def folder(self) -> "Location":
+        """This folder, or the one that holds this file."""
+        is_file = self._system.getFileStatus(self._path).isFile()
+        return Location(self.spark, self._path.getParent().toString() or ".") if is_file else self
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -54,10 +59,6 @@ class Location:
         finally:
             stream.close()
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def parquet_rows(self) -> int:
         """The number of rows that this Parquet file's footer states."""
         parquet = self.spark._jvm.org.apache.parquet.hadoop

@@ -7,23 +7,18 @@ from itertools import combinations, product
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.parsing import parse_date
+from barwright.plans.ordering import in_order
 from barwright.plans.scratch import side_by_side
+from barwright.sources.csv_files import read_csv, write_csv
+from barwright.sources.positions import with_file_positions
 from barwright.sources.storage import Location, Path
 
 Source = Path | DataFrame
 
-# RFC 4180 quoting. Outer spaces are data, and an empty cell is a missing value.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 _PARQUET_MAGIC = b"PAR1"
 
 
@@ -60,12 +55,13 @@ def read_table(
     """Open a Parquet table, or CSV with a header as text columns, and check the column names.
 
     The files of a CSV folder must share one header; reading fails rather than mix up columns.
+    A line is a record, unless the source is one of our exports or a ``MultilineCsv``.
     A ``date_format`` such as ``DD/MM/YYYY`` says how to read a ``date`` column of text.
     """
     if isinstance(source, DataFrame):
         table = require_columns(source, required)
     else:
-        table = require_columns(_open(Location(spark, source)), required, os.fspath(source))
+        table = require_columns(_open(spark, source), required, os.fspath(source))
     if date_format and ("date", "string") in table.dtypes:
         return table.withColumn("date", parse_date("date", [date_format]))
     return table
@@ -86,33 +82,6 @@ def read_lines(
     return table if isinstance(source, DataFrame) else with_file_positions(table, "line_id")
 
 
-def with_file_positions(scan: DataFrame, name: str) -> DataFrame:
-    """Put first a column that numbers the rows of a file scan from 1, files taken in name order.
-
-    A split of a file is read in order by one task, which gives its rows consecutive ids. A first
-    pass finds each split's last id and size, so no row is shuffled. What is broadcast has one row
-    per split, like the list of splits that Spark itself holds to plan the scan. Should the two
-    passes split the files differently, evaluation fails rather than lose or misplace rows.
-    """
-    split = {
-        "_file": F.col("_metadata.file_path"),
-        "_start": F.col("_metadata.file_block_start"),
-        "_length": F.col("_metadata.file_block_length"),
-    }
-    rows = scan.withColumns(split | {"_id": F.monotonically_increasing_id()})
-    ends = (
-        rows.groupBy(*split)
-        .agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
-        .withColumn("_last", F.sum("_size").over(Window.orderBy(*split)))
-    )
-    position = f"""if(
-        _last_id - _id between 0 and _size - 1,
-        _last - (_last_id - _id),
-        raise_error('the files were split differently in two scans')) as {name}"""
-    numbered = rows.join(F.broadcast(ends), list(split), "left").selectExpr(position, "*")
-    return numbered.drop(*ends.columns, "_id")
-
-
 def is_finished(spark: SparkSession, target: Path) -> bool:
     """Whether a write to ``target`` ran to its end."""
     return Location(spark, target).child("_SUCCESS").exists()
@@ -142,27 +111,18 @@ def check_targets(
         raise FileExistsError(f"targets {problem}: {', '.join(output.path for output in taken)}")
 
 
-def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort within and across partitions."""
-    # The last key lets a mass of identical rows fall into several ranges.
-    return rows.orderBy(*order, F.spark_partition_id())
-
-
 def write_table(output: Output, replace: bool = False) -> int:
     """Write a folder of Parquet files, or of CSV if its name ends in ``.csv``; return the rows."""
     rows, path = output.rows, os.fspath(output.target)
     if output.order:
         rows = in_order(rows, output.order)
-    written = Observation()
-    writer = (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.mode("overwrite" if replace else "errorifexists")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    )
+    written, mode = Observation(), "overwrite" if replace else "errorifexists"
+    rows = rows.observe(written, F.count("*").alias("rows"))
     if path.rstrip("/").endswith(".csv"):
-        writer.options(**CSV_DIALECT).csv(path, emptyValue="")
+        write_csv(rows, path, mode)
     else:
-        writer.parquet(path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path, mode)
     return written.get["rows"]
 
 
@@ -173,17 +133,14 @@ def publish(outputs: Sequence[Output], replace: bool = False) -> dict[str, int]:
     return {os.fspath(output.target): count for output, count in zip(outputs, counts)}
 
 
-def _open(location: Location) -> DataFrame:
-    spark = location.spark
+def _open(spark: SparkSession, source: Path) -> DataFrame:
+    location = Location(spark, source)
     first = next(location.data_files(), None) if location.exists() else None
     if first is None:
         raise FileNotFoundError(f"no table at {location.path}")
     if first.read(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
         return spark.read.parquet(location.path)
-    # Files are cut at line breaks, unless a line leaves a quote open: then each takes one task.
-    open_quotes = spark.read.text(location.path).where("regexp_count(value, '\"') % 2 = 1")
-    reader = spark.read.options(**CSV_DIALECT)
-    return reader.csv(location.path, enforceSchema=False, multiLine=not open_quotes.isEmpty())
+    return read_csv(spark, source)
 
 
 def _one_file_per_folder(tables: Iterable[DataFrame]) -> Iterable[str]:

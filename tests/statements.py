@@ -37,6 +37,7 @@ STATEMENTS = {
     audits.job_quality_audit: audits_sql.QUALITY_REPORT,
     audits.job_adjustment_audit: audits_sql.ADJUSTMENT_AUDIT,
     audits.feed_quality_audit: audits_sql.FEED_QUALITY_REPORT,
+    audits.ticker_profile: audits_sql.TICKER_PROFILE,
     audits.suspicious_moves: audits_sql.SUSPICIOUS_MOVES,
     audits.ticker_quality: audits_sql.TICKER_QUALITY,
     audits.jump_clusters: audits_sql.JUMP_CLUSTERS,
@@ -93,6 +94,7 @@ STATEMENTS = {
     history.job_snapshot: history_sql.SNAPSHOT_ROW_COUNTS,
     history.job_full_run: history_sql.FULL_RUN_ROW_COUNTS,
     history.job_build_history: history_sql.CONSOLIDATED_HISTORY,
+    history.job_period_bars: history_sql.PERIOD_BARS,
     history.job_ranking_replay: history_sql.REPLAYED_RANKING,
     history.prices_upsert: history_sql.MERGED_PRICES,
     history.sma_refresh: history_sql.MOVING_AVERAGE_CHANGES,

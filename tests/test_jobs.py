@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from barwright import cli
 from barwright.jobs import audits, incremental, loading, strategy
 from barwright.jobs.full_run import full_run
-from barwright.operators.jumps import adjustment_audit
+from barwright.operators.jumps import adjustment_audit, suspicious_moves, ticker_quality
 from barwright.operators.momentum import momentum_ranking
+from barwright.operators.quality import quality_report
 from barwright.operators.trend import moving_average
 from barwright.queries.dataset import RUN_DATE, cut_prices, path
 from barwright.rules import MomentumRules
@@ -20,6 +21,7 @@ from barwright.sources.tables import read_lines
 from barwright.sources.versioned import VersionedTable
 from tests.building import day, delivery, frame, prices, setting, shared_folder, splitting, values
 from tests.comparing import assert_same
+from tests.measuring import rows_read
 
 
 def csv_rows(folder: Path) -> list[dict]:
@@ -185,11 +187,12 @@ def test_a_table_expires_only_the_old_folders_that_it_wrote_itself(spark, tmp_pa
     rows = prices(spark, A=[1.0])
     VersionedTable(spark, tmp_path).replace(rows)
     earlier_run = set(files_below(tmp_path))
-    table = VersionedTable(spark, tmp_path, retain=1)
+    table = VersionedTable(spark, tmp_path)
     for _ in range(4):
+        previous = table.read()
         table.replace(rows)
     assert earlier_run <= set(files_below(tmp_path))
-    assert len(table.unused_folders()) == 2 and table.read_previous().count() == 1
+    assert len(table.unused_folders()) == 2 and previous.count() == 1
 
 
 def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
@@ -270,5 +273,50 @@ def test_a_snapshot_equals_the_single_jobs_and_tidies_up(spark, awkward, tmp_pat
     with splitting(spark, max_rows), shared_folder(spark, scratch):
         audits.snapshot(spark, path(awkward, "prices"), tmp_path / "out")
     assert scratch.exists() and not list(scratch.iterdir())
-    for name, make in {"sma": moving_average, "adjustment_audit": adjustment_audit}.items():
+    singles = (adjustment_audit, suspicious_moves, ticker_quality, quality_report)
+    for name, make in [("sma", moving_average), *((make.__name__, make) for make in singles)]:
         assert_same(pq.read_table(tmp_path / "out" / name), make(cut_prices(spark, awkward)))
+
+
+def is_in_order(folder: Path, *keys: str) -> bool:
+    table = pq.read_table(folder, columns=list(keys))
+    return table == table.sort_by([(key, "ascending") for key in keys])
+
+
+def test_a_snapshot_reads_at_most_five_times_its_source(spark, dataset, tmp_path):
+    source = path(dataset, "prices")
+    # With a fixed limit, no input counts as too small for the search for oversized series.
+    with (
+        splitting(spark, 10**6),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        read = rows_read(spark, lambda: audits.snapshot(spark, source, tmp_path, start=day(-9999)))
+    assert read <= 5 * pq.read_metadata(source).num_rows
+    assert len(list((tmp_path / "sma").glob("part-*"))) > 4
+    assert is_in_order(tmp_path / "sma", "date", "ticker", "line_id")
+
+
+def test_a_full_run_lays_out_its_tables_in_order_without_sampling_them(
+    spark, dataset, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("barwright.plans.ordering.MIN_PART_ROWS", 100)
+    feed, universe = path(dataset, "provider_bars"), path(dataset, "universe")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        read = rows_read(spark, lambda: full_run(spark, feed, universe, tmp_path, end=RUN_DATE))
+    assert read <= 7.5 * pq.read_metadata(feed).num_rows
+    sessions = ("date", "ticker", "line_id")
+    for name, keys in {"sma": sessions, "liquidity": sessions, "ranking": ("date", "rank")}.items():
+        assert len(list((tmp_path / name).glob("part-*"))) > 3
+        assert is_in_order(tmp_path / name, *keys)
+
+
+def test_later_landed_files_win_wherever_their_folder_lies(spark, tmp_path):
+    universe = frame(spark, SCHEMAS["universe"], [("A", None)])
+    for number, home in enumerate(["here", "far away/+1", "z"]):
+        for batch, close in {"2015 b": 20, "2015 a": 10, "2014": 5}.items():
+            file = tmp_path / home / batch / "A.csv"
+            file.parent.mkdir(parents=True)
+            file.write_text(f"Date,Open,High,Low,Close,Volume\n2015-01-01,1,1,1,{close},1\n")
+        target = tmp_path / f"history-{number}"
+        loading.build_history(spark, universe, target, landed_folder=tmp_path / home)
+        assert pq.read_table(target)["close"].to_pylist() == [20]
