@@ -35,7 +35,7 @@ def upsert_prices(table: VersionedTable, current_bars: DataFrame) -> None:
     Only the months that the bars fall in are rewritten, and those that the merge before marked.
     """
     incoming = materialize(current_bars.select(*PRICE_COLUMNS))
-    marked = table.read_last().where("action != 'kept'")
+    marked = table.read().where("action != 'kept'")
     if months := table.parts_of(incoming.select("date").union(marked.select("date"))):
         table.replace(merge_bars(table.read(months), incoming), months)
 

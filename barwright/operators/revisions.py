@@ -39,6 +39,35 @@ def newest_delivery(deliveries: DataFrame, *within: str, **aggregates: Column) -
     )
 
 
+def first_and_newest(deliveries: DataFrame) -> DataFrame:
+    """The :func:`newest_delivery` of each key, with the time when the key was first fetched."""
+    return newest_delivery(deliveries, first_fetched_at=F.min("fetched_at"))
+
+
+def bar_revisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows that ``incoming`` adds to or changes in ``stored``, with the ``replaced`` one.
+
+    Both are tables of :func:`first_and_newest`. An older delivery can only move the first fetch.
+    """
+    others = (name for name in incoming.columns if name not in (*BAR_KEY, *DELIVERY_ORDER))
+    bar = F.struct(*DELIVERY_ORDER, *others)
+    first = F.least("offered.first_fetched_at", "replaced.first_fetched_at")
+    return (
+        incoming.select(*BAR_KEY, bar.alias("offered"))
+        .join(stored.select(*BAR_KEY, bar.alias("replaced")), BAR_KEY, "left")
+        .withColumn("bar", F.greatest("offered", "replaced").withField("first_fetched_at", first))
+        .where("not bar <=> replaced")
+        .select(*BAR_KEY, "bar.*", "replaced")
+        .select(*incoming.columns, "replaced")
+    )
+
+
+def revised(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The ``stored`` bars after their :func:`bar_revisions`."""
+    untouched = stored.join(revisions.where("replaced is not null"), BAR_KEY, "left_anti")
+    return untouched.unionByName(revisions.select(stored.columns))
+
+
 def latest_bars(
     bars: DataFrame,
     universe: DataFrame,

@@ -1,13 +1,13 @@
-"""A Parquet table that can be updated without ever being unreadable.
+"""Atomic publishing of Parquet partitions.
 
-New rows go to a new folder. A small manifest that lists the table's current folders is then renamed
-into place, so a stop at any moment leaves either the old table or the new one. There must be one
-writer at a time.
+Spark writes new rows to a new folder. A small manifest that lists the table's folders is then
+renamed into place, so a stop at any moment leaves either the old table or the new one. The listed
+files hold exactly the table's rows. There must be one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,6 @@ from pyspark.sql.types import StructType
 
 from barwright.sources.storage import Location, Path
 
-Reduce = Callable[[DataFrame], DataFrame]
-
 _UNDIVIDED = "all"
 
 
@@ -31,6 +29,10 @@ def by_ticker(buckets: int) -> str:
     return f"string(pmod(xxhash64(ticker), {buckets}))"
 
 
+def by_month_and_ticker(buckets: int) -> str:
+    return f"concat({by_month()}, '.', {by_ticker(buckets)})"
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
@@ -38,32 +40,27 @@ class _Manifest:
     schema: dict | None = None
     division: str | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
-    written: dict[str, str] = field(default_factory=dict)
 
-    def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        wanted = self.parts if parts is None else parts
-        return [folder for part in wanted for folder in self.parts.get(part, ())]
+    def folders(self, parts: Collection[str]) -> list[str]:
+        return [folder for part in parts for folder in self.parts.get(part, ())]
 
 
 class VersionedTable:
     """The table at ``folder``, as of its newest version when this object was made or last wrote.
 
-    With a ``division``, reads and updates cost only the parts that they touch. A table keeps the
-    division that it was started with. Folders that this object wrote and has replaced since are
-    removed after ``retain`` further versions.
+    With a ``division``, a SQL expression that names each row's part, reads and updates cost only
+    the parts that they touch. A table keeps the division that it was started with. A folder that
+    this object wrote and then replaced is removed one update later, so that its readers can finish.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: Path, division: str | None = None, retain: int = 3
-    ):
+    def __init__(self, spark: SparkSession, folder: Path, division: str | None = None):
         self._spark = spark
         self._root = Location(spark, folder)
-        self._log = self._root.child("manifests")
-        self._retain = max(retain, 1)
-        self._last_use_of_own: dict[str, int] = {}
-        versions = [int(name.removesuffix(".json")) for name in self._log.names("*.json")]
-        self._manifest = self._load(max(versions, default=0))
-        self._division = self._manifest.division if self.exists() else division
+        self._manifests = self._root.child("manifests")
+        self._own: set[str] = set()
+        self._manifest = _Manifest(division=division)
+        if names := self._manifests.names("*.json"):
+            self._manifest = _Manifest(**json.loads(self._manifests.child(names[-1]).read()))
 
     def exists(self) -> bool:
         return self._manifest.version > 0
@@ -77,128 +74,60 @@ class VersionedTable:
         return sorted(self._manifest.parts)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts that ``rows`` fall in. The calendar or the buckets bound their number."""
-        return [part for (part,) in rows.selectExpr(self._division).distinct().collect()]
-
-    def last_parts(self) -> list[str]:
-        """The parts that the last update wrote rows to."""
-        return sorted(self._manifest.written)
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all parts or of some."""
-        return self._read(self._manifest.folders(parts))
-
-    def read_previous(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows as they were before the last update."""
-        return self._read(self._load(self._manifest.version - 1).folders(parts))
-
-    def read_last(self) -> DataFrame:
-        """The rows that the last update wrote."""
-        return self._read(self._manifest.written.values())
+        """The parts that ``rows`` fall in. The calendar and the buckets bound their number."""
+        return [part for (part,) in rows.selectExpr(self._manifest.division).distinct().collect()]
+
+    def read(
+        self, parts: Collection[str] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of all parts or of some. With ``like``, a table not yet started is empty."""
+        if not self.exists():
+            if like is None:
+                raise FileNotFoundError(f"no table at {self._root.path}")
+            return self._spark.read.schema(like.schema).parquet()
+        folders = self._manifest.folders(self.parts() if parts is None else parts)
+        reader = self._spark.read.schema(StructType.fromJson(self._manifest.schema))
+        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
 
     def replace(
         self, rows: DataFrame, parts: Collection[str] | None = None, batch: int = -1
     ) -> None:
         """Put ``rows`` in the place of the given parts, or of the whole table."""
-        self._commit(rows, self._manifest.folders(parts), batch)
+        old, attempt = self._manifest, uuid.uuid4().hex
+        written = self._write(rows, f"data/{attempt}")
+        kept = {} if parts is None else {part: old.parts[part] for part in old.parts.keys() - parts}
+        new = _Manifest(
+            version=old.version + 1,
+            batch=max(batch, old.batch),
+            schema=rows.schema.jsonValue(),
+            division=old.division,
+            parts=kept | {part: [*kept.get(part, ()), folder] for part, folder in written.items()},
+        )
+        draft = self._manifests.child(f"{attempt}.draft")
+        draft.create(json.dumps(asdict(new)).encode())
+        draft.rename(self._manifests.child(f"{new.version:012d}.json"))
+        self._manifest = new
+        expired = self._own.difference(old.folders(old.parts))
+        self._own = self._own.union(written.values()) - expired
+        for folder in expired:
+            self._root.child(folder).remove()
 
     def append(self, rows: DataFrame, batch: int = -1) -> None:
-        self._commit(rows, (), batch)
-
-    def compact(self, reduce: Reduce, max_folders: int) -> None:
-        """Merge the newest folders of each part that has ``max_folders``, reducing their rows.
-
-        A folder larger than all later ones together is left alone, so old rows are seldom copied.
-        """
-        merged = []
-        for folders in self._manifest.parts.values():
-            if len(folders) >= max(max_folders, 2):
-                sizes = [self._root.child(folder).size() for folder in folders]
-                outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-                merged += folders[next(outweighed, -2) :]
-        if merged:
-            self._commit(reduce(self._read(merged)), merged)
+        self.replace(rows, (), batch)
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version. Those of earlier runs must be expired by hand."""
-        used = {folder.split("/")[1] for folder in self._manifest.folders()}
+        used = {folder.split("/")[1] for folder in self._manifest.folders(self.parts())}
         data = self._root.child("data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
-    def _manifest_file(self, version: int) -> Location:
-        return self._log.child(f"{version:012d}.json")
-
-    def _load(self, version: int) -> _Manifest:
-        if version <= 0:
-            return _Manifest()
-        return _Manifest(**json.loads(self._manifest_file(version).read()))
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        if self._manifest.schema is None:
-            raise FileNotFoundError(f"no table at {self._root.path}")
-        paths = (f"{self._root.path}/{folder}" for folder in folders)
-        return self._spark.read.schema(StructType.fromJson(self._manifest.schema)).parquet(*paths)
-
-    def _commit(self, rows: DataFrame, replaced: Iterable[str], batch: int = -1) -> None:
-        attempt, replaced = uuid.uuid4().hex, set(replaced)
-        written = self._write(rows, f"data/{attempt}")
-        kept = {
-            part: remaining
-            for part, folders in self._manifest.parts.items()
-            if (remaining := [folder for folder in folders if folder not in replaced])
-        }
-        manifest = _Manifest(
-            version=self._manifest.version + 1,
-            batch=max(batch, self._manifest.batch),
-            schema=rows.schema.jsonValue(),
-            division=self._division,
-            parts=kept | {part: [*kept.get(part, ()), new] for part, new in written.items()},
-            written=written,
-        )
-        draft = self._log.child(f"{attempt}.draft")
-        draft.create(json.dumps(asdict(manifest)).encode())
-        draft.rename(self._manifest_file(manifest.version))
-        self._manifest = manifest
-        self._expire_own_folders(written.values())
-
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write ``rows`` below ``folder`` and return the folder of each part."""
-        target = self._root.child(folder)
-        if self._division is None:
+        target, division = self._root.child(folder), self._manifest.division
+        if division is None:
             rows.write.parquet(target.path)
             return {_UNDIVIDED: folder}
         # Rebalancing merges small parts into few files and splits large ones over many tasks.
-        divided = rows.withColumn("part", F.expr(self._division)).hint("rebalance", "part")
+        divided = rows.withColumn("part", F.expr(division)).hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(target.path)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in target.names("part=*")}
-
-    def _expire_own_folders(self, written: Collection[str]) -> None:
-        version, own = self._manifest.version, self._last_use_of_own
-        own |= dict.fromkeys({*written, *own} & set(self._manifest.folders()), version)
-        for folder in [folder for folder, used in own.items() if used < version - self._retain]:
-            self._root.child(folder).remove()
-            del own[folder]
-
-
-class ReducedTable(VersionedTable):
-    """A table with one row per key, which ``reduce`` makes out of all rows upserted for that key.
-
-    An upsert writes only its own rows. They are merged with the older ones when a part is read,
-    and for good when the part has ``max_folders`` folders.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: Path, division: str, reduce: Reduce, max_folders: int
-    ):
-        super().__init__(spark, folder, division)
-        self._reduce = reduce
-        self._max_folders = max_folders
-
-    def upsert(self, rows: DataFrame, batch: int = -1) -> None:
-        self.compact(self._reduce, self._max_folders)
-        self.append(self._reduce(rows), batch)
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        wanted = set(self.parts() if parts is None else parts)
-        unmerged = {part for part in wanted if len(self._manifest.folders([part])) > 1}
-        return self._reduce(super().read(unmerged)).unionByName(super().read(wanted - unmerged))

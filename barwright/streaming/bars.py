@@ -1,5 +1,6 @@
 """Streaming ingest: a log of clean deliveries, and a table of current bars."""
 
+import math
 from datetime import date
 from functools import cached_property, partial
 
@@ -7,23 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators.ingest import clean_bars, rejected_bars
-from barwright.operators.revisions import FETCH_DAY, newest_delivery
-from barwright.plans.scratch import side_by_side
+from barwright.operators.revisions import (
+    BAR_KEY,
+    DELIVERY_ORDER,
+    FETCH_DAY,
+    bar_revisions,
+    first_and_newest,
+    revised,
+)
+from barwright.plans.scratch import materialize, side_by_side
 from barwright.rules import INGEST_START
+from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Path
-from barwright.sources.versioned import ReducedTable, VersionedTable, by_month
+from barwright.sources.versioned import VersionedTable, by_month, by_month_and_ticker
 from barwright.streaming.feed import FeedJob
 
-_FIRST_FETCH = "first_fetched_at"
+TICKERS_PER_BUCKET = 10_000
+MAX_BUCKETS = 1024
 
 
 class IngestJob(FeedJob):
-    """A feed job over the bars of a static ``universe``, dated from ``start`` up to ``end``.
-
-    Batches are appended. A part of a table is compacted once it has ``compact_every`` of them.
-    """
-
-    compact_every = 16
+    """A feed job over the bars of a static ``universe``, dated from ``start`` up to ``end``."""
 
     def __init__(
         self,
@@ -34,6 +39,7 @@ class IngestJob(FeedJob):
         end: date | None = None,
     ):
         super().__init__(spark, folder)
+        self.universe = universe
         self.scope = (universe, start, end)
 
 
@@ -56,7 +62,6 @@ class DeliveryLog(IngestJob):
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
         unseen = clean_bars(batch, *self.scope).distinct()
         if self.output.exists():
-            self.output.compact(lambda rows: rows, self.compact_every)
             # Copies of a delivery were fetched at the same time, so only that month can hold one.
             logged = self.output.read(self.output.parts_of(batch))
             unseen = unseen.join(logged, "bar_id", "left_anti")
@@ -67,15 +72,39 @@ class DeliveryLog(IngestJob):
 
 
 class CurrentBars(IngestJob):
-    """Keeps one bar per date and ticker: the one fetched last, in whatever order they arrive."""
+    """Keeps the ``values`` of one bar per date and ticker: that fetched last, whenever it arrives.
+
+    The bars are divided by month and by ``buckets`` of tickers. A batch reads the parts that its
+    bars fall in, and rewrites those in which a row really changes. The stored files therefore hold
+    each key once, and a batch that is replayed after a stop finds nothing to do.
+    """
+
+    values: tuple[str, ...] = (*BAR_FIELDS, "traded_value")
 
     @cached_property
-    def output(self) -> ReducedTable:
-        newest = partial(newest_delivery, **{_FIRST_FETCH: F.min(_FIRST_FETCH)})
-        folder = f"{self.folder}/bars"
-        return ReducedTable(self.spark, folder, by_month(), newest, self.compact_every)
+    def buckets(self) -> int:
+        """Follows the size of the universe, unless it is set before the first start."""
+        return min(math.ceil(self.universe.count() / TICKERS_PER_BUCKET), MAX_BUCKETS) or 1
+
+    @cached_property
+    def bars(self) -> VersionedTable:
+        return self.table("bars", by_month_and_ticker(self.buckets))
+
+    @cached_property
+    def output(self) -> VersionedTable:
+        return self.bars
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.output.has_batch(batch_id):
-            deliveries = clean_bars(batch, *self.scope)
-            self.output.upsert(deliveries.withColumn(_FIRST_FETCH, F.col("fetched_at")), batch_id)
+        deliveries = clean_bars(batch, *self.scope).select(*BAR_KEY, *DELIVERY_ORDER, *self.values)
+        incoming = materialize(first_and_newest(deliveries))
+        parts = self.bars.parts_of(incoming)
+        revisions = bar_revisions(self.bars.read(parts, like=incoming), incoming)
+        if set(parts).intersection(self.bars.parts()):
+            revisions = materialize(revisions)
+            parts = self.bars.parts_of(revisions)
+        if parts or not self.bars.exists():
+            self.follow(revisions, batch_id)
+            self.bars.replace(revised(self.bars.read(parts, like=incoming), revisions), parts)
+
+    def follow(self, revisions: DataFrame, batch_id: int) -> None:
+        """Update what depends on the bars. They are published last, so a stop repeats this call."""

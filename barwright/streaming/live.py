@@ -1,19 +1,18 @@
 """Live alerts, indicators, regime and leaders, derived from the current bars.
 
-Each batch recomputes only the tickers that it touched, from their earliest changed session on, with
-the same operators as the batch jobs. A late or corrected bar therefore has exactly the effect that
-it would have in a full rebuild.
+A batch opens only the months around the bars that it changes, and recomputes those tickers with the
+same operators as the batch jobs. A late or corrected bar therefore has exactly the effect that it
+would have in a full rebuild, and a new day costs the same however long the history is.
 """
 
 from abc import abstractmethod
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import change, rounded
-from barwright.functions.parsing import as_ticker
-from barwright.operators.ingest import clean_bars
 from barwright.operators.jumps import is_jump
 from barwright.operators.leaders import WATCH_LIST
 from barwright.operators.liquidity import traded_sessions, with_liquidity
@@ -24,104 +23,86 @@ from barwright.operators.market import (
     regime_of_totals,
 )
 from barwright.operators.momentum import eligible, momentum_features, rank_features, trading_dates
-from barwright.operators.prices import first_changes, sessions, ticker_series, with_lookback
-from barwright.operators.revisions import BAR_KEY, DELIVERY_ORDER, newest_delivery
+from barwright.operators.prices import sessions, ticker_series
+from barwright.operators.revisions import BAR_KEY, revised
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ranks import first_rows
+from barwright.plans.scratch import materialize
 from barwright.plans.sizing import Groups
 from barwright.rules import RATIO_DECIMALS, SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
-from barwright.sources.versioned import VersionedTable, by_ticker
-from barwright.streaming.bars import IngestJob
+from barwright.sources.versioned import VersionedTable, by_month, by_month_and_ticker, by_ticker
+from barwright.streaming.bars import CurrentBars
+from barwright.streaming.session_days import extended, months_around
 
 
-class LiveJob(IngestJob):
-    """Logs the ``values`` of each batch's bars, then refreshes what is derived from them.
+class LiveJob(CurrentBars):
+    """Keeps the current bars and their calendar, and an ``output`` that is derived from them."""
 
-    The log and the per-ticker tables are divided into ``buckets`` of tickers, and a batch opens
-    only those that it touches. Choose more buckets for a larger universe, before the first start.
-    """
-
-    values: tuple[str, ...] = ("close", "volume")
-    buckets = 16
+    values = ("close", "volume")
 
     @cached_property
-    def log(self) -> VersionedTable:
-        return self.table("log", by_ticker(self.buckets))
+    def calendar(self) -> VersionedTable:
+        return self.table("calendar", by_ticker(self.buckets))
 
     @property
     @abstractmethod
     def lookback(self) -> int:
-        """The number of earlier sessions on which what is derived from a session depends."""
+        """The number of sessions on either side of a change that its recomputation needs."""
 
     @abstractmethod
-    def refresh(self, changes: DataFrame, batch_id: int) -> None:
-        """Update whatever follows from each ``ticker``'s bars dated ``changed_from`` or later."""
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is always the log's last update, also when it is replayed after a stop.
-        if not self.log.has_batch(batch_id):
-            bars = clean_bars(batch, *self.scope).select(*BAR_KEY, *DELIVERY_ORDER, *self.values)
-            self.log.compact(newest_delivery, self.compact_every)
-            self.log.append(newest_delivery(bars), batch_id)
-        self.refresh(first_changes(self.log.read_last()), batch_id)
-
-    def current_bars(self, logged: DataFrame, changes: DataFrame, *within: str) -> DataFrame:
-        """The bars that the ``changes`` bear on or look back to, without superseded versions."""
-        # Operators window by the upper-cased ticker. Shuffling by that same expression here lets
-        # the aggregation and their windows share one shuffle.
-        needed = with_lookback(logged, changes, self.lookback).repartition(as_ticker())
-        bars = newest_delivery(needed.withColumn("key", as_ticker()), *within, "key")
-        return bars.drop("key", *DELIVERY_ORDER)
-
-
-class PerTickerJob(LiveJob):
-    """Keeps a table whose rows each follow from one ticker's sessions up to the row's date."""
-
-    date_column = "date"
-
-    @cached_property
-    def derived(self) -> VersionedTable:
-        return self.table("tickers", by_ticker(self.buckets))
-
-    @cached_property
-    def output(self) -> VersionedTable:
-        return self.derived
-
-    @abstractmethod
-    def derive(self, bars: DataFrame) -> DataFrame:
-        """The rows for ``bars``. Those with less than the lookback before them may be wrong."""
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """What to store of the rows that still hold and the new ones."""
-        return rows
-
-    def refresh(self, changes: DataFrame, batch_id: int) -> None:
-        buckets = self.log.last_parts()
-        is_changed = F.coalesce(F.col(self.date_column) >= F.col("changed_from"), F.lit(False))
-        fresh = self.derive(self.current_bars(self.log.read(buckets), changes))
-        rows = fresh.join(changes, "ticker").where(is_changed)
-        if self.derived.exists():
-            stored = self.derived.read(buckets).join(changes, "ticker", "left")
-            rows = rows.unionByName(stored.where(~is_changed))
-        self.derived.replace(self.combine(rows.select(fresh.columns)), buckets)
-
-
-class NewestRowJob(PerTickerJob):
-    """Keeps only the row with the latest date of each ticker."""
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        newest_first = [F.desc(self.date_column)]
-        return first_rows(rows, Groups(("ticker",)), newest_first, 1, "age").drop("age")
+    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        """Update the output for each ``ticker``'s bars from ``changed_from`` to ``changed_to``."""
+
+    def follow(self, revisions: DataFrame, batch_id: int) -> None:
+        is_refetch = " and ".join(f"{name} <=> replaced.{name}" for name in self.values)
+        revisions = revisions.where(f"not ({is_refetch})")
+        buckets = self.calendar.parts_of(revisions)
+        if not buckets and self.output.exists():
+            return
+        known = self.calendar.read(buckets) if self.calendar.exists() else None
+        self.calendar.replace(extended(known, revisions), buckets)
+        span = F.min("date").alias("changed_from"), F.max("date").alias("changed_to")
+        self.refresh(revisions, revisions.groupBy("ticker").agg(*span), batch_id)
+
+    def months(self, changes: DataFrame) -> DataFrame:
+        """The months of each ticker that the ``changes`` bear on or look back to."""
+        calendar = self.calendar.read(self.calendar.parts_of(changes))
+        return materialize(months_around(calendar, changes, self.lookback))
+
+    def bars_in(self, months: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The tickers' bars of those ``months``, before and after the ``revisions``."""
+        stored = self.bars.read(self.bars.parts_of(months), like=revisions)
+        stored = stored.select(*BAR_KEY, *self.values)
+        wanted, key = months.selectExpr("ticker", "date as month"), ["ticker", "month"]
+        before, after = (
+            bars.withColumn("month", F.trunc("date", "month")).join(wanted, key, "left_semi")
+            for bars in (stored, revised(stored, revisions))
+        )
+        return before.drop("month"), after.drop("month")
 
 
-class JumpAlerts(PerTickerJob):
+class JumpAlerts(LiveJob):
     """Keeps the suspicious moves that still stand; a correction revises or withdraws an alert."""
 
     values = ("close",)
     lookback = 1
     rules = JumpRules()
 
-    def derive(self, bars: DataFrame) -> DataFrame:
+    @cached_property
+    def output(self) -> VersionedTable:
+        return self.table("alerts", by_month_and_ticker(self.buckets))
+
+    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        months = self.months(changes)
+        spans = months.groupBy("ticker", "changed_from").agg(F.max("date").alias("last_month"))
+        is_redone = F.expr("coalesce(date between changed_from and last_day(last_month), false)")
+        _, bars = self.bars_in(months, revisions)
+        fresh, parts = self._alerts(bars), self.output.parts_of(months)
+        standing = self.output.read(parts, like=fresh).join(spans, "ticker", "left")
+        rows = standing.where(~is_redone).unionByName(fresh.join(spans, "ticker").where(is_redone))
+        self.output.replace(rows.select(fresh.columns), parts)
+
+    def _alerts(self, bars: DataFrame) -> DataFrame:
         series = ticker_series(sessions(bars))
         previous = {"previous_date": series.lag("date"), "previous_close": series.lag("close")}
         return (
@@ -133,18 +114,28 @@ class JumpAlerts(PerTickerJob):
         )
 
 
-class TickerState(NewestRowJob):
+class TickerState(LiveJob):
     """Keeps one row per ticker: its newest close, moving average and liquidity."""
 
     rules = MomentumRules()
     window = SMA_WINDOW
-    date_column = "last_date"
+
+    @cached_property
+    def output(self) -> VersionedTable:
+        return self.table("tickers", by_ticker(self.buckets))
 
     @property
     def lookback(self) -> int:
-        return max(self.window, self.rules.liquidity_window) - 1
+        return max(self.window, self.rules.liquidity_window)
+
+    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        # However early a change is, only the last sessions of its ticker matter.
+        ends = changes.withColumns(dict.fromkeys(("changed_from", "changed_to"), _day(date.max)))
+        months = self.months(ends)
+        _, bars = self.bars_in(months, revisions)
+        _replace_tickers(self.output, months, self._states(bars))
 
-    def derive(self, bars: DataFrame) -> DataFrame:
+    def _states(self, bars: DataFrame) -> DataFrame:
         series = ticker_series(with_ticks(traded_sessions(bars)))
         series = series.with_columns(is_newest=series.is_last())
         series = with_sma(with_liquidity(series, self.rules), self.window)
@@ -153,7 +144,7 @@ class TickerState(NewestRowJob):
         return newest.select("ticker", "last_date", "close", *indicators)
 
 
-class LiveLeaders(NewestRowJob):
+class LiveLeaders(LiveJob):
     """Keeps a board of the strongest liquid tickers on the newest date that has a ranking.
 
     Whoever is eligible on that date has it as their last eligible session, so one stored row per
@@ -163,6 +154,10 @@ class LiveLeaders(NewestRowJob):
     rules = MomentumRules()
     top = WATCH_LIST
 
+    @cached_property
+    def candidates(self) -> VersionedTable:
+        return self.table("tickers", by_ticker(self.buckets))
+
     @cached_property
     def output(self) -> VersionedTable:
         return self.table("board")
@@ -171,22 +166,42 @@ class LiveLeaders(NewestRowJob):
     def lookback(self) -> int:
         return self.rules.lookback
 
-    def derive(self, bars: DataFrame) -> DataFrame:
-        features = momentum_features(bars, self.rules).drop("base_date", "is_newest")
-        return self.combine(eligible(features))
-
-    def refresh(self, changes: DataFrame, batch_id: int) -> None:
-        if self.derived.exists():
-            # If a change may disqualify the stored session, any earlier one may take its place.
-            stored = self.derived.read(self.log.last_parts()).select("ticker", "date")
-            reopened = "if(date >= changed_from, date'0001-01-01', changed_from) as changed_from"
-            changes = changes.join(stored, "ticker", "left").selectExpr("ticker", reopened)
-        super().refresh(changes, batch_id)
-        candidates = self.derived.read()
+    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        _replace_tickers(self.candidates, changes, self._last_eligible(revisions, changes))
+        candidates = self.candidates.read()
         rivals = candidates.where(F.col("date") == candidates.agg(F.max("date")).first()[0])
         board = rank_features(rivals, trading_dates(rivals), self.rules, self.top)
         self.output.replace(board.select("rank", "date", "ticker", "close", "score"))
 
+    def _last_eligible(self, revisions: DataFrame, changes: DataFrame) -> DataFrame:
+        """The last eligible session of each changed ticker.
+
+        A stored one before the change still holds. A later one is checked again, and only a ticker
+        that then has none from that date on is searched in its whole history.
+        """
+        if not self.candidates.exists():
+            return self._search(revisions, changes)
+        stored = self.candidates.read(self.candidates.parts_of(changes))
+        held = stored.join(changes, "ticker")
+        resumed = changes.join(stored.select("ticker", "date"), "ticker", "left").selectExpr(
+            "ticker", "greatest(date, changed_from) as changed_from"
+        )
+        found = materialize(self._search(revisions, resumed))
+        unfound = held.join(found, "ticker", "left_anti")
+        lost = unfound.where("date >= changed_from").withColumn("changed_from", _day(date.min))
+        rows = found.unionByName(unfound.where("date < changed_from").select(found.columns))
+        return rows if lost.isEmpty() else rows.unionByName(self._search(revisions, lost))
+
+    def _search(self, revisions: DataFrame, starts: DataFrame) -> DataFrame:
+        """Each ticker's last eligible session, if it has one from ``changed_from`` on."""
+        spans = starts.select("ticker", "changed_from", _day(date.max).alias("changed_to"))
+        months = self.months(spans)
+        _, bars = self.bars_in(months, revisions)
+        features = eligible(momentum_features(bars, self.rules)).drop("base_date", "is_newest")
+        newest = first_rows(features, Groups(("ticker",)), [F.desc("date")], 1, "age")
+        dated = newest.join(months.select("ticker", "changed_from").distinct(), "ticker")
+        return dated.where("date >= changed_from").select(features.columns)
+
 
 class LiveRegime(LiveJob):
     """Keeps the market index, the breadth and the regime of every date.
@@ -203,7 +218,7 @@ class LiveRegime(LiveJob):
 
     @cached_property
     def totals(self) -> VersionedTable:
-        return self.table("totals")
+        return self.table("totals", by_month())
 
     @cached_property
     def output(self) -> VersionedTable:
@@ -213,23 +228,21 @@ class LiveRegime(LiveJob):
     def lookback(self) -> int:
         return self.rules.sma_window
 
-    def refresh(self, changes: DataFrame, batch_id: int) -> None:
+    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
         if not self.totals.has_batch(batch_id):
-            shares = self._signed_shares(changes)
-            if self.totals.exists():
-                shares = shares.unionByName(self.totals.read())
+            months = self.months(changes)
+            shares = self._signed_shares(*self.bars_in(months, revisions))
+            parts = self.totals.parts_of(months)
+            shares = shares.unionByName(self.totals.read(parts, like=shares))
             totals = shares.groupBy("date").agg(*(F.sum(name).alias(name) for name in self._SUMS))
-            self.totals.replace(totals, batch=batch_id)
+            self.totals.replace(totals, parts, batch_id)
         mean = "coalesce(try_divide(double(return_sum), returns), 0d) as equal_weight_return"
         days = self.totals.read().selectExpr("*", mean)
         self.output.replace(as_regime(regime_of_totals(days, self.rules)))
 
-    def _signed_shares(self, changes: DataFrame) -> DataFrame:
+    def _signed_shares(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """New less old shares. Both are cut off alike, so sessions before a change cancel out."""
-        buckets = self.log.last_parts()
-        new = self.log.read(buckets).withColumn("is_new", F.lit(True))
-        old = self.log.read_previous(buckets).withColumn("is_new", F.lit(False))
-        touched = self.current_bars(new.unionByName(old), changes, "is_new")
+        touched = new.selectExpr("*", "true as is_new").union(old.selectExpr("*", "false"))
         return (
             market_contributions(touched, self.rules, within=["is_new"])
             .groupBy("is_new", "date")
@@ -240,3 +253,14 @@ class LiveRegime(LiveJob):
             )
             .selectExpr("date", *(f"if(is_new, {name}, -{name}) as {name}" for name in self._SUMS))
         )
+
+
+def _replace_tickers(table: VersionedTable, tickers: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of those that a table divided by ticker has for ``tickers``."""
+    buckets = table.parts_of(tickers)
+    others = table.read(buckets, like=rows).join(tickers, "ticker", "left_anti")
+    table.replace(rows.unionByName(others), buckets)
+
+
+def _day(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")

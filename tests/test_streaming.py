@@ -1,24 +1,26 @@
 """Streaming results depend neither on batches, nor on arrival order, nor on restarts."""
 
 import itertools
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from barwright.queries import feed_sql, streams_sql
 from barwright.queries.dataset import RUN_DATE, path, table
-from barwright.rules import CUT_DATE, INGEST_START, MomentumRules
+from barwright.rules import CUT_DATE, INGEST_START, MomentumRules, RegimeRules
 from barwright.sources.schemas import SCHEMAS
 from barwright.sources.storage import Location
-from barwright.sources.versioned import ReducedTable, VersionedTable, by_month
+from barwright.sources.versioned import VersionedTable
 from barwright.streaming.bars import CurrentBars, DeliveryLog
 from barwright.streaming.feed import read_feed
 from barwright.streaming.health import FeedHealth
 from barwright.streaming.live import JumpAlerts, LiveLeaders, LiveRegime, TickerState
-from tests.building import arrow_table, day, delivery, frame, prices, values
+from barwright.streaming.session_days import extended, months_around
+from tests.building import arrow_table, day, delivery, frame, values
 from tests.comparing import assert_same, run_sql
+from tests.measuring import rows_read
 
 
 @pytest.fixture(scope="module")
@@ -45,24 +47,15 @@ def run_with_a_crash(make_job, feed, monkeypatch, commits):
     return make_job().catch_up(feed)
 
 
-class CompactingBars(CurrentBars):
-    compact_every = 2
-
-
-class CompactingRegime(LiveRegime):
-    compact_every = 2
-
-
 @pytest.mark.parametrize(
     ("kind", "start", "commits", "statement"),
     [
         pytest.param(CurrentBars, INGEST_START, 2, streams_sql.CURRENT_BARS, id="bars"),
-        pytest.param(CompactingBars, INGEST_START, 3, streams_sql.CURRENT_BARS, id="compacted"),
-        pytest.param(JumpAlerts, INGEST_START, 4, streams_sql.STANDING_ALERTS, id="alerts"),
-        pytest.param(TickerState, INGEST_START, 3, streams_sql.TICKER_STATE, id="state"),
-        pytest.param(LiveLeaders, CUT_DATE, 4, streams_sql.LEADER_BOARD, id="leaders"),
-        pytest.param(CompactingRegime, CUT_DATE, 4, streams_sql.LIVE_REGIME, id="before totals"),
-        pytest.param(CompactingRegime, CUT_DATE, 9, streams_sql.LIVE_REGIME, id="after totals"),
+        pytest.param(JumpAlerts, INGEST_START, 5, streams_sql.STANDING_ALERTS, id="alerts"),
+        pytest.param(TickerState, INGEST_START, 4, streams_sql.TICKER_STATE, id="state"),
+        pytest.param(LiveLeaders, CUT_DATE, 10, streams_sql.LEADER_BOARD, id="leaders"),
+        pytest.param(LiveRegime, CUT_DATE, 5, streams_sql.LIVE_REGIME, id="before totals"),
+        pytest.param(LiveRegime, CUT_DATE, 10, streams_sql.LIVE_REGIME, id="after totals"),
     ],
 )
 def test_a_crash_inside_a_batch_changes_nothing(
@@ -141,12 +134,19 @@ def rows_in(files) -> int:
 def test_one_correction_touches_little_of_a_large_state(spark, tmp_path, monkeypatch, kind):
     tickers, days = [f"T{number}" for number in range(160)], 400
     universe = frame(spark, SCHEMAS["universe"], [(ticker, None) for ticker in tickers])
-    land = follower(spark, tmp_path, kind(spark, tmp_path / "job", universe))
+    job = kind(spark, tmp_path / "job", universe)
+    job.buckets = 16
+    land = follower(spark, tmp_path, job)
     keys = list(itertools.product(tickers, range(days)))
     land([delivery(n, 24 * on, ticker, on, 100) for n, (ticker, on) in enumerate(keys)])
 
-    opened, read = [], VersionedTable._read
-    monkeypatch.setattr(VersionedTable, "_read", lambda *at: opened.append(read(*at)) or opened[-1])
+    opened, read = [], VersionedTable.read
+
+    def noting(*arguments, **options):
+        opened.append(read(*arguments, **options))
+        return opened[-1]
+
+    monkeypatch.setattr(VersionedTable, "read", noting)
     before = set(tmp_path.glob("job/**/*.parquet"))
     land([delivery(len(keys), 24 * days, "T7", days - 2, 150)])
     assert rows_in({file for rows in opened for file in rows.inputFiles()}) < len(keys) / 8
@@ -178,15 +178,60 @@ def test_the_board_falls_back_to_an_old_date_when_its_newest_is_disqualified(spa
     assert values(land([delivery(999, 1, "A", 180, 1)]).read(), "date") == [day(1)]
 
 
-def test_compaction_spares_a_large_old_folder(spark, tmp_path):
-    def highest(rows):
-        return rows.groupBy("date", "ticker").agg(F.max("close").alias("close"))
+def test_stored_files_hold_each_key_once_and_unchanged_months_stay(spark, tmp_path):
+    job = CurrentBars(spark, tmp_path / "job", frame(spark, SCHEMAS["universe"], [("A", None)]))
+    land = follower(spark, tmp_path, job)
+
+    def stored(*rows):
+        files = sorted(file.removeprefix("file://") for file in land(rows).read().inputFiles())
+        bars = (bar for file in files for bar in pq.ParquetFile(file).read().to_pylist())
+        return set(files), sorted((bar["date"], bar["close"]) for bar in bars)
+
+    january = delivery(1, 0, "A", 0, 10), delivery(2, 9, "A", 0, 11)
+    first, _ = stored(*january, delivery(3, 0, "A", 40, 20))
+    second, bars = stored(delivery(4, 5, "A", 0, 99), *january, delivery(5, 1, "A", 40, 21))
+    assert bars == [(day(0), 11), (day(40), 21)]
+    assert ["2015-01" in file for file in first & second] == [True]
+
+
+@pytest.mark.parametrize(
+    ("kind", "rules"),
+    [
+        (JumpAlerts, JumpAlerts.rules),
+        (TickerState, MomentumRules()),
+        (LiveLeaders, MomentumRules(0, 20, 20, 20, 20, 20)),
+        (LiveRegime, RegimeRules(sma_window=20)),
+    ],
+)
+def test_a_new_day_for_all_tickers_costs_no_more_after_a_longer_history(
+    spark, tmp_path, kind, rules
+):
+    tickers, numbers = [f"T{number}" for number in range(100)], itertools.count()
+    job = kind(spark, tmp_path / "job", frame(spark, "ticker string", zip(tickers)))
+    job.rules, job.window = rules, 20
+    land = follower(spark, tmp_path, job)
 
-    table = ReducedTable(spark, tmp_path, by_month(), highest, max_folders=3)
-    table.upsert(prices(spark, **{f"T{number}": [number + 0.5] for number in range(2000)}))
-    base = table.read().inputFiles()
-    for close in (7.0, 9.0, 8.0):
-        table.upsert(prices(spark, T0=[close]))
-    assert len(table.read().inputFiles()) == 3 and set(base) < set(table.read().inputFiles())
-    assert table.read().count() == 2000
-    assert values(table.read().where("ticker = 'T0'"), "close") == [9.0]
+    def cost(days):
+        keys = itertools.product(days, tickers)
+        bars = [delivery(next(numbers), 24 * on, name, on, 100 + on % 2 * 50) for on, name in keys]
+        return rows_read(spark, lambda: land(bars))
+
+    cost(range(280, 380))
+    short = cost([380])
+    cost(range(-20, 280))
+    # The month has grown by a day, and the regime's totals by a row for each date.
+    assert cost([381]) <= short + 4 * len(tickers) + 3 * 301 * (kind is LiveRegime)
+
+
+def test_the_calendar_names_exactly_the_months_around_a_change(spark):
+    chance, bars, changes, expected = random.Random(0), [], [], set()
+    for ticker in map(str, range(60)):
+        days = sorted(map(day, chance.sample(range(400), chance.choice([1, 8, 40, 300]))))
+        first, last = sorted(chance.choices(range(len(days)), k=2))
+        bars += [(ticker, on) for on in days]
+        changes.append((ticker, days[first], days[last]))
+        expected |= {(ticker, on.replace(day=1)) for on in days[max(first - 3, 0) : last + 4]}
+    bars = frame(spark, "ticker string, date date", bars)
+    calendar = extended(extended(None, bars.where("day(date) < 20")), bars.where("day(date) > 9"))
+    changes = frame(spark, "ticker string, changed_from date, changed_to date", changes)
+    assert values(months_around(calendar, changes, 3), "ticker", "date") == sorted(expected)
