@@ -1,6 +1,6 @@
-"""One minimal deterministic automaton that searches for many regular expressions at once."""
+"""Minimal deterministic automata that search for many regular expressions and delimit matches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from re import _compiler, _parser
@@ -14,6 +14,9 @@ MAX_STATES = 100_000
 # The input is cut into lanes of this many bytes, which NumPy steps through side by side.
 _LANE_BYTES = 128
 
+# An automaton that matches only from the start of its input begins in this state, and dies in 0.
+_ANCHOR = 1
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -31,11 +34,20 @@ class Automaton:
     def searching(cls, patterns: Sequence[bytes]) -> "Automaton":
         """Compile patterns made of characters, sets, groups, alternatives and repeats.
 
-        Anchors, look-arounds, back-references and patterns that match the empty text are refused.
+        Anchors, look-arounds, back-references, lazy repeats and patterns that match the empty text
+        are refused.
         """
         if not 0 < len(patterns) <= MAX_PATTERNS:
             raise ValueError(f"an automaton takes 1 to {MAX_PATTERNS} patterns")
-        return _minimised(_by_subsets(patterns))
+        return _compiled(*map(_parser.parse, patterns))
+
+    def walk(self, data: bytes | memoryview, state: int) -> Iterator[tuple[int, int]]:
+        """The state after each byte and what it accepts, stepping from ``state`` one at a time."""
+        classes, width = self.classes, self.transitions.shape[1]
+        moves, accepts = memoryview(self.transitions.ravel()), memoryview(self.accepts)
+        for byte in data:
+            state = moves[state * width + classes[byte]]
+            yield state, accepts[state]
 
     def states(self, data: bytes) -> np.ndarray:
         """The state after each byte.
@@ -62,6 +74,80 @@ class Automaton:
         return states
 
 
+class Delimiter:
+    """Finds the leftmost longest matches of one pattern, and its ``group``, without backtracking.
+
+    The group must not lie within another group, a repeat or an alternative. 0 is the whole match.
+    """
+
+    def __init__(self, pattern: bytes, group: int = 0):
+        parsed = _parser.parse(pattern)
+        self._starts = _compiled(parsed, backwards=True)
+        self._whole = _compiled(parsed, anchored=True)
+        self._cuts = None
+        if group:
+            groups = [detail[0] if kind is _parser.SUBPATTERN else None for kind, detail in parsed]
+            if group not in groups:
+                raise ValueError(f"{pattern!r} has no outermost group {group}")
+            at = groups.index(group)
+            rest = parsed[at:]
+            self._cuts = _Cut.between(parsed[:at], rest), _Cut.between(rest[:1], rest[1:])
+
+    def matches(self, data: bytes) -> Iterator[tuple[int, int]]:
+        """Start and end of each match that does not overlap an earlier one.
+
+        A pass from the end marks every start. From each that is due, the longest match is followed
+        until it dies, or joins a run that is already known to lead nowhere.
+        """
+        starts = bytes(accepts for _, accepts in self._starts.walk(data[::-1], 0))[::-1]
+        view, end, futile = memoryview(data), 0, set()
+        while (start := starts.find(1, end)) >= 0:
+            steps, overrun = self._whole.walk(view[start:], _ANCHOR), []
+            for place, (state, accepts) in enumerate(steps, start):
+                if accepts:
+                    end, overrun = place + 1, []
+                elif not state or (place, state) in futile:
+                    break
+                else:
+                    overrun.append(state)
+            futile.update(enumerate(overrun, end))
+            yield start, end
+
+    def group(self, match: bytes) -> bytes:
+        """The group within a match. What precedes it, and then it, are as long as possible."""
+        if self._cuts is None:
+            return match
+        before, after = self._cuts
+        rest = match[before.place(match) :]
+        return rest[: after.place(rest)]
+
+
+class _Cut(NamedTuple):
+    """Two consecutive parts of a pattern: the ``head`` read forwards, the ``tail`` backwards."""
+
+    head: Automaton
+    tail: Automaton
+
+    @classmethod
+    def between(cls, head: _parser.SubPattern, tail: _parser.SubPattern) -> "_Cut":
+        return cls(_compiled(head, anchored=True), _compiled(tail, anchored=True, backwards=True))
+
+    def place(self, data: bytes) -> int:
+        """The last place up to which the head matches, and from which the tail does."""
+        both = _matching_lengths(self.head, data) & _matching_lengths(self.tail, data[::-1])[::-1]
+        return int(np.flatnonzero(both)[-1])
+
+
+def _matching_lengths(anchored: Automaton, data: bytes) -> np.ndarray:
+    """For each length from 0 on, whether that much of ``data`` is a match."""
+    matching = bytearray([anchored.accepts[_ANCHOR]])
+    for state, accepts in anchored.walk(data, _ANCHOR):
+        if not state:
+            break
+        matching.append(accepts)
+    return np.frombuffer(matching.ljust(len(data) + 1, b"\0"), bool)
+
+
 class _Fragment(NamedTuple):
     """The positions with which part of a pattern can begin and end, and whether it can be empty."""
 
@@ -73,27 +159,36 @@ class _Fragment(NamedTuple):
 class _Positions:
     """Glushkov's construction: a position for each character set, and which may follow which."""
 
-    def __init__(self) -> None:
+    def __init__(self, backwards: bool):
+        self.direction = -1 if backwards else 1
         self.members: list[list[bool]] = []
         self.follow: list[set[int]] = []
 
     def add(self, parsed: _parser.SubPattern, flags: int) -> _Fragment:
-        return reduce(self._chain, (self._item(*item, flags) for item in parsed), _Fragment())
+        items = parsed.data[:: self.direction]
+        return reduce(self._chain, (self._item(*item, flags) for item in items), _Fragment())
+
+    def after_anchor(self, fragment: _Fragment) -> _Fragment:
+        """Put a position first that no byte can enter."""
+        return self._chain(self._position([False] * 256), fragment)
+
+    def _position(self, members: list[bool]) -> _Fragment:
+        self.members.append(members)
+        self.follow.append(set())
+        position = frozenset([len(self.follow) - 1])
+        return _Fragment(position, position, False)
 
     def _item(self, kind: object, detail: object, flags: int) -> _Fragment:
         if kind in (_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY):
             alone = _compiler.compile(_parser.SubPattern(_parser.State(), [(kind, detail)]), flags)
-            self.members.append([bool(alone.match(bytes([byte]))) for byte in range(256)])
-            self.follow.append(set())
-            position = frozenset([len(self.follow) - 1])
-            return _Fragment(position, position, False)
+            return self._position([bool(alone.match(bytes([byte]))) for byte in range(256)])
         if kind is _parser.SUBPATTERN:
             _, flags_on, flags_off, inner = detail
             return self.add(inner, (flags | flags_on) & ~flags_off)
         if kind is _parser.BRANCH:
             first, last, optional = zip(*(self.add(option, flags) for option in detail[1]))
             return _Fragment(frozenset().union(*first), frozenset().union(*last), any(optional))
-        if kind in (_parser.MAX_REPEAT, _parser.MIN_REPEAT):
+        if kind is _parser.MAX_REPEAT:
             least, most, inner = detail
             endless = most is _parser.MAXREPEAT
             parts = [self.add(inner, flags) for _ in range(max(least, 1) if endless else most)]
@@ -113,17 +208,26 @@ class _Positions:
         )
 
 
-def _by_subsets(patterns: Sequence[bytes]) -> Automaton:
-    """A state for each set of positions that can be under way together."""
-    positions = _Positions()
-    wholes = [positions.add(parsed, parsed.state.flags) for parsed in map(_parser.parse, patterns)]
+def _compiled(
+    *patterns: _parser.SubPattern, anchored: bool = False, backwards: bool = False
+) -> Automaton:
+    positions = _Positions(backwards)
+    wholes = [positions.add(parsed, parsed.state.flags) for parsed in patterns]
+    if anchored:
+        wholes = [positions.after_anchor(whole) for whole in wholes]
     if any(whole.optional for whole in wholes):
         raise ValueError("a pattern must not match the empty text")
+    return _minimised(_by_subsets(positions, wholes, anchored))
+
+
+def _by_subsets(positions: _Positions, wholes: Sequence[_Fragment], anchored: bool) -> Automaton:
+    """A state for each set of positions that can be under way together."""
     beginnings = frozenset().union(*(whole.first for whole in wholes))
     kinds, classes = np.unique(np.array(positions.members).T, axis=0, return_inverse=True)
     admitted = [frozenset(np.flatnonzero(kind).tolist()) for kind in kinds]
 
-    subsets, numbers, transitions = [frozenset()], {frozenset(): 0}, []
+    subsets, transitions = [frozenset(), beginnings] if anchored else [frozenset()], []
+    numbers = {subset: number for number, subset in enumerate(subsets)}
     for subset in subsets:
         possible = beginnings.union(*(positions.follow[position] for position in subset))
         reached = [possible & fitting for fitting in admitted]

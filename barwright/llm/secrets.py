@@ -1,6 +1,5 @@
 """A scan for credentials that tries all rules in one pass over the bytes."""
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.automaton import Automaton
+from barwright.llm.automaton import Automaton, Delimiter
 from barwright.llm.text import TextBlock, bounds_of, per_text
 
 
@@ -51,26 +50,27 @@ def find_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each credential in the whole text.
 
     Offsets count code points from 0, the end excluded. Spans are ordered by start, then by rule.
-    Each rule takes its leftmost matches that do not overlap, and then drops those that are too
-    short; spans of different rules may overlap. Null and empty texts have none. Every row and
-    column of ``docs`` is returned, but for an earlier ``secrets``. Nothing is shuffled.
+    Each rule takes its leftmost longest matches that do not overlap, and then drops those that are
+    too short; spans of different rules may overlap. Null and empty texts have none, and very long
+    ones take time in proportion. Every row, repeated or not, and every column of ``docs`` is
+    returned, but for an earlier ``secrets``; an empty table stays empty. Nothing is shuffled.
 
     One automaton for all rules reads the bytes and marks the stretches in which a rule matches.
-    A rule's own expression sees only those few bytes, to delimit the match and its groups.
+    That rule's own automata see only those bytes, to delimit the matches and their groups.
     """
     patterns = [rule.pattern.encode("ascii") for rule in rules]
     automaton = Automaton.searching(patterns)
-    expressions = [re.compile(pattern) for pattern in patterns]
+    delimiters = [Delimiter(pattern, rule.group) for pattern, rule in zip(patterns, rules)]
     kinds = pa.array([rule.kind for rule in rules])
 
     def scan(block: TextBlock) -> pa.Array:
         spans = sorted(
-            (match.start(), index, match.end())
+            (start + first, index, start + last)
             for start, end, accepted in _stretches(automaton, block)
-            for index, rule in enumerate(rules)
+            for index, (rule, delimiter) in enumerate(zip(rules, delimiters))
             if accepted >> index & 1
-            for match in expressions[index].finditer(block.data, start, end)
-            if len(match[rule.group] or b"") >= rule.min_length
+            for first, last in delimiter.matches(block.data[start:end])
+            if len(delimiter.group(block.data[start + first : start + last])) >= rule.min_length
         )
         starts, indices, ends = np.array(spans, np.int64).reshape(-1, 3).T
         counts = block.count(starts)

@@ -3,14 +3,15 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from barwright.llm import queries
-from barwright.llm.automaton import Automaton
-from barwright.llm.secrets import SecretRule, find_secrets
+from barwright.llm.automaton import Automaton, Delimiter
+from barwright.llm.secrets import FORMAT_RULES, SecretRule, find_secrets
 from tests.building import values
 from tests.llm.corpus import ODD_DOCUMENTS, odd_documents, texts
 
@@ -53,7 +54,7 @@ def test_equivalent_patterns_give_automata_of_the_same_least_size():
     assert sizes == [3, 3]
 
 
-@pytest.mark.parametrize("pattern", [rb"^a", rb"(a)\1", rb"a(?=b)", rb"a*"])
+@pytest.mark.parametrize("pattern", [rb"^a", rb"(a)\1", rb"a(?=b)", rb"a*", rb"a+?"])
 def test_patterns_beyond_an_automaton_are_refused(pattern):
     with pytest.raises(ValueError):
         Automaton.searching([pattern])
@@ -84,6 +85,34 @@ def test_credentials_with_a_known_format(spark):
     assert kinds == [["private_key"], ["github"], ["slack"], ["jwt"], ["url_login"], []]
 
 
+@pytest.mark.parametrize("pattern", [rb"a|ab|b+c", rb"a|a[ab]*c", rb"(ab){2,3}|bab?", rb"c?a[^c]b"])
+def test_matches_are_the_leftmost_longest(pattern):
+    data, expected, start = bytes(random.Random(2).choices(b"aabbc", k=300)), [], 0
+    while start < len(data):
+        ends = [end for end in range(start, 301) if re.fullmatch(pattern, data[start:end])]
+        expected += [(start, end) for end in ends[-1:]]
+        start = max(ends, default=start + 1)
+    assert list(Delimiter(pattern).matches(data)) == expected != []
+
+
+def test_format_rules_give_the_spans_and_groups_of_a_backtracking_search():
+    parts = ["eyJ", ".eyJ", ".", "://u:", ":", "@", "ab", "-", "ghp_", "xoxb-", " ", "-----BEGIN "]
+    data = "".join(random.Random(3).choices([*parts, "PRIVATE KEY-----"], k=20_000)).encode()
+    for rule in FORMAT_RULES:
+        delimiter = Delimiter(rule.pattern.encode(), rule.group)
+        found = [(span, delimiter.group(data[slice(*span)])) for span in delimiter.matches(data)]
+        searched = re.finditer(rule.pattern.encode(), data)
+        assert found == [(match.span(), match[rule.group]) for match in searched] != []
+
+
+def test_texts_that_make_a_search_backtrack_take_linear_time(spark):
+    text = "token=" + "eyJ" * 700_000 + "=" + ".".join(["eyJ" + "X" * 12] * 3)
+    started = time.monotonic()
+    assert spans_of(spark, [text]) == [[("assign", 0, len(text)), ("jwt", 2_100_007, len(text))]]
+    assert len(list(Delimiter(rb"a|a+b").matches(b"a" * 100_000))) == 100_000
+    assert time.monotonic() - started < 120
+
+
 def test_no_match_reaches_into_the_next_document(spark):
     rules = [SecretRule("gap", r"a\s+b?")]
     assert spans_of(spark, ["a", "b a\nb"], rules) == [[], [("gap", 2, 5)]]
