@@ -1,30 +1,43 @@
-"""A factorization machine (Rendle, 2010) over the hashed terms that a document contains."""
+"""A factorization machine (Rendle, 2010) over the hashed terms that a document contains.
+
+Every term has a weight and factors in the slot that it hashes to. A penalty holds most of them at
+exactly zero, so only the other slots are stored, and only those are *awake* in a training step.
+Between runs of steps, a sweep over all terms wakes those that the remaining errors call for.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from barwright.llm.text import Lists
+from barwright.llm.term_pairs import telling_pairs
+from barwright.llm.text import Lists, slices
+
+# The parameter table has two to the power of this many slots.
+SLOT_BITS = 24
 
 _BATCH_ROWS = 256
 _MOMENTUM = 0.9
 _PRESENCE_BITS = 18
+_MIN_LEVERAGE = 0.5
+_SWEPT_TERMS = 2**20
 
 
 @dataclass(frozen=True)
 class Fitting:
     """The size of the model and how it is trained.
 
-    Terms get parameters if they are among the ``telling_terms`` that depend most on the label, or
-    the ``common_terms`` in most documents, which may matter only together with another term.
-    Each step hides the share ``dropout`` of the terms, so that none comes to rely on the others.
-    The penalty is ``sparsity`` over the root of the number of documents, as is chance correlation.
+    Each of the ``sweeps`` wakes the ``woken`` terms whose weights would lower the loss most, and
+    all pairs that tell more together than apart. The first also wakes the ``common`` terms in most
+    documents, whose factors may find interactions that no single pair shows. Each step hides the
+    share ``dropout`` of the terms, so that none comes to rely on the others. The penalty is
+    ``sparsity`` over the root of the number of documents, as is chance correlation.
     """
 
     factors: int = 8
-    telling_terms: int = 1024
-    common_terms: int = 512
-    steps: int = 800
+    sweeps: int = 8
+    steps_per_sweep: int = 100
+    woken: int = 1024
+    common: int = 512
     learning_rate: float = 1.0
     sparsity: float = 0.05
     dropout: float = 0.2
@@ -33,7 +46,7 @@ class Fitting:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A model over ascending ``terms``.
+    """The slots, ``terms`` in ascending order, whose parameters are not zero.
 
     A document's log-odds add up the ``bias``, the ``weights`` of the terms present, and for each
     two of those the dot product of their ``factors``.
@@ -57,69 +70,114 @@ class FactorizationMachine:
 def fit(documents: Lists, labels: np.ndarray, fitting: Fitting = Fitting()) -> FactorizationMachine:
     """Minimise the logistic loss by proximal gradient steps on mini-batches, half of each label.
 
-    ``documents`` hold distinct terms. The penalty sets the parameters of idle terms to exactly
+    ``documents`` hold distinct slots. The penalty sets the parameters of idle terms to exactly
     zero, so that a long text does not gather score from thousands of harmless words. It is lighter
-    for terms that nearly decide the label alone. Without both labels, only the bias is learned.
+    for terms that nearly decide the label, alone or in a pair. A term of a single document teaches
+    nothing about others. Without both labels, only the bias is learned.
     """
     positives = int(labels.sum())
     bias = float(np.log((positives + 1) / (len(labels) - positives + 1)))
     if positives in (0, len(labels)):
         return FactorizationMachine(documents.values[:0], bias, np.zeros(0), np.zeros((0, 0)))
-    terms, leverage = _choose_terms(documents, labels, fitting)
-    known = _columns(documents, terms)
-    penalty = fitting.sparsity / len(labels) ** 0.5
-    classes = np.flatnonzero(labels == 0), np.flatnonzero(labels)
-
-    random = np.random.default_rng(fitting.seed)
-    # Column 0 holds the weights, and the others the factors.
-    parameters = random.normal(0, 0.02, (len(terms), 1 + fitting.factors)).astype(np.float32)
-    parameters[:, 0] = 0
-    velocity = np.zeros_like(parameters)
-    for step in range(fitting.steps):
-        rows = np.concatenate([random.choice(members, _BATCH_ROWS // 2) for members in classes])
-        batch = known.take(rows)
-        present = np.zeros((_BATCH_ROWS, len(terms)), np.float32)
-        present[batch.rows, batch.values] = random.random(len(batch.values)) >= fitting.dropout
-
-        factors = parameters[:, 1:]
-        sums = present @ factors
-        alone = parameters[:, 0] - (factors**2).sum(axis=1) / 2
-        odds = bias + present @ alone + (sums**2).sum(axis=1) / 2
-        errors = ((logistic(odds) - labels[rows]) / _BATCH_ROWS).astype(np.float32)
-        gradient = present.T @ np.column_stack([errors, errors[:, None] * sums])
-        gradient[:, 1:] -= gradient[:, :1] * factors
-        gradient /= max(1, np.linalg.norm(gradient))
-
-        rate = fitting.learning_rate * (1 - step / fitting.steps)
-        velocity = _MOMENTUM * velocity + (1 - _MOMENTUM) * gradient
-        bias -= rate * float(errors.sum())
-        parameters -= rate * leverage**2 * velocity
-        for part in (parameters[:, :1], parameters[:, 1:]):
-            length = np.linalg.norm(part, axis=1, keepdims=True) + 1e-12
-            part *= np.maximum(1 - rate * leverage * penalty / length, 0)
-
-    used = parameters.any(axis=1)
-    parameters = parameters[used].astype(float)
-    return FactorizationMachine(terms[used], bias, parameters[:, 0], parameters[:, 1:])
-
-
-def _choose_terms(
-    documents: Lists, labels: np.ndarray, fitting: Fitting
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to model, and for each how unevenly the two labels use it, as a column."""
-    terms, uses = np.unique(documents.values, return_counts=True)
-    seen, counts = np.unique(documents.take(np.flatnonzero(labels)).values, return_counts=True)
-    positive = np.zeros(len(terms))
-    positive[np.searchsorted(terms, seen)] = counts
-    share = labels.mean()
-    log_ratio = np.log((positive / share + 1) / ((uses - positive) / (1 - share) + 1))
-    chi_squared = (positive - uses * share) ** 2 / uses
-    chosen = np.union1d(
-        np.argsort(-chi_squared, kind="stable")[: fitting.telling_terms],
-        np.argsort(-uses, kind="stable")[: fitting.common_terms],
-    )
-    chosen = chosen[uses[chosen] > 1]
-    return terms[chosen], np.maximum(np.abs(log_ratio[chosen, None]), 0.5).astype(np.float32)
+    training = _Training(documents, labels, bias, fitting)
+    rates = np.linspace(fitting.learning_rate, 0, fitting.sweeps * fitting.steps_per_sweep, False)
+    for sweep, run in enumerate(np.split(rates, fitting.sweeps)):
+        errors = training.errors()
+        if sweep and fitting.factors:
+            training.seed_pairs(errors)
+        training.descend(training.wake(errors, 0 if sweep else fitting.common), run.tolist())
+    return training.machine()
+
+
+def logistic(odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(odds / 2)) / 2
+
+
+class _Training:
+    """The ``parameters`` of all ``terms`` of a sample: the weight in column 0, then the factors."""
+
+    def __init__(self, documents: Lists, labels: np.ndarray, bias: float, fitting: Fitting):
+        terms, uses = np.unique(documents.values, return_counts=True)
+        self.terms, self.uses = terms[uses > 1], uses[uses > 1]
+        self.labels, self.bias, self.fitting = labels, bias, fitting
+        self.random = np.random.default_rng(fitting.seed)
+        self.parameters = np.zeros((len(self.terms), 1 + fitting.factors), np.float32)
+        self.penalty = fitting.sparsity / len(labels) ** 0.5
+        self.documents = _columns(documents, self.terms)
+        share, positive = labels.mean(), self._sums(labels)
+        ratio = (positive / share + 1) / ((self.uses - positive) / (1 - share) + 1)
+        self.leverage = np.maximum(np.abs(np.log(ratio)), _MIN_LEVERAGE).astype(np.float32)
+
+    def machine(self, names: np.ndarray | None = None) -> FactorizationMachine:
+        used = self.parameters.any(axis=1)
+        values, names = self.parameters[used].astype(float), self.terms if names is None else names
+        return FactorizationMachine(names[used], self.bias, values[:, 0], values[:, 1:])
+
+    def errors(self) -> np.ndarray:
+        by_column = self.machine(np.arange(len(self.terms), dtype=np.int32))
+        return logistic(by_column.log_odds(self.documents)) - self.labels
+
+    def wake(self, errors: np.ndarray, common: int) -> np.ndarray:
+        """The columns to train next. Those that were asleep get small random factors."""
+        shares = 1 / (2 * np.bincount(self.labels)[self.labels])
+        asleep = ~self.parameters.any(axis=1)
+        pull = self.leverage * np.abs(self._sums(errors * shares))
+        due = np.flatnonzero(asleep & (pull > self.penalty))
+        gains = self._sums(errors)[due] ** 2 / self.uses[due]
+        woken = np.union1d(
+            due[np.argsort(-gains, kind="stable")[: self.fitting.woken]],
+            np.argsort(-self.uses, kind="stable")[:common],
+        )
+        self.parameters[woken, 1:] = self.random.normal(0, 0.02, (len(woken), self.fitting.factors))
+        return np.union1d(woken, np.flatnonzero(~asleep))
+
+    def seed_pairs(self, errors: np.ndarray) -> None:
+        """Point the factors of each telling pair the same way.
+
+        No gradient can do that: while one term's factors are zero, so is the pull on the other's.
+        """
+        for pair, leverage in zip(*telling_pairs(self.documents, self.labels, errors)):
+            direction = self.random.normal(size=self.fitting.factors)
+            self.parameters[pair, 1:] += direction / np.linalg.norm(direction) / 2
+            self.leverage[pair] = np.maximum(self.leverage[pair], leverage)
+
+    def descend(self, awake: np.ndarray, rates: list[float]) -> None:
+        known, leverage = _columns(self.documents, awake), self.leverage[awake, None]
+        classes = np.flatnonzero(self.labels == 0), np.flatnonzero(self.labels)
+        parameters = self.parameters[awake]
+        velocity = np.zeros_like(parameters)
+        for rate in rates:
+            rows = np.concatenate([self.random.choice(own, _BATCH_ROWS // 2) for own in classes])
+            batch = known.take(rows)
+            present = np.zeros((_BATCH_ROWS, len(awake)), np.float32)
+            shown = self.random.random(len(batch.values)) >= self.fitting.dropout
+            present[batch.rows, batch.values] = shown
+
+            factors = parameters[:, 1:]
+            sums = present @ factors
+            alone = parameters[:, 0] - (factors**2).sum(axis=1) / 2
+            odds = self.bias + present @ alone + (sums**2).sum(axis=1) / 2
+            errors = ((logistic(odds) - self.labels[rows]) / _BATCH_ROWS).astype(np.float32)
+            gradient = present.T @ np.column_stack([errors, errors[:, None] * sums])
+            gradient[:, 1:] -= gradient[:, :1] * factors
+            gradient /= max(1, np.linalg.norm(gradient))
+
+            velocity = _MOMENTUM * velocity + (1 - _MOMENTUM) * gradient
+            self.bias -= rate * float(errors.sum())
+            parameters -= rate * leverage**2 * velocity
+            for part in (parameters[:, :1], parameters[:, 1:]):
+                length = np.linalg.norm(part, axis=1, keepdims=True) + 1e-12
+                part *= np.maximum(1 - rate * leverage * self.penalty / length, 0)
+        self.parameters[awake] = parameters
+
+    def _sums(self, amounts: np.ndarray) -> np.ndarray:
+        """For each term, the total of the ``amounts`` of its documents."""
+        values, bounds = self.documents
+        sums, sizes = np.zeros(len(self.terms)), self.documents.sizes
+        for rows in slices(sizes, _SWEPT_TERMS):
+            spread = np.repeat(amounts[rows], sizes[rows])
+            sums += np.bincount(values[bounds[rows.start] : bounds[rows.stop]], spread, len(sums))
+        return sums
 
 
 def _columns(documents: Lists, terms: np.ndarray) -> Lists:
@@ -127,10 +185,10 @@ def _columns(documents: Lists, terms: np.ndarray) -> Lists:
     mask = 2**_PRESENCE_BITS - 1
     possible = np.zeros(mask + 1, bool)
     possible[terms & mask] = True
-    likely = documents.where(possible[documents.values & mask])
-    places = np.searchsorted(terms[:-1], likely.values)
-    return Lists(places, likely.bounds).where(terms[places] == likely.values)
-
-
-def logistic(odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(odds / 2)) / 2
+    parts = []
+    for rows in slices(documents.sizes, _SWEPT_TERMS):
+        part = documents.section(rows)
+        likely = part.where(possible[part.values & mask])
+        places = np.searchsorted(terms[:-1], likely.values).astype(np.int32)
+        parts.append(Lists(places, likely.bounds).where(terms[places] == likely.values))
+    return Lists.joined(parts)

@@ -1,6 +1,7 @@
 """Words, lines and shingles of a batch of texts, as NumPy arrays inside a task."""
 
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -29,6 +30,7 @@ def byte_set(members: bytes) -> bytes:
 
 
 _BLANK = byte_set(BLANKS.encode())
+_ASCII_NON_WORD = byte_set(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -60,6 +62,11 @@ class Lists(NamedTuple):
         sizes = pc.list_value_length(lists).fill_null(0)
         return cls(np.asarray(pc.list_flatten(lists)), bounds_of(np.asarray(sizes)))
 
+    @classmethod
+    def joined(cls, parts: Sequence["Lists"]) -> "Lists":
+        sizes = np.concatenate([part.sizes for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), bounds_of(sizes))
+
     def to_arrow(self) -> pa.Array:
         values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), values)
@@ -77,6 +84,10 @@ class Lists(NamedTuple):
         """Per row, the total of whole ``amounts``, of which there is one for each value."""
         return np.diff(bounds_of(amounts)[self.bounds])
 
+    def section(self, rows: slice) -> "Lists":
+        bounds = self.bounds[rows.start : rows.stop + 1]
+        return Lists(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def take(self, rows: np.ndarray) -> "Lists":
         starts = self.bounds[rows]
         sizes = self.bounds[rows + 1] - starts
@@ -122,8 +133,20 @@ class TextBlock:
 
     def between(self, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the runs between ``separators``, which include the line feed."""
-        edges = np.flatnonzero(np.diff(self.marks(separators), prepend=True))
-        return edges[0::2], edges[1::2]
+        return _runs_between(self.marks(separators))
+
+    def alphanumeric_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the runs of letters, digits and combining marks, in any script."""
+        data, separating = np.frombuffer(self.data, np.uint8), self.marks(_ASCII_NON_WORD).copy()
+        places = np.flatnonzero(data >= 0x80)
+        others = data[places].tobytes().decode(errors="surrogateescape")
+        points = np.frombuffer(others.encode("utf-32-le", "surrogatepass"), "<u4")
+        distinct, kinds = np.unique(points, return_inverse=True)
+        characters = list(map(chr, distinct.tolist()))
+        sizes = np.array([len(each.encode(errors="surrogateescape")) for each in characters], int)
+        parts = np.array([unicodedata.category(each)[0] not in "LMN" for each in characters], bool)
+        separating[places] = np.repeat(parts[kinds], sizes[kinds])
+        return _runs_between(separating)
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +171,11 @@ class TextBlock:
         return Lists(np.diff(totals[firsts]), np.searchsorted(starts, self.bounds))
 
 
+def _runs_between(separating: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.flatnonzero(np.diff(separating, prepend=True))
+    return edges[0::2], edges[1::2]
+
+
 def shingles(words: Lists, width: int) -> Lists:
     """Hashes of each text's windows of ``width`` words, in order.
 

@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.factorization import FactorizationMachine, Fitting, fit, logistic
+from barwright.llm.factorization import SLOT_BITS, FactorizationMachine, Fitting, fit, logistic
 from barwright.llm.memory import release_memory
-from barwright.llm.text import Lists, TextBlock, bounds_of, byte_set, per_text, ranges
+from barwright.llm.text import Lists, TextBlock, bounds_of, per_text, ranges
 from barwright.plans.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
@@ -23,7 +23,8 @@ _TERMS_PER_WORD = 1 + len(STEM_BYTES)
 _USUAL_SHARE = 0.95
 _MIN_PASSAGE_BYTES = 200
 
-_SEPARATORS = byte_set(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+# A text with more than this share of the terms that a sample may have is the last to enter it.
+_HUGE_SHARE = 1 / 4
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the whole texts of the documents for which ``labels`` has ``toxic`` 0 or 1.
 
-    If there are more than ``bound`` allows, those with the smallest hashes of their ids are used.
+    If there are more than ``bound`` allows, those with the smallest hashes of their ids are used,
+    and a huge text only takes the room that the others leave.
+
     Labels without an id or a value are ignored, and a document labelled both ways is toxic. Of
     several texts with one id, one is used. With no labels, every text scores 0.5.
     """
@@ -93,14 +96,14 @@ def train_toxicity(
             .groupBy("draw", "toxic")
             .agg(F.max("terms").alias("terms"), F.max("bytes").alias("bytes"))
         )
-        terms_so_far = F.sum("size").over(Window.orderBy("draw"))
-        (last_draw,) = (
+        is_huge = F.col("size") > bound.terms * _HUGE_SHARE
+        fitting_in = (
             examples.select("draw", F.size("terms").alias("size"))
-            .select(F.when(terms_so_far <= bound.terms, F.col("draw")).alias("draw"))
-            .agg(F.max("draw"))
-            .first()
+            .withColumn("so_far", F.sum("size").over(Window.orderBy(is_huge, "draw")))
+            .where(F.col("so_far") <= bound.terms)
         )
-        sample = examples.where(F.col("draw") <= last_draw).toArrow().sort_by("draw")
+        drawn = examples.join(F.broadcast(fitting_in), "draw", "left_semi")
+        sample = drawn.toArrow().sort_by("draw")
     release_memory()
     machine = fit(Lists.from_arrow(sample["terms"]), sample["toxic"].to_numpy(), fitting)
     release_memory()
@@ -113,8 +116,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 for a harmless text to 1 for a toxic one, and ``predicted``, 0 or 1.
 
-    Only the text is an input. Null and empty texts get the score of a text without known terms.
-    Every row and column is returned, but for earlier ones of these two names. Nothing is shuffled.
+    Only the text is an input. Null and empty texts get the score of a text without known terms, and
+    very long ones that of their worst passage. Every row, repeated or not, and every column is
+    returned, but for earlier ones of these two names; an empty table stays empty. Nothing is
+    shuffled.
     """
     scored = docs.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -130,9 +135,9 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def _terms(block: TextBlock) -> Lists:
-    """32-bit hashes of each run of letters and digits, and of its stems."""
-    starts, ends = block.between(_SEPARATORS)
+    """The slots of each run of letters and digits, and of its stems."""
+    starts, ends = block.alphanumeric_runs()
     words = block.hashes(starts, ends)
     stems = (block.hashes(starts, np.minimum(ends, starts + size)).values for size in STEM_BYTES)
-    terms = np.column_stack([words.values, *stems]).astype(np.int32)
+    terms = (np.column_stack([words.values, *stems]) >> 64 - SLOT_BITS).astype(np.int32)
     return Lists(terms.ravel(), terms.shape[1] * words.bounds)

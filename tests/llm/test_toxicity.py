@@ -1,7 +1,10 @@
 """The insults and groups here are made-up words."""
 
+import math
 import random
+import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,52 @@ def test_pairs_of_terms_are_learned_where_added_weights_fail(paired):
     assert accuracy(0) < 0.65
 
 
+def test_a_pair_of_uncommon_terms_that_are_neutral_alone_is_learned(spark):
+    chance = random.Random(1)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=7)) for _ in range(3000)]
+
+    def with_filler(counts: dict[str, int]) -> list[str]:
+        endings = (ending for ending, count in counts.items() for _ in range(count))
+        return [" ".join([*chance.choices(words, k=150), ending]) for ending in endings]
+
+    # One text in nine is toxic, overall and among those with either word of the pair.
+    toxic = with_filler({"zorg": 375, "wuxxle quy": 15})
+    contents = toxic + with_filler({"": 3000, "wuxxle": 120, "quy": 120})
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(contents))])
+    model = train_toxicity(texts(spark, contents), labels)
+    unseen = texts(spark, with_filler({"quy and wuxxle": 50, "wuxxle": 50, "quy": 50}))
+    predicted = values(score_toxicity(unseen, model), "predicted", by=["doc_id"])
+    assert sum(predicted[:50]) >= 48 and sum(predicted[50:]) <= 2
+
+
+def test_quotes_and_spaces_of_any_script_separate_words():
+    marked = ["“zörg”", "«zörg»", "„zörg“", "¡zörg!", "\u00a0zörg\u3000", "—zörg…\U0001f620"]
+    terms = toxicity._terms(TextBlock.of(pa.array([*marked, "zörg", "zo\u0308rg漢"])))
+    assert terms.sizes.tolist() == [4] * 8
+    assert len(np.unique(terms.values.reshape(-1, 4), axis=0)) == 2
+
+
+def test_the_scores_of_the_query_are_sums_over_terms_and_their_pairs(spark, paired, tmp_path):
+    for name, table in zip(("documents", "labels"), paired):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    model = queries.toxicity_model(spark, paired[0], str(tmp_path))
+    machine, contents = model.machine, values(paired[0], "text", by=["doc_id"])
+    known = dict(zip(machine.terms.tolist(), zip(machine.weights, machine.factors)))
+
+    def log_odds(words: list[str]) -> float:
+        slots = set(toxicity._terms(TextBlock.of(pa.array(words))).values.tolist())
+        present = [known[slot] for slot in slots if slot in known]
+        pairs = sum(one @ other for (_, one), (_, other) in combinations(present, 2))
+        return machine.bias + sum(weight for weight, _ in present) + pairs
+
+    for row in queries.toxicity_scores(spark, str(tmp_path)).collect():
+        words = re.findall(r"\w+", contents[row.doc_id].lower())
+        halves = 2 * math.ceil(len(contents[row.doc_id].encode()) / model.passage_bytes)
+        cuts = [len(words) * half // halves for half in range(halves + 1)]
+        worst = max(log_odds(words[start:end]) for start, end in zip(cuts, cuts[2:]))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-worst)))
+
+
 def test_held_out_documents_are_judged_well(spark, large_dataset):
     labels = spark.read.parquet(f"{large_dataset}/labels.parquet")
     found = queries.toxicity_scores(spark, large_dataset).join(labels, "doc_id", "left").toPandas()
@@ -68,6 +117,13 @@ def test_training_stays_within_its_bound(paired, monkeypatch, bound):
     assert 10 < len(sample.sizes) <= bound.documents and len(sample.values) <= bound.terms
 
 
+def test_huge_texts_do_not_end_the_sample_early(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda documents, labels, fitting: documents)
+    docs = texts(spark, [prose(5000 if number % 2 else 5, number) for number in range(40)])
+    labels = frame(spark, LABELS, [(number, 0) for number in range(40)])
+    assert len(train_toxicity(docs, labels, SampleBound(terms=900)).machine.sizes) == 20
+
+
 def test_length_alone_is_not_toxic_and_does_not_hide_an_insult(spark):
     docs = texts(spark, [prose(100, number) + " zorg" * (number % 2) for number in range(200)])
     model = train_toxicity(docs, frame(spark, LABELS, [(n, n % 2) for n in range(200)]))
