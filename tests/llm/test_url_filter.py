@@ -1,25 +1,90 @@
 """All URLs here are made up for the tests."""
 
 import random
-from collections import Counter
-from itertools import combinations
+import re
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
+import pyarrow.parquet as pq
 import pytest
 
 from barwright.llm import queries
-from barwright.llm.url_filter import (
-    Mining,
-    apply_listed_rules,
-    judge_urls,
-    match_url_rules,
-    mine_url_rules,
-)
+from barwright.llm.association import Mining
+from barwright.llm.url_filter import apply_listed_rules, judge_urls, mine_url_rules
 from tests.building import frame, splitting, values
 from tests.llm.corpus import PAGES, with_clashing_columns
 
+# Unless a test expects the warning, its rules must come from FP-growth.
+pytestmark = pytest.mark.filterwarnings("error:too many frequent sets")
+
 LABELLED = "url string, verdict string"
 
 
+def tokens_of(url: str) -> set[str]:
+    host, path, query = re.search(r"://([^/?#]*)([^?#]*)([^#]*)", url.lower()).groups()
+    host, _, tld = host.rpartition(".")
+    places = {"host": host, "path": path, "query": query}.items()
+    words = {f"{place}:{word}" for place, text in places for word in re.findall(r"[^\W_]+", text)}
+    return words | {f"tld:{tld}"}
+
+
+def minimal_rules(examples: dict[str, str], mining: Mining, longest: int = 99) -> set[tuple]:
+    """Confidence, support, brevity, verdict and tokens, by growing every set of tokens."""
+    least = max(mining.min_support * len(examples) - 1e-6, mining.min_examples)
+    holders = defaultdict(set)
+    for url in examples:
+        for token in tokens_of(url):
+            holders[token].add(url)
+    tokens = [token for token, urls in holders.items() if len(urls) >= least]
+    level, verdicts = {(): set(examples)}, {}
+    for _ in range(longest):
+        level = {
+            (*chosen, token): shared
+            for chosen, urls in level.items()
+            for token in tokens
+            if (token,) > chosen[-1:] and len(shared := urls & holders[token]) >= least
+        }
+        verdicts |= {chosen: Counter(map(examples.get, urls)) for chosen, urls in level.items()}
+    return {
+        (hits / counts.total(), hits / len(examples), -len(chosen), verdict, chosen)
+        for chosen, counts in verdicts.items()
+        for verdict, hits in counts.items()
+        if hits >= least
+        and hits / counts.total() >= mining.min_confidence
+        and not all(token.startswith("tld:") for token in chosen)
+        and all(
+            verdicts[part].total() > max(counts.total(), verdicts[part][verdict])
+            for part in combinations(chosen, len(chosen) - 1)
+            if part
+        )
+    }
+
+
+def mined_rules(spark, examples: dict[str, str], mining: Mining) -> set[tuple]:
+    """The mined rules, with each item replaced in turn by each of its tokens."""
+    rows = [*examples.items()] * 2 + [(None, "block"), ("a://b", None)]
+    rules, vocabulary = mine_url_rules(frame(spark, LABELLED, rows), mining)
+    choices = defaultdict(list)
+    for token, item in vocabulary.collect():
+        choices[item].append(token)
+    return {
+        (confidence, support, -len(items), verdict, tuple(sorted(tokens)))
+        for items, verdict, confidence, support in rules.collect()
+        for tokens in product(*map(choices.get, items))
+    }
+
+
+def assert_judged_by_best_rule(row, url: str, rules: set[tuple]) -> None:
+    own = tokens_of(url)
+    fitting = [rule for rule in rules if own.issuperset(rule[4])]
+    if not fitting:
+        assert (row.verdict, row.mined_tokens, row.confidence) == ("allow", None, None)
+        return
+    best = max(fitting)
+    assert (row.confidence, *best[1:3], row.verdict, tuple(sorted(row.mined_tokens))) in fitting
+    assert (row.confidence, row.verdict) == (best[0], best[3])
+
+
 def test_the_longest_listed_rule_wins(spark):
     cases = {
         "http://A.Example.NET/en/x?q=/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -37,36 +102,6 @@ def test_the_longest_listed_rule_wins(spark):
     assert values(found, "host", "path", "rule", "verdict", by=["page_id"]) == list(cases.values())
 
 
-def test_mining_and_matching_agree_with_counting_every_combination(spark):
-    chance, examples = random.Random(0), {}
-    for number in range(300):
-        words = chance.sample(["free", "bets", "news", "shop", "blog", "help"], 3)
-        blocked = {"free", "bets"} <= set(words) or chance.random() < 0.02
-        examples[f"http://h{number}/{'/'.join(words)}"] = "block" if blocked else "allow"
-    tokens = {url: sorted(f"path:{word}" for word in url.split("/")[3:]) for url in examples}
-    both = Counter(
-        (subset, verdict)
-        for url, verdict in examples.items()
-        for size in (1, 2)
-        for subset in combinations(tokens[url], size)
-    )
-    expected = [
-        (confidence, count / 300, -len(subset), verdict, list(subset))
-        for (subset, verdict), count in both.items()
-        if (confidence := count / (both[subset, "block"] + both[subset, "allow"])) >= 0.9
-        and count >= 54
-    ]
-    labelled = frame(spark, LABELLED, [*examples.items()] * 2 + [(None, "block"), ("a://b", None)])
-    rules = mine_url_rules(labelled, Mining(min_support=0.18, min_confidence=0.9, max_tokens=2))
-    found = values(rules, "tokens", "verdict", "confidence", "support")
-    assert found == sorted((rule[4], rule[3], *rule[:2]) for rule in expected)
-    assert (["path:bets", "path:free"], "block") in [rule[:2] for rule in found]
-
-    best = {url: tuple(rule) for url, rule in match_url_rules(labelled, rules).collect()}
-    for url, own in tokens.items():
-        assert best.get(url) == max((r for r in expected if set(r[4]) <= set(own)), default=None)
-
-
 def test_a_rare_token_decides_within_a_long_template(spark):
     template = "http://www.{}.example.com/en/news/index.html?utm_source=feed&utm_medium=rss&page={}"
     labelled = [(template.format("casino", n), "block") for n in range(6)]
@@ -76,38 +111,51 @@ def test_a_rare_token_decides_within_a_long_template(spark):
     assert values(found, "verdict", "mined_tokens") == [("block", ["host:casino"])]
 
 
-@pytest.mark.parametrize(("keep_redundant", "max_rows"), [(True, 10**6), (False, 40)])
-def test_urls_with_many_frequent_tokens_are_counted_in_full(spark, keep_redundant, max_rows):
-    chance, examples = random.Random(0), {}
-    for number in range(120):
-        words = chance.sample("abcdefghij", 5)
-        blocked = {"a", "b", "c"} <= set(words) or "j" in words or chance.random() < 0.03
-        words += [f"menu{n}" for n in range(13 if number % 4 else 9)]
-        examples[f"http://h{number}/{'/'.join(words)}"] = "block" if blocked else "allow"
-    tokens = {url: {f"path:{word}" for word in url.split("/")[3:]} for url in examples}
-    both = Counter(
-        (subset, verdict)
-        for url, verdict in examples.items()
-        for size in (1, 2, 3)
-        for subset in combinations(sorted(tokens[url]), size)
-    )
-    expected = [
-        (confidence, count / 120, -len(subset), verdict, list(subset))
-        for (subset, verdict), count in both.items()
-        if (confidence := count / (both[subset, "block"] + both[subset, "allow"])) >= 0.8
-        and count >= 5
-    ]
-    labelled = frame(spark, LABELLED, examples.items())
+@pytest.mark.parametrize("max_rows", [10**6, 40])
+def test_rules_of_any_length_and_their_matches_equal_brute_force(spark, max_rows):
+    chance, examples, mining = random.Random(0), {}, Mining(min_confidence=0.8)
+    for number in range(300):
+        words = chance.sample("abcdefghi", 5)
+        blocked = set("abcd") <= set(words) or "i" in words or chance.random() < 0.02
+        words += ["menu", "index"] if number % 4 else ["menu"]
+        url = f"http://h{number}.{'net' if blocked and number % 3 else 'org'}/{'/'.join(words)}"
+        examples[url] = "block" if blocked else "allow"
+    expected = minimal_rules(examples, mining)
+    assert {-1, -3, -6} <= {rule[2] for rule in expected}
+    urls = [*examples, "http://x.net/", "http://x.com/d/c/b/a"]
     with splitting(spark, max_rows):
-        rules = mine_url_rules(labelled, Mining(min_confidence=0.8), keep_redundant)
-    found = values(rules, "tokens", "verdict", "confidence", "support")
-    every = sorted((rule[4], rule[3], *rule[:2]) for rule in expected)
-    assert all(rule in every for rule in found) and (found == every) == keep_redundant
+        assert mined_rules(spark, examples, mining) == expected
+        labelled = frame(spark, LABELLED, examples.items())
+        for row in judge_urls(frame(spark, PAGES, enumerate(urls)), [], labelled, mining).collect():
+            assert_judged_by_best_rule(row, urls[row.page_id], expected)
+
+
+def test_long_templates_with_mixed_labels_cost_one_item_each(spark):
+    def url(number: int, names: str, words: int) -> str:
+        path = "/".join(f"{name}{word}" for name in names for word in range(words))
+        return f"http://h{number}.org/{path}"
+
+    chance = random.Random(1)
+    used = ["".join(sorted(chance.sample("abcde", 3))) for _ in range(80)]
+    short, long = (
+        {url(n, own, words): "block" if "ab" in own else "allow" for n, own in enumerate(used)}
+        for words in (1, 400)
+    )
+    rules, vocabulary = mine_url_rules(frame(spark, LABELLED, long.items()))
+    expected = [(list(rule[4]), rule[3], *rule[:2]) for rule in minimal_rules(short, Mining())]
+    assert values(rules, "items", "verdict", "confidence", "support") == sorted(expected) != []
+    assert vocabulary.where("item = 'path:a0'").count() == 400
 
-    best = {url: tuple(rule) for url, rule in match_url_rules(labelled, rules).collect()}
-    assert {1, 3} <= {len(rule[4]) for rule in best.values()}
-    for url, own in tokens.items():
-        assert best.get(url) == max((r for r in expected if set(r[4]) <= own), default=None)
+
+def test_exponentially_many_sets_give_all_short_rules_and_a_warning(spark):
+    chance, examples = random.Random(2), {}
+    for number in range(300):
+        words = chance.sample(range(160), 80)
+        verdict = "block" if {0, 1} <= set(words) or chance.random() < 0.2 else "allow"
+        examples[f"http://h{number}.org/{'/'.join(map(str, words))}"] = verdict
+    with pytest.warns(UserWarning, match="at most 2 items"):
+        found = mined_rules(spark, examples, Mining())
+    assert found == minimal_rules(examples, Mining(), longest=2) != set()
 
 
 def test_listed_rules_come_first_then_mined_ones_and_odd_rows_are_allowed(spark):
@@ -125,11 +173,26 @@ def test_listed_rules_come_first_then_mined_ones_and_odd_rows_are_allowed(spark)
     ]
 
 
-def test_the_query_extends_the_list_to_similar_urls(spark, dataset):
-    found = queries.url_verdicts(spark, dataset).toPandas()
-    assert len(found) == spark.read.parquet(f"{dataset}/pages.parquet").count()
-    assert (found["rule"].isna() == found["mined_tokens"].notna()).all()
-    assert set(found[found["rule"].isna()]["verdict"]) == {"allow", "block"}
+def test_every_row_of_the_query_equals_brute_force(spark, large_dataset):
+    pages = pq.read_table(f"{large_dataset}/pages.parquet").to_pydict()
+    urls, listed = dict(zip(pages["page_id"], pages["url"])), {}
+    parts = {url: re.search(r"://([^/?#]*)([^?#]*)", url).groups() for url in urls.values()}
+    for rule in sorted(queries.URL_RULES, key=lambda rule: len(rule.host + rule.path)):
+        for url, (host, path) in parts.items():
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path):
+                listed[url] = rule
+    mined = minimal_rules({url: rule.verdict for url, rule in listed.items()}, Mining())
+    found = queries.url_verdicts(spark, large_dataset).collect()
+    assert sorted(row.page_id for row in found) == sorted(urls)
+    assert any(row.mined_tokens for row in found)
+    for row in found:
+        url = urls[row.page_id]
+        assert (row.host, row.path) == (parts[url][0].lower(), parts[url][1])
+        if rule := listed.get(url):
+            assert (row.rule, row.verdict) == (rule.host + rule.path, rule.verdict)
+        else:
+            assert row.rule is None
+            assert_judged_by_best_rule(row, url, mined)
 
 
 def test_impossible_settings_are_refused():
