@@ -21,8 +21,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
-# What is compared, transformed to be about symmetric, with the least spread to assume for it. Most
-# prose has no symbols and no repeats, so the observed spread alone would condemn a single one.
+# What is compared, transformed to be about symmetric, with the spread to assume where the peers
+# have none. Most prose has no symbols and no repeats, and a singular fit would condemn a single one.
 # Among peers without any, 41 percent of duplicate lines or 30 of repeated words make an outlier.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
@@ -40,8 +40,8 @@ class QualityRules:
     """A text fails below ``min_words``, or above ``max_repeat_percent`` of words in repeats.
 
     The others are outliers if a normal distribution has only the share ``tail`` that far out. A
-    source with fewer than ``min_peers`` such texts in a language is pooled with the language's
-    other small sources; if the pool is still that small, it has no outliers.
+    source with fewer than ``min_peers`` such texts in a language is compared with the whole
+    language, and a language that small with the whole corpus, whatever its size.
     """
 
     min_words: int = 50
@@ -60,10 +60,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - ``n_symbols``: the characters in ``SYMBOLS``;
     - ``n_dup_lines``: the lines that have a word and equal an earlier line of the text;
     - ``n_repeat_words``: the words in windows of three that occur twice or more in the text;
-    - ``base_failed``, ``kept``, and the Mahalanobis ``distance`` from the peers, null without any.
+    - ``base_failed``, ``kept``, and the Mahalanobis ``distance`` from the peers, null on failure.
 
-    A null text counts as empty, and fails. A null language or source is one like any other.
-    Repeated rows all count. Other columns are ignored, and an empty table gives an empty result.
+    A null text counts as empty, and fails; a very long one counts whole. A null language or source
+    is one like any other. Repeated rows all count. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     returns = f"struct<{', '.join(f'{name}: long' for name in COUNTS)}>"
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
@@ -80,26 +81,39 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         .withColumn("base_failed", failed)
         .withColumn("x", F.expr(f"if(base_failed or n_words = 0, null, array({vector}))"))
     )
-    pools = (
-        measured.groupBy("origin")
-        .agg((F.count("x") < rules.min_peers).alias("pooled"))
-        .withColumn("source", F.expr("if(pooled, null, origin.source)"))
-        .selectExpr("origin", "struct(origin.lang, pooled, source) as group")
-    )
-    grouped = materialize(lookup(measured, materialize(pools), "origin").drop("origin"))
-    points = grouped.where("x is not null").select("group", "x")
-    large = points.groupBy("group").count().where(F.col("count") >= rules.min_peers)
-    fits = robust_fits(points, list(FEATURES.values()), rules.search)
-
-    limit = chi_squared_limit(1 - rules.tail, len(FEATURES)) ** 0.5
+    origins = materialize(_peer_groups(measured, rules.min_peers))
+    grouped = materialize(lookup(measured, origins, "origin").drop("origin"))
+    points = grouped.where("x is not null").select(F.explode("serves").alias("group"), "x")
+    limit = chi_squared_limit(1 - rules.tail, len(FEATURES))
+    fits = robust_fits(points, list(FEATURES.values()), rules.search, limit)
     return (
-        lookup(grouped, materialize(fits.join(large, "group", "left_semi")), "group")
+        lookup(grouped, fits, "group")
         .withColumn("distance", F.sqrt(F.abs(squared_distance(len(FEATURES)))))
-        .withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= limit))
+        .withColumn("kept", ~F.col("base_failed") & (F.zeroifnull("distance") <= limit**0.5))
         .select("doc_id", *COUNTS[:-1], "base_failed", "kept", "distance")
     )
 
 
+def _peer_groups(measured: DataFrame, min_peers: int) -> DataFrame:
+    """For each ``origin``, the ``group`` that judges it, and all groups whose fit it ``serves``."""
+    sizes = measured.groupBy("origin").agg(F.count("x").alias("peers"))
+    widening = """posexplode(transform(sequence(0, 2), width -> struct(
+        width,
+        if(width < 2, origin.lang, null) as lang,
+        if(width < 1, origin.source, null) as source))) as (width, group)"""
+    options = materialize(sizes.selectExpr("origin", "peers", widening))
+    totals = options.groupBy("group").agg(F.sum("peers").alias("all_peers"))
+    chosen = materialize(
+        lookup(options, totals, "group")
+        .where(f"all_peers >= {min_peers} or width = 2")
+        .groupBy("origin", "peers")
+        .agg(F.min("group").alias("group"))
+    )
+    needed = lookup(options, chosen.where("peers > 0").select("group"), "group", "left_semi")
+    served = needed.groupBy("origin").agg(F.collect_list("group").alias("serves"))
+    return chosen.drop("peers").join(served, "origin", "left")
+
+
 def _counts(block: TextBlock) -> pa.Array:
     starts, ends = block.words
     words = block.hashes(starts, ends)

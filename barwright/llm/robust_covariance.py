@@ -21,6 +21,11 @@ _BINS_PER_DOUBLING = 16
 # The final estimate takes in all points within this share of a normal distribution.
 _REWEIGHTED_SHARE = 0.975
 
+# A direction has no spread if its variance is below this share of that of the stand-in spreads.
+_SINGULAR = 1e-6
+
+_MIN_FREEDOM = 10
+
 
 @dataclass(frozen=True)
 class Concentration:
@@ -40,47 +45,46 @@ class Concentration:
 
 
 def robust_fits(
-    points: DataFrame, min_spread: Sequence[float], search: Concentration = Concentration()
+    points: DataFrame,
+    stand_in: Sequence[float],
+    search: Concentration = Concentration(),
+    limit: float = 1.0,
 ) -> DataFrame:
     """One ``center`` and ``precision`` matrix per ``group`` of the stored vectors ``x``.
 
-    The squares of ``min_spread`` are added to the variances, so that a fit exists even where most
-    points agree exactly. The search starts once from the mean and once from the median, and keeps
-    the smaller determinant. A concentration step refits to the points nearest to the last fit.
-    It is one aggregation of all points by distance, so no task ever holds a group.
+    These are refitted to all points near the :func:`tightest_fits`. A covariance from few points is
+    uncertain, so it is widened to keep normal points within the squared distance ``limit``.
+    """
+    tightest = materialize(tightest_fits(points, stand_in, search))
+    final = _refit(points.selectExpr("group as key", "x"), tightest, stand_in, limit=limit)
+    return final.selectExpr("key as group", "center", "precision")
+
+
+def tightest_fits(
+    points: DataFrame, stand_in: Sequence[float], search: Concentration = Concentration()
+) -> DataFrame:
+    """For each group, as ``key``, the fit with the smallest ``log_determinant`` that was found.
+
+    The data alone decide a fit unless it is singular. That happens on an axis that is ``tied``,
+    with one value for half as many points as the fit rests on, and in any other direction without
+    spread. Only there does the ``stand_in`` spread of each axis serve as the least one.
+
+    The search starts once from the mean and once from the median. A concentration step refits to
+    the points nearest to the last fit. It is one aggregation of all points by distance, so no task
+    ever holds a group.
     """
-    axes = range(len(min_spread))
     trials = points.withColumn("start", F.explode(F.lit([0, 1]))).select(
         F.struct("group", "start").alias("key"), "x"
     )
-    means = F.array(*(F.avg(F.col("x")[axis]) for axis in axes))
-    # Rounding bounds the number of distinct values that an exact median has to count.
-    medians = F.array(*(F.median(F.round(F.col("x")[axis], 2)) for axis in axes))
-    fits = materialize(
-        points.groupBy("group")
-        .agg(F.array(means, medians).alias("centers"))
-        .select("group", F.posexplode("centers").alias("start", "center"))
-        .select(
-            F.struct("group", "start").alias("key"),
-            "center",
-            F.lit(np.diag(np.power(min_spread, -2.0)).ravel().tolist()).alias("precision"),
-            F.lit(math.inf).alias("log_determinant"),
-        )
-    )
+    fits = materialize(_first_fits(points, stand_in, search.support))
     for _ in range(search.max_steps):
-        fits = _refit(trials, fits, min_spread, search.support)
+        fits = _refit(trials, fits, stand_in, search.support)
         if fits.where(F.col("gain") > search.tolerance).isEmpty():
             break
     else:
         warnings.warn(f"the fits still improved after {search.max_steps} steps", stacklevel=2)
-
-    best = fits.groupBy(F.col("key.group").alias("key")).agg(
-        F.min(F.struct("log_determinant", "center", "precision")).alias("fit")
-    )
-    final = _refit(
-        points.selectExpr("group as key", "x"), materialize(best.select("key", "fit.*")), min_spread
-    )
-    return final.selectExpr("key as group", "center", "precision")
+    best = F.min(F.struct("log_determinant", "center", "precision", "tied")).alias("fit")
+    return fits.groupBy(F.col("key.group").alias("key")).agg(best).select("key", "fit.*")
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -108,11 +112,41 @@ def chi_squared_limit(share: float, dimensions: int) -> float:
     return high
 
 
+def _first_fits(points: DataFrame, stand_in: Sequence[float], support: float) -> DataFrame:
+    """Two starts per group. Rounding bounds the distinct values that an exact median counts."""
+    summary = f"""struct(
+        axis,
+        sum(value * count) / sum(count) as mean,
+        percentile(round(value, 2), 0.5, count) as median,
+        max(count) > 1 and max(count) >= {support / 2}d * sum(count) as tied) as summary"""
+    return (
+        points.select("group", F.posexplode("x").alias("axis", "value"))
+        .groupBy("group", "axis", "value")
+        .count()
+        .groupBy("group", "axis")
+        .agg(F.expr(summary))
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list("summary")).alias("axes"))
+        .select("*", F.posexplode(F.array("axes.mean", "axes.median")).alias("start", "center"))
+        .select(
+            F.struct("group", "start").alias("key"),
+            "center",
+            F.lit(np.diag(np.power(stand_in, -2.0)).ravel().tolist()).alias("precision"),
+            F.lit(math.inf).alias("log_determinant"),
+            F.col("axes.tied").alias("tied"),
+        )
+    )
+
+
 def _refit(
-    points: DataFrame, fits: DataFrame, min_spread: Sequence[float], support: float | None = None
+    points: DataFrame,
+    fits: DataFrame,
+    stand_in: Sequence[float],
+    support: float | None = None,
+    limit: float | None = None,
 ) -> DataFrame:
     """Fit each ``key`` to the ``support`` share of its nearest points, or else to all near ones."""
-    dimensions = len(min_spread)
+    dimensions = len(stand_in)
     share = support or _REWEIGHTED_SHARE
     radius = chi_squared_limit(share, dimensions)
     # The core of a normal distribution has a smaller covariance than the whole, by this factor.
@@ -123,18 +157,21 @@ def _refit(
         sums = np.array(bins["sums"].to_pylist())
         counts = sums[:, 0]
         near = counts[bins["nearest"].to_numpy() <= radius].sum()
-        wanted = support * counts.sum() if support else max(near, counts.sum() / 2)
+        wanted = math.ceil(support * counts.sum() if support else max(near, counts.sum() / 2))
         taken = np.clip((wanted - (np.cumsum(counts) - counts)) / counts, 0, 1)
         moments = np.zeros((dimensions + 1, dimensions + 1))
         moments[np.triu_indices(dimensions + 1)] = taken @ sums / wanted
         moments += np.triu(moments, 1).T
         center = moments[0, 1:]
         covariance = (moments[1:, 1:] - np.outer(center, center)) / shrinkage
-        covariance += np.diag(np.square(min_spread))
+        if limit:
+            covariance *= _widening(counts.sum(), limit)
+        covariance = _regular(covariance, bins["tied"][0].as_py(), np.array(stand_in))
         log_determinant = np.linalg.slogdet(covariance).logabsdet
         return pa.table(
             {
                 "key": bins["key"][:1],
+                "tied": bins["tied"][:1],
                 "center": [center],
                 "precision": [np.linalg.inv(covariance).ravel()],
                 "log_determinant": [log_determinant],
@@ -148,9 +185,25 @@ def _refit(
         lookup(points, fits, "key", "inner")
         .withColumn("distance", squared_distance(dimensions))
         .withColumn("bin", F.floor(F.log2(F.abs("distance") + 0.01) * _BINS_PER_DOUBLING))
-        .groupBy("key", "log_determinant", "bin")
+        .groupBy("key", "tied", "log_determinant", "bin")
         .agg(sums.alias("sums"), F.min("distance").alias("nearest"))
     )
     fit = "center array<double>, precision array<double>, log_determinant double, gain double"
-    schema = StructType([bins.schema["key"], *StructType.fromDDL(fit)])
+    schema = StructType([bins.schema["key"], bins.schema["tied"], *StructType.fromDDL(fit)])
     return materialize(bins.groupBy("key").applyInArrow(solve, schema))
+
+
+def _widening(points: float, limit: float) -> float:
+    """About how much further Student's distribution reaches than the normal one at ``limit``."""
+    freedom = max(points / 2, _MIN_FREEDOM)
+    return freedom * math.expm1(limit / freedom) / limit
+
+
+def _regular(covariance: np.ndarray, tied: Sequence[bool], stand_in: np.ndarray) -> np.ndarray:
+    """Give the tied axes, and any direction without spread, the stand-in spread at least."""
+    scale = np.outer(stand_in, stand_in)
+    scaled = covariance / scale
+    scaled += np.diag(np.maximum(1 - scaled.diagonal(), 0) * tied)
+    variances, directions = np.linalg.eigh(scaled)
+    flat = directions[:, variances < _SINGULAR]
+    return (scaled + flat @ flat.T) * scale

@@ -1,12 +1,19 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from barwright.llm import queries
-from barwright.llm.quality import COUNTS, judge_quality
-from barwright.llm.robust_covariance import chi_squared_limit, robust_fits
+from barwright.llm.quality import COUNTS, FEATURES, judge_quality
+from barwright.llm.robust_covariance import (
+    Concentration,
+    chi_squared_limit,
+    chi_squared_share,
+    robust_fits,
+    tightest_fits,
+)
 from barwright.plans.scratch import materialize
 from tests.building import values
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, with_clashing_columns, words_of
@@ -38,8 +45,63 @@ def test_counts_and_fixed_rules_on_odd_rows(spark):
     found = judge_quality(with_clashing_columns(documents(spark, rows)))
     expected = Counter((row[0], *counted_plainly(row[1])) for row in rows)
     assert bag(found, "doc_id", *COUNTS[:-1], "base_failed") == expected
-    # No language has enough texts here for a comparison, so the fixed rules alone decide.
-    assert set(bag(found, "base_failed", "kept", "distance")) == {(1, 0, None), (0, 1, None)}
+    for failed, kept, distance in bag(found, "base_failed", "kept", "distance"):
+        assert (distance is None) == failed and kept == (not failed and distance <= 5.7773)
+
+
+def tightest_subset(points: np.ndarray, size: int) -> np.ndarray:
+    """The points whose covariance has the least determinant, by trying every subset."""
+    subsets = points[np.array(list(combinations(range(len(points)), size)))]
+    centred = subsets - subsets.mean(axis=1, keepdims=True)
+    return subsets[np.linalg.det(centred.swapaxes(1, 2) @ centred).argmin()]
+
+
+def test_the_search_finds_what_trying_every_subset_finds(spark):
+    generator = np.random.default_rng(1)
+    # The spread is far below the stand-in, which must play no part in a fit that is not singular.
+    groups = generator.normal(0, 0.01, (20, 15, 2))
+    groups[:, :6] += generator.normal(0, 1, (20, 6, 2))
+    rows = [(group, x) for group, points in enumerate(groups.tolist()) for x in points]
+    stored = materialize(spark.createDataFrame(rows, "group int, x array<double>"))
+    fits = tightest_fits(stored, [0.1, 0.1], Concentration(tolerance=1e-9))
+    for (center, precision), points in zip(values(fits, "center", "precision", by=["key"]), groups):
+        best = tightest_subset(points, 9)
+        np.testing.assert_allclose(center, best.mean(axis=0))
+        product = np.reshape(precision, (2, 2)) @ np.cov(best.T, bias=True) / shrinkage(0.6, 2)
+        np.testing.assert_allclose(product, np.eye(2), atol=1e-6)
+
+
+def shrinkage(share: float, dimensions: int) -> float:
+    return chi_squared_share(chi_squared_limit(share, dimensions), dimensions + 2) / share
+
+
+def test_every_row_of_the_query_equals_an_exhaustive_fit(spark, tmp_path):
+    # These texts differ in the length of their words alone, so the other three axes are tied.
+    lengths = [800, 812, 820, 833, 841, 850, 866, 871, 885, 940, 1000, 2900, 3100, 4000, 320]
+    contents = [" ".join(f"{n:03}" for n in range(100)) + "x" * (size - 300) for size in lengths]
+    x = np.rint(np.log(np.array(lengths) / 100) * 1024) / 1024
+    core = tightest_subset(x[:, None], 9)
+    near = x[(x - core.mean()) ** 2 / core.var() * shrinkage(0.6, 4) <= chi_squared_limit(0.975, 4)]
+    limit = chi_squared_limit(1 - 1e-6, len(FEATURES))
+    variance = near.var() / shrinkage(0.975, 4) * 10 * np.expm1(limit / 10) / limit
+    distances = np.abs(x - near.mean()) / variance**0.5
+
+    documents(spark, enumerate(contents)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(map(tuple, queries.quality_verdicts(spark, str(tmp_path)).collect()))
+    assert found == [
+        (doc_id, *counted_plainly(text), distance**2 <= limit, pytest.approx(distance))
+        for doc_id, (text, distance) in enumerate(zip(contents, distances))
+    ]
+    assert [row[0] for row in found if not row[-2]] == [11, 12, 13, 14]
+
+
+@pytest.mark.parametrize("others", [0, 60])
+def test_junk_is_rejected_in_a_group_of_any_size(spark, others):
+    junk = prose(150, 0).replace(" ", " #$% ")
+    rows = [(0, junk, "xx", "a"), *((n, prose(150, n), "xx", "a") for n in range(1, 5))]
+    rows += [(n, prose(150, n), "en", "b") for n in range(100, 100 + others)]
+    rows += [(5, junk, "alone", None)]
+    assert values(judge_quality(documents(spark, rows)).where("not kept"), "doc_id") == [0, 5]
 
 
 def test_a_third_of_clustered_outliers_does_not_move_the_fit(spark):
