@@ -41,6 +41,7 @@ def drop_repeated_runs(docs: DataFrame, long_run: LongRun = LongRun()) -> DataFr
     Returns all rows and columns of ``docs`` with ``text`` shortened, and the zero-based numbers of
     the deleted lines in ``removed_lines``, which replaces a column of that name. Null and empty
     texts stay as they are. Rows equal in id and text are one document and get the same result.
+    Very long texts are searched whole, and an empty table gives an empty result.
 
     The smallest line hash of each window is a fingerprint, so any two copies of a long run share
     one. Positions are joined on their fingerprint, and only those that share it are extended to

@@ -27,7 +27,8 @@ def write_archives(
     ``min_revisit_bytes``, that with the largest ``page_id`` is a response and the others are
     revisits of it; a null id is the smallest. All other pages are responses. Rows equal in id, URL
     and payload give the same record once each. A null id or URL leaves its header out, and control
-    characters and spaces in a URL become ``%20``. Other columns are ignored.
+    characters and spaces in a URL become ``%20``. Very long pages are written whole, other columns
+    are ignored, and an empty table gives archives without records.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     captures = pages.select("page_id", F.col("url").cast("string"), payload).withColumn(

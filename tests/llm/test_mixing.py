@@ -1,6 +1,9 @@
 import random
+from collections import Counter
+from itertools import cycle
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from barwright.llm import queries
@@ -68,3 +71,30 @@ def test_the_query_brings_every_source_near_its_target(spark, dataset):
     sources = queries.source_mix(spark, dataset).toPandas().groupby("source")
     assert sources["target"].max().sum() == pytest.approx(sources["size"].sum().sum())
     np.testing.assert_allclose(sources["taken"].sum(), sources["target"].max(), rtol=0.02)
+
+
+def test_every_row_of_the_query_agrees_with_resharing_step_by_step(spark, dataset, tmp_path):
+    given = pq.read_table(f"{dataset}/documents.parquet").to_pylist()
+    rows = [(row["doc_id"], row["text"], None, row["source"]) for row in given]
+    rows += [(-1, "a few words", None, "Tiny"), (-2, None, None, None), (-3, "x y", None, None)]
+    sizes = Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len(words_of(text))
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
+    targets = {}
+    while weights:
+        level = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        shares = {source: level * weight for source, weight in weights.items()}
+        capped = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
+        targets |= capped or shares
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found, taken, largest = queries.source_mix(spark, str(tmp_path)).collect(), Counter(), Counter()
+    for row, (doc_id, text, _, source) in zip(sorted(found), sorted(rows), strict=True):
+        assert row[:3] == (doc_id, len(words_of(text)), sizes[source])
+        assert row.target == pytest.approx(targets[source])
+        assert row.taken in [copies * row.size for copies in range(4)]
+        taken[source] += row.taken
+        largest[source] = max(largest[source], row.size)
+    assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 for source in targets)
