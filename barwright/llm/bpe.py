@@ -1,9 +1,9 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces."""
 
+import math
 import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,19 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from barwright.llm.memory import release_memory, releasing
+from barwright.llm.rows import bucketed_by_block
 from barwright.llm.text import BLANKS, Lists, TextBlock, bounds_of, slices
-from barwright.plans.scratch import materialize, scratch_folder
+from barwright.plans.scratch import materialize
 from barwright.sources.storage import Location
 
 # A task numbers the distinct words of about this many words of text at a time.
 BLOCK_WORDS = 4_000_000
 
+# A task keeps the ids of about this many distinct words at most, however large the corpus is.
+SHARD_WORDS = 200_000
+
+_SKETCH_HASHES = 1024
 _BATCH_WORDS = 2**16
-_MAX_BUCKETS = 100_000
 
 # Handing a row to Python costs far more than joining an id, so ids are joined several to a row.
 _IDS_PER_ROW = 12
@@ -45,7 +49,12 @@ def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    block_words: int = BLOCK_WORDS,
+    shard_words: int = SHARD_WORDS,
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` of each row, as ``tokenizer`` encodes the whole text.
 
     No special tokens are added. Null and blank texts have no tokens. Every row is encoded, whether
@@ -53,27 +62,34 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS
     result.
 
     Spark splits the texts into words. Each block of documents is stored as the list of its distinct
-    words, and each document as positions in that list. The lists are cut into shards by a hash of
-    the word, and a shard encodes each of its words once for the whole corpus. The ids go back to
-    the blocks and are joined to the documents by position. So the most frequent word is shuffled
-    once per block, and the documents, being stored in buckets by block, not at all.
+    words, and each document as positions in that list. The lists are cut by a hash of the word into
+    as many shards as the number of distinct words calls for, and a shard encodes each of its words
+    once for the whole corpus. The ids go back to the blocks and are joined to the documents by
+    position. So the most frequent word is shuffled once per block, and the documents, being stored
+    in buckets by block, not at all.
     """
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     definition = spark.sparkContext.broadcast(tokenizer.to_str())
     ((_, id_type),) = docs.select("doc_id").dtypes
 
     @releasing
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches, block_words)):
-            yield from _numbered(block, TaskContext.get().partitionId() << 32 | number, shards)
+            yield from _numbered(block, TaskContext.get().partitionId() << 32 | number)
+
+    @releasing
+    def cut_into_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, words in zip(batch["block"], batch["words"]):
+                yield _in_shards(number.as_py(), zstandard.decompress(words.as_py()), shards)
 
     @releasing
     def encode_shard(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         own_tokenizer, table = Tokenizer.from_str(definition.value), {}
         for request in (batch[row : row + 1] for batch in requests for row in range(len(batch))):
-            words = zstandard.decompress(request["words"][0].as_py()).decode().split(" ")
+            words = zstandard.decompress(request["words"][0].as_py()).decode().split("\n")
             unseen = [word for word in words if word not in table]
             table.update(zip(unseen, _encode(own_tokenizer, unseen)))
             ids = Lists.from_arrow(pa.array(map(table.get, words), pa.list_(pa.int32())))
@@ -81,21 +97,21 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_words: int = BLOCK_WORDS
 
     # A split at one plain character is the fastest. The tokenizer drops any other blanks itself.
     words = F.split(F.replace(F.col("text").cast("string"), F.lit("\n"), F.lit(" ")), " ")
-    stored = _bucketed_by_block(
-        docs.select("doc_id", words.alias("words")).mapInArrow(
-            number_words,
-            f"block long, shard int, words binary, doc_ids array<{id_type}>, positions binary",
-        ),
-        min(shards, _MAX_BUCKETS),
+    numbered = f"""block long, words binary, sketch array<long>,
+        doc_ids array<{id_type}>, positions binary"""
+    stored = bucketed_by_block(
+        docs.select("doc_id", words.alias("words")).mapInArrow(number_words, numbered)
     )
+    shards = max(math.ceil(_distinct_words(stored) / shard_words), tasks)
     answers = (
-        stored.where("shard is not null")
-        .select("block", "shard", "words")
-        .repartition(shards, "shard")
+        stored.where("words is not null")
+        .select("block", "words")
+        .mapInArrow(cut_into_shards, "block long, shard int, words binary")
+        .repartition(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(encode_shard, "block long, shard int, ids binary")
     )
-    documents = stored.where("shard is null").select("block", "doc_ids", "positions")
+    documents = stored.where("positions is not null").select("block", "doc_ids", "positions")
     return (
         documents.groupBy("block")
         .cogroup(answers.groupBy("block"))
@@ -189,20 +205,19 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_words: int) -> Iterator[pa.
         yield pa.Table.from_batches(pending)
 
 
-def _numbered(block: pa.Table, number: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """A row of distinct words for each shard, then the documents as positions in those words."""
+def _numbered(block: pa.Table, number: int) -> Iterator[pa.RecordBatch]:
+    """A row with the distinct words in hash order, then the documents as positions in those."""
     coded = pc.list_flatten(block["words"]).dictionary_encode().combine_chunks()
-    distinct = TextBlock.of(coded.dictionary)
-    shard = distinct.hashes(distinct.bounds[:-1], distinct.bounds[1:]).values % shards
-    order = np.argsort(shard, kind="stable")
-    used, counts = np.unique(shard, return_counts=True)
-    lists = pa.LargeListArray.from_arrays(bounds_of(counts), coded.dictionary.take(order))
-    packed = [zstandard.compress(words.as_buffer()) for words in pc.binary_join(lists, " ")]
+    hashes, _ = _hashed_lines(_as_lines(coded.dictionary))
+    order = np.argsort(hashes, kind="stable")
     sizes = np.asarray(pc.list_value_length(block["words"]).fill_null(0))
     positions = Lists(np.argsort(order).astype(np.int32)[coded.indices], bounds_of(sizes))
     parts = list(slices(sizes + 1, _BATCH_WORDS))
     edges = [*(part.start for part in parts), len(sizes)]
-    words = {"shard": used.astype(np.int32), "words": pa.array(packed, pa.binary())}
+    words = {
+        "words": [zstandard.compress(_as_lines(coded.dictionary.take(order)))],
+        "sketch": [hashes[order[:_SKETCH_HASHES]]],
+    }
     documents = {
         "doc_ids": pa.ListArray.from_arrays(edges, block["doc_id"].combine_chunks()),
         "positions": [_packed(positions.take(np.r_[part])) for part in parts],
@@ -211,6 +226,38 @@ def _numbered(block: pa.Table, number: int, shards: int) -> Iterator[pa.RecordBa
     return rows.add_column(0, "block", pa.repeat(number, len(rows))).to_batches()
 
 
+def _as_lines(words: pa.Array) -> bytes:
+    ended = pa.concat_arrays([words, pa.array([""], words.type)])
+    whole = pa.LargeListArray.from_arrays([0, len(ended)], ended)
+    return pc.binary_join(whole, "\n")[0].as_buffer().to_pybytes()
+
+
+def _hashed_lines(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 63-bit hash of each line, and where the lines begin."""
+    bounds = np.append(0, np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1)
+    hashes = TextBlock(lines, bounds[:1]).hashes(bounds[:-1], bounds[1:]).values
+    return (hashes >> 1).view(np.int64), bounds
+
+
+def _distinct_words(stored: DataFrame) -> float:
+    """Estimate the size of the corpus's vocabulary from how close its smallest hashes lie."""
+    hashes = stored.select(F.explode("sketch").alias("hash")).distinct()
+    smallest = hashes.orderBy("hash").take(_SKETCH_HASHES)
+    if len(smallest) < _SKETCH_HASHES:
+        return len(smallest)
+    return _SKETCH_HASHES * 2**63 / smallest[-1].hash
+
+
+def _in_shards(block: int, lines: bytes, shards: int) -> pa.RecordBatch:
+    """Cut a block's words into ranges of their hashes, so that the shards keep their order."""
+    hashes, bounds = _hashed_lines(lines)
+    used, counts = np.unique((hashes >> 31) * shards >> 32, return_counts=True)
+    edges = bounds[bounds_of(counts)].tolist()
+    packed = [zstandard.compress(lines[start : end - 1]) for start, end in pairwise(edges)]
+    columns = [np.full(len(used), block), used.astype(np.int32), pa.array(packed, pa.binary())]
+    return pa.record_batch(columns, ["block", "shard", "words"])
+
+
 def _packed(lists: Lists) -> bytes:
     """Compress lists of integers, which would otherwise be most of what is stored and shuffled."""
     numbers = np.concatenate([[len(lists.sizes)], lists.sizes, lists.values])
@@ -223,17 +270,6 @@ def _unpacked(packed: bytes) -> Lists:
     return Lists(values, bounds_of(sizes))
 
 
-def _bucketed_by_block(rows: DataFrame, buckets: int) -> DataFrame:
-    """Store ``rows`` in the shared folder so that grouping them by ``block`` needs no shuffle."""
-    spark, name = rows.sparkSession, f"barwright_words_{uuid.uuid4().hex}"
-    path = f"{scratch_folder(spark, 'words')}/table"
-    rows.write.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=path)
-    stored = spark.table(name)
-    # The table is external, so this removes only its name from the catalog.
-    spark.sql(f"drop table {name}")
-    return stored
-
-
 def _join_by_position(documents: pa.Table, answers: pa.Table) -> pa.Table:
     shards = (_unpacked(ids.as_py()).to_arrow() for ids in answers.sort_by("shard")["ids"])
     table = Lists.from_arrow(pa.chunked_array(shards, pa.list_(pa.int32())))

@@ -4,16 +4,19 @@ Ids may be null or repeated, so a decision names its row by ``doc_id`` and ``row
 all columns. Rows that agree in both are identical, and any of them can stand for another.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.plans.joins import salted_join
-from barwright.plans.scratch import materialize
+from barwright.plans.scratch import materialize, scratch_folder
 
 # A sieve has at most this many rows of two integers, whatever the number of keys in it.
 SIEVE_WORDS = 2**20
 
 _MAX_SEQUENCE = 100_000
+_MAX_BUCKETS = 100_000
 
 
 def identified(docs: DataFrame, *columns: str | Column) -> DataFrame:
@@ -29,6 +32,18 @@ def stored_with_row_numbers(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
+def bucketed_by_block(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, so that grouping or joining by ``block`` then needs no shuffle."""
+    spark, name = rows.sparkSession, f"barwright_blocks_{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark, 'blocks')}/table"
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+    rows.write.bucketBy(buckets, "block").saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    # The table is external, so this removes only its name from the catalog.
+    spark.sql(f"drop table {name}")
+    return stored
+
+
 def with_keepers(rows: DataFrame, group: str, *preference: Column) -> DataFrame:
     """Choose one row of each ``group``, and add ``keep_id``, ``group_size`` and ``kept``.
 
@@ -99,12 +114,13 @@ def join_few(wide: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """A left join to a stored table, shuffling only the ``wide`` rows that may have a partner.
 
     The others come from a second scan, which is not worth it once the keys would fill the sieve.
+    So many keys are merged, as a hash table of them could not spill.
     """
     count = few.count()
     if not count:
         return wide.join(few.limit(0), key, "left")
     if count > 64 * SIEVE_WORDS:
-        return wide.join(few.hint("shuffle_hash"), key, "left")
+        return wide.join(few.hint("merge"), key, "left")
     marked = sift(wide, few, key)
     joined = marked.where("sifted").join(few.hint("shuffle_hash"), key, "left")
     return joined.unionByName(marked.where("not sifted"), allowMissingColumns=True).drop("sifted")

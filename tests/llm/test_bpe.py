@@ -1,10 +1,11 @@
 import hashlib
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 from tokenizers import Tokenizer, decoders
 
 from barwright.llm import bpe, queries
@@ -39,6 +40,23 @@ def test_odd_rows_get_the_ids_and_decoding_of_their_whole_texts(spark, tokenizer
     assert bag(bpe.decode(encoded, tokenizer), "doc_id", "ids", "decoded") == expected
 
 
+@pytest.mark.parametrize("distinct", [20_000, 80_000])
+def test_a_shard_has_no_more_words_in_a_larger_corpus(spark, tokenizer, monkeypatch, distinct):
+    contents = [" ".join(map(str, range(n, n + 200))) for n in range(0, distinct, 100)]
+    docs, sharded = texts(spark, contents), []
+    repartition = type(docs).repartition
+    monkeypatch.setattr(
+        type(docs), "repartition", lambda *given: sharded.append(given[0]) or repartition(*given)
+    )
+    encoded = bpe.encode(docs, tokenizer, shard_words=1000)
+    tables = defaultdict(set)
+    for _, shard, words in sharded[0].collect():
+        tables[shard].update(zstandard.decompress(words).split())
+    assert 800 < max(map(len, tables.values())) < 1250
+    assert sum(map(len, tables.values())) == distinct + 100
+    assert values(encoded, "token_ids", by=["doc_id"]) == [ids_of(tokenizer, t) for t in contents]
+
+
 def test_a_corpus_without_words_has_no_tokens(spark, tokenizer):
     encoded = bpe.encode(texts(spark, [None, " "]), tokenizer)
     assert values(encoded, "token_ids", by=["doc_id"]) == [[], []]
