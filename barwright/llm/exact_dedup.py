@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwright.llm.rows import (
     identified,
     in_shared_groups,
+    join_few,
     sift,
     stored_with_row_numbers,
     take_copies,
@@ -33,34 +34,36 @@ def exact_duplicates(
     Returns a row for each input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``row_hash``, then the ``carried`` expressions over ``docs``. The row with the most code points
     stays, then that with the smallest id; a null id comes last. Null, empty and blank texts are
-    equal. Repeated rows all count, and exactly one of them is kept. Other columns only break ties
-    between rows of one id, and an empty table gives an empty result.
+    equal, and very long ones are compared whole. Repeated rows all count, and exactly one of them
+    is kept. Other columns only break ties between rows of one id. An empty table stays empty.
 
     The first pass notes each text's length and a hash of its first ``prefix_bytes``. A text that is
-    alone in its length, or in its length and prefix, is unique. The second pass takes the SHA-256
-    of the others only. No text is shuffled.
+    alone in its length, or in its length and prefix, is unique. The second pass picks the others
+    out by id and size, and looks at their content only, to take its SHA-256. No text is shuffled.
     """
     content = without_blanks(F.col("text")).cast("binary")
     handle = F.xxhash64("doc_id", F.octet_length(F.col("text").cast("string"))).alias("handle")
-    heads = docs.select(handle, content.alias("content")).selectExpr(
-        "handle",
-        "length(content) as length",
-        f"xxhash64(length(content), substring(content, 1, {prefix_bytes})) as prefix",
+    extras = F.struct(F.lit(0).alias("_"), *carried).alias("carried")
+    heads = stored_with_row_numbers(
+        identified(docs, handle, extras, content.alias("content")).selectExpr(
+            *("doc_id", "row_hash", "handle", "carried"),
+            "coalesce(length(text), 0) as code_points",
+            "length(content) as length",
+            f"xxhash64(length(content), substring(content, 1, {prefix_bytes})) as prefix",
+        )
     )
-    same_length = in_shared_groups(materialize(heads), "length")
+    same_length = in_shared_groups(heads.select("handle", "length", "prefix"), "length")
     same_prefix = in_shared_groups(materialize(same_length), "prefix")
 
-    extras = F.struct(F.lit(0).alias("_"), *carried).alias("carried")
-    digests = sift(identified(docs, handle, extras), same_prefix, "handle").select(
-        "doc_id",
-        "row_hash",
-        "carried",
-        F.coalesce(F.length("text"), F.lit(0)).alias("code_points"),
-        F.when(F.col("sifted"), F.unhex(F.sha2(content, 256))).alias("digest"),
-    )
+    records = docs.select(handle, F.struct("*").alias("record"))
+    survivors = sift(records, same_prefix, "handle").where("sifted").select("record.*")
+    key = F.struct("doc_id", "row_hash").alias("key")
+    hashed = identified(survivors).select(key, F.unhex(F.sha2(content, 256)).alias("digest"))
+    rows = heads.drop("handle", "length", "prefix").select("*", key)
+    digests = materialize(join_few(rows, materialize(hashed.distinct()), "key").drop("key"))
     longest_first = (-F.col("code_points")).alias("shortness")
     return (
-        with_keepers(stored_with_row_numbers(digests), "digest", longest_first)
+        with_keepers(digests, "digest", longest_first)
         .select("doc_id", "keep_id", "group_size", "kept", "row_hash", "carried.*")
         .drop("_")
     )

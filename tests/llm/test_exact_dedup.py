@@ -1,7 +1,11 @@
-from barwright.llm import exact_dedup
+import random
+from collections import Counter, defaultdict
+from hashlib import sha256
+
+from barwright.llm import exact_dedup, queries
 from barwright.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.building import splitting, values
-from tests.llm.corpus import bag, odd_documents, texts
+from tests.llm.corpus import bag, odd_documents, texts, words_of
 
 
 def test_the_longest_original_stays_and_only_blanks_are_ignored(spark):
@@ -14,13 +18,11 @@ def test_the_longest_original_stays_and_only_blanks_are_ignored(spark):
 
 
 def test_only_texts_equal_in_length_and_prefix_are_hashed_in_full(spark, monkeypatch):
-    stored, store = [], exact_dedup.stored_with_row_numbers
-    monkeypatch.setattr(
-        exact_dedup, "stored_with_row_numbers", lambda rows: stored.append(store(rows)) or stored[0]
-    )
+    hashed, join = [], exact_dedup.join_few
+    monkeypatch.setattr(exact_dedup, "join_few", lambda *at: hashed.append(at[1]) or join(*at))
     docs = texts(spark, ["alone", "abcdef", "xycdef", "abcdeX", "abc def"])
     found = exact_duplicates(docs, prefix_bytes=2)
-    assert values(stored[0].where("digest is not null"), "doc_id") == [1, 3, 4]
+    assert values(hashed[0], "key.doc_id") == [1, 3, 4]
     assert values(found, "keep_id", by=["doc_id"]) == [0, 4, 2, 3, 4]
 
 
@@ -40,3 +42,18 @@ def test_odd_rows(spark):
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert values(kept, "doc_id") == [None, 3, 4, 5, 6, 7, 7]
+
+
+def test_every_row_of_the_query_equals_brute_force(spark, tmp_path):
+    chance, parts = random.Random(0), ["a", "é", " ", "\n", "\v", "\u00a0", "long" * 80]
+    contents = [None, *("".join(chance.choices(parts, k=chance.randrange(6))) for _ in range(500))]
+    groups = defaultdict(list)
+    for doc_id, text in enumerate(contents):
+        groups["".join(words_of(text))].append((-len(text or ""), doc_id))
+    expected = Counter(
+        (doc_id, min(rows)[1], len(rows), doc_id == min(rows)[1], sha256(text.encode()).hexdigest())
+        for text, rows in groups.items()
+        for _, doc_id in rows
+    )
+    texts(spark, contents).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.exact_duplicate_groups(spark, str(tmp_path)), "*") == expected
