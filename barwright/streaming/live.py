@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numeric import change, rounded
+from barwright.functions.parsing import as_ticker
 from barwright.operators.jumps import is_jump
 from barwright.operators.leaders import WATCH_LIST
 from barwright.operators.liquidity import traded_sessions, with_liquidity
@@ -73,12 +74,14 @@ class LiveJob(CurrentBars):
         """The tickers' bars of those ``months``, before and after the ``revisions``."""
         stored = self.bars.read(self.bars.parts_of(months), like=revisions)
         stored = stored.select(*BAR_KEY, *self.values)
-        wanted, key = months.selectExpr("ticker", "date as month"), ["ticker", "month"]
-        before, after = (
-            bars.withColumn("month", F.trunc("date", "month")).join(wanted, key, "left_semi")
-            for bars in (stored, revised(stored, revisions))
+        spans = months.groupBy(F.col("ticker").alias("wanted")).agg(
+            F.min("date").alias("first_day"), F.last_day(F.max("date")).alias("last_day")
         )
-        return before.drop("month"), after.drop("month")
+        # Operators window by the upper-cased ticker. Joining on that same expression here lets the
+        # join and their windows share one shuffle.
+        fits = (as_ticker() == F.col("wanted")) & F.expr("date between first_day and last_day")
+        after = revised(stored, revisions)
+        return stored.join(spans, fits, "left_semi"), after.join(spans, fits, "left_semi")
 
 
 class JumpAlerts(LiveJob):

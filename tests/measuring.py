@@ -1,16 +1,35 @@
-"""How much work Spark does for an action."""
+"""How much work Spark does for an action, by its event log."""
 
+import json
+import tempfile
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that all stages of ``action`` read from files, by Spark's own task metrics."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-    stages = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    """The rows that all tasks of ``action`` read from files or from the cache."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        address = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), address, settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty(120_000)
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "events").open() as lines:
+            ends = (json.loads(line) for line in lines if "SparkListenerTaskEnd" in line[:40])
+            metrics = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
+    assert metrics, "the action ran no task"
+    return sum(task["Input Metrics"]["Records Read"] for task in metrics)
