@@ -21,7 +21,7 @@ _PART_NUMBER = r"part-(\d+)[^/]*$"
 
 def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort within and across partitions. A ``PART`` must never fall as the ``order`` rises."""
-    if PART in rows.columns:
+    if carried_part(rows):
         ranges = rows.repartitionById(rows.schema[PART].metadata["parts"], PART)
         return ranges.drop(PART).sortWithinPartitions(*order)
     # The last key lets a mass of identical rows fall into several ranges.
@@ -29,8 +29,8 @@ def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def carried_part(rows: DataFrame) -> list[str]:
-    """``PART``, if the rows have one."""
-    return [name for name in rows.columns if name == PART]
+    """``PART``, if the rows got one here. A stored column of that name is ordinary data."""
+    return [PART] if PART in rows.columns and "parts" in rows.schema[PART].metadata else []
 
 
 def read_with_parts(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def read_with_parts(spark: SparkSession, path: str) -> DataFrame:
     if not all(numbers):
         return rows
     number = F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1)
-    return rows.select("*", _part(number, max(int(found[1]) for found in numbers) + 1))
+    return rows.drop(PART).select("*", _part(number, max(int(found[1]) for found in numbers) + 1))
 
 
 def with_parts_by_rank(ranking: DataFrame, sizes: DataFrame) -> DataFrame:

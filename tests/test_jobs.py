@@ -310,6 +310,12 @@ def test_a_full_run_lays_out_its_tables_in_order_without_sampling_them(
         assert is_in_order(tmp_path / name, *keys)
 
 
+def test_a_stored_column_is_never_taken_for_a_sort_range(spark, tmp_path):
+    audits.snapshot(spark, prices(spark, A=[1.0] * 201).withColumn("_part", F.lit("x")), tmp_path)
+    assert set(pq.read_table(tmp_path / "prices")["_part"].to_pylist()) == {"x"}
+    assert pq.read_table(tmp_path / "sma")["date"].to_pylist() == [day(199), day(200)]
+
+
 def test_later_landed_files_win_wherever_their_folder_lies(spark, tmp_path):
     universe = frame(spark, SCHEMAS["universe"], [("A", None)])
     for number, home in enumerate(["here", "far away/+1", "z"]):
