@@ -31,13 +31,13 @@ _BLOCK_WORDS = 2**16
 
 @dataclass(frozen=True)
 class Lloyd:
-    """``rounds`` of Lloyd's algorithm on vectors of ``floor(scale * x)``.
+    """``passes`` of Lloyd's algorithm on vectors of ``floor(scale * x)``.
 
     The first centroids are the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``.
     """
 
     clusters: int = 8
-    rounds: int = 10
+    passes: int = 10
     dimensions: int = 64
     scale: int = 1024
     seed: int = 3
@@ -75,9 +75,9 @@ def cluster_embeddings(embeddings: DataFrame, lloyd: Lloyd = Lloyd()) -> Cluster
     on only its sums per cluster.
     """
     packed = materialize(_packed(embeddings, lloyd))
-    vectors = packed.where("in_range").select("vec_id", "planes")
+    vectors = packed.where("in_range")
     centroids = _first_centroids(vectors, lloyd)
-    for _ in range(lloyd.rounds):
+    for _ in range(lloyd.passes):
         previous, centroids = centroids, _moved(vectors, centroids)
         if np.array_equal(previous, centroids):
             break
@@ -112,19 +112,21 @@ def _packed(embeddings: DataFrame, lloyd: Lloyd) -> DataFrame:
                 scaled = np.floor(lloyd.scale * given[finite])
                 in_range = np.square(scaled).sum(axis=1) < MAX_SQUARED_LENGTH
             planes = BitPlanes.of(np.where(in_range[:, None], scaled, 0).astype(np.int64))
-            columns = [batch["vec_id"].filter(finite), planes.to_lists().to_arrow(), in_range]
-            yield pa.record_batch(columns, ["vec_id", "planes", "in_range"])
+            ids = batch.drop_columns("embedding").filter(finite)
+            columns = [*ids.columns, planes.to_lists().to_arrow(), in_range]
+            yield pa.record_batch(columns, ["vec_id", "hash", "planes", "in_range"])
 
     return (
         embeddings.select("vec_id", F.col("embedding").cast("array<double>"))
         .where(F.size("embedding") == lloyd.dimensions)
-        .mapInArrow(pack, f"vec_id {id_type}, planes array<long>, in_range boolean")
+        .withColumn("hash", F.xxhash64("embedding"))
+        .mapInArrow(pack, f"vec_id {id_type}, hash long, planes array<long>, in_range boolean")
     )
 
 
 def _first_centroids(vectors: DataFrame, lloyd: Lloyd) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{lloyd.seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = vectors.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "planes")
+    drawn = vectors.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "hash")
     lists = pa.array([row.planes for row in drawn.take(lloyd.clusters)], pa.list_(pa.int64()))
     planes = BitPlanes.from_lists(Lists.from_arrow(lists), lloyd.dimensions)
     unpacked = [planes.total([row])[: lloyd.dimensions] for row in range(len(lists))]
@@ -185,4 +187,5 @@ def _assigned(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
                 }
             )
 
-    return vectors.mapInArrow(assign, f"vec_id {id_type}, cluster int, distance long")
+    schema = f"vec_id {id_type}, cluster int, distance long"
+    return vectors.select("vec_id", "planes").mapInArrow(assign, schema)

@@ -36,7 +36,7 @@ def brute_force(rows, lloyd: Lloyd) -> tuple[list[tuple], list[list[int]]]:
         return distances.index(min(distances)), min(distances)
 
     centroids = [vector for _, vector in sorted(vectors, key=draw)[: lloyd.clusters]]
-    for _ in range(lloyd.rounds):
+    for _ in range(lloyd.passes):
         groups = [[] for _ in centroids]
         for _, vector in vectors:
             groups[nearest(vector)[0]].append(vector)
@@ -93,12 +93,12 @@ def test_the_query_equals_brute_force_on_odd_rows(spark, tmp_path):
 def test_ties_empty_clusters_negative_means_and_repeated_rows(spark):
     points = [[-1.0, 0.0], [1.0, 0.0], [0.0, 0.0], [-0.5, -3.0]]
     rows = [(n, points[n % 4]) for n in range(30)] + [(None, [7.0, 7.0])] + [(5, points[1])] * 3
-    assert_exact(spark, rows, Lloyd(clusters=6, rounds=4, dimensions=2, scale=1))
+    assert_exact(spark, rows, Lloyd(clusters=6, passes=4, dimensions=2, scale=1))
 
 
 def test_wide_vectors_and_fewer_vectors_than_clusters(spark):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(40, 100)).tolist()))
-    assert_exact(spark, rows, Lloyd(clusters=3, rounds=2, dimensions=100, seed=9))
+    assert_exact(spark, rows, Lloyd(clusters=3, passes=2, dimensions=100, seed=9))
     assert_exact(spark, rows[:2], Lloyd(dimensions=100))
 
 
