@@ -8,7 +8,6 @@ estimate of their cosine, and its error is bounded by the factors alone.
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import count
 from statistics import NormalDist
 
@@ -27,6 +26,10 @@ BAND_BITS = 2 * MIN_CODE_BITS
 
 _BAND_LENGTHS = range(4, 63)
 
+# A plain dictionary, since a function under ``functools.cache`` cannot travel with its task.
+_KNOWN_ROTATIONS: dict[tuple[int, int], np.ndarray] = {}
+_MAX_KNOWN_ROTATIONS = 8
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -146,10 +149,14 @@ def _folded(vectors: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _rotations(dimensions: int, seed: int) -> np.ndarray:
-    return _orthonormal_rows(min(dimensions, MAX_CODE_BITS), seed)
+    key = min(dimensions, MAX_CODE_BITS), seed
+    if key not in _KNOWN_ROTATIONS:
+        if len(_KNOWN_ROTATIONS) == _MAX_KNOWN_ROTATIONS:
+            _KNOWN_ROTATIONS.popitem()
+        _KNOWN_ROTATIONS[key] = _orthonormal_rows(*key)
+    return _KNOWN_ROTATIONS[key]
 
 
-@lru_cache(maxsize=16)
 def _orthonormal_rows(rows: int, seed: int) -> np.ndarray:
     """The first rows of two independent, uniformly random rotations."""
     random, bits = np.random.default_rng([seed, rows]), max(MIN_CODE_BITS, rows + -rows % 64)
