@@ -5,7 +5,6 @@ from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwright.operators.ingest import clean_bars, rejected_bars
 from barwright.operators.revisions import (
