@@ -22,7 +22,7 @@ WINDOW_WORDS = 3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 # What is compared, transformed to be about symmetric, with the spread to assume where the peers
-# have none. Most prose has no symbols and no repeats, and a singular fit would condemn a single one.
+# have none. Most prose has no symbols or repeats, and a singular fit would condemn a single one.
 # Among peers without any, 41 percent of duplicate lines or 30 of repeated words make an outlier.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,

@@ -46,7 +46,8 @@ def test_a_footer_of_one_sentence_stays_only_where_it_first_occurs(spark):
     ("long_run", "max_rows"), [(LongRun(), 10**6), (LongRun(5, 14), 40), (LongRun(1, 99), 10**6)]
 )
 def test_winnowing_misses_no_run(spark, long_run, max_rows):
-    chance, lines = random.Random(0), ["a", "b", " b", "cc", "", "d" * 11, "é" * 6, "f" * 29, "g" * 30]
+    chance, lines = random.Random(0), ["a", "b", " b", "cc", "", "d" * 11, "é" * 6]
+    lines += ["f" * 29, "g" * 30]
     contents = ["\n".join(chance.choices(lines, k=chance.randrange(30))) for _ in range(60)]
     contents.append("\n".join(["same"] * 40))
     with splitting(spark, max_rows):
