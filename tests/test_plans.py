@@ -64,7 +64,7 @@ def test_a_hot_key_in_a_large_table_is_found_without_any_setting(spark):
 
 def test_many_copies_are_not_small_however_well_they_compress(spark):
     copies = materialize(spark.range(5_000_000).selectExpr("'hot' as key"))
-    assert Location(spark, copies.inputFiles()[0]).size() < 10_000
+    assert len(Location(spark, copies.inputFiles()[0]).read()) < 10_000
     assert not is_small(copies) and not measure_groups(copies, "key").fit
     assert is_small(materialize(copies.limit(1000)))
 
