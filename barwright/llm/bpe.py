@@ -2,6 +2,7 @@
 
 import math
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, count, pairwise
 
@@ -13,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from barwright.llm.memory import release_memory, releasing
 from barwright.llm.rows import bucketed_by_block
@@ -87,12 +88,15 @@ def encode(
     @releasing
     def encode_shard(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own_tokenizer, table = Tokenizer.from_str(definition.value), {}
+        own_tokenizer, table = _without_cache(definition.value), {}
         for request in (batch[row : row + 1] for batch in requests for row in range(len(batch))):
             words = zstandard.decompress(request["words"][0].as_py()).decode().split("\n")
             unseen = [word for word in words if word not in table]
-            table.update(zip(unseen, _encode(own_tokenizer, unseen)))
-            ids = Lists.from_arrow(pa.array(map(table.get, words), pa.list_(pa.int32())))
+            for word, encoded in zip(unseen, _encode(own_tokenizer, unseen)):
+                table[word] = array("i", encoded).tobytes()
+            found = [table[word] for word in words]
+            sizes = np.fromiter(map(len, found), int) // 4
+            ids = Lists(np.frombuffer(b"".join(found), np.int32), bounds_of(sizes))
             yield request.drop_columns("words").append_column("ids", pa.array([_packed(ids)]))
 
     # A split at one plain character is the fastest. The tokenizer drops any other blanks itself.
@@ -187,6 +191,14 @@ def _absent_character(pieces: Iterable[str]) -> str:
     return next(character for character in map(chr, count(1)) if character not in used)
 
 
+def _without_cache(definition: str) -> Tokenizer:
+    """A shard meets each word once, and a model's word cache would outlive it in the worker."""
+    tokenizer = Tokenizer.from_str(definition)
+    if isinstance(tokenizer.model, models.BPE):
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -208,10 +220,12 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_words: int) -> Iterator[pa.
 def _numbered(block: pa.Table, number: int) -> Iterator[pa.RecordBatch]:
     """A row with the distinct words in hash order, then the documents as positions in those."""
     coded = pc.list_flatten(block["words"]).dictionary_encode().combine_chunks()
+    release_memory()
     hashes, _ = _hashed_lines(_as_lines(coded.dictionary))
     order = np.argsort(hashes, kind="stable")
     sizes = np.asarray(pc.list_value_length(block["words"]).fill_null(0))
-    positions = Lists(np.argsort(order).astype(np.int32)[coded.indices], bounds_of(sizes))
+    places = pc.take(np.argsort(order).astype(np.int32), coded.indices)
+    positions = Lists(np.asarray(places), bounds_of(sizes))
     parts = list(slices(sizes + 1, _BATCH_WORDS))
     edges = [*(part.start for part in parts), len(sizes)]
     words = {
@@ -235,8 +249,10 @@ def _as_lines(words: pa.Array) -> bytes:
 def _hashed_lines(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 63-bit hash of each line, and where the lines begin."""
     bounds = np.append(0, np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1)
-    hashes = TextBlock(lines, bounds[:1]).hashes(bounds[:-1], bounds[1:]).values
-    return (hashes >> 1).view(np.int64), bounds
+    runs = (bounds[n : n + _BATCH_WORDS + 1] for n in range(0, len(bounds), _BATCH_WORDS))
+    blocks = (TextBlock(lines[run[0] : run[-1]], run - run[0]) for run in runs)
+    hashes = [block.hashes(block.bounds[:-1], block.bounds[1:]).values for block in blocks]
+    return (np.concatenate(hashes) >> 1).view(np.int64), bounds
 
 
 def _distinct_words(stored: DataFrame) -> float:

@@ -8,12 +8,20 @@ from collections.abc import Callable, Iterator
 from functools import wraps
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 
 def release_memory() -> None:
-    """Return what Arrow and the C allocator have freed to the operating system."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    """Return what Arrow and the C allocator have freed to the operating system.
+
+    PyArrow only ever releases its default pool, whichever pool is asked. A worker goes on using the
+    C allocator for Arrow too, so that it does not keep a second heap.
+    """
+    usual = pa.default_memory_pool()
+    for backend in pa.supported_memory_backends():
+        pa.set_memory_pool(getattr(pa, f"{backend}_memory_pool")())
+        pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool() if TaskContext.get() else usual)
 
 
 def releasing[Work: Callable[[Iterator], Iterator]](work: Work) -> Work:
