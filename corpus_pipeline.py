@@ -47,10 +47,10 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     # Storing the ids in between lets a task run one Python worker at a time instead of two.
     with scratch_scope():
-        encoded = materialize(bpe.encode(docs, tokenizer), folder)
-    keyed = encoded.withColumn("key", F.struct("doc_id", F.xxhash64("token_ids")))
-    digests = token_digests(keyed.drop("doc_id"), tokenizer).distinct()
-    return keyed.join(digests.hint("shuffle_hash"), "key").drop("key")
+        numbered = bpe.encode(docs, tokenizer).withColumn("row", F.monotonically_increasing_id())
+        encoded = materialize(numbered, folder)
+    digests = token_digests(encoded.drop("doc_id"), tokenizer)
+    return encoded.join(digests.hint("shuffle_hash"), "row").drop("row")
 
 
 STAGES = [
