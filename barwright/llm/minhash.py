@@ -117,6 +117,18 @@ def is_confirmed(left: str, right: str, likeness: Likeness) -> Column:
     return 100 * shared >= likeness.min_percent * (F.size(left) - shared + F.size(right))
 
 
+def likely_rows(
+    signatures: np.ndarray, components: np.ndarray, probes: int, likeness: Likeness
+) -> np.ndarray:
+    """Marks the rows whose sets :func:`spanning_links` may need, from their signatures alone."""
+    likely = np.zeros(len(signatures), bool)
+    for probe in range(probes):
+        others = _likely_partners(probe, signatures, components, likeness)
+        likely[others] = True
+        likely[probe] |= len(others) > 0
+    return likely
+
+
 def spanning_links(
     signatures: np.ndarray, sets: Lists, components: np.ndarray, probes: int, likeness: Likeness
 ) -> Iterator[tuple[int, int]]:
@@ -129,12 +141,7 @@ def spanning_links(
     distinct, codes = np.unique(sets.values, return_inverse=True)
     coded, sizes, held = Lists(codes, sets.bounds), sets.sizes, np.zeros(len(distinct), bool)
     for probe in range(probes):
-        others = probe + np.flatnonzero(components[probe:] != components[probe])
-        changed = folded = signatures[others] ^ signatures[probe]
-        for shift in range(1, likeness.bits):
-            folded = folded | changed >> shift
-        differing = np.bitwise_count((folded & likeness.field_mask).view(np.uint64)).sum(axis=1)
-        others = others[likeness.estimate(differing) >= likeness.min_estimate]
+        others = _likely_partners(probe, signatures, components, likeness)
         if not len(others):
             continue
         own, theirs = codes[sets.bounds[probe] : sets.bounds[probe + 1]], coded.take(others)
@@ -147,6 +154,18 @@ def spanning_links(
         yield from ((probe, other) for other in alike[firsts].tolist())
 
 
+def _likely_partners(
+    probe: int, signatures: np.ndarray, components: np.ndarray, likeness: Likeness
+) -> np.ndarray:
+    """The later rows of other components that their signatures do not rule out."""
+    others = probe + np.flatnonzero(components[probe:] != components[probe])
+    changed = folded = signatures[others] ^ signatures[probe]
+    for shift in range(1, likeness.bits):
+        folded = folded | changed >> shift
+    differing = np.bitwise_count((folded & likeness.field_mask).view(np.uint64)).sum(axis=1)
+    return others[likeness.estimate(differing) >= likeness.min_estimate]
+
+
 def _shingle_sets(block: TextBlock, likeness: Likeness) -> Lists:
     block = block.ascii_lower()
     return shingles(block.hashes(*block.words), likeness.shingle_words).as_sets()

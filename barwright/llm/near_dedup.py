@@ -13,6 +13,7 @@ from barwright.llm.minhash import (
     Likeness,
     estimated_similarity,
     is_confirmed,
+    likely_rows,
     shingle_set,
     sketch,
     spanning_links,
@@ -33,6 +34,10 @@ from barwright.plans.scratch import materialize
 TILE_SHINGLES = 500_000
 _NODE_SHINGLES = 250
 _MIN_FILL = 1 / 16
+_CELL = ("bucket", "low", "high")
+
+# Up to this many tiles of strays, comparing signatures costs less than counting shared shingles.
+_FEW_TILES = 4
 
 
 def near_duplicates(
@@ -49,7 +54,8 @@ def near_duplicates(
 
     First each node is compared with the hub of each of its buckets, which connects a crowd of near
     copies with one comparison per copy. Buckets that this leaves in pieces are then searched in
-    tiles of bounded size, for links between the pieces only.
+    tiles of bounded size, for links between the pieces only. Signatures go to the tiles first, and
+    whole sets follow for the nodes that those leave in doubt.
     """
     sketches = stored_with_row_numbers(
         identified(docs)
@@ -62,10 +68,11 @@ def near_duplicates(
     # A hub has met its whole bucket, so only buckets with two other members can hold more links.
     crowded = candidates.where("largest_bucket > 2").select("node")
     needed = likely.selectExpr("explode(array(node, hub)) as node").union(crowded)
-    sets = materialize(_shingle_sets(docs, needed, likeness))
+    sets = materialize(_shingle_sets(docs, candidates.join(needed.distinct(), "node"), likeness))
 
+    hub_sets = materialize(_sets_of(likely.selectExpr("hub as node"), sets))
     links = materialize(
-        _with_both(likely, sets, "shingles")
+        _with_both(likely, "shingles", _sets_of(likely, sets), hub_sets)
         .where(is_confirmed("shingles", "hub_shingles", likeness))
         .selectExpr("node as left", "hub as right")
     )
@@ -93,6 +100,11 @@ def _node() -> Column:
     return F.expr("unhex(left(sha2(coalesce(string(text), ''), 256), 32)) as node")
 
 
+def _holder() -> Column:
+    """Tells one copy of a node's text from the others."""
+    return F.xxhash64("node", "doc_id").alias("holder")
+
+
 def _varies(column: str) -> Column:
     """Whether a group has more than one value, as an aggregate of fixed size."""
     return F.min(F.xxhash64(column)) < F.max(F.xxhash64(column))
@@ -117,8 +129,8 @@ def _candidates(sketches: DataFrame) -> DataFrame:
             F.max("size").alias("largest_bucket"),
         )
     )
-    signatures = sketches.select("node", "n_shingles", "signature").dropDuplicates(["node"])
-    return per_node.join(signatures, "node")
+    signatures = sketches.select("node", "n_shingles", "signature", _holder())
+    return per_node.join(signatures.dropDuplicates(["node"]), "node")
 
 
 def _spokes(candidates: DataFrame) -> DataFrame:
@@ -128,26 +140,31 @@ def _spokes(candidates: DataFrame) -> DataFrame:
     return salted_join(members, materialize(hubs), "bucket").where("node != hub").drop("company")
 
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+def _with_both(pairs: DataFrame, column: str, nodes: DataFrame, hubs: DataFrame) -> DataFrame:
     """Add ``column`` of each pair's node and hub. A hub may have very many pairs."""
-    of_hub = nodes.selectExpr("node as hub", f"{column} as hub_{column}")
+    of_hub = hubs.selectExpr("node as hub", f"{column} as hub_{column}")
     with_own = pairs.join(nodes.select("node", column), "node")
     return salted_join(with_own, of_hub, "hub", sized_like=pairs)
 
 
 def _screened(spokes: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    pairs = _with_both(spokes.select("node", "hub").distinct(), candidates, "signature")
+    pairs = _with_both(spokes.select("node", "hub").distinct(), "signature", candidates, candidates)
     estimate = estimated_similarity("signature", "hub_signature", likeness)
     return pairs.where(estimate >= likeness.min_estimate).select("node", "hub")
 
 
 def _shingle_sets(docs: DataFrame, needed: DataFrame, likeness: Likeness) -> DataFrame:
-    """Read the texts again, and keep the whole sets of the ``needed`` nodes."""
-    texts = sift(docs.select(_node(), "text"), needed, "node").where("sifted")
-    wanted = texts.dropDuplicates(["node"]).join(needed.distinct(), "node", "left_semi")
+    """Read the texts again, and take the whole set from one holder of each ``needed`` node."""
+    texts = docs.select(_node(), "doc_id", "text").select("node", "text", _holder())
+    wanted = sift(texts, needed, "holder").where("sifted")
     return wanted.select("node", shingle_set(F.col("text"), likeness).alias("shingles"))
 
 
+def _sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """One set for each of the ``nodes``, and for few others."""
+    return sift(sets, nodes, "node").where("sifted").drop("sifted").dropDuplicates(["node"])
+
+
 def _with_pieces(spokes: DataFrame, roots: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each spoke's ``piece``, its group so far. A ``stray`` is outside the piece of its hub."""
     sized = spokes.join(candidates.where("largest_bucket > 2").select("node", "n_shingles"), "node")
@@ -188,8 +205,9 @@ def _able_to_link(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Da
 
     Texts that merely share a template fill huge buckets, and all fail this test in linear time.
     """
-    nodes = members.select("node", "piece", "n_shingles").distinct().join(sets, "node")
-    uses = materialize(nodes).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    nodes = members.select("node", "piece", "n_shingles").distinct()
+    nodes = materialize(nodes.join(_sets_of(members, sets), "node"))
+    uses = nodes.withColumn("shingle", F.explode("shingles")).drop("shingles")
     crossing = uses.groupBy("shingle").agg(_varies("piece").alias("crosses")).where("crosses")
     able = (
         salted_join(uses, materialize(crossing), "shingle", "inner")
@@ -209,7 +227,7 @@ def _links_between_pieces(
 ) -> DataFrame:
     """Compare each tile of a bucket's strays with itself and with the bucket's later tiles."""
     counts = _tile_counts(members, tile_shingles)
-    is_large = F.greatest("stray_tiles", "hub_tiles") > 1
+    is_large = F.col("stray_tiles") > _FEW_TILES
     if not counts.where(is_large).isEmpty():
         counted = materialize(salted_join(members, counts, "bucket", "inner"))
         able = _able_to_link(counted.where(is_large), sets, likeness)
@@ -217,11 +235,13 @@ def _links_between_pieces(
         members = materialize(remaining.select(members.columns))
         counts = _tile_counts(members, tile_shingles)
 
+    def screen(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("tile")
+        return cell.filter(likely_rows(*_unpacked(cell), likeness))
+
     def compare(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("tile")
-        signatures = Lists.from_arrow(cell["signature"]).values.reshape(len(cell), -1)
-        pieces = np.asarray(cell["piece"].combine_chunks().dictionary_encode().indices)
-        probes = int((cell["tile"].to_numpy() == cell["low"][0].as_py()).sum())
+        signatures, pieces, probes = _unpacked(cell)
         whole_sets = Lists.from_arrow(cell["shingles"])
         found = spanning_links(signatures, whole_sets, pieces, probes, likeness)
         left, right = np.array(list(found), np.int64).reshape(-1, 2).T
@@ -232,15 +252,29 @@ def _links_between_pieces(
     cells = (
         salted_join(members, counts, "bucket", "inner")
         .join(candidates.select("node", "signature"), "node")
-        .join(sets, "node")
         .withColumn("tile", F.expr(tile))
         .withColumn("partner", F.expr(partners))
         # A tile also meets itself wherever it meets a later one, so only the last needs its own.
         .where("tile != partner or tile = stray_tiles + hub_tiles - 1")
         .selectExpr(
-            *("bucket", "tile", "piece", "signature", "shingles"),
+            *("bucket", "tile", "node", "piece", "signature"),
             "least(tile, partner) as low",
             "greatest(tile, partner) as high",
         )
     )
-    return cells.groupBy("bucket", "low", "high").applyInArrow(compare, "left binary, right binary")
+    # Spark would merge so few bytes into a few tasks, though screening does much work per byte.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = cells.repartition(tasks, *_CELL).groupBy(*_CELL)
+    likely = materialize(spread.applyInArrow(screen, cells.schema))
+    return (
+        likely.join(_sets_of(likely, sets), "node")
+        .groupBy(*_CELL)
+        .applyInArrow(compare, "left binary, right binary")
+    )
+
+
+def _unpacked(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
+    """The signatures and pieces of a cell, sorted by tile, and the size of its first tile."""
+    signatures = Lists.from_arrow(cell["signature"]).values.reshape(len(cell), -1)
+    pieces = np.asarray(cell["piece"].combine_chunks().dictionary_encode().indices)
+    return signatures, pieces, int((cell["tile"].to_numpy() == cell["low"][0].as_py()).sum())
