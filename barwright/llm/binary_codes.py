@@ -42,8 +42,8 @@ class Closeness:
 
     min_cosine: float = 0.9
     miss_rate: float = 1e-6
-    bucket_rows: int = 512
-    tile_rows: int = 1024
+    bucket_rows: int = 1024
+    tile_rows: int = 1536
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -118,7 +118,8 @@ class Codes:
         across = np.sqrt(np.abs(np.square(first).sum(axis=1) - np.maximum(least, 0) ** 2))
         probes = np.column_stack([first, across, -least])
         targets = np.column_stack([second, errors[1], np.ones_like(least)])
-        return ~((probes[left] @ targets[right].T < 0) | (targets[left] @ probes[right].T < 0))
+        fails = probes[left] @ targets[right].T < 0
+        return ~(fails | (fails.T if right is left else targets[left] @ probes[right].T < 0))
 
 
 def band_mask(band: np.ndarray) -> list[int]:

@@ -30,11 +30,11 @@ class Crowds:
 
     @classmethod
     def find(cls, vectors: DataFrame, total: int, closeness: Closeness) -> "Crowds":
-        """Look for groups of a quarter of a tile or more among ``total`` distinct vectors."""
+        """Look for groups of a quarter of a bucket or more among ``total`` distinct vectors."""
         share = min(SAMPLE_VECTORS / max(total, 1), 1.0)
         drawn = vectors.select("vector").where(F.size("vector") <= MAX_CODE_BITS).sample(share, 1)
         sample = Lists.from_arrow(drawn.limit(SAMPLE_VECTORS).toArrow()["vector"])
-        least = max(share * closeness.tile_rows / 4, _MIN_SAMPLED)
+        least = max(share * closeness.bucket_rows / 4, _MIN_SAMPLED)
         centers = {}
         for dimensions in np.unique(sample.sizes).tolist():
             alike = sample.take(np.flatnonzero(sample.sizes == dimensions))

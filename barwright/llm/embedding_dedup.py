@@ -182,7 +182,9 @@ def _open_pairs(
     codes = Codes(words, _matrix(cell["factors"]), dimensions, closeness.seed)
     cliques = np.asarray(cell["clique"])
     lower, upper = np.searchsorted(np.asarray(cell["tile"]), [low + 1, high])
-    possible = codes.may_be_close(slice(lower), slice(upper, None), closeness)
+    first_tile = slice(lower)
+    second_tile = first_tile if low == high else slice(upper, None)
+    possible = codes.may_be_close(first_tile, second_tile, closeness)
     possible &= (np.less if low == high else np.not_equal)(cliques[:lower, None], cliques[upper:])
     left, right = np.divmod(np.flatnonzero(possible), possible.shape[1])
     right += upper
