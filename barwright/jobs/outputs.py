@@ -5,6 +5,7 @@ tables share are stored in the scratch folder instead.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from barwright.operators.quality import report_of_profile, report_order
 from barwright.operators.regimes import regime_diagnostics, regime_periods
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ordering import carried_part, with_parts_by_rank
-from barwright.plans.scratch import Keep, materialize_apart
-from barwright.plans.sizing import measure_groups
+from barwright.plans.scratch import Keep, materialize_apart, side_by_side
+from barwright.plans.sizing import is_small, measure_groups
 from barwright.rules import SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
 from barwright.sources.schemas import ROW_IDS
 from barwright.sources.storage import Path
@@ -92,19 +93,17 @@ def audit_and_sma_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpR
     """Both audits and the moving average from two scans of the prices.
 
     The first makes the profile, which holds every count of the report and the grades, and the size
-    of each series. The second sorts each series once, for its jumps and its averages.
+    of each series. The second sorts each series once, for its jumps and its averages. A small table
+    has no series to split, so there the second need not wait for the first.
     """
-    profile = Profile.of(prices).stored()
-    sizes = profile.coverage.withColumnRenamed("row_count", "count")
-    reach, key, part = jump_reach(rules), row_key(prices), carried_part(prices)
-    rows = with_ticks(sessions(prices, *part))
-    series = ticker_series(rows, max(SMA_WINDOW - 1, reach), reach, sizes=sizes)
-    described = with_sma(with_jump_details(series, rules)).result()
-    needed = described.select(*key, *part, "close", "sma200", "above_sma200", "jump").where(
-        "sma200 is not null or jump is not null"
-    )
-    jumps, others = materialize_apart(needed, F.isnotnull("jump"))
-    audit = keep(explained_jumps(jumps.select(*key, "close", "jump.*"), rules))
+    describe = partial(_jumps_and_averages, prices, rules)
+    if is_small(prices):
+        steps = [lambda: Profile.of(prices).stored(), describe]
+        profile, (jumps, others) = side_by_side(prices.sparkSession, steps)
+    else:
+        profile = Profile.of(prices).stored()
+        jumps, others = describe(profile.coverage.withColumnRenamed("row_count", "count"))
+    audit = keep(explained_jumps(jumps.select(*row_key(prices), "close", "jump.*"), rules))
     return {
         "quality_report": keep(report_of_profile(profile, as_moves(audit), rules)),
         "suspicious_moves": as_moves(audit),
@@ -114,6 +113,19 @@ def audit_and_sma_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpR
     }
 
 
+def _jumps_and_averages(
+    prices: DataFrame, rules: JumpRules, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored sessions that are jumps, and the other ones that have a moving average."""
+    reach, part = jump_reach(rules), carried_part(prices)
+    rows = with_ticks(sessions(prices, *part))
+    series = ticker_series(rows, max(SMA_WINDOW - 1, reach), reach, sizes=sizes)
+    described = with_sma(with_jump_details(series, rules)).result()
+    needed = described.where("sma200 is not null or jump is not null")
+    columns = (*row_key(prices), *part, "close", "sma200", "above_sma200", "jump")
+    return materialize_apart(needed.select(*columns), F.isnotnull("jump"))
+
+
 def period_tables(prices: DataFrame) -> Tables:
     weeks, months = materialize_apart(period_bars(prices), F.col("period") == "week")
     return {"weekly_bars": weeks, "monthly_bars": months}
