@@ -1,18 +1,21 @@
 """Mixing sources to target weights by the cube method (Deville and Tillé, 2004)."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.rows import identified, numbered_copies, take_copies
 from barwright.llm.text import word_count
 from barwright.plans.joins import lookup
+from barwright.plans.ranks import with_row_numbers
 from barwright.plans.scratch import materialize
+from barwright.plans.sizing import measure_groups
 
 # A flight keeps two totals, documents and words, so it leaves at most two chances undecided.
 _CONSTRAINTS = 2
@@ -71,7 +74,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
         F.expr("xxhash64(doc_id, text, if(doc_id is null, row_hash, null)) as draw"),
     )
     distinct = materialize(sized.groupBy(*sized.columns).count())
-    sources = materialize(_source_targets(distinct, mixture))
+    sources = _source_targets(distinct, mixture)
     units = lookup(numbered_copies(distinct, "count"), sources, "stratum").selectExpr(
         *("doc_id", "row_hash", "stratum", "size", "source_size", "target"),
         f"xxhash64(draw, copy, {mixture.seed}) as draw",
@@ -93,38 +96,51 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return take_copies(docs, plan_mix(docs, mixture), F.col("copies"))
 
 
-def _weight(mixture: Mixture) -> Column:
+def _source_targets(distinct: DataFrame, mixture: Mixture) -> DataFrame:
+    """One row per source, with its ``target`` in words and its ``rate`` in copies per document."""
+    totals = F.expr("sum(size * count) as source_size"), F.sum("count").alias("documents")
+    sources = materialize(distinct.groupBy("stratum").agg(*totals))
+    cap = F.col("source_size") * mixture.max_copies
+    sources = materialize(_weighted(sources, mixture).withColumn("cap", cap))
+    target = F.least("cap", F.col("weight") * _words_per_weight(sources, mixture.share))
+    rate = F.zeroifnull(F.try_divide(target, "source_size"))
+    return sources.withColumns({"target": target, "rate": rate})
+
+
+def _weighted(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add each source's ``weight``. Too many sources for one task are numbered range by range."""
     source = F.col("stratum.source")
     if isinstance(mixture.weights, Mapping):
         named = (F.when(source.eqNullSafe(name), float(w)) for name, w in mixture.weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in mixture.weights])[place % len(mixture.weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    listed, order = sources.withColumn("corpus", F.lit(0)), {"place": [source.isNull(), source]}
+    numbered = with_row_numbers(listed, measure_groups(listed, "corpus"), order)
+    turn = (F.col("place") - 1) % len(mixture.weights)
+    weight = F.lit([float(weight) for weight in mixture.weights])[turn]
+    return numbered.select(*sources.columns, weight.alias("weight"))
 
 
-def _source_targets(distinct: DataFrame, mixture: Mixture) -> DataFrame:
-    """One row per source, with its ``target`` in words and its ``rate`` in copies per document.
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """What a unit of weight is worth once the excess of all capped sources has been reshared.
 
-    Sources reach their caps in the order of size over weight. Each supposes that exactly those
-    before it are capped and works out the words per unit of weight; the highest answer is right.
+    Each pass supposes that no further source reaches its cap. That is Newton's method on a concave
+    broken line, so it ends after few passes. A pass returns whole numbers, a row for each distinct
+    weight, so the answer does not depend on the order of summation.
     """
-    size, weight = F.col("source_size"), F.col("weight")
-    sources = (
-        distinct.groupBy("stratum")
-        .agg(F.expr("sum(size * count) as source_size"), F.sum("count").alias("documents"))
-        .withColumn("weight", _weight(mixture))
-    )
-    filling = Window.orderBy(F.try_divide(size, weight).asc_nulls_last(), "stratum")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    every = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cap = size * float(mixture.max_copies)
-    words_left = F.sum(size).over(every) * mixture.share - F.zeroifnull(F.sum(cap).over(before))
-    weight_left = F.sum(weight).over(every) - F.zeroifnull(F.sum(weight).over(before))
-    return (
-        sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-        .withColumn("target", F.least(cap, weight * F.zeroifnull(F.max("level").over(every))))
-        .withColumn("rate", F.zeroifnull(F.try_divide("target", size)))
-    )
+    level = 0.0
+    while True:
+        is_capped = F.col("weight") * level >= F.col("cap")
+        sums = (
+            F.sum("source_size").alias("words"),
+            F.sum(F.when(is_capped, F.col("cap")).otherwise(0)).alias("given"),
+            F.count_if(~is_capped).alias("uncapped"),
+        )
+        rows = sources.groupBy("weight").agg(*sums).collect()
+        words_left = share * sum(row.words for row in rows) - sum(row.given for row in rows)
+        weight_left = math.fsum(row.weight * row.uncapped for row in rows)
+        if not weight_left or words_left / weight_left <= level:
+            return level
+        level = words_left / weight_left
 
 
 def _decided(units: DataFrame, block_rows: int) -> DataFrame:

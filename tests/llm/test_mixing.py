@@ -8,10 +8,24 @@ import pytest
 
 from barwright.llm import queries
 from barwright.llm.mixing import Mixture, fly, land, mix_sources, plan_mix
+from barwright.plans.sizing import MAX_GROUP_ROWS_SETTING
 from tests.building import setting
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, odd_documents, words_of
 
 
+def reshared(sizes, share=1):
+    """Each source's target, by capping and resharing until none is above three times its size."""
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
+    targets = {}
+    while weights:
+        level = (share * sizes.total() - sum(targets.values())) / sum(weights.values())
+        shares = {source: level * weight for source, weight in weights.items()}
+        capped = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
+        targets |= capped or shares
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    return targets
+
+
 def test_a_flight_keeps_both_totals_and_every_expectation():
     generator = np.random.default_rng(0)
     sizes = np.sort(np.append(generator.integers(1, 500, 16), [7, 7, 7, 0]))[::-1].astype(float)
@@ -56,6 +70,17 @@ def test_named_weights_leave_other_sources_out_and_draw_repeated_rows_apart(spar
     assert bag(mixed, "doc_id") == {(1,): 50, (3,): 1}
 
 
+@pytest.mark.parametrize("share", [2.5, 4])
+def test_more_sources_than_a_task_may_hold_get_the_same_targets(spark, share):
+    chance = random.Random(1)
+    names = [None, "", "é", *(f"{chance.random()}.example" for _ in range(300))]
+    sizes = Counter({name: int(chance.paretovariate(1)) - 1 for name in names})
+    docs = documents(spark, [(n, "w " * sizes[name], "en", name) for n, name in enumerate(names)])
+    with setting(spark, MAX_GROUP_ROWS_SETTING, 100):
+        plan = plan_mix(docs, Mixture((5, 2, 1), share=share)).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(reshared(sizes, share))
+
+
 def test_odd_rows(spark):
     docs, mixture = odd_documents(spark), Mixture((5, 2, 1))
     plan = plan_mix(docs, mixture)
@@ -80,14 +105,7 @@ def test_every_row_of_the_query_agrees_with_resharing_step_by_step(spark, datase
     sizes = Counter()
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
-    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((5, 2, 1))))
-    targets = {}
-    while weights:
-        level = (sizes.total() - sum(targets.values())) / sum(weights.values())
-        shares = {source: level * weight for source, weight in weights.items()}
-        capped = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
-        targets |= capped or shares
-        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    targets = reshared(sizes)
 
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found, taken, largest = queries.source_mix(spark, str(tmp_path)).collect(), Counter(), Counter()
