@@ -8,7 +8,6 @@ estimate of their cosine, and its error is bounded by the factors alone.
 
 import math
 from dataclasses import dataclass
-from itertools import count
 from statistics import NormalDist
 
 import numpy as np
@@ -21,11 +20,6 @@ MIN_CODE_BITS = 256
 # Longer vectors are first folded to this many components, as a rotation's size is quadratic.
 MAX_CODE_BITS = 1024
 
-# Bands draw from the first bits of both codes, which vectors of every length have.
-BAND_BITS = 2 * MIN_CODE_BITS
-
-_BAND_LENGTHS = range(4, 63)
-
 # A plain dictionary, since a function under ``functools.cache`` cannot travel with its task.
 _KNOWN_ROTATIONS: dict[tuple[int, int], np.ndarray] = {}
 _MAX_KNOWN_ROTATIONS = 8
@@ -51,26 +45,9 @@ class Closeness:
         if not (0 < self.min_cosine < 1 and 0 < self.miss_rate < 1):
             raise ValueError("min_cosine and miss_rate must lie between 0 and 1")
 
-    def bands(self, vectors: int) -> np.ndarray:
-        """A row of bit positions per band. Vectors that agree in all of a row share a bucket.
-
-        Bands grow longer with the number of ``vectors``, and so many are drawn that they spend
-        half of the miss rate.
-        """
-        length = next(bits for bits in _BAND_LENGTHS if vectors <= self.bucket_rows << bits)
-        flip = math.acos(self.min_cosine) / math.pi
-        flips = np.arange(BAND_BITS + 1)
-        ways = np.array([math.comb(BAND_BITS, n) for n in flips], float)
-        chances = ways * flip**flips * (1 - flip) ** flips[::-1]
-        unharmed = np.array([math.comb(n, length) for n in flips[::-1]], float)
-        parted = 1 - unharmed / unharmed[0]
-        bands = next(n for n in count(1) if chances @ parted**n <= self.miss_rate / 2)
-        random = np.random.default_rng(self.seed)
-        return np.array([random.choice(BAND_BITS, length, replace=False) for _ in range(bands)])
-
     @property
     def deviations(self) -> float:
-        """The width of a confidence bound. A pair faces four, which spend the other half."""
+        """The width of a confidence bound. A pair faces four, which spend half the miss rate."""
         return -NormalDist().inv_cdf(self.miss_rate / 8)
 
 
@@ -87,16 +64,11 @@ class Codes:
     def of(cls, vectors: np.ndarray, seed: int) -> "Codes":
         """Encode the rows of a matrix, none of which is zero."""
         dimensions = vectors.shape[1]
-        rotated = unit(_folded(vectors, seed)).astype(np.float32) @ _rotations(dimensions, seed)
+        rotated = unit(folded(vectors, seed)).astype(np.float32) @ _rotations(dimensions, seed)
         words = np.packbits(rotated > 0, axis=2, bitorder="little").view(np.uint64)
         factors = np.abs(rotated).sum(axis=2) / math.sqrt(rotated.shape[2])
         return cls(words.transpose(1, 2, 0), factors.T, dimensions, seed)
 
-    def labels(self, band: np.ndarray) -> np.ndarray:
-        """Each vector's bits at the positions of a ``band``, as one number."""
-        words = self.words[:, band // 128, band // 64 % 2].view(np.int64)
-        return (words >> band % 64 & 1) @ (1 << np.arange(len(band)))
-
     def estimates(self) -> np.ndarray:
         """For either code, a matrix with an unbiased estimate of each unit vector."""
         packed = np.ascontiguousarray(self.words.transpose(2, 0, 1)).view(np.uint8)
@@ -122,12 +94,6 @@ class Codes:
         return ~(fails | (fails.T if right is left else targets[left] @ probes[right].T < 0))
 
 
-def band_mask(band: np.ndarray) -> list[int]:
-    """The positions of a band as signed words, to be ANDed with the first words of both codes."""
-    chosen = np.isin(np.arange(BAND_BITS), band)
-    return np.packbits(chosen, bitorder="little").view(np.int64).tolist()
-
-
 def rescaled(vectors: np.ndarray) -> np.ndarray:
     """Rows scaled by powers of two, which is exact, so that their squares are in range."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
@@ -139,7 +105,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _folded(vectors: np.ndarray, seed: int) -> np.ndarray:
+def folded(vectors: np.ndarray, seed: int) -> np.ndarray:
     """Add up random groups of components with random signs, which hardly changes an angle."""
     dimensions = vectors.shape[1]
     if dimensions <= MAX_CODE_BITS:

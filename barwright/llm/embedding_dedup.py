@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: binary codes decide which pairs are worth an exact cosine.
 
 A *node* is a distinct vector. A *clique* is a node's copies, or a whole crowd; its rows are all
-linked without a search. Nodes whose codes agree in a band share a *bucket*, and a *cell* is a
-bucket, or two tiles of a large one. Only codes are sent to the cells. Vectors follow for those few
-nodes that a confidence bound could not tell from a neighbour. No table ever lists the pairs.
+linked without a search. Nodes with the same label in a band share a *bucket*, and a *cell* is a
+bucket, or two tiles of a large one. Only codes and a few labels are sent to the cells. Vectors
+follow for those few nodes that a confidence bound could not tell from a neighbour. No table ever
+lists the pairs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.llm.binary_codes import BAND_BITS, Closeness, Codes, band_mask, rescaled
+from barwright.llm.binary_codes import Closeness, Codes, rescaled
 from barwright.llm.crowds import Crowds
+from barwright.llm.direction_bands import Bands
 from barwright.llm.memory import releasing
 from barwright.llm.rows import sift, stored_with_row_numbers
 from barwright.llm.text import Lists
@@ -57,13 +59,13 @@ def near_duplicate_embeddings(
     distinct = stored_with_row_numbers(copies.agg(*map(F.expr, summary)))
     distinct = distinct.withColumnRenamed("row", "node")
     total = distinct.count()
-    nodes = materialize(_encoded(distinct, Crowds.find(distinct, total, closeness), closeness))
+    crowds, bands = Crowds.find(distinct, total, closeness), Bands.plan(total, closeness)
+    nodes = materialize(_encoded(distinct, crowds, bands, closeness))
 
-    bands = closeness.bands(total)
-    passes = batched(range(len(bands)), BANDS_PER_PASS)
+    passes = batched(range(bands.count), BANDS_PER_PASS)
     cells = (_cells(nodes, bands, numbers, closeness.tile_rows) for numbers in passes)
-    suspects = [materialize(_suspects(part, bands, closeness)) for part in cells]
-    links = materialize(_confirmed(reduce(DataFrame.union, suspects), distinct, bands, closeness))
+    suspects = reduce(DataFrame.union, (materialize(_suspects(part, closeness)) for part in cells))
+    links = materialize(_confirmed(suspects, distinct, nodes, closeness))
 
     ids, outcomes = materialize(rows.drop("vector")), materialize(_outcomes(nodes, links))
     linked = salted_join(ids.where("digest is not null"), outcomes, "digest").drop("digest")
@@ -71,8 +73,8 @@ def near_duplicate_embeddings(
     return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _encoded(distinct: DataFrame, crowds: Crowds, closeness: Closeness) -> DataFrame:
-    """Replace each vector by its ``clique``, its codes as ``words``, and their ``factors``."""
+def _encoded(distinct: DataFrame, crowds: Crowds, bands: Bands, closeness: Closeness) -> DataFrame:
+    """Replace each vector by its ``clique`` and ``labels``, and its codes with their factors."""
 
     @releasing
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,30 +84,26 @@ def _encoded(distinct: DataFrame, crowds: Crowds, closeness: Closeness) -> DataF
                 vectors = _matrix(alike["vector"])
                 codes = Codes.of(vectors, closeness.seed)
                 cliques = crowds.cliques(vectors, np.asarray(alike["node"]))
-                added = [cliques, _listed(codes.words), _listed(codes.factors)]
+                added = cliques, *map(_listed, (bands.labels(vectors), codes.words, codes.factors))
                 yield pa.record_batch([*alike.drop_columns("vector").columns, *added], schema.names)
 
     sized = distinct.withColumn("dimensions", F.size("vector"))
-    code = StructType.fromDDL("clique long, words array<long>, factors array<float>")
-    schema = StructType([*sized.drop("vector").schema, *code])
+    code = "clique long, labels array<int>, words array<long>, factors array<float>"
+    schema = StructType([*sized.drop("vector").schema, *StructType.fromDDL(code)])
     return sized.mapInArrow(encode, schema)
 
 
-def _cells(
-    nodes: DataFrame, bands: np.ndarray, numbers: Sequence[int], tile_rows: int
-) -> DataFrame:
+def _cells(nodes: DataFrame, bands: Bands, numbers: Sequence[int], tile_rows: int) -> DataFrame:
     """A copy of each node's codes for every cell that it belongs to in the numbered bands.
 
     A large bucket is cut into tiles, and each two of them form a cell. Its largest crowd, the
     ``core``, fills the last tiles, which need not meet each other.
     """
-    masks = (", ".join(f"{word}L" for word in band_mask(bands[number])) for number in numbers)
-    listed = ", ".join(f"struct({n}, array({mask}))" for n, mask in zip(numbers, masks))
-    masked = (F.expr(f"words[{word}] & mask[{word}]") for word in range(BAND_BITS // 64))
-    entries = (
-        nodes.selectExpr(*_CODE, f"inline(array({listed})) as (band, mask)")
-        .withColumn("bucket", F.xxhash64("band", "dimensions", *masked))
-        .drop("mask")
+    entries = nodes.withColumn("band", F.explode(F.lit(list(numbers)))).selectExpr(
+        *_CODE,
+        "band",
+        "xxhash64(band, dimensions, labels[band]) as bucket",
+        f"slice(labels, 1, least(band, {bands.early})) as earlier",
     )
     large = materialize(
         entries.groupBy("bucket", F.expr("if(clique < 0, clique, null) as crowd"))
@@ -131,28 +129,28 @@ def _cells(
         .withColumn("tile", F.expr(tile))
         .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .select(*dict.fromkeys((*_CELL, "tile", *_CODE)))
+        .select(*dict.fromkeys((*_CELL, "tile", "earlier", *_CODE)))
     )
 
 
-def _suspects(cells: DataFrame, bands: np.ndarray, closeness: Closeness) -> DataFrame:
+def _suspects(cells: DataFrame, closeness: Closeness) -> DataFrame:
     """The nodes of each cell that are in a pair which the codes leave open."""
 
     def screen(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("tile")
-        return cell.take(np.union1d(*_open_pairs(cell, bands, closeness)))
+        return cell.take(np.union1d(*_open_pairs(cell, closeness)))
 
     return cells.groupBy(*_CELL).applyInArrow(screen, cells.schema)
 
 
 def _confirmed(
-    suspects: DataFrame, distinct: DataFrame, bands: np.ndarray, closeness: Closeness
+    suspects: DataFrame, distinct: DataFrame, nodes: DataFrame, closeness: Closeness
 ) -> DataFrame:
     """For each node with links in a cell, how many rows are ``linked`` and a clique ``reached``."""
 
     def confirm(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("tile")
-        left, right = _open_pairs(cell, bands, closeness)
+        left, right = _open_pairs(cell, closeness)
         close = _cosines(_matrix(cell["vector"]), left, right) >= closeness.min_cosine
         left, right = left[close], right[close]
         copies, linked = np.asarray(cell["copies"]), np.zeros(len(cell), np.int64)
@@ -162,22 +160,26 @@ def _confirmed(
         found = {"node": cell["node"], "clique": cell["clique"], "linked": linked}
         return pa.table(found | {"reached": reached}).filter(linked > 0)
 
-    needed = sift(distinct, suspects, "node").where("sifted")
+    def needed(table: DataFrame, *columns: str) -> DataFrame:
+        return sift(table, suspects, "node").where("sifted").select("node", *columns)
+
     return (
-        suspects.join(needed.select("node", "copies", "vector"), "node")
+        suspects.join(needed(distinct, "copies", "vector"), "node")
+        .join(needed(nodes, "labels"), "node")
+        .withColumn("earlier", F.expr("slice(labels, 1, band)"))
+        .drop("labels")
         .groupBy(*_CELL)
         .applyInArrow(confirm, "node long, clique long, linked long, reached long")
     )
 
 
-def _open_pairs(
-    cell: pa.Table, bands: np.ndarray, closeness: Closeness
-) -> tuple[np.ndarray, np.ndarray]:
+def _open_pairs(cell: pa.Table, closeness: Closeness) -> tuple[np.ndarray, np.ndarray]:
     """The rows of a cell, sorted by tile, whose cosine has to be computed exactly.
 
-    A pair that agrees in several bands belongs to the first, so that it is counted only once.
+    A pair that agrees in several bands belongs to the first, so that it is counted only once. The
+    screen sees just the first few ``earlier`` labels, so it leaves more pairs open, never fewer.
     """
-    band, dimensions, _, low, high = (cell[name][0].as_py() for name in _CELL)
+    dimensions, low, high = (cell[name][0].as_py() for name in ("dimensions", "low", "high"))
     words = _matrix(cell["words"]).view(np.uint64).reshape(len(cell), -1, 2)
     codes = Codes(words, _matrix(cell["factors"]), dimensions, closeness.seed)
     cliques = np.asarray(cell["clique"])
@@ -188,10 +190,7 @@ def _open_pairs(
     possible &= (np.less if low == high else np.not_equal)(cliques[:lower, None], cliques[upper:])
     left, right = np.divmod(np.flatnonzero(possible), possible.shape[1])
     right += upper
-    for earlier in bands[:band]:
-        if not len(left):
-            break
-        labels = codes.labels(earlier)
+    for labels in _matrix(cell["earlier"]).T:
         apart = labels[left] != labels[right]
         left, right = left[apart], right[apart]
     return left, right

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from barwright.llm import embedding_dedup
-from barwright.llm.binary_codes import Closeness, Codes, band_mask, unit
+from barwright.llm.binary_codes import Closeness, Codes, unit
+from barwright.llm.direction_bands import Bands, agreement
 from barwright.llm.embedding_dedup import near_duplicate_embeddings
 from tests.building import splitting
 from tests.llm.corpus import bag, embeddings, with_clashing_columns
@@ -61,19 +62,35 @@ def test_the_estimate_is_unbiased_over_rotations(cosine):
 def test_bounds_and_bands_keep_their_miss_rate_at_the_limit(dimensions):
     closeness, count = Closeness(miss_rate=0.1), 3000
     ones = unrelated(count, 1, dimensions)
-    codes = Codes.of(np.vstack([ones, turned(ones, 0.9)]), 0)
+    vectors = np.vstack([ones, turned(ones, 0.9)])
+    codes = Codes.of(vectors, 0)
     passed = codes.may_be_close(slice(count), slice(count, None), closeness).diagonal()
-    labels = np.array([codes.labels(band) for band in closeness.bands(10**7)])
+    labels = Bands.plan(10**7, closeness).labels(vectors).T
     met = (labels[:, :count] == labels[:, count:]).any(axis=0)
     assert passed.mean() >= 0.95 and (passed & met).mean() >= 0.9
 
 
-def test_masks_and_labels_make_the_same_buckets():
-    codes = Codes.of(unrelated(300, 2), 0)
-    for band in Closeness().bands(10**4):
-        masked = codes.words.reshape(300, -1).view(np.int64) & band_mask(band)
-        labels = codes.labels(band)
-        assert np.array_equal((masked[:, None] == masked).all(axis=2), labels[:, None] == labels)
+@pytest.mark.parametrize(
+    ("cosine", "directions", "dimensions"), [(0.9, 16, 2), (0.9, 400, 64), (0.5, 50, 300)]
+)
+def test_the_chance_of_agreeing_is_what_trials_show(cosine, directions, dimensions):
+    ones, bands = unrelated(500, 2, dimensions), Bands(400, 1, directions, 0)
+    seen = np.mean(bands.labels(ones) == bands.labels(turned(ones, cosine)))
+    assert agreement(cosine, directions) == pytest.approx(seen, abs=0.015)
+
+
+def test_unrelated_vectors_fit_their_buckets_and_a_billion_need_few_bands():
+    closeness, count = Closeness(bucket_rows=100), 40_000
+    for labels in Bands.plan(count, closeness).labels(unrelated(count, 2)).T:
+        assert np.bincount(labels)[labels].mean() <= closeness.bucket_rows
+    assert Bands.plan(10**9, Closeness()).count < 150
+
+
+def test_a_pair_counts_once_however_many_bands_and_passes_it_meets_in(spark, monkeypatch, suspects):
+    monkeypatch.setattr(embedding_dedup, "BANDS_PER_PASS", 16)
+    vectors = np.vstack([ones := unrelated(400, 10), turned(ones, 0.901)])
+    assert groups(spark, vectors, Closeness(bucket_rows=16)) == all_pairs(vectors)
+    assert len(vectors) < suspects[0].count() < 3 * len(vectors)
 
 
 def test_pairs_a_hair_from_the_limit_and_chains_equal_all_pairs(spark, suspects):

@@ -7,7 +7,7 @@ from importlib import import_module
 from pyspark import cloudpickle
 
 IN_TASKS = (
-    *("automaton", "binary_codes", "bit_planes", "crowds", "factorization"),
+    *("automaton", "binary_codes", "bit_planes", "crowds", "direction_bands", "factorization"),
     *("memory", "minhash", "radix_tree", "text"),
 )
 
