@@ -153,11 +153,29 @@ def test_exponentially_many_sets_give_all_short_rules_and_a_warning(spark):
         words = chance.sample(range(160), 80)
         verdict = "block" if {0, 1} <= set(words) or chance.random() < 0.2 else "allow"
         examples[f"http://h{number}.org/{'/'.join(map(str, words))}"] = verdict
+    with pytest.raises(UserWarning, match="rules of any length"):
+        mined_rules(spark, examples, Mining())
     with pytest.warns(UserWarning, match="at most 2 items"):
-        found = mined_rules(spark, examples, Mining())
+        found = mined_rules(spark, examples, Mining(max_items=2))
     assert found == minimal_rules(examples, Mining(), longest=2) != set()
 
 
+def test_long_rules_are_found_beside_a_very_long_url(spark):
+    chance, examples = random.Random(3), {}
+    for number in range(100):
+        words = chance.sample("abcdef", 4)
+        verdict = "block" if set("abc") <= set(words) else "allow"
+        examples[f"http://h{number}.org/{'/'.join(words)}"] = verdict
+    for word, copy in product(range(320), range(6)):
+        examples[f"http://s{word}x{copy}.org/w{word}"] = "allow" if copy else "block"
+    examples["http://all.org/" + "/".join(f"w{word}" for word in range(320))] = "allow"
+    mining = Mining(min_support=0.001)
+    expected = minimal_rules(examples, mining)
+    assert ("path:a", "path:b", "path:c") in {rule[4] for rule in expected}
+    with pytest.warns(UserWarning, match="too many frequent sets"):
+        assert mined_rules(spark, examples, mining) == expected
+
+
 def test_listed_rules_come_first_then_mined_ones_and_odd_rows_are_allowed(spark):
     long_path = "/".join(f"step{number}" for number in range(3000))
     labelled = [(f"http://casino.s{n}.test/{long_path}", "block") for n in range(6)]
