@@ -4,6 +4,7 @@ Deliveries are reduced by aggregation rather than by a window, so a ticker that
 shrinks to one row per date inside each task, before the shuffle.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,30 +45,33 @@ def first_and_newest(deliveries: DataFrame) -> DataFrame:
     return newest_delivery(deliveries, first_fetched_at=F.min("fetched_at"))
 
 
-def bar_revisions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows that ``incoming`` adds to or changes in ``stored``, with the ``replaced`` one.
+def bar_revisions(offers: DataFrame, values: Sequence[str], *within: str) -> DataFrame:
+    """The :func:`first_and_newest` of a key's deliveries and of its one row that ``is_stored``.
 
-    Both are tables of :func:`first_and_newest`. An older delivery can only move the first fetch.
+    An offer without ``first_fetched_at`` was first fetched at its ``fetched_at``. ``is_revised``
+    marks the rows that are new or differ from the stored one, and ``has_new_values`` those that are
+    more than a refetch. An older delivery can only move the first fetch.
     """
-    others = (name for name in incoming.columns if name not in (*BAR_KEY, *DELIVERY_ORDER))
-    bar = F.struct(*DELIVERY_ORDER, *others)
-    first = F.least("offered.first_fetched_at", "replaced.first_fetched_at")
+    bar, first = F.struct(*DELIVERY_ORDER, *values), F.coalesce("first_fetched_at", "fetched_at")
+    is_refetch = " and ".join(f"newest.{name} <=> stored.{name}" for name in values)
     return (
-        incoming.select(*BAR_KEY, bar.alias("offered"))
-        .join(stored.select(*BAR_KEY, bar.alias("replaced")), BAR_KEY, "left")
-        .withColumn("bar", F.greatest("offered", "replaced").withField("first_fetched_at", first))
-        .where("not bar <=> replaced")
-        .select(*BAR_KEY, "bar.*", "replaced")
-        .select(*incoming.columns, "replaced")
+        offers.groupBy(*within, "ticker", "date")
+        .agg(
+            F.max(bar).alias("newest"),
+            F.min(first).alias("first_fetched_at"),
+            F.max(F.when(F.col("is_stored"), bar)).alias("stored"),
+            F.min(F.when(F.col("is_stored"), first)).alias("stored_first"),
+        )
+        .selectExpr(
+            *BAR_KEY,
+            *(f"newest.{name}" for name in (*values, "bar_id", "fetched_at")),
+            "first_fetched_at",
+            "not (newest <=> stored and first_fetched_at <=> stored_first) as is_revised",
+            f"not ({is_refetch}) as has_new_values",
+        )
     )
 
 
-def revised(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The ``stored`` bars after their :func:`bar_revisions`."""
-    untouched = stored.join(revisions.where("replaced is not null"), BAR_KEY, "left_anti")
-    return untouched.unionByName(revisions.select(stored.columns))
-
-
 def latest_bars(
     bars: DataFrame,
     universe: DataFrame,

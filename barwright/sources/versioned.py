@@ -5,12 +5,13 @@ renamed into place, so a stop at any moment leaves either the old table or the n
 files hold exactly the table's rows. There must be one writer at a time.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,6 +74,10 @@ class VersionedTable:
         """The names of the stored parts, in order."""
         return sorted(self._manifest.parts)
 
+    def part(self) -> Column:
+        """The name of a row's part."""
+        return F.expr(self._manifest.division)
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` fall in. The calendar and the buckets bound their number."""
         return [part for (part,) in rows.selectExpr(self._manifest.division).distinct().collect()]
@@ -93,27 +98,51 @@ class VersionedTable:
         self, rows: DataFrame, parts: Collection[str] | None = None, batch: int = -1
     ) -> None:
         """Put ``rows`` in the place of the given parts, or of the whole table."""
-        old, attempt = self._manifest, uuid.uuid4().hex
-        written = self._write(rows, f"data/{attempt}")
+        self.publish(self.draft(rows, parts, batch))
+
+    def append(self, rows: DataFrame, batch: int = -1, dealt: bool = False) -> None:
+        self.publish(self.draft(rows, (), batch, dealt))
+
+    def draft(
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        batch: int = -1,
+        dealt: bool = False,
+    ) -> "VersionedTable":
+        """The table as :meth:`replace` would leave it: written and readable, but not published.
+
+        Rows that are already ``dealt`` to tasks of a few parts each are not shuffled again.
+        """
+        old = self._manifest
+        written = self._write(rows, f"data/{uuid.uuid4().hex}", dealt)
+        self._own.update(written.values())
         kept = {} if parts is None else {part: old.parts[part] for part in old.parts.keys() - parts}
-        new = _Manifest(
+        return self._with(
             version=old.version + 1,
             batch=max(batch, old.batch),
             schema=rows.schema.jsonValue(),
-            division=old.division,
             parts=kept | {part: [*kept.get(part, ()), folder] for part, folder in written.items()},
         )
-        draft = self._manifests.child(f"{attempt}.draft")
-        draft.create(json.dumps(asdict(new)).encode())
-        draft.rename(self._manifests.child(f"{new.version:012d}.json"))
-        self._manifest = new
-        expired = self._own.difference(old.folders(old.parts))
-        self._own = self._own.union(written.values()) - expired
-        for folder in expired:
-            self._root.child(folder).remove()
 
-    def append(self, rows: DataFrame, batch: int = -1) -> None:
-        self.replace(rows, (), batch)
+    def trim(
+        self, draft: "VersionedTable", parts: Collection[str], schema: StructType
+    ) -> "VersionedTable":
+        """Keep only some ``parts`` of a ``draft``, and show only the columns in ``schema``."""
+        drafted = draft._manifest
+        kept = self._manifest.parts | {part: drafted.parts[part] for part in parts}
+        trimmed = draft._with(schema=schema.jsonValue(), parts=kept)
+        self._remove(set(drafted.folders(drafted.parts)) - set(trimmed._manifest.folders(kept)))
+        return trimmed
+
+    def publish(self, draft: "VersionedTable") -> None:
+        """Make a ``draft`` of the current version the table."""
+        old, new = self._manifest, draft._manifest
+        pending = self._manifests.child(f"{uuid.uuid4().hex}.draft")
+        pending.create(json.dumps(asdict(new)).encode())
+        pending.rename(self._manifests.child(f"{new.version:012d}.json"))
+        self._manifest = new
+        self._remove(self._own.difference(old.folders(old.parts), new.folders(new.parts)))
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version. Those of earlier runs must be expired by hand."""
@@ -121,13 +150,26 @@ class VersionedTable:
         data = self._root.child("data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _with(self, **changes: object) -> "VersionedTable":
+        other = copy.copy(self)
+        other._manifest = replace(self._manifest, **changes)
+        return other
+
+    def _remove(self, folders: set[str]) -> None:
+        """Remove those of the ``folders`` that this object wrote."""
+        for folder in folders & self._own:
+            self._own.remove(folder)
+            self._root.child(folder).remove()
+
+    def _write(self, rows: DataFrame, folder: str, dealt: bool) -> dict[str, str]:
         """Write ``rows`` below ``folder`` and return the folder of each part."""
         target, division = self._root.child(folder), self._manifest.division
         if division is None:
             rows.write.parquet(target.path)
             return {_UNDIVIDED: folder}
-        # Rebalancing merges small parts into few files and splits large ones over many tasks.
-        divided = rows.withColumn("part", F.expr(division)).hint("rebalance", "part")
+        divided = rows.withColumn("part", self.part())
+        if not dealt:
+            # Rebalancing merges small parts into few files and splits large ones over many tasks.
+            divided = divided.hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(target.path)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in target.names("part=*")}

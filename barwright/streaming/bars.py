@@ -5,17 +5,19 @@ from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barwright.operators.ingest import clean_bars, rejected_bars
+from barwright.functions.parsing import as_ticker
+from barwright.operators.ingest import clean_bars, dated_bars, rejected_bars
 from barwright.operators.revisions import (
     BAR_KEY,
     DELIVERY_ORDER,
     FETCH_DAY,
     bar_revisions,
     first_and_newest,
-    revised,
 )
 from barwright.plans.scratch import materialize, side_by_side
+from barwright.plans.sizing import task_count
 from barwright.rules import INGEST_START
 from barwright.sources.schemas import BAR_FIELDS
 from barwright.sources.storage import Path
@@ -25,6 +27,9 @@ from barwright.streaming.feed import FeedJob
 TICKERS_PER_BUCKET = 10_000
 MAX_BUCKETS = 1024
 
+# The bars of a full bucket in one month.
+PART_ROWS = 23 * TICKERS_PER_BUCKET
+
 
 class IngestJob(FeedJob):
     """A feed job over the bars of a static ``universe``, dated from ``start`` up to ``end``."""
@@ -73,9 +78,9 @@ class DeliveryLog(IngestJob):
 class CurrentBars(IngestJob):
     """Keeps the ``values`` of one bar per date and ticker: that fetched last, whenever it arrives.
 
-    The bars are divided by month and by ``buckets`` of tickers. A batch reads the parts that its
-    bars fall in, and rewrites those in which a row really changes. The stored files therefore hold
-    each key once, and a batch that is replayed after a stop finds nothing to do.
+    The bars are divided by month and by ``buckets`` of tickers. A batch is merged with the parts
+    that its bars fall in by a single shuffle, and those in which a row really changes are replaced.
+    The stored files therefore hold each key once, and a batch that is replayed changes nothing.
     """
 
     values: tuple[str, ...] = (*BAR_FIELDS, "traded_value")
@@ -94,16 +99,39 @@ class CurrentBars(IngestJob):
         return self.bars
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = clean_bars(batch, *self.scope).select(*BAR_KEY, *DELIVERY_ORDER, *self.values)
-        incoming = materialize(first_and_newest(deliveries))
-        parts = self.bars.parts_of(incoming)
-        revisions = bar_revisions(self.bars.read(parts, like=incoming), incoming)
-        if set(parts).intersection(self.bars.parts()):
-            revisions = materialize(revisions)
-            parts = self.bars.parts_of(revisions)
+        _, start, end = self.scope
+        dated = dated_bars(batch.select("date", as_ticker().alias("ticker")), start, end)
+        sizes = dict(dated.groupBy(self.bars.part()).count().collect())
+        merged = self._merged(batch, sizes)
+        draft = self.bars.draft(merged, sizes.keys(), dealt=True)
+        revised = draft.read(sizes.keys()).where("is_revised")
+        revised = materialize(revised.select(*BAR_KEY, "has_new_values"))
+        parts = self.bars.parts_of(revised)
+        current = self.bars.trim(draft, parts, merged.drop("is_revised", "has_new_values").schema)
         if parts or not self.bars.exists():
-            self.follow(revisions, batch_id)
-            self.bars.replace(revised(self.bars.read(parts, like=incoming), revisions), parts)
-
-    def follow(self, revisions: DataFrame, batch_id: int) -> None:
-        """Update what depends on the bars. They are published last, so a stop repeats this call."""
+            self.follow(current, revised.where("has_new_values"), batch_id)
+            self.bars.publish(current)
+
+    def follow(self, current: VersionedTable, changed: DataFrame, batch_id: int) -> None:
+        """Update what depends on the ``changed`` keys of the ``current`` bars.
+
+        The bars are published last, so a stop repeats this call.
+        """
+
+    def _merged(self, batch: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        """All bars of the parts for which ``sizes`` counts deliveries, each part in one task."""
+        incoming = clean_bars(batch, *self.scope).select(*BAR_KEY, *DELIVERY_ORDER, *self.values)
+        if crowded := [part for part, size in sizes.items() if size > 2 * PART_ROWS]:
+            # These hold many refetches, which must shrink before their part meets in one task.
+            is_crowded = self.bars.part().isin(crowded)
+            reduced = first_and_newest(incoming.where(is_crowded))
+            incoming = incoming.where(~is_crowded).unionByName(reduced, allowMissingColumns=True)
+        offers = (
+            self.bars.read(sizes.keys(), like=first_and_newest(incoming))
+            .withColumn("first_fetched_at", F.expr("nullif(first_fetched_at, fetched_at)"))
+            .withColumn("is_stored", F.lit(True))
+            .unionByName(incoming, allowMissingColumns=True)
+            .withColumn("part", self.bars.part())
+            .repartition(task_count(self.spark, len(sizes) * PART_ROWS), "part")
+        )
+        return bar_revisions(offers, self.values, "part")

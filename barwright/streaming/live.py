@@ -25,7 +25,7 @@ from barwright.operators.market import (
 )
 from barwright.operators.momentum import eligible, momentum_features, rank_features, trading_dates
 from barwright.operators.prices import sessions, ticker_series
-from barwright.operators.revisions import BAR_KEY, revised
+from barwright.operators.revisions import BAR_KEY
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ranks import first_rows
 from barwright.plans.scratch import materialize
@@ -51,37 +51,34 @@ class LiveJob(CurrentBars):
         """The number of sessions on either side of a change that its recomputation needs."""
 
     @abstractmethod
-    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
+    def refresh(self, current: VersionedTable, changes: DataFrame, batch_id: int) -> None:
         """Update the output for each ``ticker``'s bars from ``changed_from`` to ``changed_to``."""
 
-    def follow(self, revisions: DataFrame, batch_id: int) -> None:
-        is_refetch = " and ".join(f"{name} <=> replaced.{name}" for name in self.values)
-        revisions = revisions.where(f"not ({is_refetch})")
-        buckets = self.calendar.parts_of(revisions)
+    def follow(self, current: VersionedTable, changed: DataFrame, batch_id: int) -> None:
+        span = F.min("date").alias("changed_from"), F.max("date").alias("changed_to")
+        changes = materialize(changed.groupBy("ticker").agg(*span))
+        buckets = self.calendar.parts_of(changes)
         if not buckets and self.output.exists():
             return
         known = self.calendar.read(buckets) if self.calendar.exists() else None
-        self.calendar.replace(extended(known, revisions), buckets)
-        span = F.min("date").alias("changed_from"), F.max("date").alias("changed_to")
-        self.refresh(revisions, revisions.groupBy("ticker").agg(*span), batch_id)
+        self.calendar.replace(extended(known, changed), buckets)
+        self.refresh(current, changes, batch_id)
 
     def months(self, changes: DataFrame) -> DataFrame:
         """The months of each ticker that the ``changes`` bear on or look back to."""
         calendar = self.calendar.read(self.calendar.parts_of(changes))
         return materialize(months_around(calendar, changes, self.lookback))
 
-    def bars_in(self, months: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The tickers' bars of those ``months``, before and after the ``revisions``."""
-        stored = self.bars.read(self.bars.parts_of(months), like=revisions)
-        stored = stored.select(*BAR_KEY, *self.values)
+    def bars_in(self, version: VersionedTable, months: DataFrame) -> DataFrame:
+        """The tickers' bars of those ``months``, in one ``version`` of the bars."""
+        stored = version.read(version.parts_of(months)).select(*BAR_KEY, *self.values)
         spans = months.groupBy(F.col("ticker").alias("wanted")).agg(
             F.min("date").alias("first_day"), F.last_day(F.max("date")).alias("last_day")
         )
         # Operators window by the upper-cased ticker. Joining on that same expression here lets the
         # join and their windows share one shuffle.
         fits = (as_ticker() == F.col("wanted")) & F.expr("date between first_day and last_day")
-        after = revised(stored, revisions)
-        return stored.join(spans, fits, "left_semi"), after.join(spans, fits, "left_semi")
+        return stored.join(spans, fits, "left_semi")
 
 
 class JumpAlerts(LiveJob):
@@ -95,11 +92,11 @@ class JumpAlerts(LiveJob):
     def output(self) -> VersionedTable:
         return self.table("alerts", by_month_and_ticker(self.buckets))
 
-    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
+    def refresh(self, current: VersionedTable, changes: DataFrame, batch_id: int) -> None:
         months = self.months(changes)
         spans = months.groupBy("ticker", "changed_from").agg(F.max("date").alias("last_month"))
         is_redone = F.expr("coalesce(date between changed_from and last_day(last_month), false)")
-        _, bars = self.bars_in(months, revisions)
+        bars = self.bars_in(current, months)
         fresh, parts = self._alerts(bars), self.output.parts_of(months)
         standing = self.output.read(parts, like=fresh).join(spans, "ticker", "left")
         rows = standing.where(~is_redone).unionByName(fresh.join(spans, "ticker").where(is_redone))
@@ -131,11 +128,11 @@ class TickerState(LiveJob):
     def lookback(self) -> int:
         return max(self.window, self.rules.liquidity_window)
 
-    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
+    def refresh(self, current: VersionedTable, changes: DataFrame, batch_id: int) -> None:
         # However early a change is, only the last sessions of its ticker matter.
         ends = changes.withColumns(dict.fromkeys(("changed_from", "changed_to"), _day(date.max)))
         months = self.months(ends)
-        _, bars = self.bars_in(months, revisions)
+        bars = self.bars_in(current, months)
         _replace_tickers(self.output, months, self._states(bars))
 
     def _states(self, bars: DataFrame) -> DataFrame:
@@ -169,37 +166,37 @@ class LiveLeaders(LiveJob):
     def lookback(self) -> int:
         return self.rules.lookback
 
-    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
-        _replace_tickers(self.candidates, changes, self._last_eligible(revisions, changes))
+    def refresh(self, current: VersionedTable, changes: DataFrame, batch_id: int) -> None:
+        _replace_tickers(self.candidates, changes, self._last_eligible(current, changes))
         candidates = self.candidates.read()
         rivals = candidates.where(F.col("date") == candidates.agg(F.max("date")).first()[0])
         board = rank_features(rivals, trading_dates(rivals), self.rules, self.top)
         self.output.replace(board.select("rank", "date", "ticker", "close", "score"))
 
-    def _last_eligible(self, revisions: DataFrame, changes: DataFrame) -> DataFrame:
+    def _last_eligible(self, current: VersionedTable, changes: DataFrame) -> DataFrame:
         """The last eligible session of each changed ticker.
 
         A stored one before the change still holds. A later one is checked again, and only a ticker
         that then has none from that date on is searched in its whole history.
         """
         if not self.candidates.exists():
-            return self._search(revisions, changes)
+            return self._search(current, changes)
         stored = self.candidates.read(self.candidates.parts_of(changes))
         held = stored.join(changes, "ticker")
         resumed = changes.join(stored.select("ticker", "date"), "ticker", "left").selectExpr(
             "ticker", "greatest(date, changed_from) as changed_from"
         )
-        found = materialize(self._search(revisions, resumed))
+        found = materialize(self._search(current, resumed))
         unfound = held.join(found, "ticker", "left_anti")
         lost = unfound.where("date >= changed_from").withColumn("changed_from", _day(date.min))
         rows = found.unionByName(unfound.where("date < changed_from").select(found.columns))
-        return rows if lost.isEmpty() else rows.unionByName(self._search(revisions, lost))
+        return rows if lost.isEmpty() else rows.unionByName(self._search(current, lost))
 
-    def _search(self, revisions: DataFrame, starts: DataFrame) -> DataFrame:
+    def _search(self, current: VersionedTable, starts: DataFrame) -> DataFrame:
         """Each ticker's last eligible session, if it has one from ``changed_from`` on."""
         spans = starts.select("ticker", "changed_from", _day(date.max).alias("changed_to"))
         months = self.months(spans)
-        _, bars = self.bars_in(months, revisions)
+        bars = self.bars_in(current, months)
         features = eligible(momentum_features(bars, self.rules)).drop("base_date", "is_newest")
         newest = first_rows(features, Groups(("ticker",)), [F.desc("date")], 1, "age")
         dated = newest.join(months.select("ticker", "changed_from").distinct(), "ticker")
@@ -231,10 +228,12 @@ class LiveRegime(LiveJob):
     def lookback(self) -> int:
         return self.rules.sma_window
 
-    def refresh(self, revisions: DataFrame, changes: DataFrame, batch_id: int) -> None:
+    def refresh(self, current: VersionedTable, changes: DataFrame, batch_id: int) -> None:
         if not self.totals.has_batch(batch_id):
             months = self.months(changes)
-            shares = self._signed_shares(*self.bars_in(months, revisions))
+            new = self.bars_in(current, months)
+            old = self.bars_in(self.bars, months) if self.bars.exists() else new.limit(0)
+            shares = self._signed_shares(old, new)
             parts = self.totals.parts_of(months)
             shares = shares.unionByName(self.totals.read(parts, like=shares))
             totals = shares.groupBy("date").agg(*(F.sum(name).alias(name) for name in self._SUMS))

@@ -10,6 +10,17 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that all tasks of ``action`` read from files or from the cache."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all tasks of ``action`` sent into shuffles."""
+    tasks = task_metrics(spark, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """What Spark recorded of each task of ``action``."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf()
     for feature in ("compress", "rolling.enabled"):
@@ -32,4 +43,4 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
             ends = (json.loads(line) for line in lines if "SparkListenerTaskEnd" in line[:40])
             metrics = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
     assert metrics, "the action ran no task"
-    return sum(task["Input Metrics"]["Records Read"] for task in metrics)
+    return metrics
