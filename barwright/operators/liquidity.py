@@ -13,7 +13,12 @@ from barwright.rules import MONEY_DECIMALS, PRICE_DECIMALS, MomentumRules
 
 
 def traded_sessions(prices: DataFrame, *columns: str) -> DataFrame:
-    """Sessions that have a volume, with the close rounded and the traded value recomputed.
+    """Sessions that have a volume, :func:`with_amounts`."""
+    return with_amounts(sessions(prices, *columns, required=["volume"]))
+
+
+def with_amounts(rows: DataFrame) -> DataFrame:
+    """Round the close and recompute the traded value.
 
     The stored traded value is not trusted. ``cents`` holds the new one as a whole number.
     """
@@ -22,7 +27,7 @@ def traded_sessions(prices: DataFrame, *columns: str) -> DataFrame:
         "traded_value": round_scaled("close * volume", MONEY_DECIMALS),
         "close": round_scaled("close", PRICE_DECIMALS),
     }
-    return sessions(prices, *columns, required=["volume"]).withColumns(amounts)
+    return rows.withColumns(amounts)
 
 
 def with_liquidity(series: Series, rules: MomentumRules, **more: RollingSum | RollingMax) -> Series:

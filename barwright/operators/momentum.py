@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from barwright.functions.numeric import change, finite, ratio, rounded
 from barwright.functions.parsing import as_flag, as_number, as_ticker, market_of
 from barwright.operators.jumps import ticker_quality
-from barwright.operators.liquidity import traded_sessions, with_liquidity
-from barwright.operators.prices import coerce_prices, row_id, row_key, ticker_series
+from barwright.operators.liquidity import with_amounts, with_liquidity
+from barwright.operators.prices import coerce_prices, row_id, row_key, sessions, ticker_series
 from barwright.plans.joins import lookup
 from barwright.plans.ordering import carried_part
 from barwright.plans.ranks import GROUP_ROWS, first_rows, with_average_ranks, with_row_numbers
@@ -35,8 +35,8 @@ def momentum_features(
     With a ``horizon``, ``forward_return`` is the finite return over that many later sessions, which
     is known on ``outcome_date``.
     """
-    rows = traded_sessions(prices, *carried_part(prices))
-    series = ticker_series(rows, rules.lookback, after=max(horizon, 1))
+    rows = sessions(prices, *carried_part(prices), required=["volume"])
+    series = ticker_series(rows, rules.lookback, after=max(horizon, 1), derive=with_amounts)
     series = series.with_columns(
         base_date=series.lag("date", rules.long_lookback), is_newest=series.is_last()
     )

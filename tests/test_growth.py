@@ -4,6 +4,7 @@ import itertools
 
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
+from barwright.streaming.live import LiveLeaders
 from tests.building import day, delivery, frame, hour, setting, values
 from tests.measuring import rows_shuffled
 
@@ -45,3 +46,7 @@ def test_a_mass_of_refetches_shrinks_before_its_part_meets(spark, tmp_path, monk
     assert found == [(day(0), 2000, 2000), (day(40), 7, 0)]
     firsts = values(job.output.read(), "first_fetched_at")
     assert [first.timestamp() for first in firsts] == [hour(1).timestamp(), hour(5).timestamp()]
+
+
+def test_the_live_board_shuffles_each_current_bar_once_more(spark, tmp_path):
+    assert shuffles_per_corrected_bar(spark, tmp_path, LiveLeaders) < 3.4
