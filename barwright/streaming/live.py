@@ -16,7 +16,7 @@ from barwright.functions.numeric import change, rounded
 from barwright.functions.parsing import as_ticker
 from barwright.operators.jumps import is_jump
 from barwright.operators.leaders import WATCH_LIST
-from barwright.operators.liquidity import traded_sessions, with_liquidity
+from barwright.operators.liquidity import with_amounts, with_liquidity
 from barwright.operators.market import (
     as_regime,
     breadth_counts,
@@ -136,7 +136,8 @@ class TickerState(LiveJob):
         _replace_tickers(self.output, months, self._states(bars))
 
     def _states(self, bars: DataFrame) -> DataFrame:
-        series = ticker_series(with_ticks(traded_sessions(bars)))
+        traded = sessions(bars, required=["volume"])
+        series = ticker_series(traded, derive=lambda rows: with_ticks(with_amounts(rows)))
         series = series.with_columns(is_newest=series.is_last())
         series = with_sma(with_liquidity(series, self.rules), self.window)
         newest = series.result().where("is_newest").withColumnRenamed("date", "last_date")

@@ -4,7 +4,7 @@ import itertools
 
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
-from barwright.streaming.live import LiveLeaders
+from barwright.streaming.live import LiveLeaders, TickerState
 from tests.building import day, delivery, frame, hour, setting, values
 from tests.measuring import rows_shuffled
 
@@ -50,3 +50,7 @@ def test_a_mass_of_refetches_shrinks_before_its_part_meets(spark, tmp_path, monk
 
 def test_the_live_board_shuffles_each_current_bar_once_more(spark, tmp_path):
     assert shuffles_per_corrected_bar(spark, tmp_path, LiveLeaders) < 3.4
+
+
+def test_the_ticker_state_shuffles_each_current_bar_once_more(spark, tmp_path):
+    assert shuffles_per_corrected_bar(spark, tmp_path, TickerState) < 3.4
