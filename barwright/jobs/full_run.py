@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from barwright.jobs import outputs
 from barwright.jobs.outputs import Tables, publish_tables
-from barwright.operators.ingest import with_typed_delivery
-from barwright.operators.revisions import latest_bars
+from barwright.operators.ingest import clean_bars, dated_bars, traded_value, with_typed_delivery
+from barwright.operators.revisions import newest_delivery
 from barwright.operators.trend import moving_average
-from barwright.plans.ordering import read_with_parts
+from barwright.plans.ordering import carried_part, in_date_ranges, read_with_parts
 from barwright.plans.scratch import Keep, caching, scratch_scope, side_by_side
+from barwright.plans.sizing import is_small, measure_groups
 from barwright.rules import CUT_DATE
 from barwright.sources.schemas import DELIVERY_COLUMNS, PRICE_COLUMNS
 from barwright.sources.storage import Path
@@ -114,6 +115,13 @@ def _current_prices(
     spark: SparkSession, source: Source, universe: Source, start: date, end: date | None, keep: Keep
 ) -> Tables:
     bars = with_typed_delivery(read_table(spark, source, DELIVERY_COLUMNS))
-    current = latest_bars(bars, read_table(spark, universe, ["ticker"]), start, end)
-    prices = current.select(F.col("bar_id").alias("line_id"), *PRICE_COLUMNS)
-    return {"prices": prices}
+    tickers = read_table(spark, universe, ["ticker"])
+    deliveries = clean_bars(bars, tickers, start, end).drop("traded_value")
+    if not is_small(bars):
+        # One shuffle into ranges of dates serves both to find the current bars and to order them.
+        sizes = keep(dated_bars(bars.select("date"), start, end).groupBy("date").count())
+        if measure_groups(bars, "date", sizes=sizes).fit:
+            deliveries = in_date_ranges(deliveries, sizes)
+    part = carried_part(deliveries)
+    current = newest_delivery(deliveries, *part).withColumn("traded_value", traded_value())
+    return {"prices": current.select(F.col("bar_id").alias("line_id"), *PRICE_COLUMNS, *part)}

@@ -23,7 +23,7 @@ from barwright.operators.jumps import (
 from barwright.operators.leaders import ranking_stability, top3_review
 from barwright.operators.liquidity import as_liquidity
 from barwright.operators.market import label_regime, market_breadth, market_index
-from barwright.operators.momentum import is_eligible, momentum_features, rank_features
+from barwright.operators.momentum import FACTORS, is_eligible, momentum_features, rank_for_writing
 from barwright.operators.periods import period_bars
 from barwright.operators.prices import row_key, sessions, ticker_series
 from barwright.operators.profile import Profile
@@ -32,7 +32,7 @@ from barwright.operators.regimes import regime_diagnostics, regime_periods
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ordering import carried_part, with_parts_by_rank
 from barwright.plans.scratch import Keep, materialize_apart, side_by_side
-from barwright.plans.sizing import is_small, measure_groups
+from barwright.plans.sizing import is_small
 from barwright.rules import SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
 from barwright.sources.schemas import ROW_IDS
 from barwright.sources.storage import Path
@@ -118,8 +118,8 @@ def _jumps_and_averages(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored sessions that are jumps, and the other ones that have a moving average."""
     reach, part = jump_reach(rules), carried_part(prices)
-    rows = with_ticks(sessions(prices, *part))
-    series = ticker_series(rows, max(SMA_WINDOW - 1, reach), reach, sizes=sizes)
+    rows = sessions(prices, *part)
+    series = ticker_series(rows, max(SMA_WINDOW - 1, reach), reach, sizes=sizes, derive=with_ticks)
     described = with_sma(with_jump_details(series, rules)).result()
     needed = described.where("sma200 is not null or jump is not null")
     columns = (*row_key(prices), *part, "close", "sma200", "above_sma200", "jump")
@@ -136,12 +136,14 @@ def momentum_tables(
 ) -> Tables:
     """The screen and the ranking. The number of rivals per date lays out the ranking's files."""
     features = momentum_features(prices, rules).drop("base_date", "is_newest")
-    rivals, others = materialize_apart(features, is_eligible())
+    # Factors do not compress, and only the rivals need theirs.
+    factors = {name: F.when(is_eligible(), F.col(name)) for name in FACTORS}
+    rivals, others = materialize_apart(features.withColumns(factors), is_eligible())
     sizes = keep(rivals.groupBy("date").count())
-    ranking = rank_features(rivals, measure_groups(prices, "date", sizes=sizes), rules)
+    ranking = rank_for_writing(rivals, sizes, rules)
     return {
         "liquidity": as_liquidity(rivals.union(others), *carried_part(features)),
-        "ranking": with_parts_by_rank(ranking, sizes),
+        "ranking": ranking if carried_part(ranking) else with_parts_by_rank(ranking, sizes),
     }
 
 

@@ -15,7 +15,7 @@ from barwright.operators.jumps import ticker_quality
 from barwright.operators.liquidity import with_amounts, with_liquidity
 from barwright.operators.prices import coerce_prices, row_id, row_key, sessions, ticker_series
 from barwright.plans.joins import lookup
-from barwright.plans.ordering import carried_part
+from barwright.plans.ordering import PART, carried_part, in_date_ranges
 from barwright.plans.ranks import GROUP_ROWS, first_rows, with_average_ranks, with_row_numbers
 from barwright.plans.series import POSITION, RollingMax, RollingSum, Series
 from barwright.plans.sizing import Groups, measure_groups
@@ -167,9 +167,20 @@ def rank_features(
     """The ranking table for :func:`momentum_features`. Rounding comes after the ranking."""
     shown = ("close", "avg_traded_value_20d", "liquid")
     contest = Contest.among(features, dates, rules.weights, *shown).keeping(*shown, *FACTORS)
-    return contest.ranked(top).select(
-        *row_key(features), *shown, *rounded(RATIO_DECIMALS, *FACTORS, "score"), "rank"
-    )
+    ratios, part = rounded(RATIO_DECIMALS, *FACTORS, "score"), carried_part(contest.rows)
+    return contest.ranked(top).select(*row_key(features), *shown, *ratios, "rank", *part)
+
+
+def rank_for_writing(rivals: DataFrame, sizes: DataFrame, rules: MomentumRules) -> DataFrame:
+    """Rank eligible sessions, given the ``count`` of each date.
+
+    If every date fits a task, the dates are ranked in the ranges in which they can be written
+    without another shuffle, and the result carries their ``PART``.
+    """
+    dates = measure_groups(rivals, "date", sizes=sizes)
+    if not dates.fit:
+        return rank_features(rivals, dates, rules)
+    return rank_features(in_date_ranges(rivals, sizes), Groups((PART, "date")), rules)
 
 
 def momentum_ranking(

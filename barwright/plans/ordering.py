@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwright.plans.sizing import task_count
+
 PART = "_part"
 
 # A range that is chosen here has at least this many rows, so that small tables get few files.
@@ -22,7 +24,8 @@ _PART_NUMBER = r"part-(\d+)[^/]*$"
 def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort within and across partitions. A ``PART`` must never fall as the ``order`` rises."""
     if carried_part(rows):
-        ranges = rows.repartitionById(rows.schema[PART].metadata["parts"], PART)
+        layout = rows.schema[PART].metadata
+        ranges = rows if layout.get("dealt") else rows.repartitionById(layout["parts"], PART)
         return ranges.drop(PART).sortWithinPartitions(*order)
     # The last key lets a mass of identical rows fall into several ranges.
     return rows.orderBy(*order, F.spark_partition_id())
@@ -57,5 +60,18 @@ def with_parts_by_rank(ranking: DataFrame, sizes: DataFrame) -> DataFrame:
     return ranking.join(offsets, "date").select(*ranking.columns, _part(number, parts))
 
 
-def _part(number: Column, parts: int) -> Column:
-    return number.cast("int").alias(PART, metadata={"parts": parts})
+def in_date_ranges(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal whole dates to tasks in order, given a ``count`` for each date of the ``rows``.
+
+    Aggregates and windows whose keys include ``PART`` leave the rows where they are, and so does
+    :func:`in_order` after them. No other shuffle may come in between.
+    """
+    total = sizes.agg(F.sum("count")).first()[0] or 1
+    parts = min(math.ceil(total / MIN_PART_ROWS), task_count(rows.sparkSession, total))
+    before = F.sum("count").over(Window.orderBy("date")) - F.col("count")
+    numbers = sizes.select("date", _part(F.floor(before * parts / total), parts, dealt=True))
+    return rows.drop(PART).join(F.broadcast(numbers), "date").repartitionById(parts, PART)
+
+
+def _part(number: Column, parts: int, dealt: bool = False) -> Column:
+    return number.cast("int").alias(PART, metadata={"parts": parts, "dealt": dealt})

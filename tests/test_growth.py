@@ -2,10 +2,13 @@
 
 import itertools
 
+import pyarrow.parquet as pq
+
+from barwright.jobs.full_run import full_run
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
 from barwright.streaming.live import LiveLeaders, TickerState
-from tests.building import day, delivery, frame, hour, setting, values
+from tests.building import day, delivery, frame, hour, setting, splitting, values
 from tests.measuring import rows_shuffled
 
 TICKERS = [f"T{number}" for number in range(60)]
@@ -54,3 +57,18 @@ def test_the_live_board_shuffles_each_current_bar_once_more(spark, tmp_path):
 
 def test_the_ticker_state_shuffles_each_current_bar_once_more(spark, tmp_path):
     assert shuffles_per_corrected_bar(spark, tmp_path, TickerState) < 3.4
+
+
+def test_a_full_run_finds_and_orders_the_current_bars_in_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barwright.plans.ordering.MIN_PART_ROWS", 100)
+    feed = bars_of(spark, range(DAYS)).union(bars_of(spark, [7], first_id=10**6, close=101))
+    with splitting(spark, 10**6):
+        shuffled = rows_shuffled(
+            spark, lambda: full_run(spark, feed, universe_of(spark), tmp_path, only="ingest")
+        )
+    assert shuffled < 1.5 * len(TICKERS) * DAYS
+    rows = pq.read_table(tmp_path / "prices").to_pylist()
+    assert [(row["date"], row["ticker"], row["traded_value"]) for row in rows] == [
+        (day(on), ticker, 101e6 if on == 7 else 100e6)
+        for on, ticker in itertools.product(range(DAYS), sorted(TICKERS))
+    ]
