@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from barwright.jobs.full_run import full_run
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
-from barwright.streaming.live import LiveLeaders, TickerState
+from barwright.streaming.live import LiveLeaders, LiveRegime, TickerState
 from tests.building import day, delivery, frame, hour, setting, splitting, values
 from tests.measuring import rows_shuffled
 
@@ -72,3 +72,7 @@ def test_a_full_run_finds_and_orders_the_current_bars_in_one_shuffle(spark, tmp_
         (day(on), ticker, 101e6 if on == 7 else 100e6)
         for on, ticker in itertools.product(range(DAYS), sorted(TICKERS))
     ]
+
+
+def test_the_live_regime_does_not_merge_the_bars_again(spark, tmp_path):
+    assert shuffles_per_corrected_bar(spark, tmp_path, LiveRegime) < 4.9
