@@ -97,7 +97,7 @@ def _jobs(ingest: Callable[[Keep], Tables]) -> dict[str, _Job]:
         "quality_audit": _Job(prices, _AUDITS[:2], outputs.quality_tables),
         "adjustment_audit": _Job(prices, _AUDITS[2:], outputs.adjustment_tables),
         "sma": _Job(prices, ("sma",), lambda rows, keep: {"sma": moving_average(rows)}),
-        "audits_and_sma": _Job(prices, (*_AUDITS, "sma"), outputs.audit_and_sma_tables),
+        "audits_and_sma": _Job(prices, (*_AUDITS, "sma"), _audits_and_sma),
         "momentum": _Job(prices, ("liquidity", "ranking"), outputs.momentum_tables),
         "regime": _Job(
             ("prices", "sma"), ("market_index", "breadth", "regime"), outputs.regime_tables
@@ -111,6 +111,10 @@ def _jobs(ingest: Callable[[Keep], Tables]) -> dict[str, _Job]:
     }
 
 
+def _audits_and_sma(prices: DataFrame, keep: Keep) -> Tables:
+    return outputs.audit_and_sma_tables(prices, keep, tickers=measure_groups(prices, "ticker"))
+
+
 def _current_prices(
     spark: SparkSession, source: Source, universe: Source, start: date, end: date | None, keep: Keep
 ) -> Tables:

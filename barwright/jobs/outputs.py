@@ -32,7 +32,7 @@ from barwright.operators.regimes import regime_diagnostics, regime_periods
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ordering import carried_part, with_parts_by_rank
 from barwright.plans.scratch import Keep, materialize_apart, side_by_side
-from barwright.plans.sizing import is_small
+from barwright.plans.sizing import Groups, is_small
 from barwright.rules import SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
 from barwright.sources.schemas import ROW_IDS
 from barwright.sources.storage import Path
@@ -89,19 +89,25 @@ def adjustment_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpRule
     return {"adjustment_audit": audit, "ticker_quality": ticker_quality(prices, rules, audit)}
 
 
-def audit_and_sma_tables(prices: DataFrame, keep: Keep, rules: JumpRules = JumpRules()) -> Tables:
+def audit_and_sma_tables(
+    prices: DataFrame,
+    keep: Keep,
+    rules: JumpRules = JumpRules(),
+    tickers: Groups = Groups(("ticker",)),
+) -> Tables:
     """Both audits and the moving average from two scans of the prices.
 
     The first makes the profile, which holds every count of the report and the grades, and the size
     of each series. The second sorts each series once, for its jumps and its averages. A small table
-    has no series to split, so there the second need not wait for the first.
+    has no series to split, so there the second need not wait for the first. Without measured
+    ``tickers``, the profile aggregates each input split before its shuffle.
     """
     describe = partial(_jumps_and_averages, prices, rules)
     if is_small(prices):
         steps = [lambda: Profile.of(prices).stored(), describe]
         profile, (jumps, others) = side_by_side(prices.sparkSession, steps)
     else:
-        profile = Profile.of(prices).stored()
+        profile = Profile.of(prices, tickers).stored()
         jumps, others = describe(profile.coverage.withColumnRenamed("row_count", "count"))
     audit = keep(explained_jumps(jumps.select(*row_key(prices), "close", "jump.*"), rules))
     return {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barwright.operators.prices import coerce_prices
 from barwright.operators.violations import RANGE_VIOLATIONS, SIGN_VIOLATIONS
 from barwright.plans.scratch import materialize
+from barwright.plans.sizing import Groups, measure_groups
 from barwright.sources.schemas import PRICE_COLUMNS, PRICE_FIELDS
 
 VIOLATIONS = SIGN_VIOLATIONS | RANGE_VIOLATIONS
@@ -27,14 +28,17 @@ class Profile:
     columns: Sequence[str]
 
     @classmethod
-    def of(cls, prices: DataFrame) -> "Profile":
-        return cls.of_typed(coerce_prices(prices), PRICE_COLUMNS)
+    def of(cls, prices: DataFrame, tickers: Groups | None = None) -> "Profile":
+        return cls.of_typed(coerce_prices(prices), PRICE_COLUMNS, tickers)
 
     @classmethod
-    def of_typed(cls, typed: DataFrame, columns: Sequence[str]) -> "Profile":
+    def of_typed(
+        cls, typed: DataFrame, columns: Sequence[str], tickers: Groups | None = None
+    ) -> "Profile":
         """Reduce the rows to their keys, so that a key's copies meet, and then sum up the keys.
 
-        Both steps aggregate before they shuffle, so no ticker, date or key is too frequent.
+        Whole ``tickers`` are dealt to tasks of a bounded size, and measured unless they are given.
+        Oversized ones aggregate before they shuffle, so no ticker, date or key is too frequent.
         """
         missing = {f"missing_{name}": f"{name} is null" for name in columns}
         extremes = [(end, name) for name in PRICE_FIELDS for end in ("min", "max")]
@@ -56,7 +60,12 @@ class Profile:
             *(f"sum({name}) as {name}" for name in missing),
             *(f"{end}({end}_{name}) as {end}_{name}" for end, name in extremes),
         )
-        keys = typed.groupBy("ticker", "date").agg(*map(F.expr, per_key))
+        needed = ("ticker", "date", *PRICE_FIELDS)
+        marks = (f"nvl2({name}, true, null) as {name}" for name in columns if name not in needed)
+        keys = (tickers or measure_groups(typed, "ticker")).reduce(
+            typed.selectExpr(*needed, *marks),
+            lambda rows: rows.groupBy("ticker", "date").agg(*map(F.expr, per_key)),
+        )
         scopes = keys.withColumn("day", F.col("date")).groupingSets(
             [["ticker"], ["day"]], "ticker", "day"
         )

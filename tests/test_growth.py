@@ -3,13 +3,16 @@
 import itertools
 
 import pyarrow.parquet as pq
+import pytest
 
 from barwright.jobs.full_run import full_run
+from barwright.operators.profile import Profile
+from barwright.operators.quality import feed_quality_report
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
 from barwright.streaming.live import LiveLeaders, LiveRegime, TickerState
 from tests.building import day, delivery, frame, hour, setting, splitting, values
-from tests.measuring import rows_shuffled
+from tests.measuring import rows_shuffled, task_metrics
 
 TICKERS = [f"T{number}" for number in range(60)]
 DAYS = 100
@@ -76,3 +79,31 @@ def test_a_full_run_finds_and_orders_the_current_bars_in_one_shuffle(spark, tmp_
 
 def test_the_live_regime_does_not_merge_the_bars_again(spark, tmp_path):
     assert shuffles_per_corrected_bar(spark, tmp_path, LiveRegime) < 4.9
+
+
+@pytest.fixture
+def largest_task(spark, monkeypatch):
+    """A function for the most rows that a task gets from a shuffle, if tasks should have 250."""
+    monkeypatch.setattr("barwright.plans.sizing.ROWS_PER_TASK", 250)
+
+    def measure(action) -> int:
+        with splitting(spark, 1000):
+            tasks = task_metrics(spark, action)
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+    return measure
+
+
+def test_the_feed_audit_sizes_its_tasks_by_rows(spark, largest_task):
+    bars = bars_of(spark, range(DAYS))
+    assert largest_task(lambda: feed_quality_report(bars).collect()) < len(TICKERS) * DAYS / 2
+
+
+def test_oversized_and_unnamed_tickers_keep_their_profile(spark, largest_task):
+    keys = [(None, 0)] * 400 + [("A", 0), ("A", 1)] * 200 + [("B", on // 2) for on in range(50)]
+    rows = [(line, day(on), name, 1, 2, 1, 3, None, 1) for line, (name, on) in enumerate(keys)]
+    table = frame(spark, SCHEMAS["prices"], rows)
+    counts = ("ticker", "row_count", "date_count", "repeated_rows", "missing_volume")
+    with splitting(spark, 100):
+        found = values(Profile.of(table).tickers, *counts)
+    assert found == [(None, 400, 1, 400, 400), ("A", 400, 2, 400, 400), ("B", 50, 25, 50, 50)]
