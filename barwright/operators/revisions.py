@@ -16,7 +16,7 @@ from barwright.operators.ingest import clean_bars
 from barwright.operators.prices import coerce_prices, row_id, row_key, sessions, ticker_series
 from barwright.plans.scratch import materialize
 from barwright.plans.series import Series
-from barwright.plans.sizing import measure_groups
+from barwright.plans.sizing import Groups, measure_groups
 from barwright.rules import INGEST_START, PRICE_DECIMALS, JumpRules
 from barwright.sources.schemas import BAR_FIELDS
 
@@ -144,12 +144,24 @@ def closes_as_of(deliveries: DataFrame, first_month: date, last_month: date) ->
     )
 
 
-def delivery_latency(deliveries: DataFrame) -> DataFrame:
+def delivery_latency(deliveries: DataFrame, tickers: Groups | None = None) -> DataFrame:
     """Per month of trading, how late bars first arrived and how late their close last changed.
 
     A correction counts even if it was undone. This tells how long to wait before a date's ranking
-    is published.
+    is published. Known ``tickers`` spare the pass over the deliveries that measures them.
     """
+    bars = (tickers or measure_groups(deliveries, "ticker")).reduce(deliveries, _bar_delays)
+    return bars.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("bar_count"),
+        F.expr("count_if(arrived > 0) as late_bars"),
+        F.max("arrived").alias("max_days_late"),
+        F.count("corrected").alias("corrected_bars"),
+        F.max("corrected").alias("max_days_to_correction"),
+    )
+
+
+def _bar_delays(deliveries: DataFrame) -> DataFrame:
+    """The days after which each bar ``arrived``, and after which it was last ``corrected``."""
     arrival = F.struct(*DELIVERY_ORDER, "close")
     delay = F.datediff(F.expr(FETCH_DAY), "date").cast("long").alias("delay")
     days = deliveries.groupBy(*BAR_KEY, delay).agg(
@@ -158,18 +170,11 @@ def delivery_latency(deliveries: DataFrame) -> DataFrame:
         (F.min("close") != F.max("close")).alias("changed"),
     )
     close_before = F.lag("last_close").over(Window.partitionBy(BAR_KEY).orderBy("delay"))
-    bars = (
+    return (
         days.withColumn("changed", F.col("changed") | (F.col("first_close") != close_before))
         .groupBy(BAR_KEY)
         .agg(F.min("delay").alias("arrived"), F.expr("max(if(changed, delay, null)) as corrected"))
     )
-    return bars.groupBy(F.trunc("date", "month").alias("month")).agg(
-        F.count("*").alias("bar_count"),
-        F.expr("count_if(arrived > 0) as late_bars"),
-        F.max("arrived").alias("max_days_late"),
-        F.count("corrected").alias("corrected_bars"),
-        F.max("corrected").alias("max_days_to_correction"),
-    )
 
 
 def adjustment_factor_changes(

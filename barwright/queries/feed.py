@@ -4,8 +4,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.functions.parsing import as_ticker
 from barwright.jobs import loading
 from barwright.operators import ingest, revisions
+from barwright.plans.sizing import measure_groups
 from barwright.queries.dataset import RUN_DATE, all_prices, bars_and_universe, fresh_targets, table
 from barwright.sources import provider_files
 
@@ -86,8 +88,9 @@ def bars_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, how many bars came late and how many had their close corrected afterwards."""
-    deliveries = ingest.clean_bars(*bars_and_universe(spark, folder), end=RUN_DATE)
-    return revisions.delivery_latency(deliveries)
+    bars, universe = bars_and_universe(spark, folder)
+    tickers = measure_groups(bars.select(as_ticker().alias("ticker")), "ticker")
+    return revisions.delivery_latency(ingest.clean_bars(bars, universe, end=RUN_DATE), tickers)
 
 
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from barwright.jobs.full_run import full_run
+from barwright.operators.ingest import clean_bars
 from barwright.operators.profile import Profile
 from barwright.operators.quality import feed_quality_report
+from barwright.operators.revisions import delivery_latency
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
 from barwright.streaming.live import LiveLeaders, LiveRegime, TickerState
@@ -107,3 +109,8 @@ def test_oversized_and_unnamed_tickers_keep_their_profile(spark, largest_task):
     with splitting(spark, 100):
         found = values(Profile.of(table).tickers, *counts)
     assert found == [(None, 400, 1, 400, 400), ("A", 400, 2, 400, 400), ("B", 50, 25, 50, 50)]
+
+
+def test_the_latency_report_sizes_its_tasks_by_rows(spark, largest_task):
+    deliveries = clean_bars(bars_of(spark, range(DAYS)), universe_of(spark))
+    assert largest_task(lambda: delivery_latency(deliveries).collect()) < len(TICKERS) * DAYS / 4
