@@ -12,7 +12,7 @@ from barwright.operators.quality import feed_quality_report
 from barwright.operators.revisions import delivery_latency
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
-from barwright.streaming.live import LiveLeaders, LiveRegime, TickerState
+from barwright.streaming.live import JumpAlerts, LiveLeaders, LiveRegime, TickerState
 from tests.building import day, delivery, frame, hour, setting, splitting, values
 from tests.measuring import rows_shuffled, task_metrics
 
@@ -114,3 +114,7 @@ def test_oversized_and_unnamed_tickers_keep_their_profile(spark, largest_task):
 def test_the_latency_report_sizes_its_tasks_by_rows(spark, largest_task):
     deliveries = clean_bars(bars_of(spark, range(DAYS)), universe_of(spark))
     assert largest_task(lambda: delivery_latency(deliveries).collect()) < len(TICKERS) * DAYS / 4
+
+
+def test_the_alerts_shuffle_each_current_bar_once_more(spark, tmp_path):
+    assert shuffles_per_corrected_bar(spark, tmp_path, JumpAlerts) < 3.4
