@@ -53,9 +53,14 @@ def refresh_moving_average(
         needed = with_lookback(sessions(prices), first_changes(touched), window - 1)
         after = materialize(moving_average(needed, window))
         before = table.read(table.parts_of(after))
-        changes = materialize(moving_average_changes(before, after), result)
+        # Rows after the last stored date are new, and need not be shuffled to find that out.
+        is_stored = (F.col("date") <= before.agg(F.max("date")).first()[0]).eqNullSafe(True)
+        compared = moving_average_changes(before, after.where(is_stored))
+        added = moving_average_changes(before.limit(0), after.where(~is_stored))
+        changes = materialize(compared.unionByName(added), result)
     if months := table.parts_of(changes):
-        unchanged = table.read(months).join(changes, BAR_KEY, "left_anti")
+        updates = changes.where(is_stored)
+        unchanged = table.read(months).join(updates, BAR_KEY, "left_anti")
         table.replace(unchanged.unionByName(changes.select(unchanged.columns)), months)
     return changes
 

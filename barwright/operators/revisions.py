@@ -210,13 +210,15 @@ def current_prices(prices: DataFrame) -> DataFrame:
         return typed
     values = [name for name in typed.columns if name not in row_key(typed)]
     last = F.max_by(F.struct(*values), *row_id(typed)).alias("last")
-    return typed.groupBy(BAR_KEY).agg(last).select(*BAR_KEY, "last.*")
+    return typed.groupBy("ticker", "date").agg(last).select(*BAR_KEY, "last.*")
 
 
 def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert current bars into current prices; ``action`` says what happened to each key.
 
-    A stored row that no bar replaces is ``kept``, whatever an earlier merge did to it.
+    A stored row that no bar replaces is ``kept``, whatever an earlier merge did to it. Both tables
+    hold each key once, so the calendar bounds a ticker's rows. They come out together and in order,
+    which makes later passes over the series cheap.
     """
     values = [name for name in stored.columns if name not in (*BAR_KEY, "action")]
     old = stored.select(*BAR_KEY, F.struct(*values).alias("old"))
@@ -227,7 +229,10 @@ def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise("replaced")
     )
     return (
-        old.join(new, BAR_KEY, "full")
+        old.unionByName(new, allowMissingColumns=True)
+        .repartition("ticker")
+        .groupBy("ticker", "date")
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")))
         .withColumn("merged", F.coalesce("new", "old"))
         .select(*BAR_KEY, "merged.*", action.alias("action"))
     )

@@ -34,7 +34,7 @@ def with_sma(series: Series, window: int = SMA_WINDOW) -> Series:
 def moving_average(prices: DataFrame, window: int = SMA_WINDOW) -> DataFrame:
     """Each session that has a full window, with its mean and whether the close is above it."""
     require_positive(window=window)
-    series = with_sma(ticker_series(with_ticks(sessions(prices)), before=window - 1), window)
+    series = with_sma(ticker_series(sessions(prices), before=window - 1, derive=with_ticks), window)
     warm = series.result().where(F.col(POSITION) >= window - 1)
     return warm.select(*row_key(prices), "close", "sma200", "above_sma200")
 

@@ -133,4 +133,5 @@ def _current_prices(prices: DataFrame, *values: str) -> DataFrame:
 
 def _current_bars(spark: SparkSession, folder: str, *values: str) -> DataFrame:
     deliveries = clean_bars(*bars_and_universe(spark, folder), end=RUN_DATE)
-    return newest_delivery(deliveries.select(*BAR_KEY, *DELIVERY_ORDER, *values))
+    current = newest_delivery(deliveries.select(*BAR_KEY, *DELIVERY_ORDER, *values))
+    return current.select(*BAR_KEY, *values)

@@ -5,15 +5,17 @@ import itertools
 import pyarrow.parquet as pq
 import pytest
 
+from barwright.jobs import incremental
 from barwright.jobs.full_run import full_run
 from barwright.operators.ingest import clean_bars
 from barwright.operators.profile import Profile
 from barwright.operators.quality import feed_quality_report
 from barwright.operators.revisions import delivery_latency
+from barwright.operators.trend import moving_average
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
 from barwright.streaming.live import JumpAlerts, LiveLeaders, LiveRegime, TickerState
-from tests.building import day, delivery, frame, hour, setting, splitting, values
+from tests.building import day, delivery, frame, hour, prices, setting, splitting, values
 from tests.measuring import rows_shuffled, task_metrics
 
 TICKERS = [f"T{number}" for number in range(60)]
@@ -118,3 +120,21 @@ def test_the_latency_report_sizes_its_tasks_by_rows(spark, largest_task):
 
 def test_the_alerts_shuffle_each_current_bar_once_more(spark, tmp_path):
     assert shuffles_per_corrected_bar(spark, tmp_path, JumpAlerts) < 3.4
+
+
+def history_of(spark, days):
+    closes = {name: [50 + n + on * n % 7 for on in range(days)] for n, name in enumerate(TICKERS)}
+    return prices(spark, **closes)
+
+
+def test_a_refresh_does_not_join_the_rows_after_the_stored_ones(spark, tmp_path):
+    history = history_of(spark, DAYS).drop("line_id")
+    averages = incremental.monthly_table(spark, tmp_path)
+    averages.replace(moving_average(history.where(history.date < day(5)), 3))
+    touched = history.where(history.date >= day(5))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        shuffled = rows_shuffled(
+            spark, lambda: incremental.refresh_moving_average(averages, history, touched, 3)
+        )
+    assert shuffled < 3.6 * len(TICKERS) * DAYS
+    assert sorted(averages.read().collect()) == sorted(moving_average(history, 3).collect())
