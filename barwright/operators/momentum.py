@@ -110,7 +110,10 @@ class Contest:
         """Score the eligible ``features`` within ``groups``, keeping the ``carry`` columns."""
         columns = dict.fromkeys((*row_key(features), *groups.keys, *FACTORS, *carry))
         percentiles = {f"{factor}_pct": factor for factor in FACTORS}
-        rows = with_average_ranks(eligible(features).select(*columns), groups, percentiles)
+        rivals = eligible(features).select(*columns)
+        if groups.fit:
+            rivals = groups.deal(rivals)
+        rows = with_average_ranks(rivals, groups, percentiles)
         rows = rows.withColumns({name: F.expr(f"{name} / {GROUP_ROWS}") for name in percentiles})
         return cls(rows.withColumn("score", weighted_score(weights)), groups)
 

@@ -8,10 +8,12 @@ import pytest
 from barwright.jobs import incremental
 from barwright.jobs.full_run import full_run
 from barwright.operators.ingest import clean_bars
+from barwright.operators.momentum import Contest
 from barwright.operators.profile import Profile
 from barwright.operators.quality import feed_quality_report
 from barwright.operators.revisions import delivery_latency
 from barwright.operators.trend import moving_average
+from barwright.rules import MomentumRules
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
 from barwright.streaming.live import JumpAlerts, LiveLeaders, LiveRegime, TickerState
@@ -20,6 +22,7 @@ from tests.measuring import rows_shuffled, task_metrics
 
 TICKERS = [f"T{number}" for number in range(60)]
 DAYS = 100
+SHORT_RULES = MomentumRules(0, 2, 2, 2, 2, 2)
 
 
 def bars_of(spark, days, first_id=0, close=100):
@@ -138,3 +141,10 @@ def test_a_refresh_does_not_join_the_rows_after_the_stored_ones(spark, tmp_path)
         )
     assert shuffled < 3.6 * len(TICKERS) * DAYS
     assert sorted(averages.read().collect()) == sorted(moving_average(history, 3).collect())
+
+
+def test_the_daily_leaders_are_found_in_tasks_sized_by_rows(spark, largest_task):
+    def leaders():
+        return Contest.daily(history_of(spark, DAYS), SHORT_RULES, "base_date").ranked(10).collect()
+
+    assert largest_task(leaders) < len(TICKERS) * DAYS / 4
