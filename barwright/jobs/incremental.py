@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators.momentum import eligible, momentum_features, rank_features, trading_dates
+from barwright.operators.momentum import eligible, momentum_features, rank_for_writing
 from barwright.operators.prices import first_changes, sessions, with_lookback
 from barwright.operators.revisions import BAR_KEY, current_prices, merge_bars
 from barwright.operators.trend import moving_average, moving_average_changes
+from barwright.plans.ordering import carried_part
 from barwright.plans.scratch import materialize, scratch_folder, scratch_scope
-from barwright.plans.sizing import reusable
 from barwright.rules import SMA_WINDOW, MomentumRules
 from barwright.sources.schemas import PRICE_COLUMNS, ROW_IDS
 from barwright.sources.storage import Path
@@ -82,5 +82,8 @@ def append_ranking(
     rows = sessions(prices, required=["volume"])
     needed = with_lookback(rows, first_changes(rows.where(is_new)), rules.lookback)
     features = momentum_features(needed, rules).where(is_new)
-    rivals = reusable(eligible(features).drop("base_date", "is_newest"))
-    table.append(rank_features(rivals, trading_dates(rivals), rules).drop(*ROW_IDS))
+    unused = ("base_date", "is_newest", "volume", "traded_value")
+    rivals = materialize(eligible(features).drop(*unused))
+    ranking = rank_for_writing(rivals, materialize(rivals.groupBy("date").count()), rules)
+    part = carried_part(ranking)
+    table.append(ranking.drop(*ROW_IDS, *part), dealt=bool(part))

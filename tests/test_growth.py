@@ -8,7 +8,7 @@ import pytest
 from barwright.jobs import incremental
 from barwright.jobs.full_run import full_run
 from barwright.operators.ingest import clean_bars
-from barwright.operators.momentum import Contest
+from barwright.operators.momentum import Contest, momentum_ranking
 from barwright.operators.profile import Profile
 from barwright.operators.quality import feed_quality_report
 from barwright.operators.revisions import delivery_latency
@@ -148,3 +148,13 @@ def test_the_daily_leaders_are_found_in_tasks_sized_by_rows(spark, largest_task)
         return Contest.daily(history_of(spark, DAYS), SHORT_RULES, "base_date").ranked(10).collect()
 
     assert largest_task(leaders) < len(TICKERS) * DAYS / 4
+
+
+def test_appended_dates_are_written_where_they_were_ranked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barwright.plans.ordering.MIN_PART_ROWS", 100)
+    history = history_of(spark, DAYS).drop("line_id")
+    table = incremental.monthly_table(spark, tmp_path)
+    shuffled = rows_shuffled(spark, lambda: incremental.append_ranking(table, history, SHORT_RULES))
+    assert shuffled < 2.5 * len(TICKERS) * DAYS
+    expected = momentum_ranking(history, SHORT_RULES)
+    assert sorted(table.read().collect()) == sorted(expected.collect())
