@@ -5,7 +5,7 @@ import itertools
 import pyarrow.parquet as pq
 import pytest
 
-from barwright.jobs import incremental
+from barwright.jobs import audits, incremental
 from barwright.jobs.full_run import full_run
 from barwright.operators.ingest import clean_bars
 from barwright.operators.momentum import Contest, momentum_ranking
@@ -158,3 +158,9 @@ def test_appended_dates_are_written_where_they_were_ranked(spark, tmp_path, monk
     assert shuffled < 2.5 * len(TICKERS) * DAYS
     expected = momentum_ranking(history, SHORT_RULES)
     assert sorted(table.read().collect()) == sorted(expected.collect())
+
+
+def test_the_quality_audit_sizes_its_tasks_by_rows(spark, tmp_path, largest_task):
+    history, targets = history_of(spark, DAYS), (tmp_path / "report", tmp_path / "moves")
+    largest = largest_task(lambda: audits.quality_audit(spark, history, *targets))
+    assert largest < len(TICKERS) * DAYS / 2
