@@ -164,3 +164,8 @@ def test_the_quality_audit_sizes_its_tasks_by_rows(spark, tmp_path, largest_task
     history, targets = history_of(spark, DAYS), (tmp_path / "report", tmp_path / "moves")
     largest = largest_task(lambda: audits.quality_audit(spark, history, *targets))
     assert largest < len(TICKERS) * DAYS / 2
+
+
+def test_the_ticker_profile_sizes_its_tasks_by_rows(spark, largest_task):
+    history = history_of(spark, DAYS)
+    assert largest_task(lambda: Profile.of(history).tickers.collect()) < len(TICKERS) * DAYS / 2
