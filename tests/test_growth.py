@@ -12,6 +12,7 @@ from barwright.operators.momentum import Contest, momentum_ranking
 from barwright.operators.profile import Profile
 from barwright.operators.quality import feed_quality_report
 from barwright.operators.revisions import delivery_latency
+from barwright.operators.signals import forward_correlation
 from barwright.operators.trend import moving_average
 from barwright.rules import MomentumRules
 from barwright.sources.schemas import SCHEMAS
@@ -169,3 +170,9 @@ def test_the_quality_audit_sizes_its_tasks_by_rows(spark, tmp_path, largest_task
 def test_the_ticker_profile_sizes_its_tasks_by_rows(spark, largest_task):
     history = history_of(spark, DAYS)
     assert largest_task(lambda: Profile.of(history).tickers.collect()) < len(TICKERS) * DAYS / 2
+
+
+def test_the_forward_correlation_sizes_its_tasks_by_rows(spark, largest_task):
+    history = history_of(spark, DAYS)
+    largest = largest_task(lambda: forward_correlation(history, SHORT_RULES, 2).collect())
+    assert largest < len(TICKERS) * DAYS / 4
