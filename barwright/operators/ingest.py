@@ -10,6 +10,7 @@ from barwright.functions.numeric import round_scaled, rounded
 from barwright.functions.parsing import ISO_DATES, as_count, as_date, as_number, as_ticker
 from barwright.plans.joins import lookup
 from barwright.plans.rows import with_columns_once
+from barwright.plans.sizing import is_small
 from barwright.rules import INGEST_START, MONEY_DECIMALS, PRICE_DECIMALS
 from barwright.sources.schemas import BAR_FIELDS, PRICE_FIELDS
 
@@ -45,8 +46,16 @@ def clean_bars(
     ``start=None`` takes all history. ``end`` is excluded and defaults to today, whose bar is
     unfinished. Repeats and implausible prices stay, because finding them is the audits' job.
     """
-    wanted = dated_bars(configured_bars(bars, universe), start, end)
-    return complete_bars(wanted, keep_adjusted_close)
+    if is_small(universe):
+        wanted = dated_bars(configured_bars(bars, universe), start, end)
+        return complete_bars(wanted, keep_adjusted_close)
+    # A large universe meets the bars in a shuffle. Parsing first lets that shuffle carry only the
+    # numbers that are used later. Spark would move a semi join back in front of the parsing.
+    named = bars.withColumn("ticker", as_ticker())
+    typed = complete_bars(dated_bars(named, start, end), keep_adjusted_close)
+    tickers = configured_tickers(universe).select("ticker")
+    kept = lookup(typed, tickers, "ticker", "inner", sized_like=named)
+    return kept.withColumn("traded_value", traded_value()).select(typed.columns)
 
 
 def configured_bars(bars: DataFrame, universe: DataFrame) -> DataFrame:

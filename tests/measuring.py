@@ -19,6 +19,12 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The compressed bytes that all tasks of ``action`` sent into shuffles."""
+    tasks = task_metrics(spark, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     """What Spark recorded of each task of ``action``."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()

@@ -1,6 +1,8 @@
 """Jobs move each row few times, and their tasks stay small as the tables grow."""
 
 import itertools
+import random
+import string
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +21,7 @@ from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
 from barwright.streaming.live import JumpAlerts, LiveLeaders, LiveRegime, TickerState
 from tests.building import day, delivery, frame, hour, prices, setting, splitting, values
-from tests.measuring import rows_shuffled, task_metrics
+from tests.measuring import bytes_shuffled, rows_shuffled, task_metrics
 
 TICKERS = [f"T{number}" for number in range(60)]
 DAYS = 100
@@ -176,3 +178,30 @@ def test_the_forward_correlation_sizes_its_tasks_by_rows(spark, largest_task):
     history = history_of(spark, DAYS)
     largest = largest_task(lambda: forward_correlation(history, SHORT_RULES, 2).collect())
     assert largest < len(TICKERS) * DAYS / 4
+
+
+def test_a_large_universe_does_not_make_the_live_regime_shuffle_text(spark, tmp_path):
+    chance, digits = random.Random(0), 2000
+    # Made-up prices whose long fractions do not compress.
+    rows = [
+        delivery(n, 0, ticker, on, "7.00000" + "".join(chance.choices(string.digits, k=digits)))
+        for n, (ticker, on) in enumerate(itertools.product(TICKERS, range(20)))
+    ]
+    batch = frame(spark, SCHEMAS["provider_bars"], rows)
+    job = LiveRegime(spark, tmp_path, universe_of(spark))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert bytes_shuffled(spark, lambda: job.process(batch, 0)) < len(rows) * digits / 5
+    assert values(job.output.read(), "tasi_proxy_close") == [100] * 20
+
+
+def test_the_size_of_the_universe_does_not_change_the_clean_bars(spark):
+    universe = frame(spark, "ticker string", zip(["A", "a", "A", "b", None]))
+    rows = [delivery(0, 0, "a", 0, 1.23456)] * 30 + [delivery(1, 0, "B", 0, "N/A")]
+    rows += [delivery(n, 0, ticker, 1, 2) for n, ticker in enumerate(["B", " B", "C", None], 2)]
+    bars = frame(spark, SCHEMAS["provider_bars"], rows)
+    expected = clean_bars(bars, universe, keep_adjusted_close=True)
+    with splitting(spark, 10):
+        found = clean_bars(bars, universe, keep_adjusted_close=True)
+    assert found.dtypes == expected.dtypes
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert values(found, "bar_id") == [0] * 30 + [2]
