@@ -27,8 +27,9 @@ from barwright.streaming.feed import FeedJob
 TICKERS_PER_BUCKET = 10_000
 MAX_BUCKETS = 1024
 
-# The bars of a full bucket in one month.
-PART_ROWS = 23 * TICKERS_PER_BUCKET
+# The bars of one ticker, and of a full bucket, in one month.
+MONTH_SESSIONS = 23
+PART_ROWS = MONTH_SESSIONS * TICKERS_PER_BUCKET
 
 
 class IngestJob(FeedJob):

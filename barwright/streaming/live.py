@@ -29,10 +29,10 @@ from barwright.operators.revisions import BAR_KEY
 from barwright.operators.trend import with_sma, with_ticks
 from barwright.plans.ranks import first_rows
 from barwright.plans.scratch import materialize
-from barwright.plans.sizing import Groups
+from barwright.plans.sizing import Groups, in_sized_tasks, is_small, reusable
 from barwright.rules import RATIO_DECIMALS, SMA_WINDOW, JumpRules, MomentumRules, RegimeRules
 from barwright.sources.versioned import VersionedTable, by_month, by_month_and_ticker, by_ticker
-from barwright.streaming.bars import CurrentBars
+from barwright.streaming.bars import MONTH_SESSIONS, CurrentBars
 from barwright.streaming.session_days import extended, months_around
 
 
@@ -70,7 +70,11 @@ class LiveJob(CurrentBars):
         return materialize(months_around(calendar, changes, self.lookback))
 
     def bars_in(self, version: VersionedTable, months: DataFrame) -> DataFrame:
-        """The tickers' bars of those ``months``, in one ``version`` of the bars."""
+        """The tickers' bars of those ``months``, in one ``version`` of the bars.
+
+        Stored bars compress so well that tasks sized by bytes would spill when they sort them, so
+        whole tickers are dealt to tasks by their rows.
+        """
         stored = version.read(version.parts_of(months)).select(*BAR_KEY, *self.values)
         spans = months.groupBy(F.col("ticker").alias("wanted")).agg(
             F.min("date").alias("first_day"), F.last_day(F.max("date")).alias("last_day")
@@ -78,7 +82,13 @@ class LiveJob(CurrentBars):
         # Operators window by the upper-cased ticker. Joining on that same expression here lets the
         # join and their windows share one shuffle.
         fits = (as_ticker() == F.col("wanted")) & F.expr("date between first_day and last_day")
-        return stored.join(spans, fits, "left_semi")
+        spans, total = reusable(spans), months.count() * MONTH_SESSIONS
+        if is_small(spans):
+            wanted = stored.join(F.broadcast(spans), fits, "left_semi")
+            return in_sized_tasks(wanted, total, as_ticker())
+        # Spark would move a semi join in front of the shuffle. A hash join sorts no unwanted bar.
+        spans = in_sized_tasks(spans, total, "wanted").hint("shuffle_hash")
+        return in_sized_tasks(stored, total, as_ticker()).join(spans, fits).select(stored.columns)
 
 
 class JumpAlerts(LiveJob):

@@ -205,3 +205,38 @@ def test_the_size_of_the_universe_does_not_change_the_clean_bars(spark):
     assert found.dtypes == expected.dtypes
     assert sorted(found.collect()) == sorted(expected.collect())
     assert values(found, "bar_id") == [0] * 30 + [2]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**7, 1000])
+def test_the_alerts_sort_their_series_in_tasks_sized_by_rows(
+    spark, tmp_path, monkeypatch, largest_task, broadcast_bytes
+):
+    monkeypatch.setattr("barwright.streaming.bars.PART_ROWS", 1000)
+    stored = CurrentBars(spark, tmp_path / "stored", universe_of(spark))
+    doubled = bars_of(spark, range(40, DAYS), first_id=10**6, close=200)
+    stored.process(bars_of(spark, range(40)).union(doubled), 0)
+    job = JumpAlerts(spark, tmp_path / "alerts", universe_of(spark))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        largest = largest_task(lambda: job.follow(stored.bars, stored.bars.read(), 0))
+    assert largest < len(TICKERS) * DAYS / 4
+    found = values(job.output.read(), "ticker", "date", "daily_return")
+    assert found == [(ticker, day(40), 1) for ticker in sorted(TICKERS)]
+
+
+def test_many_changed_tickers_meet_their_bars_in_one_shuffle(spark, tmp_path, monkeypatch):
+    job = JumpAlerts(spark, tmp_path, universe_of(spark))
+    job.bars.replace(clean_bars(bars_of(spark, range(DAYS)), universe_of(spark)))
+    months = frame(spark, "ticker string, date date", itertools.product(TICKERS, [day(0), day(90)]))
+    monkeypatch.setattr("barwright.plans.sizing.ROWS_PER_TASK", 1000)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.shuffle.partitions", 200),
+    ):
+        shuffled = rows_shuffled(spark, lambda: job.bars_in(job.bars, months).collect())
+    assert shuffled < 1.2 * len(TICKERS) * DAYS
+
+
+def test_sized_tasks_cost_the_live_regime_no_further_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barwright.plans.sizing.ROWS_PER_TASK", 1000)
+    monkeypatch.setattr("barwright.streaming.bars.PART_ROWS", 1000)
+    assert shuffles_per_corrected_bar(spark, tmp_path, LiveRegime) < 4.9
