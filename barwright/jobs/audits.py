@@ -3,8 +3,9 @@
 import posixpath
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from barwright.functions.parsing import as_ticker
 from barwright.jobs.outputs import (
     adjustment_tables,
     audit_and_sma_tables,
@@ -14,6 +15,7 @@ from barwright.jobs.outputs import (
 from barwright.operators.prices import cut_history
 from barwright.plans.ordering import read_with_parts
 from barwright.plans.scratch import caching, scratch_scope
+from barwright.plans.sizing import Census
 from barwright.rules import CUT_DATE, JumpRules
 from barwright.sources.schemas import PRICE_COLUMNS, parse_price_text
 from barwright.sources.storage import Path
@@ -78,8 +80,15 @@ def cut(
 ) -> dict[str, int]:
     """Publish the prices from a date on, otherwise untouched. An existing target is refused."""
     check_targets(spark, [target], [source])
-    prices = parse_price_text(read_lines(spark, source, ["date", "ticker"], date_format))
-    return publish_tables({"prices": cut_history(prices, start)}, {"prices": target})
+    lines = read_lines(spark, source, ["date", "ticker"], date_format)
+    return _publish_cut(lines, target, start)
+
+
+def _publish_cut(
+    lines: DataFrame, target: Path, start: date, census: Census | None = None
+) -> dict[str, int]:
+    kept = cut_history(parse_price_text(lines), start)
+    return publish_tables({"prices": census.watch(kept) if census else kept}, {"prices": target})
 
 
 @scratch_scope()
@@ -99,7 +108,11 @@ def snapshot(
     targets = {name: posixpath.join(folder, name) for name in SNAPSHOT_TABLES}
     check_targets(spark, targets.values(), [source])
     prices = targets.pop("prices")
-    written = cut(spark, read_lines(spark, source, PRICE_COLUMNS, date_format), prices, start=start)
+    lines = read_lines(spark, source, PRICE_COLUMNS, date_format)
+    census = Census("ticker", as_ticker())
+    written = _publish_cut(lines, prices, start, census)
+    published = read_with_parts(spark, prices)
+    tickers = census.groups(published, written[prices])
     with caching() as keep:
-        tables = audit_and_sma_tables(read_with_parts(spark, prices), keep)
+        tables = audit_and_sma_tables(published, keep, tickers=tickers)
         return written | publish_tables(tables, targets)

@@ -93,14 +93,14 @@ def audit_and_sma_tables(
     prices: DataFrame,
     keep: Keep,
     rules: JumpRules = JumpRules(),
-    tickers: Groups = Groups(("ticker",)),
+    tickers: Groups | None = None,
 ) -> Tables:
     """Both audits and the moving average from two scans of the prices.
 
     The first makes the profile, which holds every count of the report and the grades, and the size
     of each series. The second sorts each series once, for its jumps and its averages. A small table
-    has no series to split, so there the second need not wait for the first. Without measured
-    ``tickers``, the profile aggregates each input split before its shuffle.
+    has no series to split, so there the second need not wait for the first. The ``tickers`` of
+    a large table are measured first, unless they are given.
     """
     describe = partial(_jumps_and_averages, prices, rules)
     if is_small(prices):

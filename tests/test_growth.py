@@ -7,6 +7,7 @@ import string
 import pyarrow.parquet as pq
 import pytest
 
+from barwright.functions.parsing import as_ticker
 from barwright.jobs import audits, incremental
 from barwright.jobs.full_run import full_run
 from barwright.operators.ingest import clean_bars
@@ -16,6 +17,7 @@ from barwright.operators.quality import feed_quality_report
 from barwright.operators.revisions import delivery_latency
 from barwright.operators.signals import forward_correlation
 from barwright.operators.trend import moving_average
+from barwright.plans.sizing import Census
 from barwright.rules import MomentumRules
 from barwright.sources.schemas import SCHEMAS
 from barwright.streaming.bars import CurrentBars
@@ -240,3 +242,33 @@ def test_sized_tasks_cost_the_live_regime_no_further_shuffle(spark, tmp_path, mo
     monkeypatch.setattr("barwright.plans.sizing.ROWS_PER_TASK", 1000)
     monkeypatch.setattr("barwright.streaming.bars.PART_ROWS", 1000)
     assert shuffles_per_corrected_bar(spark, tmp_path, LiveRegime) < 4.9
+
+
+def test_a_snapshot_audits_in_tasks_sized_by_rows(spark, tmp_path, monkeypatch, largest_task):
+    monkeypatch.setattr("barwright.plans.sizing.ROWS_PER_TASK", 1000)
+    keys = [("hot", 0), ("HOT", 0), (None, 1), (None, 1)] * 1000
+    rows = [(-1 - n, day(on), name, 1, 1, 1, 1, 1, 1) for n, (name, on) in enumerate(keys)]
+    history = history_of(spark, DAYS).union(frame(spark, SCHEMAS["prices"], rows))
+    largest, stored = [], Profile.stored
+
+    def measured(profile):
+        largest.append(largest_task(lambda: profile.rows.collect()))
+        return stored(profile)
+
+    monkeypatch.setattr(Profile, "stored", measured)
+    with splitting(spark, 1000):
+        audits.snapshot(spark, history, tmp_path)
+    assert max(largest) < len(TICKERS) * DAYS / 2
+    report = spark.read.parquet(str(tmp_path / "quality_report"))
+    assert values(report.where("check = 'duplicate_date_ticker'"), "issue_count") == [len(keys)]
+
+
+def test_a_census_finds_oversized_groups_during_a_sorted_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barwright.plans.sizing.ROWS_PER_TASK", 250)
+    names = ["hot", "HOT", None, None] * 60 + ["near"] * 90 + TICKERS
+    rows, census = frame(spark, "ticker string", zip(names)), Census("ticker", as_ticker())
+    census.watch(rows).orderBy("ticker").write.parquet(str(tmp_path / "rows"))
+    with splitting(spark, 100):
+        groups = census.groups(rows, len(names))
+    assert groups.total == len(names)
+    assert values(groups.estimates, "ticker", "estimated_rows") == [(None, 120), ("HOT", 120)]
