@@ -112,7 +112,7 @@ class Contest:
         percentiles = {f"{factor}_pct": factor for factor in FACTORS}
         rivals = eligible(features).select(*columns)
         if groups.fit:
-            rivals = groups.deal(rivals)
+            rivals, groups = groups.deal_evenly(rivals)
         rows = with_average_ranks(rivals, groups, percentiles)
         rows = rows.withColumns({name: F.expr(f"{name} / {GROUP_ROWS}") for name in percentiles})
         return cls(rows.withColumn("score", weighted_score(weights)), groups)

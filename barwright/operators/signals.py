@@ -82,7 +82,7 @@ def forward_correlation(
     """Per date, Spearman's correlation of each factor and of the score with the forward return."""
     signals = (*FACTORS, "score")
     contest = Contest.daily(prices, rules, "forward_return", horizon=horizon)
-    known = contest.rows.select("date", *signals, "forward_return").dropna()
+    known = contest.rows.select(*contest.groups.keys, *signals, "forward_return").dropna()
     ranks = {f"{name}_rank": name for name in (*signals, "forward_return")}
     # Average ranks always have the mean (n + 1) / 2, so centring them is exact.
     centred = {name: F.expr(f"{name} - ({GROUP_ROWS} + 1) / 2") for name in ranks}

@@ -272,3 +272,13 @@ def test_a_census_finds_oversized_groups_during_a_sorted_write(spark, tmp_path,
         groups = census.groups(rows, len(names))
     assert groups.total == len(names)
     assert values(groups.estimates, "ticker", "estimated_rows") == [(None, 120), ("HOT", 120)]
+
+
+def test_the_forward_correlation_does_not_heap_large_dates_on_one_task(spark, largest_task):
+    closes = {f"T{n}": [50 + n + on * n % 7 for on in range(24)] for n in range(250)}
+    history, found = prices(spark, **closes), []
+    largest = largest_task(
+        lambda: found.extend(forward_correlation(history, SHORT_RULES, 2).collect())
+    )
+    assert largest <= 2 * len(closes)
+    assert sorted(found) == sorted(forward_correlation(history, SHORT_RULES, 2).collect())
